@@ -1,0 +1,30 @@
+"""Updating rows of a partitioned table from a stream, rewriting only the partitions that a batch touches."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from gaugeworks.sources.tables import Table
+from gaugeworks.streaming.runner import MicroBatch
+from gaugeworks.workspace import stage_measured
+
+# From the stored rows of the touched partitions and the changes, the new content of those partitions.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def replace_by(keys: Sequence[str]) -> Merge:
+    """The merge in which a changed row takes the place of the stored row with its keys."""
+    return lambda stored, changes: changes.unionByName(stored.join(changes, list(keys), "left_anti"))
+
+
+def upsert(batch: MicroBatch, table: Table, changes: DataFrame, merge: Merge) -> None:
+    """Merge a batch's changes into the table exactly once.
+
+    The new content is kept with the checkpoint before the table is touched. A replay writes that same content
+    again, so it neither applies the changes twice nor depends on a half-written partition.
+    """
+    changes, figures = stage_measured(changes, partitions=f"collect_set({table.partitioning})")
+    partitions = figures["partitions"]
+    if partitions:
+        content = batch.remember("upsert", lambda: merge(table.read_partitions(partitions), changes))
+        table.replace_partitions(content, partitions)
