@@ -1,8 +1,6 @@
 """Strict readers for the values inside loosely typed JSON. Whatever a reader cannot use becomes null."""
 
-from gaugeworks.functions.numbers import finite_or_null
-
-_NUMBER = r"\A-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
+NUMBER_PATTERN = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _DIGITS = r"\A[0-9]++\z"
 _ISO_TIME = (
     r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
@@ -25,6 +23,11 @@ def json_string(value: str) -> str:
     return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
 
+def json_word(value: str) -> str:
+    """A variant's text if it is a JSON string or boolean."""
+    return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), string({value}), NULL)"
+
+
 def json_boolean(value: str) -> str:
     """A variant's value if it is a JSON boolean."""
     return f"if(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS boolean), NULL)"
@@ -36,23 +39,15 @@ def json_integer(value: str) -> str:
     return f"if({readable}, try_cast({value} AS bigint), NULL)"
 
 
-def json_scalar_text(value: str, source: str, path: str) -> str:
-    """A variant's scalar as text: a string unescaped, a number or boolean as it was written.
-
-    Parsing normalises ``1.50``, ``1e3`` and ``-0``. Only for such numbers is the JSON text ``source`` read
-    again at ``path``, with its numbers put in quotes.
-    """
-    numbers_quoted = f"""regexp_replace({source}, r'{_NEXT_NUMBER}', '$1"$2"')"""
-    return f"""CASE
-        WHEN schema_of_variant({value}) IN ('STRING', 'BOOLEAN') THEN string({value})
-        WHEN schema_of_variant({value}) = 'BIGINT' AND string({value}) != '0' THEN string({value})
-        WHEN {json_type(value)} = 'number' THEN try_variant_get(try_parse_json({numbers_quoted}), {path}, 'string')
-    END"""
+def quote_numbers(document: str) -> str:
+    """A valid JSON text with each number turned into the string that spells it."""
+    return f"""regexp_replace({document}, r'{_NEXT_NUMBER}', '$1"$2"')"""
 
 
 def parse_number(text: str) -> str:
     """The finite double that a text spells in JSON's number syntax."""
-    return finite_or_null(f"try_cast(if({text} RLIKE r'{_NUMBER}', {text}, NULL) AS double)")
+    number = f"try_cast({text} AS double)"
+    return rf"if(abs({number}) < double('inf') AND {text} RLIKE r'\A{NUMBER_PATTERN}\z', {number}, NULL)"
 
 
 def parse_time(text: str) -> str:

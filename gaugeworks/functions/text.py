@@ -1,5 +1,6 @@
 """Safe passage of names and values into expression text, and of expression text into columns."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -11,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def listed(names: Iterable[str]) -> str:
+    """Column names as a comma-separated list of identifiers."""
+    return ", ".join(map(quoted, names))
+
+
 def literal(value: str | bool | int | float | date | datetime | None) -> str:
     """A Python value as a typed literal. Floats keep every bit and times carry no zone."""
     match value:

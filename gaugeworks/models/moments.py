@@ -69,9 +69,11 @@ class Moments:
         along_axes = axes[:, informative].T @ (self.covariances[varying, -1] / spread) / strengths[informative]
         solution = axes[:, informative] @ along_axes / spread
         if not informative.all():
-            free = axes[:, ~informative]
-            free = np.where(np.abs(free) < _NEGLIGIBLE_SHARE, 0.0, free) / spread[:, None]
-            solution -= free @ np.linalg.lstsq(free * units[:, None], solution * units, rcond=None)[0]
+            # Only the dependent features take part, or the rounding of large weights would swamp tiny ones.
+            dependent = np.linalg.norm(axes[:, ~informative], axis=1) > _NEGLIGIBLE_SHARE
+            free = (axes[:, ~informative] / spread[:, None])[dependent]
+            excess = np.linalg.lstsq(free * units[dependent, None], (solution * units)[dependent], rcond=None)[0]
+            solution[dependent] -= free @ excess
 
         weights[varying] = solution
         return weights, float(self.means[-1] - weights @ self.means[:-1])

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugeworks.functions import floor_time, named, quoted, seconds
+from gaugeworks.functions import floor_time, listed, named, quoted, seconds
 from gaugeworks.operators.ordered import with_preceding
 from gaugeworks.workspace import stage
 
@@ -73,4 +73,4 @@ def _with_previous_end(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _in_time_order(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY session_start"
+    return f"PARTITION BY {listed(keys)} ORDER BY session_start"

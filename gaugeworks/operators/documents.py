@@ -1,42 +1,65 @@
 """Opening JSON text that follows no declared schema. Works on batches and on streams."""
 
-from collections.abc import Mapping
+import secrets
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import literal, named, quoted
-from gaugeworks.functions.json_values import json_scalar_text, json_string, json_type
+from gaugeworks.functions.json_values import json_string, json_type, json_word, quote_numbers
+
+_END_MARK = f"end{secrets.token_hex(6)}"
 
 
 class Documents:
     """A column of JSON texts, parsed once per row and read through expressions over ``rows``.
 
     Spark's parser stops after the first value and ignores whatever follows. Each text is therefore parsed as
-    the first element of an array whose second is the text's own checksum: the checksum is found in that place
+    the first element of an array whose second is a mark that no sender can know. The mark is found in that place
     only if the text is exactly one JSON value.
     """
 
     def __init__(self, rows: DataFrame, column: str):
         # The last of a repeated member name counts. Spark offers this only as a session setting.
         rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-        self.text = quoted(column)
-        checksum = f"xxhash64({self.text})"
-        self.rows = rows.select("*", *named(_parsed=f"try_parse_json(concat('[', {self.text}, ',', {checksum}, ']'))"))
-        self.is_valid = f"(try_variant_get(_parsed, '$[1]', 'bigint') <=> {checksum})"
-        self.is_blank = rf"({self.text} IS NULL OR {self.text} RLIKE r'\A[ \t\r\n]*+\z')"
+        text = quoted(column)
+        marked = f"""concat('[', {text}, ',{{"{_END_MARK}":{{}}}}]')"""
+        self.rows = rows.select("*", *named(_parsed=f"try_parse_json({marked})"))
+        self.is_valid = f"(try_variant_get(_parsed, '$[1].{_END_MARK}', 'struct<>') IS NOT NULL)"
+        self.is_blank = rf"({text} IS NULL OR {text} RLIKE r'\A[ \t\r\n]*+\z')"
+        self.is_array = "(try_variant_get(_parsed, '$[0]', 'array<struct<>>') IS NOT NULL)"
 
-    def get(self, data_type: str = "variant", path: str = "$") -> str:
+    def get(self, data_type: str, path: str = "$") -> str:
         """The value at a JSON path as ``data_type``; null if the text is invalid or holds no such value there."""
         place = literal("$[0]" + path.removeprefix("$"))
         return f"if({self.is_valid}, try_variant_get(_parsed, {place}, {literal(data_type)}), NULL)"
 
+    @staticmethod
+    def respelled(values: Sequence[str], text: str) -> str:
+        """``text`` parsed again with its numbers in quotes, or null if ``values`` can be trusted as they are.
+
+        Reading a member as a string spells out objects and arrays, and normalises numbers such as ``1.50``, ``1e3``
+        and ``-0``. A second parse settles what was written, but only where a value begins like one of those.
+        """
+        is_doubtful = rf"""concat_ws('"', '', {", ".join(values)}) RLIKE r'"(?:[-0-9{{\[]|Infinity)'"""
+        return f"if({is_doubtful}, try_parse_json({quote_numbers(text)}), NULL)"
+
 
 def with_path_values(rows: DataFrame, column: str, paths: Mapping[str, str]) -> DataFrame:
-    """Add a text column per JSON path, such as ``$[0].Value.Status``; null unless a scalar lies there."""
+    """Add a text column per JSON path, such as ``$[0].Value.Status``; null unless a scalar lies there.
+
+    Strings come unescaped, and numbers and booleans as they were written.
+    """
     documents = Documents(rows, column)
-    found = documents.rows.select("*", *named(**{name: documents.get(path=path) for name, path in paths.items()}))
-    texts = {name: json_scalar_text(quoted(name), documents.text, literal(path)) for name, path in paths.items()}
-    return found.select(*map(quoted, rows.columns), *named(**texts))
+    texts = {
+        name: f"if(_respelled IS NULL, {quoted(name)}, {json_word(f'try_variant_get(_respelled, {literal(path)})')})"
+        for name, path in paths.items()
+    }
+    return (
+        documents.rows.select("*", *named(**{name: documents.get("string", path) for name, path in paths.items()}))
+        .select("*", *named(_respelled=documents.respelled([quoted(name) for name in paths], quoted(column))))
+        .select(*map(quoted, rows.columns), *named(**texts))
+    )
 
 
 def explode_members(rows: DataFrame, column: str) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from gaugeworks.functions import literal, named, quoted
+from gaugeworks.functions import listed, literal, named, quoted
 from gaugeworks.operators.ordered import number_rows
 from gaugeworks.sources.tables import Table
 from gaugeworks.workspace import stage
@@ -19,7 +19,7 @@ def absent_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order:
     ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
     return (
         rows.groupBy(*keys)
-        .agg(*named(_first=f"min(struct({', '.join(map(quoted, ranked))}))"))
+        .agg(*named(_first=f"min(struct({listed(ranked)}))"))
         .join(stored.select(*keys).distinct(), list(keys), "left_anti")
         .select(*keys, "_first.*")
     )

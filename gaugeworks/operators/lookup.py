@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gaugeworks.functions import named, quoted
+from gaugeworks.functions import listed, named, quoted
 from gaugeworks.session import broadcast_limit, slice_count
 from gaugeworks.workspace import stage_measured
 
@@ -53,7 +53,7 @@ class Lookup:
             marked = rows.select("*", key_hash).join(busy, "_key_hash", "left")
             return marked.select(*map(quoted, rows.columns), *named(**{SALT: salt}))
 
-        row_hash = f"xxhash64({', '.join(map(quoted, facts.columns))})"
+        row_hash = f"xxhash64({listed(facts.columns)})"
         return (
             salted(facts, f"pmod({row_hash}, coalesce(_salts, 1))"),
             salted(self.rows, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),

@@ -6,6 +6,7 @@ cut points come from a sample. They only balance the work: every row is processe
 the same result.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -13,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gaugeworks.functions import literal, named, quoted
+from gaugeworks.functions import listed, literal, named, quoted
 from gaugeworks.session import slice_count
 
 _SAMPLES_PER_SLICE = 24
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def with_preceding(
@@ -35,88 +35,83 @@ def with_preceding(
     """
     wanted = {name: ("max", value) for name, value in (greatest or {}).items()}
     wanted |= {name: ("sum", value) for name, value in (total or {}).items()}
-    sliced, cut_count = _slice(rows, keys, order)
+    sliced, cut_count = _slice(rows, f"xxhash64({listed(keys)})", order)
     if cut_count:
         sliced = _with_carried(sliced, keys, wanted)
 
-    frame = _earlier_rows(["_spread", "_slice", *keys], order)
+    # Device names share a long prefix; the leading hash lets the sort tell them apart by one number.
+    frame = _earlier_rows(["_key_hash", "_slice", *keys], order)
     results = {}
     for name, (function, value) in wanted.items():
         within = f"{function}({value}) OVER {frame}"
-        carried = quoted(f"_carried_{name}") if cut_count else "NULL"
+        carried = f"_carried.{quoted(name)}" if cut_count else "NULL"
         if function == "max":
             results[name] = f"greatest({within}, {carried})"
         else:
             results[name] = f"coalesce({within}, 0) + coalesce({carried}, 0)"
-    # Device names share a long prefix; a leading hash lets the sort settle most comparisons on one number.
-    spread = sliced.withColumn("_spread", F.xxhash64("_slice", *keys))
-    return spread.select(*map(quoted, rows.columns), *named(**results))
+    return sliced.select(*map(quoted, rows.columns), *named(**results))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
     """Add gapless row numbers from ``first`` on, ascending in ``order``, as the leading column ``name``."""
-    sliced, cut_count = _slice(rows, [], order)
+    sliced, cut_count = _slice(rows, "0L", order)
     sizes = dict(sliced.groupBy("_slice").count().collect()) if cut_count else {}
     offsets = accumulate((sizes.get(index, 0) for index in range(cut_count)), initial=first - 1)
-    place = f"row_number() OVER (PARTITION BY _slice ORDER BY {_listed(order)})"
+    place = f"row_number() OVER (PARTITION BY _slice ORDER BY {listed(order)})"
     number = f"array({', '.join(map(literal, offsets))})[_slice] + {place}"
     return sliced.select(*named(**{name: number}), *map(quoted, rows.columns))
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add ``_cuts`` and ``_slice``, the number of cut points at or before the row. Also count the cut points."""
-    placed = rows.select("*", *named(_place=f"struct({_listed([*keys, *order])})", _slice="0"))
-    cuts, cut_count = _cut_points(placed.select("_place"), keys)
-    cut_type = ArrayType(placed.schema["_place"].dataType)
-    placed = placed.withColumn("_cuts", F.sort_array(F.from_json(F.lit(cuts), cut_type, _MICROSECONDS)))
-    # A binary search, written out step by step so that it stays inside generated code.
-    for power in reversed(range(cut_count.bit_length())):
-        step = 1 << power
-        reached = f"get(_cuts, _slice + {step - 1}) <= _place"
-        placed = placed.withColumn("_slice", F.expr(f"_slice + if({reached}, {step}, 0)"))
-    return placed, cut_count
+def _slice(rows: DataFrame, key_hash: str, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Add ``_key_hash``, ``_is_cut`` and ``_slice``, and count the cut points.
 
+    In a key that is cut, a row's slice is the number of cut points at or before it. In any other it is 0.
+    """
+    place = ["_key_hash", *order]
+    hashed = rows.select("*", *named(_key_hash=key_hash))
+    places = hashed.selectExpr(*map(quoted, place))
+    cuts = _cut_points(places)
+
+    cut_keys = ", ".join(map(literal, sorted({cut["_key_hash"] for cut in cuts})))
+    is_cut = f"_key_hash IN ({cut_keys})" if cuts else "false"
+    steps = ", ".join(str(1 << power) for power in reversed(range(len(cuts).bit_length() or 1)))
+    binary_search = f"""aggregate(array({steps}), 0, (passed, step) ->
+        passed + if(get(_cuts, passed + step - 1) <= _place, step, 0))"""
+    cut_list = F.sort_array(F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(places.schema)))
+    sliced = hashed.select("*", cut_list.alias("_cuts"), *named(_place=f"struct({listed(place)})")).select(
+        "*", *named(_is_cut=is_cut, _slice=f"if({is_cut}, {binary_search}, 0)")
+    )
+    return sliced, len(cuts)
 
-def _cut_points(places: DataFrame, keys: Sequence[str]) -> tuple[str, int]:
-    """Evenly spaced places inside the keys that fill a slice or more, as JSON, and how many there are.
+
+def _cut_points(places: DataFrame) -> list[dict]:
+    """Evenly spaced places inside the keys that fill a slice or more.
 
     The sample's size follows from the number of slices, not from the number of rows.
     """
     step = _SAMPLES_PER_SLICE
     fraction = min(1.0, step * slice_count(places.sparkSession) / max(places.count(), 1))
-    in_large_key = _same_key("place", f"get(sampled, i - {step})", keys)
-    return tuple(
-        places.sample(fraction, seed=0)
-        .agg(*named(sampled="sort_array(collect_list(_place))"))
-        .select(*named(cuts=f"filter(sampled, (place, i) -> i > 0 AND i % {step} = 0 AND {in_large_key})"))
-        .select(F.to_json("cuts", _MICROSECONDS), F.size("cuts"))
-        .first()
-    )
+    sample = places.sample(fraction, seed=0).toArrow()
+    ranked = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
+    marks = [ranked.slice(index, 1).to_pylist()[0] for index in range(0, len(ranked), step)]
+    return [mark for earlier, mark in zip(marks, marks[1:]) if earlier["_key_hash"] == mark["_key_hash"]]
 
 
 def _with_carried(sliced: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Add ``_carried_<name>``: each aggregate over the earlier slices of the row's key."""
-    is_cut = " OR ".join(_same_key("_place", f"get(_cuts, {index})", keys) for index in ("_slice - 1", "_slice"))
-    sliced = sliced.withColumn("_key", F.expr(f"struct({_listed(keys)})"))
+    """Add the struct ``_carried``: each aggregate over the earlier slices of the row's key."""
+    sliced = sliced.select("*", *named(_key=f"struct({listed(keys)})"))
     summaries = (
-        sliced.where(is_cut)
+        sliced.where("_is_cut")
         .groupBy("_slice", "_key")
         .agg(*named(**{name: f"{function}({value})" for name, (function, value) in wanted.items()}))
     )
     frame = _earlier_rows(["_key"], ["_slice"])
-    carried = {f"_carried_{name}": f"{function}({quoted(name)}) OVER {frame}" for name, (function, _) in wanted.items()}
+    earlier = (f"{function}({quoted(name)}) OVER {frame} AS {quoted(name)}" for name, (function, _) in wanted.items())
+    carried = summaries.selectExpr("_slice", "_key", f"struct({', '.join(earlier)}) AS _carried")
     # There are at most two summaries per cut point, however large the table is.
-    return sliced.join(F.broadcast(summaries.select("_slice", "_key", *named(**carried))), ["_slice", "_key"], "left")
-
-
-def _same_key(place: str, other: str, keys: Sequence[str]) -> str:
-    return "(" + " AND ".join(["true", *(f"{place}.{key} <=> {other}.{key}" for key in map(quoted, keys))]) + ")"
+    return sliced.join(F.broadcast(carried), ["_slice", "_key"], "left")
 
 
 def _earlier_rows(partition: Sequence[str], order: Sequence[str]) -> str:
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"(PARTITION BY {_listed(partition)} ORDER BY {_listed(order)} {frame})"
-
-
-def _listed(names: Sequence[str]) -> str:
-    return ", ".join(map(quoted, names))
+    return f"(PARTITION BY {listed(partition)} ORDER BY {listed(order)} {frame})"

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugeworks.functions import is_finite, literal, named, quoted
+from gaugeworks.functions import is_finite, listed, literal, named, quoted
 from gaugeworks.operators.lookup import Lookup
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -36,7 +36,7 @@ def exact_quantiles(
         .select("*", *named(_value=f"double({quoted(value)})"))
         .select("*", *named(_cell=_MAGNITUDE_CELL))
     )
-    group = ", ".join(map(quoted, keys))
+    group = listed(keys)
     places = {name: f"({literal(float(p))} * (value_count - 1))" for name, p in probabilities.items()}
     holds_a_rank = " OR ".join(
         f"(ceil({place}) >= _before AND floor({place}) < _before + _count)" for place in places.values()

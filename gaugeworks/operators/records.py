@@ -4,13 +4,13 @@ A payload's records are the payload itself if it is a JSON object, or its object
 A field that is missing or unreadable becomes null and leaves the rest of its record standing.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import literal, named, quoted
-from gaugeworks.functions.json_values import json_scalar_text, json_type, parse_number, parse_time
+from gaugeworks.functions.json_values import json_type, json_word, parse_number, parse_time
 from gaugeworks.operators.documents import Documents
 
 
@@ -20,20 +20,10 @@ class Field(NamedTuple):
     path: str
     kind: Literal["text", "number", "time"]
 
-    def member(self, record: str) -> str:
-        """The field's variant in a record of ``record_list``."""
+    def inside(self, record: str) -> str:
+        """The field's member of a struct, or its members of an array of structs."""
         return ".".join([record, *map(quoted, self.path.split("."))])
 
-    def read(self, record: str, index: str) -> str:
-        """The field's typed value in the record at place ``index`` of the ``payload`` column."""
-        value = self.member(record)
-        if self.kind == "number":
-            return parse_number(f"string({value})")
-        if self.kind == "time":
-            return parse_time(f"string({value})")
-        root = rf"if(payload RLIKE r'\A\s*\[', concat('$[', {index}, ']'), '$')"
-        return json_scalar_text(value, "payload", f"concat({root}, {literal('.' + self.path)})")
-
 
 # The members of the two kinds of message, by the column that each one fills.
 TAG_FIELDS = {
@@ -52,12 +42,48 @@ SENSOR_FIELDS = {
 }
 
 
+class Records:
+    """The ``payload`` column of messages, opened for some fields.
+
+    ``rows`` adds the array ``_records``, which holds each record's fields as strings, and null in the places that
+    hold no record.
+    """
+
+    def __init__(self, messages: DataFrame, fields: Mapping[str, Field]):
+        self.fields = fields
+        self.documents = Documents(messages, "payload")
+        records = record_list(self.documents, _struct_type((field.path for field in fields.values()), "string"))
+        self.rows = self.documents.rows.select("*", *named(_records=records))
+
+        texts = [field for field in fields.values() if field.kind == "text"]
+        if texts:
+            members = _struct_type((field.path for field in texts), "variant")
+            as_array = f"if({self.documents.is_array}, payload, concat('[', payload, ']'))"
+            respelled = self.documents.respelled([field.inside("_records") for field in texts], as_array)
+            self.rows = self.rows.select("*", *named(_respelled=f"try_cast({respelled} AS array<{members}>)"))
+
+    def value(self, name: str, record: str, index: str) -> str:
+        """A field's typed value in ``record``, the element of ``_records`` at ``index``."""
+        field = self.fields[name]
+        text = field.inside(record)
+        if field.kind == "text":
+            return f"if(_respelled IS NULL, {text}, {json_word(field.inside(f'get(_respelled, {index})'))})"
+        return parse_number(text) if field.kind == "number" else parse_time(text)
+
+    def is_boolean(self, name: str, index: str) -> str:
+        """Whether a field of the record at ``index`` holds a JSON boolean."""
+        steps = literal(f".{self.fields[name].path}")
+        in_object, in_array = f"concat('$[0]', {steps})", f"concat('$[0][', {index}, ']', {steps})"
+        member = f"coalesce(try_variant_get(_parsed, {in_object}), try_variant_get(_parsed, {in_array}))"
+        return f"(schema_of_variant({member}) <=> 'BOOLEAN')"
+
+
 def explode_records(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Replace ``payload`` by one row per record, with its ``record_index`` and a column per field."""
-    records = _explode(messages, record_type(fields))
+    records = Records(messages, fields)
     kept = [quoted(name) for name in messages.columns if name != "payload"]
-    values = {name: field.read("_record", "record_index") for name, field in fields.items()}
-    return records.select(*kept, "record_index", *named(**values))
+    values = {name: records.value(name, "_record", "record_index") for name in fields}
+    return _one_per_record(records.rows, "_records").select(*kept, "record_index", *named(**values))
 
 
 def distinct_records(messages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
@@ -70,36 +96,33 @@ def explode_record_members(messages: DataFrame) -> DataFrame:
 
     Adds ``record_index``, ``member_name``, ``child_name`` (null for the member itself) and ``json_type``.
     """
-    kept = [quoted(name) for name in messages.columns if name != "payload"]
+    documents = Documents(messages, "payload")
+    kept = [*(quoted(name) for name in messages.columns if name != "payload"), "record_index"]
     itself = "array(named_struct('key', string(NULL), 'value', member))"
     children = "coalesce(map_entries(try_cast(member AS map<string, variant>)), array())"
     return (
-        _explode(messages, "map<string, variant>")
-        .selectExpr(*kept, "record_index", "explode(_record) AS (member_name, member)")
-        .selectExpr(*kept, "record_index", "member_name", f"inline(concat({itself}, {children})) AS (child_name, child)")
-        .select(*kept, "record_index", "member_name", "child_name", *named(json_type=json_type("child")))
+        _one_per_record(documents.rows, record_list(documents, "map<string, variant>"))
+        .selectExpr(*kept, "explode(_record) AS (member_name, member)")
+        .selectExpr(*kept, "member_name", f"inline(concat({itself}, {children})) AS (child_name, child)")
+        .select(*kept, "member_name", "child_name", *named(json_type=json_type("child")))
     )
 
 
 def record_list(documents: Documents, data_type: str) -> str:
     """An array with a payload's records as ``data_type``, and null in the places that hold no record."""
-    return f"coalesce({documents.get(f'array<{data_type}>')}, array({documents.get(data_type)}))"
+    return f"if({documents.is_array}, {documents.get(f'array<{data_type}>')}, array({documents.get(data_type)}))"
 
 
-def record_type(fields: Mapping[str, Field]) -> str:
-    """The struct type that holds a variant at each field's path."""
-    return _nested_type([field.path.split(".") for field in fields.values()])
+def _one_per_record(rows: DataFrame, records: str) -> DataFrame:
+    # For an inner explode Spark would add a filter on the array's size, and parse every payload again for it.
+    return rows.selectExpr("*", f"posexplode_outer({records}) AS (record_index, _record)").where("_record IS NOT NULL")
 
 
-def _nested_type(paths: Sequence[Sequence[str]]) -> str:
-    below: dict[str, list[Sequence[str]]] = {}
-    for first, *rest in paths:
+def _struct_type(paths: Iterable[str], leaf_type: str) -> str:
+    """The nested struct type that has a ``leaf_type`` at each dotted path."""
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        first, _, rest = path.partition(".")
         below.setdefault(first, []).append(rest)
-    members = (f"{quoted(name)}: {_nested_type(rest) if all(rest) else 'variant'}" for name, rest in below.items())
-    return f"struct<{', '.join(members)}>"
-
-
-def _explode(messages: DataFrame, data_type: str) -> DataFrame:
-    documents = Documents(messages, "payload")
-    records = f"posexplode({record_list(documents, data_type)}) AS (record_index, _record)"
-    return documents.rows.selectExpr(*map(quoted, messages.columns), records).where("_record IS NOT NULL")
+    types = {name: _struct_type(rest, leaf_type) if all(rest) else leaf_type for name, rest in below.items()}
+    return f"struct<{', '.join(f'{quoted(name)}: {data_type}' for name, data_type in types.items())}>"

@@ -42,7 +42,7 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     problem = f"""CASE
         WHEN {documents.is_blank} THEN 'empty'
         WHEN NOT {documents.is_valid} THEN 'invalid_json'
-        WHEN {documents.get("array<struct<>>")} IS NULL THEN 'not_an_array'
+        WHEN NOT {documents.is_array} THEN 'not_an_array'
     END"""
     return documents.rows.select(*map(quoted, files.columns), *named(problem=problem)).where("problem IS NOT NULL")
 

@@ -5,54 +5,56 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import literal, named, quoted
-from gaugeworks.functions.json_values import json_boolean
-from gaugeworks.operators.documents import Documents
-from gaugeworks.operators.records import SENSOR_FIELDS, TAG_FIELDS, Field, record_list, record_type
+from gaugeworks.operators.records import SENSOR_FIELDS, TAG_FIELDS, Records
 from gaugeworks.schemas import SENSOR_MEASURES
 
+_HAS_RECORD = "coalesce(exists(_records, record -> record IS NOT NULL), false)"
+
 
 def validate_tag_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason``, null for a good message. Every record needs a time, a device, a tag and a number or boolean."""
-    value = {name: field.read("record", "place") for name, field in TAG_FIELDS.items()}
-    boolean = json_boolean(TAG_FIELDS["tag_value"].member("record"))
+    records = Records(messages, TAG_FIELDS)
+    keys = (records.value(column, "record", "place") for column in ("application_uri", "display_name"))
     faults = {
-        "bad_time": f"{value['source_timestamp']} IS NULL",
-        "bad_key": " OR ".join(f"coalesce(rtrim({value[key]}), '') = ''" for key in ("application_uri", "display_name")),
-        "bad_value": f"{value['tag_value']} IS NULL AND {boolean} IS NULL",
+        "bad_time": _is_unreadable(records, "source_timestamp"),
+        "bad_key": " OR ".join(f"coalesce(rtrim({key}), '') = ''" for key in keys),
+        "bad_value": f"{_is_unreadable(records, 'tag_value')} AND NOT {records.is_boolean('tag_value', 'place')}",
     }
-    return _with_reason(messages, TAG_FIELDS, faults)
+    return records.rows.select(*map(quoted, messages.columns), *named(reason=_first_reason(records, faults)))
 
 
 def validate_sensor_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason``, null for a good message. Every record needs a time and all four measures."""
-    value = {name: field.read("record", "place") for name, field in SENSOR_FIELDS.items()}
+    records = Records(messages, SENSOR_FIELDS)
     faults = {
-        "bad_time": f"{value['time_created']} IS NULL",
-        "bad_value": " OR ".join(f"{value[measure]} IS NULL" for measure in SENSOR_MEASURES),
+        "bad_time": _is_unreadable(records, "time_created"),
+        "bad_value": " OR ".join(_is_unreadable(records, measure) for measure in SENSOR_MEASURES),
     }
-    return _with_reason(messages, SENSOR_FIELDS, faults)
+    return records.rows.select(*map(quoted, messages.columns), *named(reason=_first_reason(records, faults)))
 
 
 def with_record_flag(messages: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``has_record``: whether it holds at least one record, of any shape."""
-    documents = Documents(messages, "payload")
-    has_record = f"exists({record_list(documents, 'struct<>')}, record -> record IS NOT NULL)"
-    return documents.rows.select(*map(quoted, messages.columns), *named(has_record=has_record)).drop("payload")
+    kept = [quoted(name) for name in messages.columns if name != "payload"]
+    return Records(messages, {}).rows.select(*kept, *named(has_record=_HAS_RECORD))
+
+
+def _is_unreadable(records: Records, column: str) -> str:
+    return f"{records.value(column, 'record', 'place')} IS NULL"
 
 
-def _with_reason(messages: DataFrame, fields: Mapping[str, Field], faults: Mapping[str, str]) -> DataFrame:
-    """Add the first reason that applies: a fault of the whole payload, or one of ``faults`` in any record."""
-    documents = Documents(messages, "payload")
+def _first_reason(records: Records, faults: Mapping[str, str]) -> str:
+    """The first reason that applies: a fault of the whole payload, or one of ``faults`` in any record."""
     record_faults = " ".join(
         f"WHEN array_contains(transform(_records, (record, place) -> record IS NOT NULL AND ({fault})), true) "
         f"THEN {literal(reason)}"
         for reason, fault in faults.items()
     )
-    reason = f"""CASE
-        WHEN {documents.is_blank} THEN 'empty'
-        WHEN NOT {documents.is_valid} THEN 'invalid_json'
-        WHEN NOT exists(_records, record -> record IS NOT NULL) THEN 'no_record'
+    return f"""CASE
+        WHEN NOT {_HAS_RECORD} THEN CASE
+            WHEN {records.documents.is_blank} THEN 'empty'
+            WHEN NOT {records.documents.is_valid} THEN 'invalid_json'
+            ELSE 'no_record'
+        END
         {record_faults}
     END"""
-    parsed = documents.rows.select("*", *named(_records=record_list(documents, record_type(fields))))
-    return parsed.select(*map(quoted, messages.columns), *named(reason=reason))

@@ -18,19 +18,20 @@ from gaugeworks.workspace import new_folder
 
 def sensor_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the sensor feed unchanged and flatten it into a typed table."""
-    messages = stream_table(spark, data_dir, "sensor_messages")
+    messages = stream_table(spark, data_dir, "sensor_messages", spread=True)
     return ingest.start_sensor_ingest(messages, *_folders(spark, "forwarded", "readings")).wait().read("readings")
 
 
 def tag_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward the tag feed unchanged and store a wide row for each of its records."""
-    messages = stream_table(spark, data_dir, "tag_messages")
+    messages = stream_table(spark, data_dir, "tag_messages", spread=True)
     return ingest.start_tag_ingest(messages, *_folders(spark, "forwarded", "wide")).wait().read("wide").drop("id")
 
 
 def ingest_to_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole live chain: raw tag messages become wide rows and leave as score messages."""
-    messages, registry = stream_table(spark, data_dir, "tag_messages"), stored_table(spark, data_dir, "device_models")
+    messages = stream_table(spark, data_dir, "tag_messages", spread=True)
+    registry = stored_table(spark, data_dir, "device_models")
     return ingest.start_ingest_and_score(messages, registry, *_folders(spark, "outputs")).wait().read("scores")
 
 
@@ -87,13 +88,13 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gateway_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gateway's newest sensor reading."""
-    messages = stream_table(spark, data_dir, "sensor_messages")
+    messages = stream_table(spark, data_dir, "sensor_messages", spread=True)
     return aggregates.start_gateway_state(messages, *_folders(spark, "state")).wait().read("state")
 
 
 def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding temperature and pressure statistics per gateway, with very late records set aside."""
-    messages = stream_table(spark, data_dir, "sensor_messages")
+    messages = stream_table(spark, data_dir, "sensor_messages", spread=True)
     return aggregates.start_sensor_windows(messages, *_folders(spark, "outputs")).wait().read("windows")
 
 

@@ -26,21 +26,21 @@ FEEDS = {"tag": "tag_messages", "sensor": "sensor_messages"}
 
 def tag_message_load(spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2024, 3, 12)) -> DataFrame:
     """Load the tag messages into a typed table of one reading per row, stamped with the load time."""
-    messages = read_table(spark, data_dir, "tag_messages")
+    messages = read_table(spark, data_dir, "tag_messages", spread=True)
     return load_tag_messages(messages, new_folder(spark, "loaded-readings"), loaded_at).read()
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages of both feeds that cannot be loaded in full, each with its reason."""
-    feeds = (read_table(spark, data_dir, table) for table in FEEDS.values())
+    feeds = (read_table(spark, data_dir, table, spread=True) for table in FEEDS.values())
     sorted_out = quarantine_messages(*feeds, new_folder(spark, "validated-messages"))
     return sorted_out.read_partitions(["rejected"]).select("feed", "message_id", "gateway_id", "reason", "payload")
 
 
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both feeds as one typed table, redeliveries included."""
-    tags = explode_records(read_table(spark, data_dir, "tag_messages"), TAG_FIELDS)
-    sensors = explode_records(read_table(spark, data_dir, "sensor_messages"), SENSOR_FIELDS)
+    tags = explode_records(read_table(spark, data_dir, "tag_messages", spread=True), TAG_FIELDS)
+    sensors = explode_records(read_table(spark, data_dir, "sensor_messages", spread=True), SENSOR_FIELDS)
     merged = combine_feeds(
         {
             "tag": tags.withColumnRenamed("source_timestamp", "event_time"),
@@ -53,7 +53,7 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per top-level member of each sensor payload, with its name and type."""
-    messages = read_table(spark, data_dir, "sensor_messages").select("message_id", "payload")
+    messages = read_table(spark, data_dir, "sensor_messages", spread=True).select("message_id", "payload")
     return explode_members(messages.distinct(), "payload")
 
 
@@ -66,7 +66,7 @@ def json_path_values(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_tag": "$[0].DisplayName",
         "second_time": "$[1].Value.SourceTimestamp",
     }
-    messages = read_table(spark, data_dir, "tag_messages")
+    messages = read_table(spark, data_dir, "tag_messages", spread=True)
     return with_path_values(messages, "payload", paths).select("message_id", *paths).distinct()
 
 
@@ -89,7 +89,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: how many seconds readings take to reach the hub, and how many miss the lookback."""
-    messages = read_table(spark, data_dir, "tag_messages").select("message_id", "enqueued_at", "payload")
+    messages = read_table(spark, data_dir, "tag_messages", spread=True).select("message_id", "enqueued_at", "payload")
     records = distinct_records(messages, {name: TAG_FIELDS[name] for name in ("application_uri", "source_timestamp")})
     delay = f"double({seconds_between('source_timestamp', 'enqueued_at')})"
     delays = stage(records.select("message_id", *named(device=name_key("application_uri"), delay=delay))).dropna()
@@ -110,7 +110,7 @@ def arrival_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag message with its gateway's latest sensor record, if that is within the lookback."""
     messages = read_table(spark, data_dir, "tag_messages").select("message_id", "gateway_id", "enqueued_at")
-    records = explode_records(read_table(spark, data_dir, "sensor_messages"), SENSOR_FIELDS).select(
+    records = explode_records(read_table(spark, data_dir, "sensor_messages", spread=True), SENSOR_FIELDS).select(
         "gateway_id", "enqueued_at", *named(sensor_message_id="message_id"), "record_index", *SENSOR_MEASURES
     )
     matched = asof_join(messages.distinct(), records.distinct(), ["gateway_id"], "enqueued_at", LOOKBACK_SECONDS)
@@ -137,4 +137,4 @@ def messages_by_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return combine_feeds({feed: read_table(spark, data_dir, table) for feed, table in FEEDS.items()})
+    return combine_feeds({feed: read_table(spark, data_dir, table, spread=True) for feed, table in FEEDS.items()})

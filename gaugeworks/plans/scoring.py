@@ -37,7 +37,7 @@ def scoring_preview(spark: SparkSession, data_dir: str, device: str = MAIN_DEVIC
 def housing_scoring_job(spark: SparkSession, data_dir: str, model_id: int = 3) -> DataFrame:
     """Score every housing row with the stored model that has a given id."""
     model = read_table(spark, data_dir, "housing_models").where(f"id = {literal(model_id)}")
-    rows = read_table(spark, data_dir, "housing_tracts")
+    rows = read_table(spark, data_dir, "housing_tracts", spread=True)
     return scoring.score_with_model(rows, model, HOUSING_FEATURES, "predicted_medv").select("tract_id", "predicted_medv")
 
 
@@ -49,7 +49,7 @@ def score_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_onnx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every housing row scored by each supplied ONNX model, side by side."""
-    rows, models = read_table(spark, data_dir, "housing_tracts"), read_table(spark, data_dir, "housing_models")
+    rows, models = read_table(spark, data_dir, "housing_tracts", spread=True), read_table(spark, data_dir, "housing_models")
     return scoring.score_with_each_graph(rows, models, HOUSING_FEATURES).select("tract_id", "model_id", "prediction")
 
 

@@ -107,7 +107,7 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw sensor messages to a regression of machine temperature on pressure and room climate."""
     label, *features = SENSOR_MEASURES
-    messages = read_table(spark, data_dir, "sensor_messages").select("message_id", "payload")
+    messages = read_table(spark, data_dir, "sensor_messages", spread=True).select("message_id", "payload")
     records = stage(distinct_records(messages, {name: SENSOR_FIELDS[name] for name in SENSOR_MEASURES}))
     return _fit_report(spark, fit_scaled_linear(records, features, label))
 

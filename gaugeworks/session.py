@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Recording the Python line behind every column doubles the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch runs more distinct plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

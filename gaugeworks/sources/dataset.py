@@ -12,18 +12,24 @@ from gaugeworks import filesystem, schemas
 from gaugeworks.functions import literal, named
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder. ``<name>.parquet`` may be a file or a folder of files."""
-    return spark.read.schema(schemas.DATASET[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One table of a data folder. ``<name>.parquet`` may be a file or a folder of files.
+
+    Ask for ``spread`` before work that is costly per row, such as parsing JSON. A table in so few pieces that most
+    cores would idle is then dealt out to all of them; a large table is never shuffled for this.
+    """
+    rows = spark.read.schema(schemas.DATASET[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _deal_out(rows) if spread and _leaves_cores_idle(rows) else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder as a stream that also picks up files added later."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Like ``read_table``, as a stream that also picks up files added later."""
     path = f"{data_dir}/{name}.parquet"
     if filesystem.is_file(spark, path):
         # A file stream watches a folder or a pattern; this pattern matches the one file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schemas.DATASET[name]).parquet(path)
+    rows = spark.readStream.schema(schemas.DATASET[name]).parquet(path)
+    return _deal_out(rows) if spread and _leaves_cores_idle(read_table(spark, data_dir, name)) else rows
 
 
 def combine_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,3 +46,12 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | Stru
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(layout.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
+
+
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def _deal_out(rows: DataFrame) -> DataFrame:
+    """One partition per core, by the identifying first column."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])

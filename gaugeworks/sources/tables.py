@@ -58,14 +58,19 @@ class Table:
 
     def ensure(self) -> "Table":
         """Create the table if it is missing. Existing rows stay."""
-        if not filesystem.exists(self.spark, self.path):
-            self._writer(self._empty()).mode("ignore").save(self.path)
+        if self.partitioning or self.file_format != "parquet":
+            filesystem.make_folder(self.spark, self.path)
+        elif not filesystem.exists(self.spark, self.path):
+            # A file without rows tells other readers the column types.
+            self._empty().write.parquet(self.path, mode="ignore")
         return self
 
     def register(self, name: str) -> "Table":
         """Create the table if it is missing and make it known to the session's catalog as ``name``."""
         self.ensure()
-        if not self.spark.catalog.tableExists(name):
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+        else:
             self.spark.catalog.createTable(
                 name, self.path, self.file_format, self.schema, recursiveFileLookup="true", **self.options
             )

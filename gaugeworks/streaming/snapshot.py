@@ -9,6 +9,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from gaugeworks.concurrency import together
 from gaugeworks.functions import literal, named, seconds
 from gaugeworks.operators.lookback import last_per_tag, recent_value, tag_entries
 from gaugeworks.operators.ordered import with_preceding
@@ -34,8 +35,11 @@ def start_event_time_snapshot(
 
     def process(batch: MicroBatch) -> None:
         known = _with_history(batch)
-        batch.remember("tag_history", lambda: last_per_tag(known, READING_ORDER, tags))
-        wide.append_once(_widen(known, tags, horizon_seconds), batch.load)
+        together(
+            known.sparkSession,
+            lambda: batch.remember("tag_history", lambda: last_per_tag(known, READING_ORDER, tags)),
+            lambda: wide.append_once(_widen(known, tags, horizon_seconds), batch.load),
+        )
 
     return StreamJob([start_batches(_keyed(readings), process, checkpoint, every)], {"wide": wide})
 
@@ -60,20 +64,22 @@ def start_bounded_snapshot(
     wide = _wide_table(readings, f"{output_dir}/wide", tags)
     too_late = Table(spark, f"{output_dir}/too_late", f"{_READING}, tag string, tag_value double").ensure()
 
-    def process(batch: MicroBatch) -> None:
-        earlier = batch.recall("fleet_clock", "clock timestamp_ntz")
+    def carry_on(batch: MicroBatch, known: DataFrame, earlier: DataFrame) -> None:
         median = batch.rows.agg(*named(clock="percentile_approx(source_timestamp, 0.5)"))
         advanced = batch.remember("fleet_clock", lambda: median.union(earlier).agg(*named(clock="max(clock)")))
-        known = _with_history(batch)
-
         is_idle = _is_behind(_clock(advanced), lateness_seconds + horizon_seconds)
         batch.remember("tag_history", lambda: last_per_tag(known.where(f"NOT {is_idle}"), READING_ORDER, tags))
 
+    def emit(batch: MicroBatch, known: DataFrame, earlier: DataFrame) -> None:
         rows = stage(_widen(known, tags, horizon_seconds))
         is_too_late = _is_behind(f"greatest({_clock(earlier)}, device_clock)", lateness_seconds)
         wide.append_once(rows.where(f"NOT {is_too_late}"), batch.load)
         too_late.append_once(rows.where(is_too_late), batch.load)
 
+    def process(batch: MicroBatch) -> None:
+        known, earlier = _with_history(batch), batch.recall("fleet_clock", "clock timestamp_ntz")
+        together(spark, lambda: carry_on(batch, known, earlier), lambda: emit(batch, known, earlier))
+
     query = start_batches(_keyed(readings), process, checkpoint, every)
     return StreamJob([query], {"wide": wide, "too_late": too_late})
 
