@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder, a file's own name, or nothing if the path does not exist."""
+    files, location = locate(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it is there already."""
     files, location = locate(spark, path)

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from gaugeworks.concurrency import together
 from gaugeworks.functions import is_present, literal, named
 from gaugeworks.operators.loading import absent_rows, append_with_ids
 from gaugeworks.operators.pivot import pivot_by_device
@@ -60,10 +61,15 @@ def load_new_readings(extract: DataFrame, path: str, set_aside_path: str, load_n
     readings = extract.select("*", *named(load_number=literal(load_number)))
     has_key = is_present("application_uri", "node_id", "source_timestamp")
 
-    set_aside.append_once(readings.where(f"NOT {has_key}"), f"load-{load_number}")
-    offered = with_keys(readings.where(has_key)).select(*table.schema.names)
-    stored = table.read_partitions(table.partitions_of(offered))
-    return table.append(absent_rows(offered, stored, ["source_timestamp", "device", "node"], ["seq"]))
+    def load() -> Table:
+        offered = with_keys(readings.where(has_key)).select(*table.schema.names)
+        stored = table.read_partitions(table.partitions_of(extract))
+        return table.append(absent_rows(offered, stored, ["source_timestamp", "device", "node"], ["seq"]))
+
+    def keep_aside() -> Table:
+        return set_aside.append(readings.where(f"NOT {has_key}").join(set_aside.ensure().read(), "seq", "left_anti"))
+
+    return together(spark, load, keep_aside)[0]
 
 
 def append_pivoted_readings(readings: DataFrame, wide: Table, bucket_seconds: int = 1) -> DataFrame:

@@ -91,10 +91,11 @@ def _measure(
 ) -> _Surface:
     limit = literal(float(threshold))
     prediction = " + ".join(f"{literal(c)} * {value}" for c, value in zip(coefficients, inputs))
+    weight = f"{limit} / greatest(abs(_residual), {limit})"
     products = [f"sum(_weight * {a} * {b})" for a, b in combinations_with_replacement(inputs, 2)]
     sides = (
         training.select("*", *named(_residual=f"{quoted(label)} - ({prediction})"))
-        .select("*", *named(is_outlier=f"abs(_residual) > {limit}", _weight=f"{limit} / greatest(abs(_residual), {limit})"))
+        .select("*", *named(is_outlier=f"abs(_residual) > {limit}", _weight=weight))
         .groupBy("is_outlier")
         .agg(
             *named(

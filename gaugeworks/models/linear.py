@@ -64,7 +64,8 @@ def with_parameters(models: DataFrame, features: Sequence[str]) -> DataFrame:
         'weight', aggregate(same, 0D, (sum, t) -> sum + t._weight * try_divide(same[0]._scale, t._scale))))"""
     folded_intercept = """aggregate(_by_feature, _intercept, (total, same) ->
         aggregate(same, total, (sum, t) -> sum + t._weight * try_divide(same[0]._median - t._median, t._scale)))"""
-    parameters = f"named_struct('intercept', {folded_intercept}, 'terms', transform(_by_feature, same -> {folded_term}))"
+    terms = f"transform(_by_feature, same -> {folded_term})"
+    parameters = f"named_struct('intercept', {folded_intercept}, 'terms', {terms})"
 
     return (
         documents.rows.select("*", *named(_stored=documents.get(_STORED_TYPE)))

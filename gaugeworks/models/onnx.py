@@ -76,7 +76,8 @@ def _predict_beside_graphs(rows: DataFrame, graphs: Lookup, features: Sequence[s
         for batch in batches:
             heads = batch.filter(batch["_graph"].is_valid())
             # Only the last graph of the previous batch can have rows in this one.
-            at_hand = dict([*list(at_hand.items())[-1:], *zip(heads["graph_id"].to_pylist(), heads["_graph"].to_pylist())])
+            at_hand = dict(list(at_hand.items())[-1:])
+            at_hand.update(zip(heads["graph_id"].to_pylist(), heads["_graph"].to_pylist()))
             body = batch.filter(batch["_graph"].is_null()).select(kept)
             columns = {name: body[name].cast(pa.float64(), safe=False) for name in features}
             yield body.append_column(output, _predict_batch(body["graph_id"], columns, find))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import floor_time, listed, named, quoted, seconds
-from gaugeworks.operators.ordered import with_preceding
+from gaugeworks.operators.lookup import Lookup
 from gaugeworks.workspace import stage
 
 
@@ -49,18 +49,32 @@ def silences(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int)
     )
 
 
-def count_inside_gaps(gaps: DataFrame, rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
+def count_inside_gaps(
+    gaps: DataFrame, rows: DataFrame, keys: Sequence[str], time: str, name: str, block_seconds: int = 900
+) -> DataFrame:
     """Add to each distinct gap the number of ``rows`` with its keys that lie strictly inside it.
 
-    That is the difference of a running count at the gap's two ends, so rows are never paired with gaps.
+    That is the difference of a running count at the gap's two ends, so rows are never paired with gaps. Rows of
+    one block of time that no gap end separates are counted as one before the shuffle.
     """
-    events = rows.groupBy(*keys, *named(_time=quoted(time))).agg(*named(_rows="count(*)", _side="0"))
-    # At one instant a gap's end sorts before the rows, and a gap's start after them.
-    ends = gaps.selectExpr(*keys, "struct(*) AS _gap", "stack(2, gap_start, 1, gap_end, -1) AS (_time, _side)")
-    sequence = stage(events.unionByName(ends, allowMissingColumns=True))
+    clock = quoted(time)
+    # At one instant a gap's end sorts first, then the rows, then a gap's start, and then the rows just after it.
+    ends = stage(gaps).selectExpr(*keys, "struct(*) AS _gap", "stack(2, gap_start, 1, gap_end, -1) AS (_time, _side)")
+    blocks = ends.groupBy(*keys, *named(_block=floor_time("_time", block_seconds)))
+    marks = blocks.agg(*named(_marks="collect_set(_time)"))
+    last_mark = f"coalesce(array_max(filter(_marks, mark -> mark <= {clock})), _block)"
+    counts = (
+        Lookup(marks, [*keys, "_block"])
+        .join(rows.select("*", *named(_block=floor_time(clock, block_seconds))))
+        .select(*keys, time, *named(_time=last_mark))
+        .groupBy(*keys, "_time", *named(_side=f"if({clock} = _time, 0, 2)"))
+        .agg(*named(_rows="count(*)"))
+    )
+    running_count = f"coalesce(sum(_rows) OVER (PARTITION BY {listed(keys)} ORDER BY _time, _side), 0)"
     return (
-        with_preceding(sequence, keys, ["_time", "_side"], total={"_before": "_rows"})
-        .where("_side != 0")
+        counts.unionByName(ends, allowMissingColumns=True)
+        .select("_gap", "_side", *named(_before=running_count))
+        .where("_gap IS NOT NULL")
         .groupBy("_gap")
         .agg(*named(**{name: "sum(-_side * _before)"}))
         .select("_gap.*", name)

@@ -20,7 +20,7 @@ def absent_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order:
     return (
         rows.groupBy(*keys)
         .agg(*named(_first=f"min(struct({listed(ranked)}))"))
-        .join(stored.select(*keys).distinct(), list(keys), "left_anti")
+        .join(stored, list(keys), "left_anti")
         .select(*keys, "_first.*")
     )
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import floor_time, is_present, literal, named, newest, quoted
+from gaugeworks.operators.lookup import Lookup
 from gaugeworks.operators.readings import READING_ORDER, is_tag, placed_readings, with_keys
 from gaugeworks.schemas import TRACKED_TAGS
 
@@ -36,6 +37,25 @@ def pivot_by_device(
     return bucket_summaries(readings, bucket_seconds, tags).select("device", "relative_timestamp", *named(**values))
 
 
+def bucket_spine(readings: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+    """Each bucket, device and node with a reading, once. Null is a group value."""
+    bucket = named(relative_timestamp=floor_time("source_timestamp", bucket_seconds))
+    return with_keys(readings).select(*bucket, "device", "node").distinct()
+
+
+def with_bucket_values(
+    rows: DataFrame, time: str, readings: DataFrame, bucket_seconds: int = 1, tags: Mapping[str, str] = TRACKED_TAGS
+) -> DataFrame:
+    """Give any rows the tag values that their device reported in the bucket around their ``time``.
+
+    The range is one bucket wide, so the lookup is an equality join on the bucket's start.
+    """
+    values = pivot_by_device(with_keys(readings).where(is_tag(tags)), bucket_seconds, tags)
+    placed = with_keys(rows).select("*", *named(_bucket=floor_time(quoted(time), bucket_seconds)))
+    lookup = Lookup(values.withColumnRenamed("relative_timestamp", "_bucket"), ["_bucket", "device"])
+    return lookup.join(placed).select(*map(quoted, [*rows.columns, *tags.values()]))
+
+
 def pivot_by_node(
     readings: DataFrame, bucket_seconds: int = 1, tags: Mapping[str, str] = TRACKED_TAGS, strict: bool = False
 ) -> DataFrame:
@@ -58,7 +78,9 @@ def pivot_by_node(
     # Rows without device or time share no values, so they need not meet in one task.
     bucket = f"OVER (PARTITION BY relative_timestamp, device, if({is_placed}, NULL, node))"
     columns = {column: f"(max({quoted(column)}) {bucket}).tag_value" for column in counted}
-    repeats = (f"if(sum({quoted(f'_count_{column}')}) {bucket} > 1, {literal(tag)}, NULL)" for tag, column in tags.items())
+    repeats = (
+        f"if(sum({quoted(f'_count_{column}')}) {bucket} > 1, {literal(tag)}, NULL)" for tag, column in tags.items()
+    )
     wide = per_node.select(
         "relative_timestamp", "device", "node", *named(**columns, _repeated=f"coalesce({', '.join(repeats)})")
     )

@@ -36,8 +36,9 @@ def number_at(path: str) -> str:
 def time_at(path: str) -> str:
     """The ISO 8601 time at a path of ``record``, in UTC."""
     text = f"(record ->> '{path}')"
-    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
-        THEN timezone('UTC', try_cast(if(regexp_matches({text}, 'T.*[Z+-]'), {text}, {text} || 'Z') AS TIMESTAMPTZ)) END"""
+    pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?"
+    zoned = f"try_cast(if(regexp_matches({text}, 'T.*[Z+-]'), {text}, {text} || 'Z') AS TIMESTAMPTZ)"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN timezone('UTC', {zoned}) END"
 
 
 def tag_records(messages: str) -> str:
@@ -86,6 +87,9 @@ DISTINCT_TAG_MESSAGES = "(SELECT DISTINCT * FROM tag_messages)"
 DISTINCT_SENSOR_MESSAGES = "(SELECT DISTINCT * FROM sensor_messages)"
 DELIVERIES = "(SELECT 'tag' AS feed, * FROM tag_messages UNION ALL SELECT 'sensor', * FROM sensor_messages)"
 DISTINCT_MESSAGES = f"(SELECT DISTINCT * FROM {DELIVERIES})"
+ROUTED_DELIVERIES = f"""(
+    SELECT * FROM {DELIVERIES} LEFT JOIN hub_routes
+        ON if(ends_with(origin_pattern, '*'), starts_with(origin, origin_pattern[:-2]), origin = origin_pattern))"""
 
 READINGS = """(
     SELECT *, lower(rtrim(application_uri, ' ')) AS device, lower(rtrim(node_id, ' ')) AS node,

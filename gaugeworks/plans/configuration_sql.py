@@ -32,7 +32,7 @@ SUBSCRIPTION_CATALOG = """
             THEN try_cast(node ->> '$.OpcPublishingInterval' AS BIGINT) END AS interval_ms
     FROM nodes WHERE json_type(node) = 'OBJECT'"""
 
-_SUBSCRIPTIONS = f"""(
+SUBSCRIBED_NODES = f"""(
     SELECT lower(rtrim('urn:opcplc:' || split_part(split_part(endpoint_url[11:], '/', 1), ':', 1), ' ')) AS device,
         lower(rtrim(node_id, ' ')) AS node, min(interval_ms) FILTER (interval_ms > 0) AS interval_ms
     FROM ({SUBSCRIPTION_CATALOG}) WHERE node_id IS NOT NULL AND starts_with(endpoint_url, 'opc.tcp://')
@@ -42,7 +42,7 @@ SUBSCRIPTION_COVERAGE = f"""
     SELECT device, node,
         CASE WHEN count(seq) = 0 THEN 'silent' WHEN count(s.node) = 0 THEN 'unlisted' ELSE 'reporting' END AS status,
         count(seq) AS reading_count, max(source_timestamp) AS last_seen
-    FROM {_SUBSCRIPTIONS} s FULL JOIN {READINGS} USING (device, node)
+    FROM {SUBSCRIBED_NODES} s FULL JOIN {READINGS} USING (device, node)
     WHERE device IS NOT NULL AND node IS NOT NULL GROUP BY ALL"""
 
 PUBLISHING_INTERVAL_AUDIT = f"""
@@ -51,5 +51,5 @@ PUBLISHING_INTERVAL_AUDIT = f"""
     FROM (
         SELECT device, node, (moment - lag(moment) OVER (PARTITION BY device, node ORDER BY moment)) / 1e3 AS gap
         FROM (SELECT DISTINCT device, node, epoch_us(source_timestamp) AS moment FROM {PLACED_READINGS}))
-    JOIN {_SUBSCRIPTIONS} USING (device, node)
+    JOIN {SUBSCRIBED_NODES} USING (device, node)
     WHERE gap IS NOT NULL AND interval_ms IS NOT NULL GROUP BY ALL"""

@@ -10,6 +10,7 @@ from gaugeworks.plans.common_sql import (
     MEASURES,
     PLACED_READINGS,
     READINGS,
+    ROUTED_DELIVERIES,
     per_tag,
     pivot,
     sensor_records,
@@ -31,10 +32,7 @@ TAG_INGEST_JOB = f"""
             ON p.device = r.device AND p.place < r.place AND p.enqueued_at >= r.enqueued_at - INTERVAL 180 SECOND
         GROUP BY ALL)"""
 
-MESSAGE_ROUTING_JOB = f"""
-    SELECT feed, message_id, origin, route_name, destination, payload
-    FROM {DELIVERIES} LEFT JOIN hub_routes
-        ON if(ends_with(origin_pattern, '*'), starts_with(origin, origin_pattern[:-2]), origin = origin_pattern)"""
+MESSAGE_ROUTING_JOB = f"SELECT feed, message_id, origin, route_name, destination, payload FROM {ROUTED_DELIVERIES}"
 
 FORWARD_MESSAGES = f"SELECT * FROM {DELIVERIES}"
 

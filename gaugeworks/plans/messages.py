@@ -16,6 +16,7 @@ from gaugeworks.operators.records import (
     explode_record_members,
     explode_records,
 )
+from gaugeworks.operators.routing import route_messages
 from gaugeworks.operators.validation import with_record_flag
 from gaugeworks.schemas import LOOKBACK_SECONDS, SENSOR_MEASURES
 from gaugeworks.sources.dataset import combine_feeds, read_table
@@ -37,6 +38,12 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return sorted_out.read_partitions(["rejected"]).select("feed", "message_id", "gateway_id", "reason", "payload")
 
 
+def flatten_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed records of each distinct sensor message, for rebuilding the sensor table from archived messages."""
+    messages = read_table(spark, data_dir, "sensor_messages", spread=True)
+    return distinct_records(messages.select("message_id", "gateway_id", "payload"), SENSOR_FIELDS)
+
+
 def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of both feeds as one typed table, redeliveries included."""
     tags = explode_records(read_table(spark, data_dir, "tag_messages", spread=True), TAG_FIELDS)
@@ -47,8 +54,8 @@ def merge_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
             "sensor": sensors.withColumnRenamed("time_created", "event_time"),
         }
     )
-    tag_columns = "application_uri", "display_name", "tag_value"
-    return merged.select("feed", "message_id", "record_index", "gateway_id", "event_time", *tag_columns, *SENSOR_MEASURES)
+    shared = "feed", "message_id", "record_index", "gateway_id", "event_time"
+    return merged.select(*shared, "application_uri", "display_name", "tag_value", *SENSOR_MEASURES)
 
 
 def json_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +143,21 @@ def messages_by_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many deliveries each routing rule matches, with 0 for a dead rule and one row for those that none matches."""
+    origins = (
+        combine_feeds({feed: read_table(spark, data_dir, table) for feed, table in FEEDS.items()})
+        .groupBy("origin")
+        .agg(*named(deliveries="count(*)", last_seen="max(enqueued_at)"))
+    )
+    rules = read_table(spark, data_dir, "hub_routes")
+    return (
+        route_messages(stage(origins), rules)
+        .unionByName(rules.select("route_name", "destination", *named(deliveries="0L")), allowMissingColumns=True)
+        .groupBy("route_name", "destination")
+        .agg(*named(delivery_count="sum(deliveries)", origin_count="count(origin)", last_seen="max(last_seen)"))
+    )
+
+
 def _both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_feeds({feed: read_table(spark, data_dir, table, spread=True) for feed, table in FEEDS.items()})

@@ -5,6 +5,7 @@ from gaugeworks.plans.common_sql import (
     DISTINCT_SENSOR_MESSAGES,
     DISTINCT_TAG_MESSAGES,
     MEASURES,
+    ROUTED_DELIVERIES,
     records_of,
     sensor_records,
     tag_records,
@@ -106,3 +107,12 @@ MESSAGES_BY_SCHEMA_VERSION = f"""
     LEFT JOIN (SELECT DISTINCT feed, message_id, true AS has_record FROM {records_of(DISTINCT_MESSAGES)})
         USING (feed, message_id)
     GROUP BY ALL"""
+
+FLATTEN_READINGS = f"""
+    SELECT message_id, gateway_id, record_index, time_created, {MEASURES}
+    FROM {sensor_records(DISTINCT_SENSOR_MESSAGES)}"""
+
+ROUTE_TRAFFIC = f"""
+    SELECT route_name, destination, count(message_id) AS delivery_count, count(DISTINCT origin) AS origin_count,
+        max(enqueued_at) AS last_seen
+    FROM {ROUTED_DELIVERIES} FULL JOIN hub_routes USING (route_name, destination) GROUP BY ALL"""

@@ -7,7 +7,7 @@ from gaugeworks.jobs.training import labelled_rows
 from gaugeworks.models.evaluation import ERROR_TIE
 from gaugeworks.models.linear import prediction_from, with_parameters
 from gaugeworks.models.registry import linear_only
-from gaugeworks.models.scoring import newest_linear_models, score_with_linear_models
+from gaugeworks.models.scoring import newest_linear_models, score_by_device, score_with_linear_models
 from gaugeworks.operators.features import feature_values
 from gaugeworks.operators.lookup import Lookup
 from gaugeworks.operators.quantiles import QUARTILES, exact_quantiles
@@ -25,6 +25,18 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def current_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``model_accuracy`` for the model that live scoring really uses: the newest, in either format."""
+    scored = score_by_device(_wide_rows(spark, data_dir), read_table(spark, data_dir, "device_models"))
+    label = f"if(score IS NULL, NULL, {LABEL})"
+    figures = named(scored_rows="count(score)", mse=mean_squared_error(label, "score"), r2=r_squared(label, "score"))
+    return (
+        labelled_rows(scored.where("device IS NOT NULL"), _labels(spark, data_dir))
+        .groupBy("device", "model_id")
+        .agg(*named(labelled_rows="count(*)"), *figures)
+    )
+
+
 def largest_errors(spark: SparkSession, data_dir: str, per_device: int = 5) -> DataFrame:
     """The rows that each device's model predicts worst. Spark keeps only each task's worst before the shuffle."""
     return (
@@ -46,7 +58,10 @@ def model_rollback_check(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = (
         with_parameters(last_two, TAG_FEATURES)
         .groupBy("device")
-        .agg(*named(current_id="max(id)", previous_id="min(id)", newer="max_by(parameters, id)", older="min_by(parameters, id)"))
+        .agg(
+            *named(current_id="max(id)", newer="max_by(parameters, id)"),
+            *named(previous_id="min(id)", older="min_by(parameters, id)"),
+        )
         .where("current_id > previous_id AND newer IS NOT NULL AND older IS NOT NULL")
     )
     predictions = {name: prediction_from(name, TAG_FEATURES) for name in ("newer", "older")}
@@ -74,11 +89,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and day: how far each feature has moved from the median and scale stored in the device's model."""
     rows = placed_readings(read_table(spark, data_dir, "tag_features"))
     rows = rows.select("id", "device", *named(reading_date="date(source_timestamp)"), *TAG_FEATURES)
-    keys = ["device", "reading_date", "feature", "feature_index"]
+    keys = ["device", "reading_date", "feature_index"]
+    feature = f"array({', '.join(map(literal, TAG_FEATURES))})[feature_index]"
     return (
         exact_quantiles(feature_values(rows, TAG_FEATURES), keys, "value", QUARTILES)
         .join(newest_linear_models(read_table(spark, data_dir, "device_models")), "device")
-        .select("*", *named(term="parameters.terms[feature_index]"))
+        .select("*", *named(feature=feature, term="parameters.terms[feature_index]"))
         .where("term IS NOT NULL")
         .select(
             "device",

@@ -1,5 +1,6 @@
 """Queries on the stored readings, one tag per row."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,22 @@ from gaugeworks.functions import (
     floor_time,
     has_name,
     is_finite,
+    is_present,
+    listed,
     literal,
     millisecond_part,
     named,
     newest,
+    seconds,
     seconds_between,
 )
 from gaugeworks.jobs.loading import append_pivoted_readings, load_new_readings
 from gaugeworks.jobs.maintenance import backfill_day, rebuild_hourly_rollup
+from gaugeworks.operators import pivot
 from gaugeworks.operators.activity import count_inside_gaps, silences
 from gaugeworks.operators.lookback import with_previous_tags
 from gaugeworks.operators.lookup import Lookup
-from gaugeworks.operators.pivot import pivot_by_node
+from gaugeworks.operators.ordered import with_preceding
 from gaugeworks.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
 from gaugeworks.operators.readings import READING_ORDER, is_tag, placed_readings, with_keys
 from gaugeworks.plans.stored import stored_copy
@@ -40,7 +45,36 @@ def tag_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_pivot_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The readings as tag columns per second, device and node."""
-    return pivot_by_node(read_table(spark, data_dir, "tag_readings"), tags=TRACKED_TAGS, strict=strict)
+    return pivot.pivot_by_node(read_table(spark, data_dir, "tag_readings"), tags=TRACKED_TAGS, strict=strict)
+
+
+def bucket_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every second in which a node of a device reported."""
+    return pivot.bucket_spine(read_table(spark, data_dir, "tag_readings"))
+
+
+def interval_lookup(spark: SparkSession, data_dir: str, bucket_seconds: int = 60) -> DataFrame:
+    """Each reading of an untracked tag, such as a fault, with its device's tracked values of the same minute."""
+    readings = read_table(spark, data_dir, "tag_readings")
+    others = with_keys(readings).where(f"NOT {is_tag(TRACKED_TAGS)}").select("seq", "device", "tag", "source_timestamp")
+    return pivot.with_bucket_values(others, "source_timestamp", readings, bucket_seconds)
+
+
+def lookback_horizon_sweep(
+    spark: SparkSession, data_dir: str, horizons: Sequence[int] = (5, 10, 30, 60, 180, 600, 3600)
+) -> DataFrame:
+    """Per device and candidate horizon: how many readings would find a previous reading of every tracked tag."""
+    readings = placed_readings(read_table(spark, data_dir, "tag_readings"))
+    last_seen = {column: f"if({is_tag(tag)}, source_timestamp, NULL)" for tag, column in TRACKED_TAGS.items()}
+    needed = f"if({is_present(*last_seen)}, source_timestamp - least({listed(last_seen)}), NULL)"
+    covered = ", ".join(f"{horizon:d}, count_if(needed <= {seconds(horizon)})" for horizon in horizons)
+    return (
+        with_preceding(readings, ["device"], READING_ORDER, greatest=last_seen)
+        .select("device", *named(needed=needed))
+        .groupBy("device")
+        .agg(*named(reading_count="count(*)", covered=f"map({covered})"))
+        .selectExpr("device", "explode(covered) AS (horizon_seconds, covered_readings)", "reading_count")
+    )
 
 
 def tag_history_lookup(
@@ -153,7 +187,8 @@ def tag_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = placed_readings(read_table(spark, data_dir, "tag_readings"))
     gaps = silences(readings.where(is_tag(TRACKED_TAGS)), ["device", "tag"], "source_timestamp", LOOKBACK_SECONDS)
     gaps = gaps.select("*", *named(gap_seconds=f"double({seconds_between('gap_start', 'gap_end')})"))
-    return count_inside_gaps(gaps, readings, ["device"], "source_timestamp", "other_readings")
+    times = readings.select("seq", "device", "source_timestamp")
+    return count_inside_gaps(gaps, times, ["device"], "source_timestamp", "other_readings")
 
 
 def robust_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:

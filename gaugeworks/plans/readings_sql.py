@@ -79,3 +79,25 @@ ROBUST_OUTLIERS = f"""
         SELECT *, quantile_cont(tag_value, [0.25, 0.5, 0.75]) OVER (PARTITION BY device, tag) AS q
         FROM {READINGS} WHERE device IS NOT NULL AND tag IN ('dipdata', 'spikedata') AND isfinite(tag_value))
     WHERE abs(scaled_value) > 3"""
+
+BUCKET_SPINE = f"""
+    SELECT date_trunc('second', source_timestamp) AS relative_timestamp, device, node FROM {READINGS} GROUP BY ALL"""
+
+INTERVAL_LOOKUP = f"""
+    SELECT seq, r.device, tag, source_timestamp, {FEATURES}
+    FROM {READINGS} r LEFT JOIN {pivot("minute")} p
+        ON p.device = r.device AND source_timestamp >= bucket AND source_timestamp < bucket + INTERVAL 1 MINUTE
+    WHERE NOT {_IS_TRACKED}"""
+
+_LAST_SEEN = "max(source_timestamp) FILTER (tag = '{tag}') OVER earlier AS {column}"
+LOOKBACK_HORIZON_SWEEP = f"""
+    SELECT device, horizon_seconds,
+        count(*) FILTER ({per_tag("{column} + to_seconds(horizon_seconds) >= source_timestamp", " AND ")})
+            AS covered_readings,
+        count(*) AS reading_count
+    FROM (
+        SELECT *, {per_tag(_LAST_SEEN)}, unnest([5, 10, 30, 60, 180, 600, 3600]) AS horizon_seconds
+        FROM {PLACED_READINGS}
+        WINDOW earlier AS (
+            PARTITION BY device ORDER BY source_timestamp, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    GROUP BY ALL"""

@@ -38,7 +38,8 @@ def housing_scoring_job(spark: SparkSession, data_dir: str, model_id: int = 3) -
     """Score every housing row with the stored model that has a given id."""
     model = read_table(spark, data_dir, "housing_models").where(f"id = {literal(model_id)}")
     rows = read_table(spark, data_dir, "housing_tracts", spread=True)
-    return scoring.score_with_model(rows, model, HOUSING_FEATURES, "predicted_medv").select("tract_id", "predicted_medv")
+    scored = scoring.score_with_model(rows, model, HOUSING_FEATURES, "predicted_medv")
+    return scored.select("tract_id", "predicted_medv")
 
 
 def score_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def score_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_onnx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every housing row scored by each supplied ONNX model, side by side."""
-    rows, models = read_table(spark, data_dir, "housing_tracts", spread=True), read_table(spark, data_dir, "housing_models")
+    rows = read_table(spark, data_dir, "housing_tracts", spread=True)
+    models = read_table(spark, data_dir, "housing_models")
     return scoring.score_with_each_graph(rows, models, HOUSING_FEATURES).select("tract_id", "model_id", "prediction")
 
 
@@ -109,10 +111,11 @@ def model_registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model: whether it is usable, which inputs it needs and whether it is its device's current one."""
     registry = read_table(spark, data_dir, "device_models")
     current = current_models(registry).select(*named(id="model_id", is_current="true"))
+    input_names = named(input_names="array_join(input_names, ',')")
     return (
         with_model_checks(with_keys(registry), TAG_FEATURES)
         .select("*", *named(byte_count="bigint(length(model_data))"))
         .join(current, "id", "left")
         .fillna({"is_current": False})
-        .select("id", "device", "is_current", "byte_count", "copy_count", "usable", *named(input_names="array_join(input_names, ',')"))
+        .select("id", "device", "is_current", "byte_count", "copy_count", "usable", *input_names)
     )

@@ -17,6 +17,7 @@ from gaugeworks.models.evaluation import PARITY, compare_with_stored, cross_vali
 from gaugeworks.models.huber import fit_huber
 from gaugeworks.models.linear import LinearModel
 from gaugeworks.models.regression import Fit, fit_linear, fit_scaled_linear
+from gaugeworks.operators.features import with_placeholder_label
 from gaugeworks.operators.readings import with_keys
 from gaugeworks.operators.records import SENSOR_FIELDS, distinct_records
 from gaugeworks.plans.stored import stored_copy
@@ -37,6 +38,12 @@ def tag_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_report(spark, trained and trained.fit).select("*", *named(registered_devices=devices))
 
 
+def placeholder_training_job(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """A dry run of training on random labels. Nothing is registered, and R-squared should be close to zero."""
+    rows = with_placeholder_label(read_table(spark, data_dir, "tag_features"), "id", LABEL, seed)
+    return _fit_report(spark, fit_scaled_linear(rows, TAG_FEATURES, LABEL))
+
+
 def housing_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a robust-scaled regression on the housing rows and rebuild its model, features and target tables."""
     rows = read_table(spark, data_dir, "housing_tracts")
@@ -66,8 +73,9 @@ def linear_fit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_resistant_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression on the wide rows under the Huber loss, which a few grossly wrong labels cannot pull away."""
     fit = fit_huber(labelled_rows(*_rows_and_labels(spark, data_dir)), TAG_FEATURES, LABEL, threshold=5.0)
-    terms = [(*term, fit.training_rows, fit.mean_loss, fit.iterations) for term in _coefficients(fit.model)] if fit else []
-    return local_rows(spark, terms, "term string, weight double, training_rows bigint, mean_loss double, iterations int")
+    terms = _coefficients(fit.model) if fit else []
+    schema = "term string, weight double, training_rows bigint, mean_loss double, iterations int"
+    return local_rows(spark, [(*term, fit.training_rows, fit.mean_loss, fit.iterations) for term in terms], schema)
 
 
 def fit_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +130,8 @@ def _coefficients(model: LinearModel) -> list[tuple[str, float]]:
 
 def _fit_report(spark: SparkSession, fit: Fit | None) -> DataFrame:
     """One row per feature, each repeating the figures of the whole fit; no rows without a fit."""
-    rows = [(*term, fit.model.intercept, fit.training_rows, fit.mse, fit.r2) for term in fit.model.terms()] if fit else []
+    terms = fit.model.terms() if fit else []
+    rows = [(*term, fit.model.intercept, fit.training_rows, fit.mse, fit.r2) for term in terms]
     schema = (
         "feature string, median double, scale double, weight double, intercept double, training_rows bigint, "
         "mse double, r2 double"

@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from gaugeworks.functions import finite_or_null, named, quoted
+from gaugeworks.functions import finite_or_null, quoted
 
 URL_SETTING = "spark.gaugeworks.jdbc.url"
 
@@ -35,26 +36,29 @@ class Database:
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
         """Drop and recreate the table with the rows' types, then load them."""
-        self._write(rows, table, "overwrite")
+        self._writer(rows).jdbc(self.url, table, "overwrite", dict(self.properties))
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Load rows into the table, creating it if it is missing."""
-        self._write(rows, table, "append")
+    def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
+        """Load rows into the table. If it is missing it is created, with ``column_types`` where those are given."""
+        writer = self._writer(rows)
+        if column_types:
+            writer = writer.option("createTableColumnTypes", column_types)
+        writer.jdbc(self.url, table, "append", dict(self.properties))
 
-    def read_table(self, spark: SparkSession, table: str, split_column: str) -> DataFrame:
+    def read_table(self, spark: SparkSession, table: str, split_column: str | None = None) -> DataFrame:
         """The whole table, read in ranges of the integer ``split_column``. Filters are pushed to the database."""
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         unsplit = spark.read.jdbc(self.url, table, properties=properties)
-        lowest, highest = unsplit.selectExpr(f"min({quoted(split_column)})", f"max({quoted(split_column)})").first()
-        if lowest is None:
+        if split_column is None:
             return unsplit
-        return spark.read.jdbc(self.url, table, split_column, lowest, highest, self.connections, properties=properties)
-
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
-        """Most databases hold neither NaN nor infinity, so those are stored as null."""
-        storable = {
-            f.name: finite_or_null(quoted(f.name)) if isinstance(f.dataType, (DoubleType, FloatType)) else quoted(f.name)
-            for f in rows.schema
-        }
-        properties = {"numPartitions": str(self.connections), "batchsize": "10000", **self.properties}
-        rows.select(*named(**storable)).write.jdbc(self.url, table, mode, properties)
+        bounds = unsplit.selectExpr(*(f"coalesce({end}({quoted(split_column)}), 0)" for end in ("min", "max"))).first()
+        return spark.read.jdbc(self.url, table, split_column, *bounds, self.connections, properties=properties)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return storable(rows).write.options(numPartitions=self.connections, batchsize=10_000)
+
+
+def storable(rows: DataFrame) -> DataFrame:
+    """The rows with NaN and infinity as null, since most databases hold neither."""
+    floats = [column.name for column in rows.schema if isinstance(column.dataType, (DoubleType, FloatType))]
+    return rows.withColumns({name: F.expr(finite_or_null(quoted(name))) for name in floats})

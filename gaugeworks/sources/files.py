@@ -1,8 +1,9 @@
-"""Folders of whole-file documents."""
+"""Folders of raw JSON: whole-file documents, and messages that come one per line."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import named
+from gaugeworks.functions import from_instant, literal, named
+from gaugeworks.functions.json_values import parse_time
 from gaugeworks.sources.dataset import local_rows
 
 
@@ -10,12 +11,31 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = "*.json") ->
     """One row per matching file below ``folder``, with its ``file_path`` and its whole ``file_text``."""
     files = spark.read.text(str(folder), wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
     # A leading byte-order mark, as some editors write it, is no part of the document.
-    texts = files.select(*named(file_path=_plain("_metadata.file_path"), file_text=r"regexp_replace(value, r'\A﻿', '')"))
+    text = r"regexp_replace(value, r'\A\x{FEFF}', '')"
+    texts = files.select(*named(file_path=_plain("_metadata.file_path"), file_text=text))
     # Spark's scan passes over empty files, so its listing decides which files there are.
     listed = local_rows(spark, ((uri,) for uri in files.inputFiles()), "uri string")
     return listed.select(*named(file_path=_plain("uri"))).join(texts, "file_path", "left").fillna({"file_text": ""})
 
 
+def stream_json_lines(
+    spark: SparkSession, folder: str, id_path: str | None = None, time_path: str | None = None, gateway_id: int = 0
+) -> DataFrame:
+    """A folder that receives one payload per line, as the stream of messages that the live jobs take.
+
+    A message's number and arrival time are read at the JSON paths ``id_path`` and ``time_path``. Failing that, they
+    are a hash of the file's name and the line, and the file's modification time. The origin is the file.
+    """
+    message_id, arrival = "xxhash64(_metadata.file_path, value)", from_instant("_metadata.file_modification_time")
+    if id_path:
+        message_id = f"coalesce(try_cast(get_json_object(value, {literal(id_path)}) AS bigint), {message_id})"
+    if time_path:
+        arrival = f"coalesce({parse_time(f'get_json_object(value, {literal(time_path)})')}, {arrival})"
+    envelope = named(message_id=message_id, enqueued_at=arrival, gateway_id=literal(gateway_id))
+    content = named(origin=_plain("_metadata.file_path"), payload="value")
+    return spark.readStream.text(str(folder)).select(*envelope, *content)
+
+
 def _plain(uri: str) -> str:
     """A file's address without percent escapes, and with one slash where it names no host."""
     return f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B'))"

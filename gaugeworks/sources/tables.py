@@ -12,6 +12,9 @@ from gaugeworks.sources.dataset import local_rows
 # Spark's JSON writer would otherwise cut times to milliseconds.
 FORMAT_OPTIONS = {"parquet": {}, "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
+# How the names begin that Spark and this module write into a table's folder.
+_OWN_ENTRIES = ("part-", "part=", "_SUCCESS", "_temporary", "_loads", ".spark-staging")
+
 
 def by_day(time: str) -> str:
     """A partitioning with one folder per day."""
@@ -112,7 +115,11 @@ class Table:
         return self
 
     def replace(self, rows: DataFrame) -> "Table":
-        """Make ``rows`` the table's whole content."""
+        """Make ``rows`` the table's whole content. A path that holds anything but a table is refused."""
+        names = filesystem.entry_names(self.spark, self.path)
+        foreign = [name for name in names if not name.startswith(_OWN_ENTRIES)]
+        if foreign:
+            raise FileExistsError(f"{self.path} is not a table folder: it holds {foreign[0]}")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
         return self
 

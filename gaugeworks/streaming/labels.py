@@ -8,7 +8,7 @@ within their range of ids. Ids are unique on each side, so a half is matched at
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions import named, quoted
+from gaugeworks.functions import is_finite, named, quoted
 from gaugeworks.sources.dataset import combine_feeds
 from gaugeworks.sources.tables import Table
 from gaugeworks.streaming.runner import MicroBatch
@@ -17,9 +17,16 @@ from gaugeworks.workspace import stage_measured
 _IS_PAIR = "(_row IS NOT NULL AND _label IS NOT NULL)"
 
 
+def usable_labels(labels: DataFrame, label: str) -> DataFrame:
+    """The ids that have a finite label, with it."""
+    return labels.where(is_finite(quoted(label))).select("id", quoted(label))
+
+
 def interleave(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Both streams as one, so that they share batches and a checkpoint."""
-    return combine_feeds({"rows": rows.selectExpr("struct(*) AS _row"), "labels": labels.selectExpr("struct(*) AS _label")})
+    return combine_feeds(
+        {"rows": rows.selectExpr("struct(*) AS _row"), "labels": labels.selectExpr("struct(*) AS _label")}
+    )
 
 
 def separate(batch: MicroBatch) -> tuple[DataFrame, DataFrame]:

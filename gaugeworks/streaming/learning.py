@@ -6,25 +6,20 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions import floor_time, is_finite, literal, named, quoted
-from gaugeworks.models.moments import MOMENTS, Moments, collect_moments, group_moments, merge_group_moments
-from gaugeworks.models.registry import current_models
-from gaugeworks.models.regression import FEWEST_TRAINING_ROWS, fit_groups, fit_moments
-from gaugeworks.models.scoring import score_by_device, score_with_linear_models
+from gaugeworks.functions import floor_time, named, quoted
+from gaugeworks.models.moments import MOMENTS, Moments, collect_moments
+from gaugeworks.models.regression import FEWEST_TRAINING_ROWS, fit_moments
+from gaugeworks.models.scoring import score_with_linear_models
 from gaugeworks.operators.features import finite_rows
-from gaugeworks.operators.loading import next_id, stage_with_ids
 from gaugeworks.operators.readings import with_keys
 from gaugeworks.schemas import LABEL, TAG_FEATURES
 from gaugeworks.sources.dataset import local_rows
 from gaugeworks.sources.tables import Table
-from gaugeworks.streaming.labels import interleave, pair_by_id, separate
+from gaugeworks.streaming.labels import interleave, pair_by_id, separate, usable_labels
 from gaugeworks.streaming.runner import MicroBatch, StreamJob, start_batches
-from gaugeworks.streaming.scoring import SCORES
-from gaugeworks.workspace import stage
 
 HOURLY_ERRORS = "hour_start timestamp_ntz, scored_rows bigint, mse double, r2 double"
 DAILY_MODELS = "through_date date, training_rows bigint, intercept double, weights array<double>, model_data binary"
-DEVICE_ERRORS = "device string, model_id bigint, labelled_rows bigint, scored_rows bigint, squared_error double"
 
 
 def start_error_tracking(
@@ -53,7 +48,8 @@ def start_error_tracking(
         errors.replace(batch.remember("error_totals", totals).select("*", *figures))
 
     timed = with_keys(rows.where("source_timestamp IS NOT NULL"))
-    both = interleave(timed.select("id", "device", "source_timestamp", *map(quoted, features)), _usable(labels, label))
+    inputs = timed.select("id", "device", "source_timestamp", *map(quoted, features))
+    both = interleave(inputs, usable_labels(labels, label))
     return StreamJob([start_batches(both, process, checkpoint, every)], {"errors": errors})
 
 
@@ -78,7 +74,7 @@ def start_incremental_fit(
 
     def daily_moments(batch: MicroBatch) -> DataFrame:
         lowest, highest = batch.rows.selectExpr("min(id)", "max(id)").first()
-        training = batch.rows.join(_usable(labels, label).where(F.col("id").between(lowest, highest)), "id")
+        training = batch.rows.join(usable_labels(labels, label).where(F.col("id").between(lowest, highest)), "id")
         days = collect_moments(training, "date(source_timestamp)", columns)
         for row in batch.recall("daily_moments", state_schema).collect():
             earlier = Moments.from_row(row)
@@ -100,57 +96,6 @@ def start_incremental_fit(
     return StreamJob([query], {"models": models})
 
 
-def start_retraining(
-    rows: DataFrame,
-    labels: DataFrame,
-    registry: Table,
-    output_dir: str,
-    checkpoint: str,
-    every: str | None = None,
-    error_ratio: float = 1.5,
-    features: Sequence[str] = TAG_FEATURES,
-    label: str = LABEL,
-) -> StreamJob:
-    """Score live rows, watch each device's error as labels arrive, and replace models that fall behind.
-
-    A model is judged once enough rows that arrived under it have their labels. If it scored none of them, or
-    its error is above ``error_ratio`` times the error expected of a fit to all the device's labelled rows, that
-    fit is appended to ``registry`` and scores the following batches. Earlier scores stand (output ``scores``).
-    The output ``errors`` holds the totals of the models that were current in the last batch.
-    """
-    spark = rows.sparkSession
-    scores = Table(spark, f"{output_dir}/scores", f"{SCORES}, batch_number bigint").ensure()
-    errors = Table(spark, f"{output_dir}/errors", DEVICE_ERRORS).ensure()
-    registry.ensure()
-
-    def process(batch: MicroBatch) -> None:
-        # The registry changes last, so a replay finds each step before it remembered or the registry unchanged.
-        models = registry.read()
-        new_rows, new_labels = separate(batch)
-        scored = batch.remember("scored", lambda: score_by_device(new_rows, models, features))
-        scores.append_once(scored.select("*", *named(batch_number=literal(batch.number))), batch.load)
-
-        pairs = stage(pair_by_id(batch, finite_rows(scored.where("device IS NOT NULL"), features), new_labels))
-        earlier_moments = batch.recall("moments", f"device string, {MOMENTS}")
-        new_moments = group_moments(pairs, ["device"], [*features, label])
-        moments = batch.remember("moments", lambda: merge_group_moments(earlier_moments, new_moments, ["device"]))
-        earlier_errors = batch.recall("errors", DEVICE_ERRORS)
-        watched = batch.remember("errors", lambda: _current_errors(earlier_errors, pairs, models, label))
-        errors.replace(watched)
-
-        replacements = _replacements(watched, moments, features, error_ratio)
-        numbered = batch.remember("replacements", lambda: stage_with_ids(replacements, next_id(registry))[0])
-        registry.append_once(numbered, batch.load)
-
-    both = interleave(with_keys(rows).select("id", "device", *map(quoted, features)), _usable(labels, label))
-    query = start_batches(both, process, checkpoint, every)
-    return StreamJob([query], {"scores": scores, "errors": errors, "registry": registry})
-
-
-def _usable(labels: DataFrame, label: str) -> DataFrame:
-    return labels.where(is_finite(quoted(label))).select("id", quoted(label))
-
-
 def _error_totals(pairs: DataFrame, label: str) -> DataFrame:
     label = quoted(label)
     return pairs.groupBy("hour_start").agg(
@@ -177,36 +122,3 @@ def _merge_error_totals(first: DataFrame, second: DataFrame) -> DataFrame:
         highest_label="max(highest_label)",
     )
     return first.unionByName(second).groupBy("hour_start").agg(*totals)
-
-
-def _current_errors(earlier: DataFrame, pairs: DataFrame, registry: DataFrame, label: str) -> DataFrame:
-    """Each device's error totals over the labelled rows that arrived under its current model, or under none."""
-    counts = {
-        "labelled_rows": "1L",
-        "scored_rows": "bigint(score IS NOT NULL)",
-        "squared_error": f"power({quoted(label)} - score, 2)",
-    }
-    return (
-        pairs.select("device", "model_id", *named(**counts))
-        .unionByName(earlier)
-        .groupBy("device", "model_id")
-        .agg(*named(**{name: f"sum({name})" for name in counts}))
-        .join(current_models(registry).selectExpr("device", "model_id AS current_id"), "device", "left")
-        .where("model_id <=> current_id")
-        .drop("current_id")
-    )
-
-
-def _replacements(errors: DataFrame, moments: DataFrame, features: Sequence[str], error_ratio: float) -> DataFrame:
-    """Registry rows, without ids, for the devices whose refit promises clearly less error than their model."""
-    judged = errors.where(f"labelled_rows >= {max(FEWEST_TRAINING_ROWS, len(features) + 2)}")
-    refits = fit_groups(moments.join(judged, "device", "left_semi"), ["device"], features)
-    # Akaike's final prediction error: the training error, corrected for the number of fitted coefficients.
-    coefficients = len(features) + 1
-    expected = f"mse * (training_rows + {coefficients}) / (training_rows - {coefficients})"
-    description = "concat('Retrained on ', training_rows, ' live rows')"
-    return (
-        refits.join(judged, "device")
-        .where(f"scored_rows = 0 OR squared_error > scored_rows * {literal(float(error_ratio))} * {expected}")
-        .select("model_data", *named(application_uri="device", model_format="'linear'", description=description))
-    )

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugeworks import filesystem
+from gaugeworks.functions import literal, named
+from gaugeworks.sources.database import Database, storable
 from gaugeworks.sources.dataset import local_rows
-from gaugeworks.sources.tables import FORMAT_OPTIONS, Table
-from gaugeworks.workspace import scratch_scope
+from gaugeworks.sources.tables import FORMAT_OPTIONS, Table, conform
+from gaugeworks.workspace import scratch_scope, stage
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,28 @@ def start_table_sink(stream: DataFrame, table: Table, checkpoint: str, every: st
     return StreamJob([query], {"table": table})
 
 
+def start_database_sink(
+    stream: DataFrame, database: Database, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Append a stream to a table of a SQL database, with the name of each row's batch in ``load_name``.
+
+    Only the first batch after a start can be a replay. It leaves out the rows that the interrupted attempt stored.
+    """
+    may_be_replay = True
+
+    def process(batch: MicroBatch) -> None:
+        nonlocal may_be_replay
+        rows = storable(batch.rows).select("*", *named(load_name=literal(batch.load)))
+        if may_be_replay:
+            database.append(rows.limit(0), table, column_types="load_name VARCHAR(64)")
+            stored = database.read_table(rows.sparkSession, table).where(f"load_name = {literal(batch.load)}")
+            rows = rows.exceptAll(stage(conform(stored, rows.schema)))
+        database.append(rows, table)
+        may_be_replay = False
+
+    return start_batches(stream, process, checkpoint, every)
+
+
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -20,11 +20,11 @@ def replace_by(keys: Sequence[str]) -> Merge:
 def upsert(batch: MicroBatch, table: Table, changes: DataFrame, merge: Merge) -> None:
     """Merge a batch's changes into the table exactly once.
 
-    The new content is kept with the checkpoint before the table is touched. A replay writes that same content
-    again, so it neither applies the changes twice nor depends on a half-written partition.
+    The touched partitions are first copied to the checkpoint as they are. A replay merges into that same copy,
+    so it neither applies the changes twice nor depends on a half-written partition.
     """
     changes, figures = stage_measured(changes, partitions=f"collect_set({table.partitioning})")
     partitions = figures["partitions"]
     if partitions:
-        content = batch.remember("upsert", lambda: merge(table.read_partitions(partitions), changes))
-        table.replace_partitions(content, partitions)
+        stored = batch.remember("before_upsert", lambda: table.read_partitions(partitions))
+        table.replace_partitions(merge(stored, changes), partitions)

@@ -86,8 +86,9 @@ def _arrow_schema(table: str) -> pa.Schema:
 
 def _times(rng: random.Random, start: datetime, count: int, stretch: int = 1) -> Iterator[datetime]:
     """Rising times with ties, fractions, and gaps of exactly and just over three minutes."""
+    gaps = [0] * 12 + [0.25, 0.75, 1, 5, 5, 30] * 3 + [180, 180.000001, 420]
     for _ in range(count):
-        start += timedelta(seconds=stretch * rng.choice([0] * 12 + [0.25, 0.75, 1, 5, 5, 30] * 3 + [180, 180.000001, 420]))
+        start += timedelta(seconds=stretch * rng.choice(gaps))
         yield start
 
 
@@ -217,7 +218,9 @@ def _publisher_configs(rng: random.Random) -> list[tuple]:
 
     def endpoint(host: str) -> dict:
         url = rng.choice([f"opc.tcp://{host.title()}:4840/"] * 4 + [f"opc.tcp://{host}/a:b", f"http://{host}", None])
-        return {"EndpointUrl": url, "UseSecurity": rng.choice([True, False, "true"]), "OpcNodes": [node() for _ in range(6)]}
+        return {
+            "EndpointUrl": url, "UseSecurity": rng.choice([True, False, "true"]), "OpcNodes": [node() for _ in range(6)]
+        }
 
     hosts = ["mainline-1", "mainline-1", "silent-9", *OTHERS[:5]]
     texts = [json.dumps([endpoint(host), None, {"OpcNodes": {}}, endpoint(host)], indent=2) for host in hosts]

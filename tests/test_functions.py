@@ -29,7 +29,11 @@ def test_names_ignore_only_case_and_trailing_spaces(spark):
 
 @pytest.mark.parametrize(
     "time",
-    [datetime(2024, 3, 10, 2, 30, 59, 999_999), datetime(2024, 11, 3, 1, 30, 0, 999), datetime(1969, 12, 31, 23, 59, 1, 5000)],
+    [
+        datetime(2024, 3, 10, 2, 30, 59, 999_999),
+        datetime(2024, 11, 3, 1, 30, 0, 999),
+        datetime(1969, 12, 31, 23, 59, 1, 5000),
+    ],
     ids=["skipped hour", "repeated hour", "before the epoch"],
 )
 def test_time_functions_ignore_the_session_zone(spark, time):
@@ -54,13 +58,15 @@ def test_finite_excludes_null_nan_and_infinity(spark):
 
 def test_regression_metrics(spark):
     rows = local_rows(spark, [(1, 1), (2, 2), (3, 3), (4, 5)], "y double, p double")
-    figures = rows.selectExpr(fn.mean_squared_error("y", "p"), fn.r_squared("y", "p"), fn.r_squared("0.1D", "p")).first()
-    assert tuple(figures) == (0.25, pytest.approx(0.8), None)
+    figures = rows.selectExpr(fn.mean_squared_error("y", "p"), fn.r_squared("y", "p"), fn.r_squared("0.1D", "p"))
+    assert tuple(figures.first()) == (0.25, pytest.approx(0.8), None)
 
 
 def test_random_integers_are_uniform_and_depend_only_on_id_and_seed(spark):
     def labels(partitions, seed):
-        return dict(rows_of(spark.range(0, 500_000, 10, partitions).selectExpr("id", fn.random_integer("id", 100, seed))))
+        return dict(
+            rows_of(spark.range(0, 500_000, 10, partitions).selectExpr("id", fn.random_integer("id", 100, seed)))
+        )
 
     first = labels(1, seed=3)
     assert first == labels(7, seed=3) != labels(1, seed=4)

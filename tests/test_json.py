@@ -22,13 +22,15 @@ NOT_ONE_VALUE = [
 ]
 SPELLINGS = [
     "1.50", "1e3", "-0", "0", "12345678901234567890123", "1e999", "true", "null", "{}", "[1]", '"{}"', '"7"', '"-x"',
-    '"Infinity"', '""', r'"a\"1\\"', r'"\u00e9\ud83d\ude00"', '" 1"', '"1\\n"', '"+1"', '"1."', '"0x10"', '"1d"', '"1E-2"',
+    '"Infinity"', '""', r'"a\"1\\"', r'"\u00e9\ud83d\ude00"', '" 1"', '"1\\n"', '"+1"', '"1."',
+    '"0x10"', '"1d"', '"1E-2"',
 ]
 TIMES = [
     "2024-03-10T02:30:00", "2024-03-10T02:30:00.9999999Z", "2024-01-01T00:10:00+23:59", "2024-12-31T23:00:00.5-03:30",
     "1969-12-31T23:59:59.5Z", "2024-02-29T00:00:00Z", "2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z",
     "2024-01-01T00:00:60Z", "2024-01-01T00:00Z", "2024-01-01 00:00:00", "2024-01-01T00:00:00+0200",
-    "2024-01-01T00:00:00+24:00", "2024-01-01T00:00:00.Z", "2024-01-01T00:00:00Z\n", "0000-01-01T00:00:00Z", "2024-01-01",
+    "2024-01-01T00:00:00+24:00", "2024-01-01T00:00:00.Z", "2024-01-01T00:00:00Z\n",
+    "0000-01-01T00:00:00Z", "2024-01-01",
 ]
 
 
@@ -53,7 +55,8 @@ def test_sensor_record_is_flattened(spark):
 def test_odd_spellings_repeated_names_and_trailing_text(spark):
     spelled = [f'{{"NodeId": {text}, "DisplayName": "d", "Value": {{"Value": {text}}}}}' for text in SPELLINGS]
     timed = [json.dumps({"Value": {"SourceTimestamp": time}}) for time in TIMES]
-    repeated = '{"NodeId": "a", "NodeId": 2.50, "Value": {"Value": 1}, "Value": {"SourceTimestamp": "2024-01-01T00:00:00"}}'
+    repeated = """{"NodeId": "a", "NodeId": 2.50,
+        "Value": {"Value": 1}, "Value": {"SourceTimestamp": "2024-01-01T00:00:00"}}"""
     long_text = json.dumps({"Note": 'x"1 ' * 30_000, "NodeId": 1.5})
     payloads = [*NOT_ONE_VALUE, *spelled, *timed, repeated, long_text, f" \n[7, {', '.join(spelled)}]\r\n"]
     assert_reads_like_python(spark, payloads, TAG_FIELDS)
@@ -64,7 +67,9 @@ SCALARS = st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner), max_leaves=12)
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=5, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(VALUES, min_size=60, max_size=60))
 def test_any_json_reads_like_python(spark, values):
     texts = [json.dumps(value) for value in values]
@@ -72,7 +77,9 @@ def test_any_json_reads_like_python(spark, values):
 
 
 def test_path_values_are_scalars_as_written(spark):
-    payloads = ['{"a": {"b": 1.50}}', '{"a": " x\\n"}', '[{"a": true}, 5]', '{"a": null}', '{"0": 1, "a": [1]}', '{"a": 1} x']
+    payloads = [
+        '{"a": {"b": 1.50}}', '{"a": " x\\n"}', '[{"a": true}, 5]', '{"a": null}', '{"0": 1, "a": [1]}', '{"a": 1} x'
+    ]
     values = with_path_values(messages_of(spark, payloads), "payload", {"a": "$.a", "ab": "$.a.b", "first": "$[0].a"})
     nothing = None, None, None
     expected = [(None, "1.50", None), (" x\n", None, None), (None, None, "true"), nothing, nothing, nothing]
@@ -135,7 +142,9 @@ def subscription_folder(tmp_path):
 
 
 def test_folder_of_subscription_files(spark, subscription_folder):
-    files = read_documents(spark, subscription_folder).selectExpr("substring_index(file_path, '/', -1) AS name", "file_text")
+    files = read_documents(spark, subscription_folder).selectExpr(
+        "substring_index(file_path, '/', -1) AS name", "file_text"
+    )
     nodes = explode_subscriptions(files).select("name", "node_id", "interval_ms")
     assert_same_rows(nodes, [("nodes + copy.json", "n", 500), ("marked.json", None, None)])
     problems = [("empty.json", "empty"), ("cut.json", "invalid_json"), ("object.json", "not_an_array")]

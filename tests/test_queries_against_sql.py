@@ -4,17 +4,17 @@ from importlib import import_module
 
 import pytest
 
+from gaugeworks.cli import available_queries
 from tests.compare import assert_matches_sql, run_sql
 
 
 def stated_in_sql(*topics: str) -> list:
     """The queries of some modules, each with the SQL constant of the same name."""
-    modules = [(import_module(f"gaugeworks.plans.{t}"), import_module(f"gaugeworks.plans.{t}_sql")) for t in topics]
+    statements = {f"gaugeworks.plans.{topic}": import_module(f"gaugeworks.plans.{topic}_sql") for topic in topics}
     return [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for queries, statements in modules
-        for name, query in vars(queries).items()
-        if getattr(query, "__module__", None) == queries.__name__ and name[0] != "_" and hasattr(statements, name.upper())
+        pytest.param(query, sql, id=name)
+        for name, query in available_queries().items()
+        if (sql := getattr(statements.get(query.__module__), name.upper(), None))
     ]
 
 

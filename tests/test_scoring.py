@@ -1,13 +1,13 @@
 """Scoring with stored models, against plain Python and the ONNX runtime on single rows."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from gaugeworks import schemas
 from gaugeworks.models.registry import with_model_checks
 from gaugeworks.models.scoring import score_by_device, score_with_model
-from gaugeworks.plans import scoring
+from gaugeworks.plans import monitoring, scoring
 from gaugeworks.schemas import HOUSING_FEATURES, TAG_FEATURES
 from gaugeworks.sources.dataset import local_rows, read_table
 from tests import brute_force as plain
@@ -112,10 +112,26 @@ def test_every_kind_of_broken_model_is_unusable(spark):
 def test_a_linear_model_may_name_a_feature_twice_or_none(spark):
     twice = linear_bytes({"a": 3, "b": 5}, features=["dip_data"] * 2, medians=[1, 2], scales=[2, 4])
     models = [(1, twice, None, "a", "linear"), (2, linear_bytes({}), None, "b", "linear")]
-    rows = local_rows(spark, [(1, None, None, "a", 10, None, None), (2, None, None, "b", *[None] * 3)], schemas.WIDE_ROWS)
+    rows = local_rows(
+        spark, [(1, None, None, "a", 10, None, None), (2, None, None, "b", *[None] * 3)], schemas.WIDE_ROWS
+    )
     scored = score_by_device(rows, local_rows(spark, models, schemas.DEVICE_MODELS))
     assert_same_rows(scored.select("id", "score"), [(1, 10 + 3 * 9 / 2 + 5 * 8 / 4), (2, 10.0)])
 
 
 def test_rolling_out_a_missing_model_adds_nothing(spark, awkward_dir):
     assert scoring.register_model_per_device(spark, awkward_dir, "unknown").isEmpty()
+
+
+def test_current_model_accuracy(spark, awkward_dir):
+    models, pairs = plain.current_models(awkward_dir), defaultdict(list)
+    for row in plain.labelled(awkward_dir):
+        device = plain.key(row["application_uri"])
+        if device is not None and plain.finite(row["medv"]):
+            pairs[device].append(row | {"score": plain.predict(models.get(device), row)})
+    expected = []
+    for device, rows in pairs.items():
+        scores, labels = plain.matrix(rows, ["score"])
+        errors = plain.errors(scores, labels, [1], 0) if len(labels) else (None, None)
+        expected.append((device, models.get(device, {}).get("id"), len(rows), len(labels), *errors))
+    assert_same_rows(monitoring.current_model_accuracy(spark, awkward_dir), expected)

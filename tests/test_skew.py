@@ -83,7 +83,8 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided):
 
 def test_a_lookup_is_measured_uncompressed(spark):
     assert Lookup(spark.range(1000), ["id"]).fits_broadcast
-    assert not Lookup(spark.range(1000).selectExpr("id", "array(struct(repeat('x', 70000))) AS v"), ["id"]).fits_broadcast
+    compressible = spark.range(1000).selectExpr("id", "array(struct(repeat('x', 70000))) AS v")
+    assert not Lookup(compressible, ["id"]).fits_broadcast
 
 
 @pytest.mark.parametrize("cell_rows", [1_000_000, 10], ids=["two scans", "cells divided further"])

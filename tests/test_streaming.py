@@ -12,9 +12,12 @@ from gaugeworks.operators.records import TAG_FIELDS
 from gaugeworks.plans import live, live_sql
 from gaugeworks.plans.stored import stored_table
 from gaugeworks.schemas import TAG_FEATURES
+from gaugeworks.sources.database import Database
 from gaugeworks.sources.dataset import local_rows, read_table
+from gaugeworks.sources.files import stream_json_lines
 from gaugeworks.sources.tables import Table
-from gaugeworks.streaming import aggregates, ingest, learning, messaging, snapshot
+from gaugeworks.streaming import aggregates, ingest, learning, messaging, retraining, snapshot
+from gaugeworks.streaming.runner import StreamJob, start_database_sink
 from gaugeworks.streaming.scoring import start_scoring
 from tests import brute_force as plain
 from tests import fleet
@@ -71,7 +74,9 @@ def test_tag_ingest_keeps_history_and_numbers_its_rows(replay):
 def expected_record_scores(data_dir):
     models = plain.current_models(data_dir)
     messages = {(row["enqueued_at"], row["message_id"]): row for row in plain.load(data_dir, "tag_messages")}
-    records = [row | record for _, row in sorted(messages.items()) for record in plain.records(row["payload"], TAG_FIELDS)]
+    records = [
+        row | record for _, row in sorted(messages.items()) for record in plain.records(row["payload"], TAG_FIELDS)
+    ]
     for row in plain.widen(records, "enqueued_at"):
         device = plain.key(row["application_uri"])
         model = models.get(device)
@@ -82,7 +87,9 @@ def expected_record_scores(data_dir):
 def test_whole_live_chain(spark, replay, awkward_dir):
     registry = stored_table(spark, awkward_dir, "device_models")
     job = replay.run(
-        lambda: ingest.start_ingest_and_score(replay.stream("tag_messages"), registry, replay.output, replay.checkpoint),
+        lambda: ingest.start_ingest_and_score(
+            replay.stream("tag_messages"), registry, replay.output, replay.checkpoint
+        ),
         *in_parts("tag_messages"),
     )
     expected = list(expected_record_scores(awkward_dir))
@@ -160,6 +167,25 @@ def test_replayed_readings_are_valid_tag_messages(spark, awkward_dir):
         assert "\n" not in message and json.loads(message)["seq"] == seq and list(record.values()) == [0, *fields]
 
 
+def test_the_live_job_reads_replayed_messages(spark, replay):
+    times = [datetime(2024, 3, 10, 2) + timedelta(minutes=minute) for minute in (0, 3, 7)]
+    replay.deliver(tag_readings=[(seq, time, "n", "a", "DipData", seq) for seq, time in enumerate([*times, None])])
+    lines, *outputs = (f"{replay.output}/{name}" for name in ("lines", "forwarded", "wide", "checkpoint"))
+    messaging.start_replay(replay.stream("tag_readings"), lines, replay.checkpoint).awaitTermination()
+    messages = stream_json_lines(spark, lines, "$.seq", "$.Value.SourceTimestamp")
+    wide = ingest.start_tag_ingest(messages, *outputs).wait().read("wide")
+    assert_same_rows(wide.select("message_id", "dip_data"), [(0, None), (1, 0.0), (2, None), (3, None)])
+
+
+def test_database_sink_does_not_double_a_replayed_batch(spark, replay):
+    database = Database.of_session(spark)
+    replay.run(
+        lambda: StreamJob([start_database_sink(replay.stream("setup_runs"), database, "runs", replay.checkpoint)], {}),
+        *in_parts("setup_runs"),
+    )
+    assert_same_rows(database.read_table(spark, "runs").drop("load_name"), TABLES["setup_runs"])
+
+
 @pytest.mark.parametrize(
     ("start", "deliveries", "sql"),
     [
@@ -212,7 +238,9 @@ def test_feed_balance_waits_for_the_slower_feed(replay):
 
 def test_bounded_snapshot_forgets_idle_devices_without_changing_any_row(spark, replay):
     deliveries = in_parts("tag_readings", 3)
-    deliveries[0] = {"tag_readings": [(0, datetime(2024, 3, 4, 23), "n", "retired", "DipData", 1)] + deliveries[0]["tag_readings"]}
+    deliveries[0] = {
+        "tag_readings": [(0, datetime(2024, 3, 4, 23), "n", "retired", "DipData", 1)] + deliveries[0]["tag_readings"]
+    }
     job = replay.run(
         lambda: snapshot.start_bounded_snapshot(replay.stream("tag_readings"), replay.output, replay.checkpoint),
         *deliveries,
@@ -252,7 +280,9 @@ def test_incremental_fit_counts_late_rows_once(spark, replay, awkward_dir):
         lambda: learning.start_incremental_fit(replay.stream("tag_features"), labels, replay.output, replay.checkpoint),
         *shuffled("tag_features"),
     )
-    assert_same_rows([(*row[:3], *row.weights) for row in job.read("models").collect()], expected_daily_models(awkward_dir))
+    assert_same_rows(
+        [(*row[:3], *row.weights) for row in job.read("models").collect()], expected_daily_models(awkward_dir)
+    )
 
 
 def test_incremental_fit_on_sample_tables(spark, sample_dir):
@@ -262,7 +292,9 @@ def test_incremental_fit_on_sample_tables(spark, sample_dir):
 def test_retraining_replaces_only_the_models_that_fall_behind(spark, replay):
     rng = np.random.default_rng(4)
     truth = {"model_format": "linear", "model_data": linear_bytes({"dip_data": 4, "spike_data": -2})}
-    models = [(1, truth["model_data"], None, "good", "linear"), (2, linear_bytes({"dip_data": 9}), None, "stale", "linear")]
+    models = [
+        (1, truth["model_data"], None, "good", "linear"), (2, linear_bytes({"dip_data": 9}), None, "stale", "linear")
+    ]
     registry = Table(spark, f"{replay.output}/registry", schemas.DEVICE_MODELS)
     registry.append(local_rows(spark, models, schemas.DEVICE_MODELS))
     rows = [(i, None, None, ("good", "stale", "new")[i % 3], *rng.normal(0, 10, 3)) for i in range(900)]
@@ -270,7 +302,7 @@ def test_retraining_replaces_only_the_models_that_fall_behind(spark, replay):
 
     def start():
         streams = replay.stream("tag_features"), replay.stream("tag_labels")
-        return learning.start_retraining(*streams, registry, replay.output, replay.checkpoint)
+        return retraining.start_retraining(*streams, registry, replay.output, replay.checkpoint)
 
     # Labels lag one delivery behind, so the last rows are scored by models that never saw them.
     job = replay.run(

@@ -33,6 +33,13 @@ def test_ensure_keeps_rows_and_append_converts_types(spark, tmp_path):
     assert_same_rows(table.replace(local_rows(spark, [(1, 2.0)], table.schema)).read(), [(1, 2.0)])
 
 
+def test_replace_refuses_a_folder_that_is_no_table(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Table(spark, tmp_path, "id bigint").replace(spark.range(1))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_load_interrupted_while_publishing_is_finished_not_repeated(spark, tmp_path, monkeypatch):
     table = Table(spark, tmp_path / "t", "id bigint", "string(id % 3)").ensure()
     publish = filesystem.publish
@@ -103,7 +110,9 @@ def test_setup_creates_the_database_and_logs_each_version_once(spark, tmp_path):
 def test_message_loads_are_stamped_and_skip_loaded_messages(spark, tmp_path):
     messages = local_rows(spark, [(1, "[{}, {}]"), (1, "[{}, {}]"), (2, "{}")], "message_id bigint, payload string")
     load_tag_messages(messages.where("message_id = 1"), tmp_path / "t", NOON)
-    *earlier, latest = sorted(rows_of(load_tag_messages(messages, tmp_path / "t").read().select("message_id", "loaded_at")))
+    *earlier, latest = sorted(
+        rows_of(load_tag_messages(messages, tmp_path / "t").read().select("message_id", "loaded_at"))
+    )
     assert earlier == [(1, NOON), (1, NOON)]
     assert latest[0] == 2 and abs(latest[1].replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
 
@@ -152,5 +161,7 @@ def test_backfill_replaces_one_day_only(spark, tmp_path):
 
 def test_rollup_rerun_replaces_the_table(spark, tmp_path):
     for time in (NOON - timedelta(3), NOON):
-        table = rebuild_hourly_rollup(local_rows(spark, [(1, time, "n", "a", "t", 2.0)], schemas.READINGS), tmp_path / "t")
+        table = rebuild_hourly_rollup(
+            local_rows(spark, [(1, time, "n", "a", "t", 2.0)], schemas.READINGS), tmp_path / "t"
+        )
     assert rows_of(table.read()) == [("a", "t", NOON, 1, 1, 2.0, 2.0, 2.0, 2.0)]

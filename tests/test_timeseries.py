@@ -40,7 +40,9 @@ def test_previous_tag_values(spark):
         ((None, 2, "DipData", 6), (None, None, None)),
     ]
     wide = with_previous_tags(readings_of(spark, [reading for reading, _ in cases]))
-    assert_same_rows(wide.select("seq", *schemas.TAG_FEATURES), [(seq, *values) for seq, (_, values) in enumerate(cases)])
+    assert_same_rows(
+        wide.select("seq", *schemas.TAG_FEATURES), [(seq, *values) for seq, (_, values) in enumerate(cases)]
+    )
 
 
 def test_lookback_takes_other_tags_and_horizons(spark):

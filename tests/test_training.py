@@ -13,6 +13,7 @@ from gaugeworks.models.regression import fit_linear, fit_scaled_linear
 from gaugeworks.models.scaling import FeatureScale, RobustScaler
 from gaugeworks.operators.records import SENSOR_FIELDS
 from gaugeworks.plans import training
+from gaugeworks.plans.features import placeholder_labels
 from gaugeworks.plans.stored import stored_copy
 from gaugeworks.schemas import HOUSING_FEATURES, TAG_FEATURES
 from gaugeworks.sources.dataset import local_rows, read_table
@@ -109,6 +110,13 @@ def test_fleet_model_is_registered_once_per_device_with_its_training_tables(spar
     assert_same_rows(spark.read.parquet(f"{tmp_path}/target"), [(i, row["medv"]) for i, row in enumerate(kept, 1)])
 
 
+def test_a_dry_run_fits_the_placeholder_labels_and_explains_nothing(spark, awkward_dir):
+    rows = placeholder_labels(spark, awkward_dir).toArrow().to_pylist()
+    report = plain.scaled_fit_report(*plain.matrix(rows, TAG_FEATURES), TAG_FEATURES)
+    assert_same_rows(training.placeholder_training_job(spark, awkward_dir), report)
+    assert report[0][-1] < 0.02
+
+
 def test_housing_training_job(spark, awkward_dir, housing):
     report = plain.scaled_fit_report(*plain.matrix(housing, HOUSING_FEATURES), HOUSING_FEATURES)
     assert_same_rows(training.housing_training_job(spark, awkward_dir), report)
@@ -160,7 +168,9 @@ def assert_minimises_huber_loss(x, y, weights, intercept, mean_loss):
     residuals = y - x @ weights - intercept
     standardised = np.column_stack([np.ones(len(y)), (x - x.mean(axis=0)) / np.maximum(x.std(axis=0), 1)])
     assert np.abs(np.clip(residuals, -5, 5) @ standardised / len(y)).max() < 1e-8
-    assert mean_loss == pytest.approx(np.where(abs(residuals) <= 5, residuals**2 / 2, 5 * (abs(residuals) - 2.5)).mean())
+    assert mean_loss == pytest.approx(
+        np.where(abs(residuals) <= 5, residuals**2 / 2, 5 * (abs(residuals) - 2.5)).mean()
+    )
 
 
 def test_outlier_resistant_fit(spark, awkward_dir, wide):
@@ -200,7 +210,9 @@ def test_time_holdout_evaluation(spark, awkward_dir, wide):
         "test": plain.matrix([row for row in timed if str(row["source_timestamp"]) >= "2024-03-03"], TAG_FEATURES),
     }
     model, mean = plain.least_squares(*splits["train"]), splits["train"][1].mean()
-    expected = [(name, len(y), *plain.errors(x, y, *model), np.mean((y - mean) ** 2)) for name, (x, y) in splits.items()]
+    expected = [
+        (name, len(y), *plain.errors(x, y, *model), np.mean((y - mean) ** 2)) for name, (x, y) in splits.items()
+    ]
     assert_same_rows(training.time_holdout_evaluation(spark, awkward_dir), expected)
 
 
