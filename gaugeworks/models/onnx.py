@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -35,26 +36,44 @@ def graph_inputs(data: str, features: Sequence[str]) -> Column:
     return input_names(F.expr(data))
 
 
-def with_graph_predictions(rows: DataFrame, models: DataFrame, features: Sequence[str], output: str) -> DataFrame:
-    """Add the prediction of each row's graph, which is looked up among the stored ``models``.
+class Graphs:
+    """The distinct ONNX graphs among some stored models, ready to score rows that name one in ``graph_id``.
 
     A few small graphs are sent to where the rows are. Otherwise the rows are shuffled to their graphs.
     """
-    distinct = models.where("model_format = 'onnx' AND model_data IS NOT NULL").select("model_format", "model_data")
-    graphs = distinct.distinct().select(*named(graph_id=GRAPH_ID, _graph="model_data"))
-    lookup = Lookup(graphs, ["graph_id"], graph_count="count(*)")
-    if lookup.is_empty:
-        return _without_prediction(rows, output)
-    if lookup.fits_broadcast and lookup.figures["graph_count"] <= _LOADED_GRAPHS:
-        return predict_in_place(rows, dict(lookup.rows.collect()), features, output)
-    rows = stage(rows)
-    predicted = _predict_beside_graphs(rows.where("graph_id IS NOT NULL"), lookup, features, output)
-    return predicted.unionByName(_without_prediction(rows.where("graph_id IS NULL"), output))
-
-
-def predict_in_place(rows: DataFrame, graphs: Mapping[str, bytes], features: Sequence[str], output: str) -> DataFrame:
-    """Add the prediction of each row's graph without a shuffle. Only the features cross into Python."""
-    shared = rows.sparkSession.sparkContext.broadcast(dict(graphs))
+
+    def __init__(self, models: DataFrame, features: Sequence[str]):
+        stored = models.where("model_format = 'onnx' AND model_data IS NOT NULL").select("model_format", "model_data")
+        graphs = stored.distinct().select(*named(graph_id=GRAPH_ID, _graph="model_data"))
+        self._features = features
+        self._lookup = Lookup(graphs, ["graph_id"], graph_count="count(*)")
+        self._shared = None
+        if self._lookup.fits_broadcast and 0 < self._lookup.figures["graph_count"] <= _LOADED_GRAPHS:
+            self._shared = models.sparkSession.sparkContext.broadcast(dict(self._lookup.rows.collect()))
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the prediction of each row's graph."""
+        if self._lookup.is_empty:
+            return _without_prediction(rows, output)
+        if self._shared:
+            return _predict_in_place(rows, self._shared, self._features, output)
+        rows = stage(rows)
+        predicted = _predict_beside_graphs(rows.where("graph_id IS NOT NULL"), self._lookup, self._features, output)
+        return predicted.unionByName(_without_prediction(rows.where("graph_id IS NULL"), output))
+
+    def inputs(self) -> DataFrame:
+        """Per ``graph_id``: its ``input_names``, or null if it is unusable."""
+        return self._lookup.rows.select("graph_id", graph_inputs("_graph", self._features).alias("input_names"))
+
+
+def predict_with_graph(rows: DataFrame, data: bytes | None, features: Sequence[str], output: str) -> DataFrame:
+    """Add the prediction of one graph to all rows."""
+    shared = rows.sparkSession.sparkContext.broadcast({"": data})
+    return _predict_in_place(rows.select("*", *named(graph_id="''")), shared, features, output).drop("graph_id")
+
+
+def _predict_in_place(rows: DataFrame, shared: Broadcast, features: Sequence[str], output: str) -> DataFrame:
+    """Score without a shuffle, with the graphs in ``shared`` by id. Only the features cross into Python."""
 
     @F.arrow_udf("double")
     def predict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

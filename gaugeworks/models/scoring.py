@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from gaugeworks.concurrency import together
 from gaugeworks.functions import literal, named, quoted
 from gaugeworks.models.linear import LinearModel, prediction_from, with_parameters
-from gaugeworks.models.onnx import GRAPH_ID, predict_in_place, with_graph_predictions
+from gaugeworks.models.onnx import GRAPH_ID, Graphs, predict_with_graph
 from gaugeworks.models.registry import current_models, linear_only
 from gaugeworks.operators.features import require_numeric
 from gaugeworks.operators.lookup import Lookup
@@ -30,22 +31,48 @@ def score_with_model(rows: DataFrame, model: DataFrame, features: Sequence[str],
 
     bound = rows.select("*", *named(model_id=f"bigint({literal(model_id)})"))
     if model_format == "onnx":
-        with_graph = bound.select("*", *named(graph_id="''"))
-        return predict_in_place(with_graph, {"": model_data}, features, output).drop("graph_id")
+        return predict_with_graph(bound, model_data, features, output)
     prediction = _linear_model(parameters, features).prediction() if parameters else "double(NULL)"
     return bound.select("*", *named(**{output: prediction}))
 
 
+class DeviceModels:
+    """The current model of every device in a registry, in either format, decoded once for any number of tables."""
+
+    def __init__(self, registry: DataFrame, features: Sequence[str] = TAG_FEATURES):
+        current = current_models(registry)
+        columns = "device", "model_id", "parameters", *named(graph_id=GRAPH_ID)
+        self._features = features
+        self._models, self._graphs = together(
+            registry.sparkSession,
+            lambda: Lookup(with_parameters(current, features).select(*columns), ["device"]),
+            lambda: Graphs(current, features),
+        )
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``model_id`` and ``score`` from the model of each row's own device."""
+        require_numeric(rows, self._features)
+        kept = [*map(quoted, rows.columns), "model_id"]
+        bound = self._models.join(with_keys(rows))
+        bound = bound.select(*kept, "graph_id", *named(_linear_score=prediction_from("parameters", self._features)))
+        scored = self._graphs.predict(bound, "_graph_score")
+        return scored.select(*kept, *named(score="coalesce(_linear_score, _graph_score)"))
+
+    def problems(self, devices: DataFrame) -> DataFrame:
+        """Of a table with one row per ``device``, those whose model is missing or unusable, with that ``problem``."""
+        usable_graphs = self._graphs.inputs().where("input_names IS NOT NULL")
+        with_usable_graph = self._models.rows.join(usable_graphs, "graph_id").select("device")
+        return (
+            devices.join(self._models.rows, "device", "left")
+            .where("parameters IS NULL")
+            .join(with_usable_graph, "device", "left_anti")
+            .select(*devices.columns, "model_id", *named(problem="if(model_id IS NULL, 'missing', 'unusable')"))
+        )
+
+
 def score_by_device(rows: DataFrame, registry: DataFrame, features: Sequence[str] = TAG_FEATURES) -> DataFrame:
     """Add ``model_id`` and ``score`` from the current model of each row's own device, in either format."""
-    require_numeric(rows, features)
-    current = current_models(registry)
-    models = with_parameters(current, features).select("device", "model_id", "parameters", *named(graph_id=GRAPH_ID))
-    kept = [*map(quoted, rows.columns), "model_id"]
-    bound = Lookup(models, ["device"]).join(with_keys(rows))
-    bound = bound.select(*kept, "graph_id", *named(_linear_score=prediction_from("parameters", features)))
-    scored = with_graph_predictions(bound, current, features, "_graph_score")
-    return scored.select(*kept, *named(score="coalesce(_linear_score, _graph_score)"))
+    return DeviceModels(registry, features).score(rows)
 
 
 def newest_linear_models(registry: DataFrame, features: Sequence[str] = TAG_FEATURES) -> DataFrame:
@@ -66,7 +93,7 @@ def score_with_each_graph(rows: DataFrame, models: DataFrame, features: Sequence
     candidates = models.where("model_format = 'onnx'")
     listed = candidates.agg(F.expr(f"collect_list(struct(id AS model_id, {GRAPH_ID} AS graph_id))")).scalar()
     repeated = rows.withColumn("_models", listed).selectExpr(*map(quoted, rows.columns), "inline(_models)")
-    return with_graph_predictions(repeated, candidates, features, "prediction").drop("graph_id")
+    return Graphs(candidates, features).predict(repeated, "prediction").drop("graph_id")
 
 
 def _linear_model(parameters: Row, features: Sequence[str]) -> LinearModel:

@@ -1,6 +1,7 @@
 """Ready-made queries over a data folder, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-Queries that run a job give it fresh output folders in the cluster's shared folder and return what it stored;
-the data folder is only read. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, and
-the tests compare the two.
+The data folder is only read. A query that runs a job returns what the job stored below ``job_dir``, by default a
+fresh folder in the cluster's shared folder; given the same ``job_dir`` again, the job carries on from there.
+
+Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, and the tests compare the two.
 """

@@ -12,28 +12,31 @@ from gaugeworks.operators.ordered import with_preceding
 from gaugeworks.operators.quantiles import exact_quantiles
 from gaugeworks.operators.readings import placed_readings, with_keys
 from gaugeworks.operators.subscriptions import subscribed_nodes
-from gaugeworks.plans.stored import stored_copy
+from gaugeworks.plans.stored import job_path, stored_copy
 from gaugeworks.sources.dataset import read_table
 from gaugeworks.sources.files import read_documents
-from gaugeworks.workspace import new_folder, stage
+from gaugeworks.workspace import stage
 
 _NODE = ["device", "node"]
 
 
-def schema_setup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_setup_job(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Apply the setup runs to a copy of the version log and report each gateway's current version."""
-    location = new_folder(spark, "database")
-    stored_copy(spark, data_dir, "version_log", f"{location}/version_log")
-    return run_setup(read_table(spark, data_dir, "setup_runs"), location, f"telemetry_{uuid.uuid4().hex}")
+    location = job_path(spark, job_dir, "database")
+    stored_copy(spark, data_dir, "version_log", location)
+    database = f"telemetry_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
+    return run_setup(read_table(spark, data_dir, "setup_runs"), location, database)
 
 
-def subscription_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def subscription_catalog(
+    spark: SparkSession, data_dir: str, folder: str | None = None, job_dir: str | None = None
+) -> DataFrame:
     """Every configured node of every endpoint, from the stored subscription files or from those in ``folder``."""
     if folder:
         files = read_documents(spark, folder).select("*", *named(gateway_id="bigint(NULL)"))
     else:
         files = read_table(spark, data_dir, "publisher_configs")
-    nodes = catalog_subscriptions(files, new_folder(spark, "unreadable-files"))
+    nodes = catalog_subscriptions(files, job_path(spark, job_dir, "unreadable_files"))
     place = "file_path", "endpoint_index", "node_index"
     return nodes.select(*place, *nodes.drop(*place).columns)
 

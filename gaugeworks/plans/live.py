@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import named
 from gaugeworks.plans.messages import FEEDS
-from gaugeworks.plans.stored import stored_table
+from gaugeworks.plans.stored import job_path, stored_table
 from gaugeworks.plans.training import TAG_WEIGHTS
 from gaugeworks.schemas import TAG_FEATURES
 from gaugeworks.sources.dataset import read_table, stream_table
@@ -13,117 +13,126 @@ from gaugeworks.streaming import aggregates, ingest, learning, messaging
 from gaugeworks.streaming.runner import start_table_sink
 from gaugeworks.streaming.scoring import start_scoring
 from gaugeworks.streaming.snapshot import start_event_time_snapshot
-from gaugeworks.workspace import new_folder
 
 
-def sensor_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_ingest_job(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Forward the sensor feed unchanged and flatten it into a typed table."""
     messages = stream_table(spark, data_dir, "sensor_messages", spread=True)
-    return ingest.start_sensor_ingest(messages, *_folders(spark, "forwarded", "readings")).wait().read("readings")
+    job = ingest.start_sensor_ingest(messages, *_folders(spark, job_dir, "forwarded", "readings"))
+    return job.wait().read("readings")
 
 
-def tag_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_ingest_job(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Forward the tag feed unchanged and store a wide row for each of its records."""
     messages = stream_table(spark, data_dir, "tag_messages", spread=True)
-    return ingest.start_tag_ingest(messages, *_folders(spark, "forwarded", "wide")).wait().read("wide").drop("id")
+    job = ingest.start_tag_ingest(messages, *_folders(spark, job_dir, "forwarded", "wide"))
+    return job.wait().read("wide").drop("id")
 
 
-def ingest_to_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_to_score_job(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The whole live chain: raw tag messages become wide rows and leave as score messages."""
     messages = stream_table(spark, data_dir, "tag_messages", spread=True)
     registry = stored_table(spark, data_dir, "device_models")
-    return ingest.start_ingest_and_score(messages, registry, *_folders(spark, "outputs")).wait().read("scores")
+    job = ingest.start_ingest_and_score(messages, registry, *_folders(spark, job_dir, "outputs"))
+    return job.wait().read("scores")
 
 
-def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_scoring_job(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Score each arriving wide row with its device's model and send the score on as a JSON message."""
     rows, registry = stream_table(spark, data_dir, "tag_features"), stored_table(spark, data_dir, "device_models")
-    return start_scoring(rows, registry, *_folders(spark, "outputs")).wait().read("scores")
+    job = start_scoring(rows, registry, *_folders(spark, job_dir, "outputs"))
+    return job.wait().read("scores")
 
 
-def message_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_routing_job(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Deliver the messages of both feeds to their destinations, by rules on their origin."""
     rules = read_table(spark, data_dir, "hub_routes")
-    job = messaging.start_routing(_feeds(spark, data_dir), rules, *_folders(spark, "deliveries"))
+    job = messaging.start_routing(_feeds(spark, data_dir), rules, *_folders(spark, job_dir, "deliveries"))
     return job.wait().read("deliveries").select("feed", "message_id", "origin", "route_name", "destination", "payload")
 
 
-def forward_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_messages(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Forward both feeds to one folder of JSON messages without altering or losing anything."""
-    return messaging.start_forwarding(_feeds(spark, data_dir), *_folders(spark, "upstream")).wait().read("forwarded")
+    job = messaging.start_forwarding(_feeds(spark, data_dir), *_folders(spark, job_dir, "upstream"))
+    return job.wait().read("forwarded")
 
 
-def readings_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_to_messages(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Replay the stored readings as JSON tag messages, and stream those back into a table."""
-    message_folder, checkpoint = _folders(spark, "messages")
+    message_folder, checkpoint = _folders(spark, job_dir, "messages")
     messaging.start_replay(stream_table(spark, data_dir, "tag_readings"), message_folder, checkpoint).awaitTermination()
     replayed = messaging.stream_replayed(spark, message_folder)
-    path, checkpoint = _folders(spark, "replayed")
+    path, checkpoint = _folders(spark, job_dir, "replayed")
     return start_table_sink(replayed, Table(spark, path, replayed.schema), checkpoint).wait().read("table")
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_redeliveries(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The at-least-once tag feed as a table that holds each message once."""
     messages = stream_table(spark, data_dir, "tag_messages")
-    return messaging.start_deduplication(messages, *_folders(spark, "messages")).wait().read("messages")
+    job = messaging.start_deduplication(messages, *_folders(spark, job_dir, "messages"))
+    return job.wait().read("messages")
 
 
-def stream_event_time_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_event_time_snapshot(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Widen the reading stream by the devices' own clocks, flagging readings that arrive out of order."""
     readings = stream_table(spark, data_dir, "tag_readings")
-    return start_event_time_snapshot(readings, *_folders(spark, "wide")).wait().read("wide")
+    job = start_event_time_snapshot(readings, *_folders(spark, job_dir, "wide"))
+    return job.wait().read("wide")
 
 
-def stream_second_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_second_pivot(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """One wide row per device and second, kept current while readings and corrections stream in."""
-    job = aggregates.start_live_pivot(stream_table(spark, data_dir, "tag_readings"), *_folders(spark, "pivot"))
+    job = aggregates.start_live_pivot(stream_table(spark, data_dir, "tag_readings"), *_folders(spark, job_dir, "pivot"))
     return job.wait().read("pivot").select("device", "relative_timestamp", "reading_count", *TAG_FEATURES)
 
 
-def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_device_sessions(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Each device's periods of uninterrupted reporting."""
     readings = stream_table(spark, data_dir, "tag_readings")
-    return aggregates.start_device_sessions(readings, *_folders(spark, "sessions")).wait().read("sessions")
+    job = aggregates.start_device_sessions(readings, *_folders(spark, job_dir, "sessions"))
+    return job.wait().read("sessions")
 
 
-def stream_gateway_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gateway_state(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Every gateway's newest sensor reading."""
     messages = stream_table(spark, data_dir, "sensor_messages", spread=True)
-    return aggregates.start_gateway_state(messages, *_folders(spark, "state")).wait().read("state")
+    job = aggregates.start_gateway_state(messages, *_folders(spark, job_dir, "state"))
+    return job.wait().read("state")
 
 
-def stream_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sensor_windows(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Sliding temperature and pressure statistics per gateway, with very late records set aside."""
     messages = stream_table(spark, data_dir, "sensor_messages", spread=True)
-    return aggregates.start_sensor_windows(messages, *_folders(spark, "outputs")).wait().read("windows")
+    job = aggregates.start_sensor_windows(messages, *_folders(spark, job_dir, "outputs"))
+    return job.wait().read("windows")
 
 
-def stream_feed_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_balance(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Per gateway and three-minute window: whether both feeds delivered, or only one."""
     feeds = _feeds(spark, data_dir)
-    job = aggregates.start_feed_balance(feeds["tag"], feeds["sensor"], *_folders(spark, "balance"))
+    job = aggregates.start_feed_balance(feeds["tag"], feeds["sensor"], *_folders(spark, job_dir, "balance"))
     return job.wait().read("balance")
 
 
-def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_error(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The fleet's hourly prediction error, from wide rows and labels that arrive separately."""
     rows, labels = stream_table(spark, data_dir, "tag_features"), stream_table(spark, data_dir, "tag_labels")
     registry = stored_table(spark, data_dir, "device_models")
-    return learning.start_error_tracking(rows, labels, registry, *_folders(spark, "errors")).wait().read("errors")
+    job = learning.start_error_tracking(rows, labels, registry, *_folders(spark, job_dir, "errors"))
+    return job.wait().read("errors")
 
 
-def stream_incremental_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incremental_fit(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """One version of the fleet regression per day, updated as wide rows stream in."""
     rows, labels = stream_table(spark, data_dir, "tag_features"), read_table(spark, data_dir, "tag_labels")
-    models = learning.start_incremental_fit(rows, labels, *_folders(spark, "models")).wait().read("models")
-    return models.select("through_date", "training_rows", "intercept", *named(**TAG_WEIGHTS))
+    job = learning.start_incremental_fit(rows, labels, *_folders(spark, job_dir, "models"))
+    return job.wait().read("models").select("through_date", "training_rows", "intercept", *named(**TAG_WEIGHTS))
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed: stream_table(spark, data_dir, table) for feed, table in FEEDS.items()}
 
 
-def _folders(spark: SparkSession, *outputs: str) -> list[str]:
-    """Fresh paths for a job's outputs and, last, for its checkpoint."""
-    folder = new_folder(spark, "stream")
-    return [f"{folder}/{name}" for name in (*outputs, "checkpoint")]
+def _folders(spark: SparkSession, job_dir: str | None, *outputs: str) -> list[str]:
+    """The paths of a job's outputs and, last, of its checkpoint."""
+    return [job_path(spark, job_dir, name) for name in (*outputs, f"{outputs[-1]}_checkpoint")]

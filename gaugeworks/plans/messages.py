@@ -18,23 +18,26 @@ from gaugeworks.operators.records import (
 )
 from gaugeworks.operators.routing import route_messages
 from gaugeworks.operators.validation import with_record_flag
+from gaugeworks.plans.stored import job_path
 from gaugeworks.schemas import LOOKBACK_SECONDS, SENSOR_MEASURES
 from gaugeworks.sources.dataset import combine_feeds, read_table
-from gaugeworks.workspace import new_folder, stage
+from gaugeworks.workspace import stage
 
 FEEDS = {"tag": "tag_messages", "sensor": "sensor_messages"}
 
 
-def tag_message_load(spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2024, 3, 12)) -> DataFrame:
+def tag_message_load(
+    spark: SparkSession, data_dir: str, loaded_at: datetime = datetime(2024, 3, 12), job_dir: str | None = None
+) -> DataFrame:
     """Load the tag messages into a typed table of one reading per row, stamped with the load time."""
     messages = read_table(spark, data_dir, "tag_messages", spread=True)
-    return load_tag_messages(messages, new_folder(spark, "loaded-readings"), loaded_at).read()
+    return load_tag_messages(messages, job_path(spark, job_dir, "loaded_readings"), loaded_at).read()
 
 
-def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_messages(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Quarantine the messages of both feeds that cannot be loaded in full, each with its reason."""
     feeds = (read_table(spark, data_dir, table, spread=True) for table in FEEDS.values())
-    sorted_out = quarantine_messages(*feeds, new_folder(spark, "validated-messages"))
+    sorted_out = quarantine_messages(*feeds, job_path(spark, job_dir, "validated_messages"))
     return sorted_out.read_partitions(["rejected"]).select("feed", "message_id", "gateway_id", "reason", "payload")
 
 

@@ -29,11 +29,10 @@ from gaugeworks.operators.lookup import Lookup
 from gaugeworks.operators.ordered import with_preceding
 from gaugeworks.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
 from gaugeworks.operators.readings import READING_ORDER, is_tag, placed_readings, with_keys
-from gaugeworks.plans.stored import stored_copy
+from gaugeworks.plans.stored import job_path, stored_copy
 from gaugeworks.schemas import LOOKBACK_SECONDS, TRACKED_TAGS
 from gaugeworks.sources.dataset import read_table
 from gaugeworks.sources.tables import Table
-from gaugeworks.workspace import new_folder
 
 MAIN_DEVICE = "urn:OpcPlc:mainline-1"
 
@@ -155,31 +154,33 @@ def append_new_readings(
     data_dir: str,
     first_ends: datetime = datetime(2024, 3, 6),
     second_starts: datetime = datetime(2024, 3, 5),
+    job_dir: str | None = None,
 ) -> DataFrame:
     """Load two overlapping extracts of the readings into one table that holds each reading once."""
     readings = read_table(spark, data_dir, "tag_readings")
-    folder = new_folder(spark, "unique-readings")
-    paths = f"{folder}/readings", f"{folder}/set_aside"
+    paths = job_path(spark, job_dir, "readings"), job_path(spark, job_dir, "set_aside")
     load_new_readings(readings.where(f"source_timestamp < {literal(first_ends)}"), *paths, load_number=1)
     second = readings.where(f"source_timestamp >= {literal(second_starts)} OR source_timestamp IS NULL")
     return load_new_readings(second, *paths, load_number=2).read()
 
 
-def identity_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_append(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The wide table after the pivoted readings are appended to it under new, gapless ids."""
-    wide = stored_copy(spark, data_dir, "tag_features")
+    wide = stored_copy(spark, data_dir, "tag_features", job_dir)
     append_pivoted_readings(read_table(spark, data_dir, "tag_readings"), wide)
     return wide.read()
 
 
-def snapshot_backfill(spark: SparkSession, data_dir: str, day: date = date(2024, 3, 5)) -> DataFrame:
+def snapshot_backfill(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 3, 5), job_dir: str | None = None
+) -> DataFrame:
     """One day of the wide table, rebuilt from the readings and the history just before midnight."""
-    return backfill_day(read_table(spark, data_dir, "tag_readings"), new_folder(spark, "snapshots"), day)
+    return backfill_day(read_table(spark, data_dir, "tag_readings"), job_path(spark, job_dir, "snapshots"), day)
 
 
-def tag_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_hourly_rollup(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Hourly statistics per device and tag, for dashboards and long-term storage."""
-    return rebuild_hourly_rollup(read_table(spark, data_dir, "tag_readings"), new_folder(spark, "rollup")).read()
+    return rebuild_hourly_rollup(read_table(spark, data_dir, "tag_readings"), job_path(spark, job_dir, "rollup")).read()
 
 
 def tag_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +215,7 @@ def approx_tag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_quantiles(readings, ["device", "tag"], "tag_value", band, rank_error=0.01)
 
 
-def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_devices(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Reporting devices per hour, per day and overall, estimated from stored hourly sketches that combine."""
     # A sketch ignores the empty text, which is a device name here; its hash is counted like any other.
     sketches = (
@@ -222,7 +223,7 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*named(hour_start=floor_time("source_timestamp", 3600)))
         .agg(*named(reading_count="count(*)", devices="hll_sketch_agg(xxhash64(device), 14)"))
     )
-    hourly = Table(spark, new_folder(spark, "device-sketches"), sketches.schema).replace(sketches).read()
+    hourly = Table(spark, job_path(spark, job_dir, "device_sketches"), sketches.schema).replace(sketches).read()
     grain = "CASE WHEN hour_start IS NOT NULL THEN 'hour' WHEN day_start IS NOT NULL THEN 'day' ELSE 'all' END"
     return (
         hourly.select("*", *named(day_start=floor_time("hour_start", 86_400)))

@@ -93,9 +93,11 @@ def current_model_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def register_model_per_device(spark: SparkSession, data_dir: str, source_device: str = MAIN_DEVICE) -> DataFrame:
+def register_model_per_device(
+    spark: SparkSession, data_dir: str, source_device: str = MAIN_DEVICE, job_dir: str | None = None
+) -> DataFrame:
     """Roll one device's current model out to the fleet, in a copy of the registry. Return the new rows."""
-    registry = stored_copy(spark, data_dir, "device_models")
+    registry = stored_copy(spark, data_dir, "device_models", job_dir)
     source = model_of_device(registry.read(), source_device).first()
     if source is None:
         added = local_rows(spark, [], DEVICE_MODELS)

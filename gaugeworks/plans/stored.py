@@ -13,6 +13,12 @@ def stored_table(spark: SparkSession, data_dir: str, name: str) -> Table:
     return Table(spark, f"{data_dir}/{name}.parquet", DATASET[name])
 
 
-def stored_copy(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> Table:
-    """A copy that a job may change, by default in a fresh folder."""
-    return Table(spark, path or new_folder(spark, name), DATASET[name]).append(read_table(spark, data_dir, name))
+def job_path(spark: SparkSession, job_dir: str | None, name: str) -> str:
+    """Where a query's job keeps ``name``: below the caller's folder, or at a fresh place in the shared folder."""
+    return f"{job_dir}/{name}" if job_dir else new_folder(spark, name)
+
+
+def stored_copy(spark: SparkSession, data_dir: str, name: str, job_dir: str | None = None) -> Table:
+    """A copy that a job may change, in the job's folder. A copy that is there already is left as it is."""
+    copy = Table(spark, job_path(spark, job_dir, name), DATASET[name])
+    return copy.append_once(read_table(spark, data_dir, name), "initial-copy")

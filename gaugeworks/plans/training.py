@@ -20,20 +20,20 @@ from gaugeworks.models.regression import Fit, fit_linear, fit_scaled_linear
 from gaugeworks.operators.features import with_placeholder_label
 from gaugeworks.operators.readings import with_keys
 from gaugeworks.operators.records import SENSOR_FIELDS, distinct_records
-from gaugeworks.plans.stored import stored_copy
+from gaugeworks.plans.stored import job_path, stored_copy
 from gaugeworks.schemas import HOUSING_FEATURES, LABEL, MODELS, SENSOR_MEASURES, TAG_FEATURES
 from gaugeworks.sources.dataset import local_rows, read_table
 from gaugeworks.sources.tables import Table
-from gaugeworks.workspace import new_folder, stage
+from gaugeworks.workspace import stage
 
 # A column for each element of an array of weights on the tag features.
 TAG_WEIGHTS = {"dip_weight": "weights[0]", "spike_weight": "weights[1]", "random_weight": "weights[2]"}
 
 
-def tag_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_training_job(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Train one robust-scaled regression on the wide rows, evaluate it and register it for every device."""
-    registry = stored_copy(spark, data_dir, "device_models")
-    trained = train_fleet_model(*_rows_and_labels(spark, data_dir), registry, new_folder(spark, "training-data"))
+    registry = stored_copy(spark, data_dir, "device_models", job_dir)
+    trained = train_fleet_model(*_rows_and_labels(spark, data_dir), registry, job_path(spark, job_dir, "training_data"))
     devices = literal(trained.stored_models if trained else 0)
     return _fit_report(spark, trained and trained.fit).select("*", *named(registered_devices=devices))
 
@@ -44,22 +44,24 @@ def placeholder_training_job(spark: SparkSession, data_dir: str, seed: int = 0)
     return _fit_report(spark, fit_scaled_linear(rows, TAG_FEATURES, LABEL))
 
 
-def housing_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def housing_training_job(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Train a robust-scaled regression on the housing rows and rebuild its model, features and target tables."""
     rows = read_table(spark, data_dir, "housing_tracts")
-    trained = train_table_model(rows, "tract_id", LABEL, new_folder(spark, "housing-model"))
+    trained = train_table_model(rows, "tract_id", LABEL, job_path(spark, job_dir, "housing_model"))
     return _fit_report(spark, trained and trained.fit)
 
 
-def train_to_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_to_score_job(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The whole batch chain: train on the wide rows, register the model, and score every row from the registry."""
-    scored = train_and_score(*_rows_and_labels(spark, data_dir), stored_copy(spark, data_dir, "device_models"))
+    registry = stored_copy(spark, data_dir, "device_models", job_dir)
+    scored = train_and_score(*_rows_and_labels(spark, data_dir), registry)
     return with_keys(scored).select("id", "device", "score")
 
 
-def per_device_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_device_fit(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Train and register a separate regression for every device with enough labelled rows."""
-    fits = train_device_models(*_rows_and_labels(spark, data_dir), stored_copy(spark, data_dir, "device_models"))
+    registry = stored_copy(spark, data_dir, "device_models", job_dir)
+    fits = train_device_models(*_rows_and_labels(spark, data_dir), registry)
     return fits.select("device", "training_rows", "mse", "r2", "intercept", *named(**TAG_WEIGHTS))
 
 
@@ -86,13 +88,13 @@ def fit_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("tract_id", *named(in_training=is_finite(*HOUSING_FEATURES, LABEL), predicted_medv=prediction))
 
 
-def model_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_parity(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Whether the housing model scores as well after it is stored and reloaded with single-precision output."""
     rows = read_table(spark, data_dir, "housing_tracts")
     fit = fit_scaled_linear(rows, HOUSING_FEATURES, LABEL)
     if fit is None:
         return local_rows(spark, [(0, None, None, None, None, None, None)], PARITY)
-    stored = Table(spark, new_folder(spark, "model"), MODELS).replace(model_row(spark, fit.model))
+    stored = Table(spark, job_path(spark, job_dir, "model"), MODELS).replace(model_row(spark, fit.model))
     return compare_with_stored(rows, LABEL, fit.model, stored.read()).drop("largest_prediction")
 
 

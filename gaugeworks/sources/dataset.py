@@ -15,7 +15,7 @@ from gaugeworks.functions import literal, named
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """One table of a data folder. ``<name>.parquet`` may be a file or a folder of files.
 
-    Ask for ``spread`` before work that is costly per row, such as parsing JSON. A table in so few pieces that most
+    Ask for ``spread`` before work that is costly per row, such as parsing JSON. A table in so few pieces that many
     cores would idle is then dealt out to all of them; a large table is never shuffled for this.
     """
     rows = spark.read.schema(schemas.DATASET[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -49,7 +49,7 @@ def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | Stru
 
 
 def _leaves_cores_idle(scan: DataFrame) -> bool:
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return scan.rdd.getNumPartitions() <= 0.75 * scan.sparkSession.sparkContext.defaultParallelism
 
 
 def _deal_out(rows: DataFrame) -> DataFrame:

@@ -92,6 +92,11 @@ class Table:
         """The rows stored now and those appended later. Options such as ``maxBytesPerTrigger`` size the batches."""
         return self.spark.readStream.load(self.path, self.file_format, self.schema, **self.options, **options)
 
+    def partitions(self) -> list[str]:
+        """The partitions that are stored now."""
+        names = filesystem.entry_names(self.spark, self.path)
+        return sorted(name.removeprefix("part=") for name in names if name.startswith("part="))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         return sorted(row.part for row in rows.select(*self._partition_column()).distinct().collect())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions import from_instant, literal, named, newest, quoted, seconds, to_instant
+from gaugeworks.functions import from_instant, named, newest, quoted, seconds, to_instant
 from gaugeworks.operators.activity import activity_spans, merge_spans
 from gaugeworks.operators.pivot import bucket_summaries
 from gaugeworks.operators.readings import placed_readings
@@ -74,12 +74,9 @@ def start_device_sessions(
     def changes_of(rows: DataFrame) -> DataFrame:
         """The sessions that the rows create, with ``change`` 1, and those they supersede, with -1."""
         spans = activity_spans(rows, ["device"], "source_timestamp", gap_seconds)
-        spans, figures = stage_measured(spans, reach=f"string(min(session_start) - {seconds(gap_seconds)})")
-        reachable = (
-            sessions.read()
-            .where(f"session_end >= cast({literal(figures['reach'])} AS timestamp_ntz)")
-            .join(spans, "device", "left_semi")
-        )
+        spans, reach = stage_measured(spans, first_day=by_day(f"min(session_start) - {seconds(gap_seconds)}"))
+        days = [day for day in sessions.partitions() if reach["first_day"] and day >= reach["first_day"]]
+        reachable = sessions.read_partitions(days).join(spans, "device", "left_semi")
         merged = merge_spans(spans.unionByName(reachable), ["device"], gap_seconds)
         both = merged.select("*", *named(change="1")).unionByName(reachable.select("*", *named(change="-1")))
         return both.groupBy(*columns).agg(*named(change="sum(change)")).where("change != 0")

@@ -10,7 +10,6 @@ from gaugeworks.functions import literal, named, quoted
 from gaugeworks.models.moments import MOMENTS, group_moments, merge_group_moments
 from gaugeworks.models.registry import current_models
 from gaugeworks.models.regression import fit_groups
-from gaugeworks.models.scoring import score_by_device
 from gaugeworks.operators.features import finite_rows
 from gaugeworks.operators.loading import next_id, stage_with_ids
 from gaugeworks.operators.lookup import Lookup
@@ -20,7 +19,7 @@ from gaugeworks.schemas import LABEL, TAG_FEATURES
 from gaugeworks.sources.tables import Table
 from gaugeworks.streaming.labels import interleave, pair_by_id, separate, usable_labels
 from gaugeworks.streaming.runner import MicroBatch, StreamJob, start_batches
-from gaugeworks.streaming.scoring import SCORES
+from gaugeworks.streaming.scoring import SCORES, FollowedRegistry
 
 DEVICE_ERRORS = "device string, model_id bigint, labelled_rows bigint, scored_rows bigint, squared_error double"
 
@@ -60,7 +59,7 @@ def start_retraining(
     spark = rows.sparkSession
     scores = Table(spark, f"{output_dir}/scores", f"{SCORES}, batch_number bigint").ensure()
     errors = Table(spark, f"{output_dir}/errors", DEVICE_ERRORS).ensure()
-    registry.ensure()
+    followed = FollowedRegistry(registry.ensure(), features)
 
     def summarise(batch: MicroBatch, pairs: DataFrame) -> DataFrame:
         earlier = batch.recall("moments", f"device string, {MOMENTS}")
@@ -71,7 +70,7 @@ def start_retraining(
 
     def process(batch: MicroBatch) -> None:
         new_rows, new_labels = separate(batch)
-        scored = batch.remember("scored", lambda: score_by_device(new_rows, registry.read(), features))
+        scored = batch.remember("scored", lambda: followed.current().score(new_rows))
         pairs = pair_by_id(batch, finite_rows(scored.where("device IS NOT NULL"), features), new_labels)
         pairs = _plausible(pairs, label, policy)
         moments, watched, first_id, _ = together(

@@ -40,18 +40,38 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+class Scratch:
+    """The folders that ``new_folder`` hands out for one piece of work, so that they can be removed after it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Note every folder that is handed out inside the block."""
+        token = _scoped_folders.set(self._made)
+        try:
+            yield
+        finally:
+            _scoped_folders.reset(token)
+
+    def clear(self) -> None:
+        """Remove the noted folders, and nothing else."""
+        while self._made:
+            files, location = filesystem.locate(self._spark, self._made.pop())
+            files.delete(location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving the block, the folders that ``new_folder`` handed out inside it."""
-    made: list[str] = []
-    token = _scoped_folders.set(made)
+    scratch = Scratch(spark)
     try:
-        yield
+        with scratch.collecting():
+            yield
     finally:
-        _scoped_folders.reset(token)
-        for folder in made:
-            files, location = filesystem.locate(spark, folder)
-            files.delete(location, True)
+        scratch.clear()
 
 
 def stage(rows: DataFrame) -> DataFrame:

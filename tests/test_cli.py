@@ -3,6 +3,9 @@
 import pytest
 
 from gaugeworks import cli
+from gaugeworks.plans.live_sql import SENSOR_INGEST_JOB
+from tests.compare import assert_matches_sql
+from tests.replay import Replay, in_parts
 
 
 def test_help_lists_every_query(capsys):
@@ -17,3 +20,11 @@ def test_a_query_runs_with_its_own_options(spark, awkward_dir, tmp_path):
     cli.main(["tag_history_lookup", awkward_dir, *options, "--output", str(tmp_path / "found")])
     rows = spark.read.parquet(str(tmp_path / "found")).collect()
     assert rows and all(row.source_timestamp.day == 6 and "pump-3" in row.application_uri.lower() for row in rows)
+
+
+def test_a_streaming_query_resumes_from_its_job_folder(spark, tmp_path):
+    replay = Replay(spark, tmp_path)
+    for delivery in in_parts("sensor_messages"):
+        replay.deliver(**delivery)
+        cli.main(["sensor_ingest_job", str(replay.data_dir), "--job-dir", replay.output])
+    assert_matches_sql(spark.read.parquet(f"{replay.output}/readings"), SENSOR_INGEST_JOB, replay.data_dir)

@@ -53,7 +53,8 @@ def test_a_load_interrupted_while_publishing_is_finished_not_repeated(spark, tmp
         patch.setattr(filesystem, "publish", fail_after_one_partition)
         table.append_once(spark.range(9), "first")
     assert table.read().count() == 3
-    table.append_once(spark.range(9), "first").append_once(spark.range(99), "first").append_once(spark.range(1), "second")
+    table.append_once(spark.range(9), "first").append_once(spark.range(99), "first")
+    table.append_once(spark.range(1), "second")
     assert_same_rows(table.read(), [(0,), *((i,) for i in range(9))])
 
 
