@@ -19,6 +19,8 @@ from gaugeworks.operators.features import finite_rows
 from gaugeworks.workspace import stage
 
 _LEAST_DAMPING = 1e-6
+# A mean slope below this is rounding noise. Nearly dependent features would turn it into endless steps.
+_LEVEL_SLOPE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,12 @@ def fit_huber(
     surface = _measure(training, inputs, label, coefficients, threshold)
 
     damping, iterations = _LEAST_DAMPING, 1
-    while np.abs(step := surface.step(damping)).max() > tolerance * max(np.abs(coefficients).max(), threshold):
+    while True:
+        step = surface.step(damping)
+        is_close = np.abs(step).max() <= tolerance * max(np.abs(coefficients).max(), threshold)
+        is_level = np.abs(surface.downhill).max() <= _LEVEL_SLOPE * threshold * moments.row_count
+        if is_close or is_level:
+            break
         if iterations >= max_iterations:
             raise RuntimeError(f"the Huber fit did not settle within {max_iterations} iterations")
         iterations += 1

@@ -20,10 +20,31 @@ class Graph:
     def predict(self, columns: Mapping[str, np.ndarray], row_count: int) -> np.ndarray:
         """A prediction per row of finite values. Inputs bind by name; integer inputs are cut toward zero."""
         inputs = {name: columns[name].astype(kind).reshape(-1, 1) for name, kind in self.input_types.items()}
-        if not self._one_row_only:
-            return self._session.run([OUTPUT_NAME], inputs)[0].reshape(row_count)
-        rows = zip(*(values.reshape(-1, 1, 1) for values in inputs.values()))
-        return np.array([self._session.run([OUTPUT_NAME], dict(zip(inputs, row)))[0].item() for row in rows])
+        if self._one_row_only and row_count > 1:
+            return self._run_row_by_row(inputs, row_count)
+        return self._session.run([OUTPUT_NAME], inputs)[0].reshape(row_count)
+
+    def _run_row_by_row(self, inputs: Mapping[str, np.ndarray], row_count: int) -> np.ndarray:
+        """Bind the graph once to the memory of one row, which is several times faster than passing each row in."""
+        rows = np.empty(row_count, np.dtype(list(self.input_types.items()), align=True))
+        for name, values in inputs.items():
+            rows[name] = values[:, 0]
+        row = rows[:1].copy()
+        (result,) = self._session.run([OUTPUT_NAME], {name: values[:1] for name, values in inputs.items()})
+
+        binding = self._session.io_binding()
+        for name, kind in self.input_types.items():
+            binding.bind_input(name, "cpu", 0, kind, (1, 1), row[name].ctypes.data)
+        binding.bind_output(OUTPUT_NAME, "cpu", 0, result.dtype, result.shape, result.ctypes.data)
+
+        predictions = np.empty(row_count)
+        as_bytes = np.dtype((np.void, rows.itemsize))
+        bound = row.view(as_bytes)
+        for place, values in enumerate(rows.view(as_bytes)):
+            bound[0] = values
+            self._session.run_with_iobinding(binding)
+            predictions[place] = result.item()
+        return predictions
 
 
 def load_graph(data: bytes | None, features: Collection[str]) -> Graph | None:

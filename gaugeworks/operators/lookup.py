@@ -53,13 +53,18 @@ class Lookup:
             marked = rows.select("*", key_hash).join(busy, "_key_hash", "left")
             return marked.select(*map(quoted, rows.columns), *named(**{SALT: salt}))
 
-        row_hash = f"xxhash64({listed(facts.columns)})"
         return (
-            salted(facts, f"pmod({row_hash}, coalesce(_salts, 1))"),
+            salted(facts, f"pmod({row_hash(facts)}, coalesce(_salts, 1))"),
             salted(self.rows, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
         )
 
 
+def row_hash(rows: DataFrame) -> str:
+    """An expression that scatters rows. Unlike a random number it is the same when a lost task runs again."""
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type and "variant" not in data_type]
+    return f"xxhash64({listed(hashable)})"
+
+
 def _value_bytes(value: str, data_type: DataType) -> str:
     """An expression for the uncompressed size of a value."""
     if isinstance(data_type, (StringType, BinaryType)):

@@ -13,7 +13,10 @@ _KEY_SOURCES = {"device": "application_uri", "node": "node_id", "tag": "display_
 
 
 def with_keys(rows: DataFrame) -> DataFrame:
-    """Add ``device``, ``node`` and ``tag``: the comparable forms of whichever of these names the rows carry."""
+    """Add ``device``, ``node`` and ``tag``: the comparable forms of whichever of these names the rows carry.
+
+    A key column that is there already is trusted and kept.
+    """
     present = rows.columns
     keys = {key: name_key(source) for key, source in _KEY_SOURCES.items() if source in present and key not in present}
     return rows.select("*", *named(**keys))

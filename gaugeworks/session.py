@@ -3,18 +3,21 @@
 import re
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Fixed when the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # Recording the Python line behind every column doubles the time that building a plan takes.
+    # Recording the Python line behind every column slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch runs more distinct plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Used wherever neither the caller nor the cluster has chosen a value.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,11 +30,13 @@ _MOST_SLICES = 32_768
 
 
 def build_session(name: str = "gaugeworks", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults; ``settings`` and ``spark-submit`` options override them."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """Start a session, or join the running one, with the library's defaults under ``settings``."""
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in _DEFAULT_SETTINGS.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark
 
 
 def broadcast_limit(spark: SparkSession) -> int:

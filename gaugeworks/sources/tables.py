@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks import filesystem
@@ -33,8 +34,11 @@ def by_hash(key: str, buckets: int) -> str:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns, in its order and types. A value that does not convert becomes null."""
-    casts = {field.name: f"try_cast({quoted(field.name)} AS {field.dataType.simpleString()})" for field in schema}
-    return rows.select(*named(**casts))
+    present = dict(rows.dtypes)
+    differing = [field for field in schema if present.get(field.name) != field.dataType.simpleString()]
+    if differing:
+        rows = rows.withColumns({field.name: F.col(quoted(field.name)).try_cast(field.dataType) for field in differing})
+    return rows.selectExpr(*map(quoted, schema.names))
 
 
 class Table:

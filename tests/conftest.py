@@ -24,7 +24,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": (
+                f"-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
+            ),
+            # Without Hadoop's native library every local file costs a subprocess, so checksum files are left out.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

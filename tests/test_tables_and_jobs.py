@@ -11,6 +11,7 @@ from gaugeworks.concurrency import together
 from gaugeworks.jobs.loading import append_pivoted_readings, load_new_readings, load_tag_messages, quarantine_messages
 from gaugeworks.jobs.maintenance import SNAPSHOTS, backfill_day, rebuild_hourly_rollup
 from gaugeworks.jobs.setup import TABLES, run_setup
+from gaugeworks.session import broadcast_limit, build_session
 from gaugeworks.sources.database import Database
 from gaugeworks.sources.dataset import local_rows, read_table
 from gaugeworks.sources.tables import Table, by_day, by_hour
@@ -76,6 +77,11 @@ def test_scratch_scope_removes_only_what_was_staged_inside_it(spark):
     assert set(Path(shared_folder(spark)).iterdir()) == before and kept.count() == 3
 
 
+def test_session_defaults_yield_to_chosen_settings(spark):
+    assert build_session().conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert broadcast_limit(spark) == 64 << 20
+
+
 def test_a_cluster_must_name_its_shared_folder_and_database():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -187,6 +187,13 @@ def test_huber_fit_recovers_from_an_absurd_label(spark):
     assert fit.model.weights == pytest.approx([2, 0], abs=0.05)
 
 
+def test_huber_fit_settles_on_nearly_dependent_features(spark):
+    a, wobble, noise = np.random.default_rng(6).standard_t(2, (3, 200))
+    x, y = np.column_stack([a, a + 1e-5 * wobble]), 3 * a + 4 * noise
+    fit = fit_huber(frame_of(spark, a=x[:, 0], b=x[:, 1], y=y), ["a", "b"], "y", max_iterations=20)
+    assert_minimises_huber_loss(x, y, fit.model.weights, fit.model.intercept, fit.mean_loss)
+
+
 def test_fit_and_predict(spark, awkward_dir, housing):
     model = plain.least_squares(*plain.matrix(housing, HOUSING_FEATURES))
     predicted = [(row, prediction(row, HOUSING_FEATURES, *model)) for row in housing]
