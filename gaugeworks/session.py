@@ -1,7 +1,8 @@
 """Spark session defaults, and the session settings from which operators size their work."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +40,22 @@ def build_session(name: str = "gaugeworks", settings: Mapping[str, str] | None =
     return spark
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for one block. A stream that starts inside it keeps them."""
+    before = spark.conf.getAll
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every executor. Negative when broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -16,6 +16,7 @@ from gaugeworks.operators.pivot import bucket_summaries
 from gaugeworks.operators.readings import placed_readings
 from gaugeworks.operators.records import SENSOR_FIELDS, explode_records
 from gaugeworks.schemas import LOOKBACK_SECONDS, SENSOR_MEASURES, TRACKED_TAGS
+from gaugeworks.session import with_settings
 from gaugeworks.sources.dataset import combine_feeds
 from gaugeworks.sources.tables import Table, by_day, by_hash
 from gaugeworks.streaming.runner import MicroBatch, StreamJob, start_batches, start_file_sink
@@ -24,6 +25,9 @@ from gaugeworks.workspace import stage_measured
 
 SESSIONS = "device string, session_start timestamp_ntz, session_end timestamp_ntz, reading_count bigint"
 
+# No output here waits for the watermark, so a batch without rows would only release state a little sooner.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def start_live_pivot(
     readings: DataFrame,
@@ -147,10 +151,11 @@ def start_sensor_windows(
 
     windows = Table(spark, f"{output_dir}/windows", statistics.schema, by_day("window_start")).ensure()
     set_aside = Table(spark, f"{output_dir}/set_aside", others.schema)
-    queries = [
-        _start_updates(statistics, windows, ["gateway_id", "window_start"], f"{checkpoint}/windows", every),
-        start_file_sink(others, set_aside.path, "parquet", f"{checkpoint}/set_aside", every),
-    ]
+    with with_settings(spark, _NO_EMPTY_BATCHES):
+        queries = [
+            _start_updates(statistics, windows, ["gateway_id", "window_start"], f"{checkpoint}/windows", every),
+            start_file_sink(others, set_aside.path, "parquet", f"{checkpoint}/set_aside", every),
+        ]
     return StreamJob(queries, {"windows": windows, "set_aside": set_aside})
 
 
@@ -187,7 +192,8 @@ def start_feed_balance(
         .select("gateway_id", "window_start", "tag_count", "sensor_count", *named(status=status))
     )
     balance = Table(tag_messages.sparkSession, path, counts.schema, by_day("window_start")).ensure()
-    query = _start_updates(counts, balance, ["gateway_id", "window_start"], checkpoint, every)
+    with with_settings(counts.sparkSession, _NO_EMPTY_BATCHES):
+        query = _start_updates(counts, balance, ["gateway_id", "window_start"], checkpoint, every)
     return StreamJob([query], {"balance": balance})
 
 

@@ -91,7 +91,7 @@ def start_retraining(
 
     both = interleave(with_keys(rows).select("id", "device", *map(quoted, features)), usable_labels(labels, label))
     query = start_batches(both, process, checkpoint, every)
-    return StreamJob([query], {"scores": scores, "errors": errors, "registry": registry})
+    return StreamJob([query], {"scores": scores, "errors": errors, "registry": registry}, followed.release)
 
 
 def _plausible(pairs: DataFrame, label: str, policy: RetrainingPolicy) -> DataFrame:

@@ -21,6 +21,7 @@ class StreamJob:
 
     queries: Sequence[StreamingQuery]
     outputs: Mapping[str, Table]
+    on_stop: Callable[[], None] | None = None
 
     def wait(self) -> "StreamJob":
         """Block until the job ends. If one of its queries fails, stop the others and raise its error."""
@@ -41,6 +42,8 @@ class StreamJob:
         """Stop the job. Starting it again with the same checkpoint resumes it."""
         for query in self.queries:
             query.stop()
+        if self.on_stop:
+            self.on_stop()
 
     def read(self, output: str) -> DataFrame:
         """The rows that one output holds now."""

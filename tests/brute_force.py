@@ -129,9 +129,10 @@ def matrix(rows: Sequence[Mapping], features: Sequence[str], label: str = "medv"
 
 
 def labelled(data_dir: str) -> list[dict]:
-    """All wide rows with their label or None."""
+    """All wide rows, by id, with their label or None."""
     labels = {row["id"]: row["medv"] for row in load(data_dir, "tag_labels")}
-    return [row | {"medv": labels.get(row["id"])} for row in load(data_dir, "tag_features")]
+    rows = sorted(load(data_dir, "tag_features"), key=lambda row: row["id"])
+    return [row | {"medv": labels.get(row["id"])} for row in rows]
 
 
 def least_squares(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugeworks.session import build_session
+from gaugeworks.session import build_session, with_settings
 from tests import fleet
 
 
@@ -56,8 +56,5 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def no_broadcast(spark) -> Iterator[None]:
     """Make every lookup table count as too large to broadcast."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "-1")
-    yield
-    spark.conf.set(setting, before)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -1,5 +1,6 @@
 """Feeding the made-up fleet to a streaming job in several deliveries, with restarts and a crash."""
 
+import os
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 from unittest.mock import patch
@@ -25,25 +26,30 @@ class Replay:
         self._deliveries = 0
 
     def stream(self, table: str) -> DataFrame:
-        """One table's inbox as a stream."""
+        """One table's inbox as a stream with one batch per delivery."""
         inbox = self.data_dir / f"{table}.parquet"
         inbox.mkdir(parents=True, exist_ok=True)
-        return self.spark.readStream.schema(schemas.DATASET[table]).parquet(str(inbox))
+        return self.spark.readStream.schema(schemas.DATASET[table]).option("maxFilesPerTrigger", 1).parquet(str(inbox))
 
     def deliver(self, **tables: Sequence[tuple]) -> None:
         """Add one file to each table's inbox."""
         self._deliveries += 1
         for table, rows in tables.items():
-            fleet.write_rows(self.data_dir / f"{table}.parquet" / f"{self._deliveries}.parquet", table, rows)
+            path = self.data_dir / f"{table}.parquet" / f"{self._deliveries}.parquet"
+            fleet.write_rows(path, table, rows)
+            # A file stream takes files by modification time, which must therefore never tie.
+            arrival = path.stat().st_mtime + self._deliveries
+            os.utime(path, (arrival, arrival))
 
     def run(self, start: Callable[[], StreamJob], *deliveries: Mapping[str, Sequence[tuple]]) -> StreamJob:
-        """Start the job anew for each delivery. The second one first crashes after writing, before its commit."""
-        for place, tables in enumerate(deliveries):
+        """Run the job on the first delivery, then on the others, crashing once between a batch's writes and commit."""
+        first, *others = deliveries
+        self.deliver(**first)
+        start().wait()
+        for tables in others:
             self.deliver(**tables)
-            if place == 1:
-                _crash_before_commit(start)
-            job = start().wait()
-        return job
+        _crash_before_commit(start)
+        return start().wait()
 
 
 def in_parts(table: str, parts: int = 2, rows: Sequence[tuple] | None = None) -> list[dict[str, Sequence[tuple]]]:

@@ -9,6 +9,7 @@ from gaugeworks.models.registry import with_model_checks
 from gaugeworks.models.scoring import score_by_device, score_with_model
 from gaugeworks.plans import monitoring, scoring
 from gaugeworks.schemas import HOUSING_FEATURES, TAG_FEATURES
+from gaugeworks.session import with_settings
 from gaugeworks.sources.dataset import local_rows, read_table
 from tests import brute_force as plain
 from tests import fleet
@@ -30,9 +31,8 @@ def expected_graph_scores(data_dir):
 
 @pytest.fixture
 def small_arrow_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])

@@ -11,6 +11,7 @@ from gaugeworks.operators.loading import stage_with_ids
 from gaugeworks.operators.lookup import Lookup
 from gaugeworks.operators.ordered import number_rows, with_preceding
 from gaugeworks.operators.quantiles import QUARTILES, exact_quantiles
+from gaugeworks.session import with_settings
 from gaugeworks.sources.dataset import local_rows
 from tests.compare import assert_same_rows, rows_of
 
@@ -19,12 +20,8 @@ from tests.compare import assert_same_rows, rows_of
 def many_partitions(spark):
     """Shuffle as a cluster would: into many partitions that are not merged again."""
     changed = {"spark.sql.shuffle.partitions": "48", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    before = {name: spark.conf.get(name) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with with_settings(spark, changed):
+        yield
 
 
 @pytest.fixture

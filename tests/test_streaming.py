@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result whatever the batch boundaries, across restarts and a crash."""
 
 import json
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -19,6 +20,7 @@ from gaugeworks.sources.tables import Table
 from gaugeworks.streaming import aggregates, ingest, learning, messaging, retraining, snapshot
 from gaugeworks.streaming.runner import StreamJob, start_database_sink
 from gaugeworks.streaming.scoring import start_scoring
+from gaugeworks.workspace import shared_folder
 from tests import brute_force as plain
 from tests import fleet
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -63,7 +65,7 @@ def test_tag_ingest_keeps_history_and_numbers_its_rows(replay):
     paths = f"{replay.output}/forwarded", f"{replay.output}/wide"
     job = replay.run(
         lambda: ingest.start_tag_ingest(replay.stream("tag_messages"), *paths, replay.checkpoint),
-        *in_parts("tag_messages", 3),
+        *in_parts("tag_messages", 4),
     )
     assert_same_rows(job.read("forwarded"), TABLES["tag_messages"])
     assert_matches_sql(job.read("wide").drop("id"), live_sql.TAG_INGEST_JOB, replay.data_dir)
@@ -111,6 +113,7 @@ def expected_scores(data_dir):
 
 def test_scoring_reports_devices_without_a_usable_model(spark, replay, awkward_dir):
     registry = stored_table(spark, awkward_dir, "device_models")
+    staged_before = set(os.listdir(shared_folder(spark)))
     job = replay.run(
         lambda: start_scoring(replay.stream("tag_features"), registry, replay.output, replay.checkpoint),
         *shuffled("tag_features"),
@@ -119,6 +122,7 @@ def test_scoring_reports_devices_without_a_usable_model(spark, replay, awkward_d
     missing = [" urn:opcplc:mainline-1", "urn:opcplc:kuhler-2", "urn:opcplc:mixer-7"]
     problems = dict.fromkeys(missing, "missing") | dict.fromkeys(["urn:opcplc:pump-3", "urn:opcplc:kiln-5"], "unusable")
     assert dict(rows_of(job.read("model_problems").select("device", "problem"))) == problems
+    assert set(os.listdir(shared_folder(spark))) == staged_before
 
 
 def test_scoring_on_sample_tables(spark, sample_dir):
