@@ -1 +1 @@
-"""Batch jobs that write tables: setup, loading, maintenance and training."""
+"""Batch jobs: setup, loading, maintenance, training and scoring."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gaugeworks.concurrency import together
 from gaugeworks.functions import is_present, literal, named
-from gaugeworks.operators.loading import absent_rows, append_with_ids
+from gaugeworks.operators.loading import absent_rows, append_with_ids, within_range_of
 from gaugeworks.operators.pivot import pivot_by_device
 from gaugeworks.operators.readings import with_keys
 from gaugeworks.operators.records import TAG_FIELDS, distinct_records
@@ -31,7 +31,8 @@ def load_tag_messages(messages: DataFrame, path: str, loaded_at: datetime | None
     table = Table(messages.sparkSession, path, LOADED_RECORDS).ensure()
     records = distinct_records(messages.select("message_id", "payload"), TAG_FIELDS)
     stamp = named(loaded_at=literal(loaded_at or datetime.now(UTC)))
-    return table.append(records.join(table.read(), "message_id", "left_anti").select("*", *stamp))
+    loaded = within_range_of(table.read(), messages, "message_id")
+    return table.append(records.join(loaded, "message_id", "left_anti").select("*", *stamp))
 
 
 def quarantine_messages(tag_messages: DataFrame, sensor_messages: DataFrame, path: str) -> Table:

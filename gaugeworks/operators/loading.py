@@ -25,6 +25,12 @@ def absent_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order:
     )
 
 
+def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows between the least and greatest ``column`` of ``rows``, so that a join skips other files."""
+    lowest, highest = rows.selectExpr(f"min({quoted(column)})", f"max({quoted(column)})").first()
+    return stored.where(f"{quoted(column)} BETWEEN {literal(lowest)} AND {literal(highest)}")
+
+
 def next_id(table: Table) -> int:
     """One above the table's highest ``id``, or 1 if it is empty."""
     return table.read().selectExpr("coalesce(max(id), 0) + 1").first()[0]

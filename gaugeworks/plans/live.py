@@ -124,7 +124,7 @@ def stream_model_error(spark: SparkSession, data_dir: str, job_dir: str | None =
 
 def stream_incremental_fit(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """One version of the fleet regression per day, updated as wide rows stream in."""
-    rows, labels = stream_table(spark, data_dir, "tag_features"), read_table(spark, data_dir, "tag_labels")
+    rows, labels = stream_table(spark, data_dir, "tag_features"), stored_table(spark, data_dir, "tag_labels")
     job = learning.start_incremental_fit(rows, labels, *_folders(spark, job_dir, "models"))
     return job.wait().read("models").select("through_date", "training_rows", "intercept", *named(**TAG_WEIGHTS))
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import floor_time, literal, named
+from gaugeworks.functions import floor_time, named
+from gaugeworks.jobs.scoring import score_with_device_model, score_with_model_id
 from gaugeworks.models import scoring
 from gaugeworks.models.registry import (
     current_models,
@@ -22,23 +23,23 @@ from gaugeworks.sources.dataset import local_rows, read_table
 
 def tag_scoring_job(spark: SparkSession, data_dir: str, device: str = MAIN_DEVICE) -> DataFrame:
     """Score every wide row with the current model of one chosen device."""
-    model = model_of_device(read_table(spark, data_dir, "device_models"), device)
+    registry = read_table(spark, data_dir, "device_models")
     rows = read_table(spark, data_dir, "tag_features")
-    return scoring.score_with_model(rows, model, TAG_FEATURES, LABEL).select("id", "model_id", LABEL)
+    return score_with_device_model(rows, registry, device).select("id", "model_id", LABEL)
 
 
 def scoring_preview(spark: SparkSession, data_dir: str, device: str = MAIN_DEVICE, row_limit: int = 1000) -> DataFrame:
     """Try one device's model on the first wide rows before a full run."""
-    model = model_of_device(read_table(spark, data_dir, "device_models"), device)
+    registry = read_table(spark, data_dir, "device_models")
     first = read_table(spark, data_dir, "tag_features").select("id", *TAG_FEATURES).orderBy("id").limit(row_limit)
-    return scoring.score_with_model(first, model, TAG_FEATURES, LABEL).drop("model_id")
+    return score_with_device_model(first, registry, device).drop("model_id")
 
 
 def housing_scoring_job(spark: SparkSession, data_dir: str, model_id: int = 3) -> DataFrame:
     """Score every housing row with the stored model that has a given id."""
-    model = read_table(spark, data_dir, "housing_models").where(f"id = {literal(model_id)}")
+    models = read_table(spark, data_dir, "housing_models")
     rows = read_table(spark, data_dir, "housing_tracts", spread=True)
-    scored = scoring.score_with_model(rows, model, HOUSING_FEATURES, "predicted_medv")
+    scored = score_with_model_id(rows, models, model_id, HOUSING_FEATURES, "predicted_medv")
     return scored.select("tract_id", "predicted_medv")
 
 

@@ -48,10 +48,12 @@ class Database:
     def read_table(self, spark: SparkSession, table: str, split_column: str | None = None) -> DataFrame:
         """The whole table, read in ranges of the integer ``split_column``. Filters are pushed to the database."""
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
-        unsplit = spark.read.jdbc(self.url, table, properties=properties)
         if split_column is None:
-            return unsplit
-        bounds = unsplit.selectExpr(*(f"coalesce({end}({quoted(split_column)}), 0)" for end in ("min", "max"))).first()
+            return spark.read.jdbc(self.url, table, properties=properties)
+        # The database finds the bounds itself. Spark would fetch the whole column over one connection for them.
+        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_column)
+        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) extremes"
+        bounds = [bound or 0 for bound in spark.read.jdbc(self.url, extremes, properties=properties).first()]
         return spark.read.jdbc(self.url, table, split_column, *bounds, self.connections, properties=properties)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -5,8 +5,9 @@ counts however late it comes, the stored table is the state and each batch is me
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,9 +26,6 @@ from gaugeworks.workspace import stage_measured
 
 SESSIONS = "device string, session_start timestamp_ntz, session_end timestamp_ntz, reading_count bigint"
 
-# No output here waits for the watermark, so a batch without rows would only release state a little sooner.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def start_live_pivot(
     readings: DataFrame,
@@ -107,7 +105,9 @@ def start_gateway_state(
         .select("gateway_id", *(f"latest.{name}" for name in ("message_id", "time_created", *SENSOR_MEASURES)))
     )
     state = Table(messages.sparkSession, path, latest.schema, by_hash("gateway_id", buckets)).ensure()
-    return StreamJob([_start_updates(latest, state, ["gateway_id"], checkpoint, every)], {"state": state})
+    with _lean_state(messages.sparkSession):
+        query = _start_updates(latest, state, ["gateway_id"], checkpoint, every)
+    return StreamJob([query], {"state": state})
 
 
 def start_sensor_windows(
@@ -151,7 +151,7 @@ def start_sensor_windows(
 
     windows = Table(spark, f"{output_dir}/windows", statistics.schema, by_day("window_start")).ensure()
     set_aside = Table(spark, f"{output_dir}/set_aside", others.schema)
-    with with_settings(spark, _NO_EMPTY_BATCHES):
+    with _lean_state(spark):
         queries = [
             _start_updates(statistics, windows, ["gateway_id", "window_start"], f"{checkpoint}/windows", every),
             start_file_sink(others, set_aside.path, "parquet", f"{checkpoint}/set_aside", every),
@@ -192,11 +192,24 @@ def start_feed_balance(
         .select("gateway_id", "window_start", "tag_count", "sensor_count", *named(status=status))
     )
     balance = Table(tag_messages.sparkSession, path, counts.schema, by_day("window_start")).ensure()
-    with with_settings(counts.sparkSession, _NO_EMPTY_BATCHES):
+    with _lean_state(counts.sparkSession):
         query = _start_updates(counts, balance, ["gateway_id", "window_start"], checkpoint, every)
     return StreamJob([query], {"balance": balance})
 
 
+def _lean_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which the queries with stream state start.
+
+    No output here waits for the watermark, so batches without rows are skipped. And every partition commits a state
+    store in every batch, so a single machine gets no more partitions than it has cores.
+    """
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if spark.sparkContext.master.startswith("local"):
+        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return with_settings(spark, settings)
+
+
 def _with_watermark(rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
     # Spark drops a row that lies exactly on the watermark, hence the extra second.
     return rows.select("*", *named(instant=to_instant(time))).withWatermark("instant", f"{delay_seconds + 1} seconds")

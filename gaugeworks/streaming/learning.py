@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugeworks.functions import floor_time, named, quoted
 from gaugeworks.models.moments import MOMENTS, Moments, collect_moments
 from gaugeworks.models.regression import FEWEST_TRAINING_ROWS, fit_moments
 from gaugeworks.models.scoring import score_with_linear_models
 from gaugeworks.operators.features import finite_rows
+from gaugeworks.operators.loading import within_range_of
 from gaugeworks.operators.readings import with_keys
 from gaugeworks.schemas import LABEL, TAG_FEATURES
 from gaugeworks.sources.dataset import local_rows
@@ -55,7 +55,7 @@ def start_error_tracking(
 
 def start_incremental_fit(
     rows: DataFrame,
-    labels: DataFrame,
+    labels: Table,
     path: str,
     checkpoint: str,
     every: str | None = None,
@@ -64,8 +64,8 @@ def start_incremental_fit(
 ) -> StreamJob:
     """Keep one fleet model per day current, each fitted to all rows up to that day (output ``models``).
 
-    ``labels`` is a stored table. The state is one small summary per calendar day, so a late row corrects its own
-    day's model and all later ones.
+    A row's label is looked up when the row arrives. The state is one small summary per calendar day, so a late row
+    corrects its own day's model and all later ones.
     """
     spark = rows.sparkSession
     models = Table(spark, path, DAILY_MODELS).ensure()
@@ -73,9 +73,8 @@ def start_incremental_fit(
     state_schema = f"day date, {MOMENTS}"
 
     def daily_moments(batch: MicroBatch) -> DataFrame:
-        lowest, highest = batch.rows.selectExpr("min(id)", "max(id)").first()
-        training = batch.rows.join(usable_labels(labels, label).where(F.col("id").between(lowest, highest)), "id")
-        days = collect_moments(training, "date(source_timestamp)", columns)
+        nearby = within_range_of(usable_labels(labels.read(), label), batch.rows, "id")
+        days = collect_moments(batch.rows.join(nearby, "id"), "date(source_timestamp)", columns)
         for row in batch.recall("daily_moments", state_schema).collect():
             earlier = Moments.from_row(row)
             days[row.day] = earlier.merge(days[row.day]) if row.day in days else earlier

@@ -279,7 +279,7 @@ def expected_daily_models(data_dir):
 
 
 def test_incremental_fit_counts_late_rows_once(spark, replay, awkward_dir):
-    labels = read_table(spark, awkward_dir, "tag_labels")
+    labels = stored_table(spark, awkward_dir, "tag_labels")
     job = replay.run(
         lambda: learning.start_incremental_fit(replay.stream("tag_features"), labels, replay.output, replay.checkpoint),
         *shuffled("tag_features"),
