@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions import from_instant, named, newest, quoted, seconds, to_instant
+from gaugeworks.functions import from_instant, named, newest, quoted, seconds
 from gaugeworks.operators.activity import activity_spans, merge_spans
 from gaugeworks.operators.pivot import bucket_summaries
 from gaugeworks.operators.readings import placed_readings
 from gaugeworks.operators.records import SENSOR_FIELDS, explode_records
 from gaugeworks.schemas import LOOKBACK_SECONDS, SENSOR_MEASURES, TRACKED_TAGS
 from gaugeworks.session import with_settings
-from gaugeworks.sources.dataset import combine_feeds
 from gaugeworks.sources.tables import Table, by_day, by_hash
+from gaugeworks.streaming.redeliveries import first_deliveries
 from gaugeworks.streaming.runner import MicroBatch, StreamJob, start_batches, start_file_sink
 from gaugeworks.streaming.upsert import replace_by, upsert
 from gaugeworks.workspace import stage_measured
@@ -132,8 +132,9 @@ def start_sensor_windows(
     is_kept = f"coalesce(time_created BETWEEN enqueued_at - {skew} AND enqueued_at + {skew}, false)"
     identity = ["message_id", "record_index"]
 
+    kept, others = {"sensor": records.where(is_kept)}, {"sensor": records.where(f"NOT {is_kept}")}
     statistics = (
-        _once(records.where(is_kept), identity, "time_created", 2 * skew_seconds + disorder_seconds)
+        first_deliveries(kept, identity, "time_created", 2 * skew_seconds + disorder_seconds)
         .groupBy(F.window("instant", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "gateway_id")
         .agg(
             *named(
@@ -147,14 +148,14 @@ def start_sensor_windows(
         )
         .drop("window")
     )
-    others = _once(records.where(f"NOT {is_kept}"), identity, "enqueued_at", disorder_seconds).drop("instant")
+    not_kept = first_deliveries(others, identity, "enqueued_at", disorder_seconds).drop("feed", "instant")
 
     windows = Table(spark, f"{output_dir}/windows", statistics.schema, by_day("window_start")).ensure()
-    set_aside = Table(spark, f"{output_dir}/set_aside", others.schema)
+    set_aside = Table(spark, f"{output_dir}/set_aside", not_kept.schema)
     with _lean_state(spark):
         queries = [
             _start_updates(statistics, windows, ["gateway_id", "window_start"], f"{checkpoint}/windows", every),
-            start_file_sink(others, set_aside.path, "parquet", f"{checkpoint}/set_aside", every),
+            start_file_sink(not_kept, set_aside.path, "parquet", f"{checkpoint}/set_aside", every),
         ]
     return StreamJob(queries, {"windows": windows, "set_aside": set_aside})
 
@@ -174,13 +175,12 @@ def start_feed_balance(
     slower feed holds the watermark back, so the feeds' relative pace does not matter.
     """
     feeds = {
-        feed: _with_watermark(rows.select("message_id", "gateway_id", "enqueued_at"), "enqueued_at", disorder_seconds)
+        feed: rows.select("message_id", "gateway_id", "enqueued_at")
         for feed, rows in {"tag": tag_messages, "sensor": sensor_messages}.items()
     }
     status = "CASE WHEN tag_count = 0 THEN 'sensor_only' WHEN sensor_count = 0 THEN 'tag_only' ELSE 'both' END"
     counts = (
-        combine_feeds(feeds)
-        .dropDuplicates(["feed", "message_id", "instant"])
+        first_deliveries(feeds, ["message_id"], "enqueued_at", disorder_seconds)
         .groupBy(F.window("instant", f"{window_seconds} seconds"), "gateway_id")
         .agg(
             *named(
@@ -210,15 +210,6 @@ def _lean_state(spark: SparkSession) -> AbstractContextManager[None]:
     return with_settings(spark, settings)
 
 
-def _with_watermark(rows: DataFrame, time: str, delay_seconds: int) -> DataFrame:
-    # Spark drops a row that lies exactly on the watermark, hence the extra second.
-    return rows.select("*", *named(instant=to_instant(time))).withWatermark("instant", f"{delay_seconds + 1} seconds")
-
-
-def _once(rows: DataFrame, identity: Sequence[str], time: str, delay_seconds: int) -> DataFrame:
-    return _with_watermark(rows, time, delay_seconds).dropDuplicates([*identity, "instant"])
-
-
 def _start_updates(
     aggregate: DataFrame, table: Table, keys: Sequence[str], checkpoint: str, every: str | None
 ) -> StreamingQuery:

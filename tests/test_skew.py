@@ -13,6 +13,7 @@ from gaugeworks.operators.ordered import number_rows, with_preceding
 from gaugeworks.operators.quantiles import QUARTILES, exact_quantiles
 from gaugeworks.session import with_settings
 from gaugeworks.sources.dataset import local_rows
+from gaugeworks.streaming.redeliveries import drop_nearby_copies
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -78,6 +79,12 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided):
     assert largest_share(joined, "v") < 0.1
 
 
+def test_endless_redeliveries_are_thinned_before_the_shuffle(spark):
+    messages = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS message_id")
+    expected = [(0,)] * 4 + [(number,) for number in range(30_000) if number % 3]
+    assert_same_rows(drop_nearby_copies(messages, ["message_id"]), expected)
+
+
 def test_a_lookup_is_measured_uncompressed(spark):
     assert Lookup(spark.range(1000), ["id"]).fits_broadcast
     compressible = spark.range(1000).selectExpr("id", "array(struct(repeat('x', 70000))) AS v")
