@@ -6,6 +6,7 @@ The history is a table kept with the checkpoint, with one row per device and tag
 """
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -50,6 +51,7 @@ def start_bounded_snapshot(
     checkpoint: str,
     every: str | None = None,
     lateness_seconds: int = 3600,
+    lead_seconds: int = 86_400,
     tags: Mapping[str, str] = TRACKED_TAGS,
     horizon_seconds: int = LOOKBACK_SECONDS,
 ) -> StreamJob:
@@ -59,25 +61,35 @@ def start_bounded_snapshot(
     ``too_late``, and every other to ``wide``. History that no such other reading could still use is forgotten, so
     the wide rows are exactly those of the unbounded job. The fleet's clock is the highest median time of any
     earlier batch, which a few clocks that run ahead cannot move.
+
+    The one exception is a reading dated more than ``lead_seconds`` after 99% of every batch so far. It is forgotten
+    as well, since it would otherwise stay for ever and make every further reading of its device too late.
     """
     spark = readings.sparkSession
     wide = _wide_table(readings, f"{output_dir}/wide", tags)
     too_late = Table(spark, f"{output_dir}/too_late", f"{_READING}, tag string, tag_value double").ensure()
 
     def carry_on(batch: MicroBatch, known: DataFrame, earlier: DataFrame) -> None:
-        median = batch.rows.agg(*named(clock="percentile_approx(source_timestamp, 0.5)"))
-        advanced = batch.remember("fleet_clock", lambda: median.union(earlier).agg(*named(clock="max(clock)")))
-        is_idle = _is_behind(_clock(advanced), lateness_seconds + horizon_seconds)
-        batch.remember("tag_history", lambda: last_per_tag(known.where(f"NOT {is_idle}"), READING_ORDER, tags))
+        times = batch.rows.agg(
+            *named(clock="percentile_approx(source_timestamp, 0.5)", front="percentile_approx(source_timestamp, 0.99)")
+        )
+        both = times.union(earlier)
+        advanced = batch.remember("fleet_clock", lambda: both.agg(*named(clock="max(clock)", front="max(front)")))
+        clock, front = map(_time, advanced.first())
+        is_idle = _is_behind(clock, lateness_seconds + horizon_seconds)
+        is_far_ahead = f"coalesce(source_timestamp > {front} + {seconds(lead_seconds)}, false)"
+        active = known.where(f"NOT {is_idle} AND NOT {is_far_ahead}")
+        batch.remember("tag_history", lambda: last_per_tag(active, READING_ORDER, tags))
 
     def emit(batch: MicroBatch, known: DataFrame, earlier: DataFrame) -> None:
         rows = stage(_widen(known, tags, horizon_seconds))
-        is_too_late = _is_behind(f"greatest({_clock(earlier)}, device_clock)", lateness_seconds)
+        before = earlier.first()
+        is_too_late = _is_behind(f"greatest({_time(before and before.clock)}, device_clock)", lateness_seconds)
         wide.append_once(rows.where(f"NOT {is_too_late}"), batch.load)
         too_late.append_once(rows.where(is_too_late), batch.load)
 
     def process(batch: MicroBatch) -> None:
-        known, earlier = _with_history(batch), batch.recall("fleet_clock", "clock timestamp_ntz")
+        known, earlier = _with_history(batch), batch.recall("fleet_clock", "clock timestamp_ntz, front timestamp_ntz")
         together(spark, lambda: carry_on(batch, known, earlier), lambda: emit(batch, known, earlier))
 
     query = start_batches(_keyed(readings), process, checkpoint, every)
@@ -116,6 +128,5 @@ def _is_behind(clock: str, allowed_seconds: int) -> str:
     return f"coalesce(source_timestamp < {clock} - {seconds(allowed_seconds)}, false)"
 
 
-def _clock(state: DataFrame) -> str:
-    row = state.first()
-    return f"cast({literal(row and row.clock)} AS timestamp_ntz)"
+def _time(value: datetime | None) -> str:
+    return f"cast({literal(value)} AS timestamp_ntz)"

@@ -13,12 +13,12 @@ from tests import fleet
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session. Its zone has daylight saving, so that any dependence on the zone shows."""
+    """A local session that retries a failed task. Its zone has daylight saving, so any dependence on that shows."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "gaugeworks-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(folder / "shared"),

@@ -5,6 +5,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugeworks.operators.loading import stage_with_ids
@@ -13,6 +14,7 @@ from gaugeworks.operators.ordered import number_rows, with_preceding
 from gaugeworks.operators.quantiles import QUARTILES, exact_quantiles
 from gaugeworks.session import with_settings
 from gaugeworks.sources.dataset import local_rows
+from gaugeworks.sources.tables import Table
 from gaugeworks.streaming.redeliveries import drop_nearby_copies
 from tests.compare import assert_same_rows, rows_of
 
@@ -69,6 +71,19 @@ def test_ids_without_a_shuffle_are_gapless(spark):
     assert stage_with_ids(spark.range(0).toDF("n"), 7)[1] == 7
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, tmp_path):
+    def die_in_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("simulated loss of a task")
+
+    rows = spark.range(0, 60_000, 1, 2).toDF("n").mapInArrow(die_in_first_attempt, "n bigint")
+    assert sorted(rows_of(stage_with_ids(rows, 1)[0])) == [(n + 1, n) for n in range(60_000)]
+    assert Lookup(rows, ["n"], row_count="count(*)").figures["row_count"] == 60_000
+    table = Table(spark, tmp_path / "t", "n bigint").append_once(rows, "load")
+    assert sorted(rows_of(table.read())) == [(n,) for n in range(60_000)]
+
+
 @pytest.mark.usefixtures("many_partitions", "no_broadcast")
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided):
     table = local_rows(spark, [("hot", 1), ("1", 2), ("1", 3), (None, 4)], "k string, v int")

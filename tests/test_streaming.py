@@ -257,6 +257,16 @@ def test_bounded_snapshot_forgets_idle_devices_without_changing_any_row(spark, r
     assert plain.key(fleet.MAIN) in remembered and "retired" not in remembered
 
 
+def test_bounded_snapshot_recovers_from_a_clock_that_jumps_ahead(replay):
+    rows = [(seq, datetime(2024, 3, 5) + timedelta(seconds=seq), "n", "a", "DipData", seq) for seq in range(203)]
+    rows[200] = (200, datetime(2099, 1, 1), *rows[200][2:])
+    replay.deliver(tag_readings=rows[:201])
+    replay.deliver(tag_readings=rows[201:])
+    job = snapshot.start_bounded_snapshot(replay.stream("tag_readings"), replay.output, replay.checkpoint).wait()
+    afterwards = job.read("wide").where("seq > 200").select("seq", "late", "dip_data")
+    assert_same_rows(afterwards, [(201, False, 199.0), (202, False, 201.0)])
+
+
 def test_error_tracking_pairs_rows_and_labels_in_any_order(spark, replay, awkward_dir):
     registry = stored_table(spark, awkward_dir, "device_models")
 

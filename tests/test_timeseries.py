@@ -3,6 +3,8 @@
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from gaugeworks import schemas
@@ -10,6 +12,7 @@ from gaugeworks.operators.activity import activity_spans, count_inside_gaps, mer
 from gaugeworks.operators.lookback import asof_join, with_previous_tags
 from gaugeworks.operators.pivot import pivot_by_node
 from gaugeworks.sources.dataset import local_rows
+from tests import brute_force
 from tests.compare import assert_same_rows
 
 
@@ -56,6 +59,23 @@ def test_lookback_on_a_stuck_clock(spark):
     assert_same_rows(wide.select("seq", "dip_data"), [(0, None), *((seq, seq - 1.0) for seq in range(1, 2000))])
 
 
+READINGS = st.tuples(
+    st.sampled_from(["A", "A", "a ", "B", None]),
+    st.sampled_from([0, 0.5, 1, 179, 180, 181, 360, 361, 900]),
+    st.sampled_from([*schemas.TRACKED_TAGS, "dipdata", "Other", None]),
+    st.none() | st.floats(),
+)
+
+
+@settings(max_examples=4, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck)
+@given(st.lists(READINGS, min_size=120, max_size=200), st.integers(1, 5))
+def test_lookback_equals_a_plain_loop_in_any_row_order(spark, rows, partitions):
+    readings = readings_of(spark, rows).repartition(partitions)
+    in_order = sorted(readings.toArrow().to_pylist(), key=lambda row: (row["source_timestamp"], row["seq"]))
+    expected = [row.values() for row in brute_force.widen(in_order, "source_timestamp")]
+    assert_same_rows(with_previous_tags(readings), expected)
+
+
 def test_pivot_shares_values_between_nodes_and_can_be_strict(spark):
     rows = [("A", 0.1, "DipData", 1), ("A", 0.999999, "SpikeData", 10), ("A", 1, "DipData", 2), ("A", 2.5, "B", None)]
     rows += [(None, 0, "DipData", 8), (None, 0, "DipData", 9), ("A", 2.6, "B", None)]
