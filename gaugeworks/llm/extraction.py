@@ -1,8 +1,8 @@
 """Main-text extraction with a conditional random field over the tree of a page.
 
 Every node is in one of three states: part of the page's *frame*, *content* or *clutter*. Features give each node
-a potential for each state, and a parent-child potential ties it to its parent. Sum-product messages, passed up
-the tree and down again, give each piece of text its exact probability of being content.
+a potential for each state, and a parent-child potential, chosen by the node's role, ties it to its parent. Sum-product
+messages, passed up the tree and down again, give each piece of text its exact probability of being content.
 
 Training needs only the wanted text of some pages. The states of the elements above that text stay hidden.
 """
@@ -21,24 +21,28 @@ from gaugeworks.llm import dom
 from gaugeworks.llm.arrays import log_sum_exp
 from gaugeworks.llm.columns import fields_from, text_of, with_fields
 from gaugeworks.llm.fitting import SparseRows, bounded_sample, minimise
-from gaugeworks.llm.page_features import Outline
+from gaugeworks.llm.page_features import NOTICES, ROLES, Outline
 from gaugeworks.workspace import stage
 
 FRAME, CONTENT, CLUTTER = STATES = range(3)
 
 # Training starts from these beliefs and keeps them for features that its pages lack.
-# The first are the chances of a child's state, with a row per state of the parent; the others are log-potentials.
-_PRIOR_TRANSITIONS = np.log([[0.7, 0.05, 0.25], [1e-5, 0.98, 0.02], [1e-5, 1e-5, 1.0]])
+# The first are the chances of a child's state, by its role and its parent's state; the others are log-potentials.
+_RARE = 1e-5
+_PRIOR_TRANSITIONS = np.log(
+    [
+        [[0.7, 0.05, 0.25], [_RARE, 0.98, 0.02], [_RARE, _RARE, 1]],
+        [[_RARE, _RARE, 1], [_RARE, _RARE, 1], [_RARE, _RARE, 1]],
+        [[_RARE, 1, _RARE], [_RARE, 1, _RARE], [_RARE, 1, _RARE]],
+    ]
+)
 _PRIOR_WEIGHTS = {
-    "cue": (0, 0, 10),
     "cued text": (0, -2, 0),
-    "notice": (0, -6, 0),
-    "marked region": (0, 10, 0),
     "marked text": (0, 2, 0),
     "beside text": (0, -1, 0),
     "around text length 4": (0, 1, 0),
     "around text length 5": (0, 2, 0),
-    **{f"{zone} region": (0, 10, 0) for zone in ("core", "flat")},
+    **{f"notice {phrase}": (0, -6, 0) for phrase in NOTICES},
     **{f"{zone} text": (0, 1, 0) for zone in ("core", "flat")},
     **{f"{zone} text with many links": (0, -1, 0) for zone in ("core", "flat")},
     **{f"{zone} block with many links": (0, 0, 6) for zone in ("core", "flat")},
@@ -50,7 +54,7 @@ _IMPOSSIBLE = -1e4
 
 @dataclass(frozen=True)
 class ExtractionModel:
-    """A row of ``weights`` for each of the ``features``, and log-potentials from a parent's state to a child's."""
+    """A row of ``weights`` for each of the ``features``, and per role the log-potentials of parent and child."""
 
     features: Mapping[str, int]
     weights: np.ndarray
@@ -59,8 +63,9 @@ class ExtractionModel:
     def extract(self, pages: Sequence[str]) -> dict[str, list]:
         """The columns that ``extract_main_text`` adds."""
         trees = list(map(dom.parse, pages))
-        forest = Forest([[node.parent for node in nodes] for nodes in trees])
-        seen = _indicators(chain.from_iterable(Outline(nodes).features() for nodes in trees), self.features)
+        outlines = list(map(Outline, trees))
+        forest = Forest([[node.parent for node in nodes] for nodes in trees], [each.roles() for each in outlines])
+        seen = _indicators(chain.from_iterable(each.features() for each in outlines), self.features)
         _, marginals, _ = forest.infer(_potentials(seen, self.weights), self.transitions)
         texts, confidences = [], []
         for nodes, chances in zip(trees, np.split(marginals[:, CONTENT], forest.roots[1:])):
@@ -102,24 +107,25 @@ def fit_extractor(
     """
     pairs = labelled.where(F.col(quoted(text_col)).isNotNull())
     pairs = pairs.select(text_of(html_col).alias("html"), text_of(text_col).alias("text"))
-    schema = "parents array<int>, labels array<int>, views array<array<array<string>>>"
+    view = "struct<roles: array<int>, features: array<array<string>>>"
+    schema = f"parents array<int>, labels array<int>, views array<{view}>"
     fields = fields_from(_examples, schema, F.col("html"), F.col("text"))
     examples = with_fields(bounded_sample(pairs, max_pages, labelled.count()), fields)
     # The window runs over the drawn pages alone.
     running = "sum(size(parents) * size(views)) OVER (ORDER BY xxhash64(html, text))"
     examples = examples.where(f"size(parents) * size(views) <= {max_nodes}")
     examples = examples.selectExpr("parents", "labels", "views", f"{running} AS nodes").where(f"nodes <= {max_nodes}")
-    examples = [(row.parents, row.labels, view) for row in examples.collect() for view in row.views]
+    examples = [(row.parents, row.labels, *view) for row in examples.collect() for view in row.views]
 
-    described = [features for _, _, view in examples for features in view]
+    described = [features for *_, page in examples for features in page]
     names = sorted({*_PRIOR_WEIGHTS, *chain.from_iterable(described)})
     features = {name: row for row, name in enumerate(names)}
-    point = np.vstack([[_PRIOR_WEIGHTS.get(name, (0, 0, 0)) for name in names], _PRIOR_TRANSITIONS])
+    point = np.vstack([[_PRIOR_WEIGHTS.get(name, (0, 0, 0)) for name in names], *_PRIOR_TRANSITIONS])
     if examples:
-        forest = Forest([parents for parents, _, _ in examples])
-        labels = np.concatenate([labels for _, labels, _ in examples])
-        point = _fit_potentials(forest, _indicators(described, features), labels, point, prior_strength)
-    return ExtractionModel(features, point[: len(names)], point[len(names) :])
+        trees, labels, roles, _ = zip(*examples)
+        seen = _indicators(described, features)
+        point = _fit_potentials(Forest(trees, roles), seen, np.concatenate(labels), point, prior_strength)
+    return ExtractionModel(features, *_unpack(point))
 
 
 def extract_main_text(pages: DataFrame, model: ExtractionModel, html_col: str = "html") -> DataFrame:
@@ -137,17 +143,17 @@ def extract_main_text(pages: DataFrame, model: ExtractionModel, html_col: str =
 class Forest:
     """The trees of several pages as one list of nodes, so that messages pass a whole level at a time.
 
-    Each tree is given as the parent of each node, with -1 for the root. Parents come before their children.
+    A tree is given as each node's parent, with -1 for the root, and role. Parents come before their children.
     """
 
-    def __init__(self, trees: Sequence[Sequence[int]]):
+    def __init__(self, trees: Sequence[Sequence[int]], roles: Sequence[Sequence[int]]):
         parents, depths = [], []
         for tree in trees:
             root = len(parents)
             for parent in tree:
                 parents.append(root + parent)
                 depths.append(depths[root + parent] + 1 if parent >= 0 else 0)
-        self._parents = np.array(parents)
+        self._parents, self._roles = np.array(parents), np.concatenate(roles)
         self.roots, *self._levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
 
     def infer(self, potentials: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -157,17 +163,18 @@ class Forest:
         """
         inside, upward = potentials.copy(), np.empty_like(potentials)
         for level in reversed(self._levels):
-            upward[level] = log_sum_exp(transitions + inside[level, None, :])
+            upward[level] = log_sum_exp(transitions[self._roles[level]] + inside[level, None, :])
             np.add.at(inside, self._parents[level], upward[level])
-        upward[self.roots] = log_sum_exp(transitions + inside[self.roots, None, :])
+        upward[self.roots] = log_sum_exp(transitions[self._roles[self.roots]] + inside[self.roots, None, :])
 
         marginals, pairs = np.empty_like(potentials), np.zeros_like(transitions)
         for level in [self.roots, *self._levels]:
             above = np.eye(len(STATES))[[FRAME]] if level is self.roots else marginals[self._parents[level]]
             # The message down is the parent's belief without the message that came up from this child.
-            joint = above[:, :, None] * np.exp(transitions + inside[level, None, :] - upward[level, :, None])
+            edges = transitions[self._roles[level]]
+            joint = above[:, :, None] * np.exp(edges + inside[level, None, :] - upward[level, :, None])
             marginals[level] = joint.sum(axis=1)
-            pairs += joint.sum(axis=0)
+            pairs += np.tensordot(np.eye(len(transitions))[self._roles[level]], joint, (0, 0))
         return upward[self.roots, FRAME].sum(), marginals, pairs
 
 
@@ -176,6 +183,12 @@ def _indicators(described: Iterable[Sequence[str]], features: Mapping[str, int])
     return SparseRows.of_indicators(known, len(features))
 
 
+def _unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The feature weights, and the transitions that follow them."""
+    weights, transitions = np.split(point, [-len(ROLES) * len(STATES)])
+    return weights, transitions.reshape(len(ROLES), len(STATES), len(STATES))
+
+
 def _potentials(seen: SparseRows, weights: np.ndarray) -> np.ndarray:
     return np.column_stack([seen.times(weights[:, state]) for state in STATES])
 
@@ -192,7 +205,7 @@ def _examples(pages: Sequence[str], texts: Sequence[str]) -> dict[str, list]:
         labels = {line: _UNKNOWN if 0 < wanted[line] < seen else int(line in wanted) for line, seen in present.items()}
         examples["parents"].append([node.parent for node in nodes])
         examples["labels"].append([labels[blocks[node.block]] if node.tag == dom.TEXT else _UNKNOWN for node in nodes])
-        examples["views"].append([Outline(nodes, blind).features() for blind in (False, True)])
+        examples["views"].append([(view.roles(), view.features()) for view in (Outline(nodes), Outline(nodes, True))])
     return examples
 
 
@@ -205,11 +218,11 @@ def _fit_potentials(
     bound[labels == 0, CONTENT] = _IMPOSSIBLE
 
     def loss(shift: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, transitions = np.split(prior + shift.reshape(prior.shape), [-len(STATES)])
+        weights, transitions = _unpack(prior + shift.reshape(prior.shape))
         potentials = _potentials(seen, weights)
         free, labelled = forest.infer(potentials, transitions), forest.infer(potentials + bound, transitions)
         value, by_node, by_pair = (left - right for left, right in zip(free, labelled))
         by_weight = np.column_stack([seen.transposed_times(by_node[:, state]) for state in STATES])
-        return value + strength / 2 * shift @ shift, np.vstack([by_weight, by_pair]).ravel() + strength * shift
+        return value + strength / 2 * shift @ shift, np.vstack([by_weight, *by_pair]).ravel() + strength * shift
 
     return prior + minimise(loss, np.zeros(prior.size), steps=40).reshape(prior.shape)

@@ -8,7 +8,6 @@ Most features are tied to the node's *zone*, because the same shape means differ
 - ``flat``: anywhere on a page whose prose lies directly in the body.
 """
 
-import re
 from collections.abc import Sequence
 
 from gaugeworks.llm.dom import BLOCKS, HEADINGS, TEXT, WIDGETS, Node
@@ -25,10 +24,14 @@ _CLUTTER_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _STRUCTURAL_TAGS = _CLUTTER_TAGS | {"article", "main", "section"}
 _CONTAINERS = _STRUCTURAL_TAGS - WIDGETS | {"body", "center", "div", "td"}
-_NOTICE = re.compile(r"©|\b(?:advertisement|all rights reserved|cookies|privacy policy|sign up|subscribe)\b", re.I)
 
+# Phrases that give a short text away as a notice.
+NOTICES = ("©", "advertisement", "all rights reserved", "cookies", "privacy policy", "sign up", "subscribe")
 _NOTICE_CHARS = 200
 
+# How a node relates to its parent: in no special way, as announced clutter, or as the start of the article.
+PLAIN, CUED, OPENING = ROLES = range(3)
+
 
 class Outline:
     """A page's nodes with their zones. With ``blind``, names and telling tags are ignored, as if the page had none."""
@@ -53,6 +56,11 @@ class Outline:
         inner, outer = ("marked", "beside") if landmarks else ("flat" if 0 in self._regions else "core", "around")
         self.zones = ["cued" if is_cued else inner if is_within else outer for is_cued, is_within in zip(cued, within)]
 
+    def roles(self) -> list[int]:
+        """The role of each node."""
+        openings = self._regions | {self._headline}
+        return [CUED if cue else OPENING if place in openings else PLAIN for place, cue in enumerate(self._cues)]
+
     def features(self) -> list[list[str]]:
         """The names of the features that each node has."""
         chars, links = self._summed(self._own_chars), self._summed([node.link_chars for node in self.nodes])
@@ -64,16 +72,12 @@ class Outline:
                 features = [f"{zone} text", f"{zone} text length {length}", f"{zone} text with {linked} links"]
                 if node.text.rstrip().endswith((".", "!", "?", "。")):
                     features.append(f"{zone} sentence")
-                if zone not in ("marked", "cued") and chars[place] < _NOTICE_CHARS and _NOTICE.search(node.text):
-                    features.append("notice")
+                if zone not in ("marked", "cued") and chars[place] < _NOTICE_CHARS:
+                    features += (f"notice {phrase}" for phrase in NOTICES if phrase in node.text.lower())
             else:
                 features = [f"{zone} {tag}", *(f"name {name}" for name in sorted(self._names[place]))]
                 if tag in BLOCKS:
                     features.append(f"{zone} block with {linked} links")
-                if self._cues[place]:
-                    features.append("cue")
-                if place in self._regions or place == self._headline:
-                    features.append(f"{zone} region")
             described.append(features)
         return described
 
