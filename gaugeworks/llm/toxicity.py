@@ -70,7 +70,7 @@ def fit_severity(
     """Fit the model to documents that ``labels`` grade in whole numbers, from 0 for clean upward.
 
     At most ``max_examples`` labels are used, drawn by hash in equal numbers per grade and weighted back to their true
-    shares. Spark picks the ``max_terms`` terms that rise most clearly with the grade; only their counts are collected.
+    shares. Spark picks the ``max_terms`` terms most typical of the toxic grades; only their counts are collected.
     ``sparsity`` is the penalty that then sets most of their weights to zero.
 
     Null ids, and null or negative grades, are ignored. Copies of a text count once, with their highest grade.
@@ -83,9 +83,10 @@ def fit_severity(
     drawn = (bounded_sample(graded.where(F.col("grade") == grade), quota, total) for grade, total in totals.items())
     texts = docs.select(F.col(quoted(id_col)).alias("id"), text_of(text_col).alias("text"))
     examples = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "id").groupBy("text")
-    examples, figures = stage_measured(examples.agg(*named(grade="max(grade)")), size="count(*)", mean="avg(grade)")
+    examples = examples.agg(*named(grade="max(grade)", toxic=f"int(max(grade) > {min(totals)})"))
+    examples, figures = stage_measured(examples, size="count(*)", share="avg(toxic)")
 
-    terms = _telling_terms(examples, figures["size"], figures["mean"], max_terms) if figures["size"] else []
+    terms = _telling_terms(examples, figures["size"], figures["share"], max_terms) if figures["size"] else []
     if not terms:
         return SeverityModel(np.zeros(1, np.int32), np.zeros(0), {}, 0.0)
     fields = fields_from(partial(_features, terms=terms), "columns array<int>, values array<float>", F.col("text"))
@@ -96,6 +97,8 @@ def fit_severity(
 
     grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
     stands_for = np.array([max(totals[grade] / quota, 1) for grade in grades.tolist()])[ranks]
+    weights, _ = _fit_cumulative_link(features, ranks, stands_for / stands_for.min(), sparsity)
+    features = _chosen_features(features, weights[:-1] > 0)
     weights, thresholds = _fit_cumulative_link(features, ranks, stands_for / stands_for.min(), sparsity)
     used = {term: float(weight) for term, weight in zip(terms, weights) if weight > 0}
     return SeverityModel(grades, thresholds, used, float(weights[-1]))
@@ -140,8 +143,8 @@ def _features(texts: Sequence[str], terms: Sequence[str]) -> dict[str, list]:
     return {"columns": columns, "values": values}
 
 
-def _telling_terms(examples: DataFrame, size: int, mean_grade: float, max_terms: int) -> list[str]:
-    """The terms whose presence goes most clearly with a higher grade, by the Cochran-Armitage trend statistic."""
+def _telling_terms(examples: DataFrame, size: int, toxic_share: float, max_terms: int) -> list[str]:
+    """The terms whose presence is most strongly correlated with a grade above the lowest."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,12 +157,23 @@ def _telling_terms(examples: DataFrame, size: int, mean_grade: float, max_terms:
                 columns = [list(holders), list(holders.values()), [grade_sums.get(term, 0) for term in holders]]
                 yield pa.record_batch(columns, pa.schema({"term": pa.string(), "n": pa.int64(), "total": pa.int64()}))
 
-    counts = examples.select("text", "grade").mapInArrow(count, "term string, n long, total long")
-    trend = f"(total - n * {literal(mean_grade)}) / sqrt(n * ({size} + 1 - n))"
+    counts = examples.select("text", "toxic").mapInArrow(count, "term string, n long, total long")
+    trend = f"(total - n * {literal(toxic_share)}) / sqrt(n * ({size} + 1 - n))"
     ranked = counts.groupBy("term").agg(*named(n="sum(n)", total="sum(total)")).where(f"n > 1 AND {trend} > 1e-9")
     return [row.term for row in ranked.orderBy(F.expr(trend).desc(), "term").limit(max_terms).collect()]
 
 
+def _chosen_features(features: SparseRows, chosen: np.ndarray) -> SparseRows:
+    """The chosen terms, and the lengths of the texts that hold one.
+
+    Fitted on these, length excuses a text only as far as long clean texts really do hold such terms by chance.
+    """
+    is_chosen = np.append(chosen, False)[features.columns]
+    holds_one = np.bincount(features.rows[is_chosen], minlength=features.shape[0]) > 0
+    kept = is_chosen | (features.columns == len(chosen)) & holds_one[features.rows]
+    return SparseRows(features.rows[kept], features.columns[kept], features.values[kept], features.shape)
+
+
 def _fit_cumulative_link(
     features: SparseRows, ranks: np.ndarray, counts: np.ndarray, sparsity: float
 ) -> tuple[np.ndarray, np.ndarray]:
