@@ -25,6 +25,8 @@ _SIGN = re.compile(r"[0-9:=\[(]")
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
 _NAME_RUN = re.compile(rf"{_CAPITALISED}(?:(?:\.(?:(?<=Mr\.|Ms\.|Dr\.)|(?<=Mrs\.)|(?<=Prof\.)))?[ -]{_CAPITALISED})++")
 _NAME_WORD = re.compile(rf"{_CAPITALISED}(?:-{_CAPITALISED})*+")
+# After a bare colon, prose is more likely than a value unless a digit follows.
+_ASSIGNED = r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{0,64}\d))"""
 _PROPOSALS = [
     (kind, re.compile(pattern))
     for kind, pattern in (
@@ -32,7 +34,7 @@ _PROPOSALS = [
         ("contact", r"(?<![\w.-])([\w.-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++)"),
         ("account", r"(?<![\w+])(?<!\d\.)(\d{4}(?:[ -]\d{4}){3}|\d{3}-\d\d-\d{4}|\d{8,19})(?!\w|\.\d)"),
         ("account", r"\b([A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b"),
-        ("secret", r"""(?i)(?:key|passw(?:or)?d|pwd|secret|token)["']? ?[:=] ?["']?([^\s"',;]{6,}+)"""),
+        ("secret", rf"""(?i)(?:key|passw(?:or)?d|pwd|secret|token){_ASSIGNED}([^\s"',;]{{6,}}+)"""),
         ("secret", r"(?<![\w-])(?=[A-Za-z_-]*+\d)(?=[\d_-]*+[A-Za-z])([A-Za-z0-9_-]{20,}+)"),
         ("device", r"(?<![\w:])([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?![\w:])"),
         ("birthdate", r"\b(\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})\b"),
