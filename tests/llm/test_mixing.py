@@ -5,8 +5,6 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
 
-import pytest
-
 from gaugeworks.llm import mixing, queries
 from gaugeworks.llm.mixing import Mixture
 from tests.compare import assert_same_rows, rows_of
