@@ -52,13 +52,14 @@ class Graphs:
             self._shared = models.sparkSession.sparkContext.broadcast(dict(self._lookup.rows.collect()))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction of each row's graph."""
+        """Add the prediction of each row's graph. Rows without one never leave the JVM."""
         if self._lookup.is_empty:
             return _without_prediction(rows, output)
         if self._shared:
-            return _predict_in_place(rows, self._shared, self._features, output)
-        rows = stage(rows)
-        predicted = _predict_beside_graphs(rows.where("graph_id IS NOT NULL"), self._lookup, self._features, output)
+            predicted = _predict_in_place(rows.where("graph_id IS NOT NULL"), self._shared, self._features, output)
+        else:
+            rows = stage(rows)
+            predicted = _predict_beside_graphs(rows.where("graph_id IS NOT NULL"), self._lookup, self._features, output)
         return predicted.unionByName(_without_prediction(rows.where("graph_id IS NULL"), output))
 
     def inputs(self) -> DataFrame:

@@ -1,13 +1,17 @@
 """Running one ONNX graph on columns of values, inside a task."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 import numpy as np
 
+from gaugeworks.models.onnx_shapes import without_shapes
+
 # The output that holds a graph's prediction, and the input types that a graph may ask for.
 OUTPUT_NAME = "variable1"
 INPUT_TYPES = {"tensor(double)": np.float64, "tensor(float)": np.float32, "tensor(int64)": np.int64}
 
+_TRIAL_ROWS = 24
+
 
 class Graph:
     """A loaded graph with one input per feature, each of shape [1, 1] or [rows, 1]."""
@@ -15,12 +19,12 @@ class Graph:
     def __init__(self, session):
         self._session = session
         self.input_types = {entry.name: INPUT_TYPES.get(entry.type) for entry in session.get_inputs()}
-        self._one_row_only = any(entry.shape[:1] == [1] for entry in session.get_inputs())
+        self.one_row_only = any(entry.shape[:1] == [1] for entry in session.get_inputs())
 
     def predict(self, columns: Mapping[str, np.ndarray], row_count: int) -> np.ndarray:
         """A prediction per row of finite values. Inputs bind by name; integer inputs are cut toward zero."""
         inputs = {name: columns[name].astype(kind).reshape(-1, 1) for name, kind in self.input_types.items()}
-        if self._one_row_only and row_count > 1:
+        if self.one_row_only and row_count > 1:
             return self._run_row_by_row(inputs, row_count)
         return self._session.run([OUTPUT_NAME], inputs)[0].reshape(row_count)
 
@@ -48,7 +52,23 @@ class Graph:
 
 
 def load_graph(data: bytes | None, features: Collection[str]) -> Graph | None:
-    """The graph in ``data``, or None if it does not load, needs other inputs than ``features`` or cannot run."""
+    """The graph in ``data``, or None if it does not load, needs other inputs than ``features`` or cannot run.
+
+    A graph that was exported for one row is freed of that limit if it then scores trial rows exactly as before.
+    """
+    graph = _open(data, features)
+    if graph is None or not graph.one_row_only:
+        return graph
+    rng = np.random.default_rng(0)
+    trial = {name: rng.normal(size=_TRIAL_ROWS) * 10.0 ** rng.integers(-1, 4, _TRIAL_ROWS) for name in features}
+
+    def agrees(batched: Graph) -> bool:
+        return np.array_equal(*(each.predict(trial, _TRIAL_ROWS) for each in (batched, graph)), equal_nan=True)
+
+    return _open(without_shapes(bytes(data)), features, agrees) or graph
+
+
+def _open(data: bytes | None, features: Collection[str], is_sound: Callable[[Graph], bool] = bool) -> Graph | None:
     import onnxruntime
 
     if not data:
@@ -62,9 +82,9 @@ def load_graph(data: bytes | None, features: Collection[str]) -> Graph | None:
         if not all(name in features and kind for name, kind in graph.input_types.items()):
             return None
         graph.predict(dict.fromkeys(features, np.ones(1)), 1)
+        return graph if is_sound(graph) else None
     except MemoryError:
         raise
     except Exception:
         # The runtime's many error types share no narrower base class.
         return None
-    return graph

@@ -14,8 +14,13 @@ def linear_bytes(weights: Mapping[str, float], **changes) -> bytes:
     return json.dumps(model | {"intercept": 10} | changes).encode()
 
 
-def sum_graph(inputs: Mapping[str, int], batched: bool, offset: float = 0.0, output: str = "variable1") -> bytes:
-    """An ONNX graph that adds ``offset`` and its inputs, the first once, the second twice, and so on."""
+def sum_graph(
+    inputs: Mapping[str, int], batched: bool, offset: float = 0.0, output: str = "variable1", mixes_rows: bool = False
+) -> bytes:
+    """An ONNX graph that adds ``offset`` and its inputs, the first once, the second twice, and so on.
+
+    With ``mixes_rows`` it also adds the total of all rows that it is given, which doubles a single row's result.
+    """
     rows = _field(2, "rows") if batched else _field(1, 1)
     shape = _field(1, rows) + _field(1, _field(1, 1))
 
@@ -31,6 +36,8 @@ def sum_graph(inputs: Mapping[str, int], batched: bool, offset: float = 0.0, out
         nodes.append(node("Cast", [name], f"{name}_double", FLOAT64))
         for repeat in range(place + 1):
             nodes.append(node("Add", [total, f"{name}_double"], total := f"{name}_sum{repeat}"))
+    if mixes_rows:
+        nodes += node("ReduceSum", [total], "of_all_rows"), node("Add", [total, "of_all_rows"], total := "mixed")
     nodes.append(node("Cast", [total], output, FLOAT32))
 
     constant = _field(1, 1) + _field(2, FLOAT64) + _field(8, "offset") + _field(9, struct.pack("<d", offset))

@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from gaugeworks import schemas
+from gaugeworks.models.onnx_graph import load_graph
 from gaugeworks.models.registry import with_model_checks
 from gaugeworks.models.scoring import score_by_device, score_with_model
 from gaugeworks.plans import monitoring, scoring
@@ -75,6 +77,22 @@ def test_housing_scoring_job(spark, awkward_dir, model_id):
     assert_same_rows(scoring.housing_scoring_job(spark, awkward_dir, model_id), expected)
 
 
+@pytest.mark.parametrize("mixes_rows", [False, True])
+def test_a_one_row_graph_is_batched_only_if_that_changes_nothing(mixes_rows):
+    graph = load_graph(sum_graph({"x": FLOAT64}, batched=False, mixes_rows=mixes_rows), ["x"])
+    assert graph.one_row_only == mixes_rows
+    assert graph.predict({"x": np.arange(50.0)}, 50).tolist() == [x * (1 + mixes_rows) for x in range(50)]
+
+
+def test_the_sample_one_row_graph_takes_whole_batches(sample_dir):
+    (model,) = (model for model in plain.load(sample_dir, "housing_models") if model["id"] == 3)
+    values, _ = plain.matrix(plain.load(sample_dir, "housing_tracts"), HOUSING_FEATURES)
+    graph = load_graph(model["model_data"], HOUSING_FEATURES)
+    expected = [plain.predict(model, dict(zip(HOUSING_FEATURES, row)), HOUSING_FEATURES) for row in values]
+    assert not graph.one_row_only
+    assert graph.predict(dict(zip(HOUSING_FEATURES, values.T)), len(values)).tolist() == expected
+
+
 def test_one_model_means_one(spark, awkward_dir):
     rows, registry = read_table(spark, awkward_dir, "tag_features"), read_table(spark, awkward_dir, "device_models")
     with pytest.raises(ValueError, match="at most one model"):
