@@ -16,7 +16,7 @@ from gaugeworks.functions import literal, named, quoted
 from gaugeworks.models.linear import LinearModel
 from gaugeworks.models.moments import total_moments
 from gaugeworks.operators.features import finite_rows
-from gaugeworks.workspace import stage
+from gaugeworks.workspace import scratch_scope, stage
 
 _LEAST_DAMPING = 1e-6
 # A mean slope below this is rounding noise. Nearly dependent features would turn it into endless steps.
@@ -57,8 +57,15 @@ def fit_huber(
 ) -> HuberFit | None:
     """Minimise the mean Huber loss over the rows whose features and label are finite. None without any."""
     columns = [*features, label]
-    training = stage(finite_rows(rows, columns).select(*map(quoted, columns)))
-    moments = total_moments(training, columns)
+    with scratch_scope(rows.sparkSession):
+        training = stage(finite_rows(rows, columns).select(*map(quoted, columns)))
+        return _descend(training, features, label, threshold, tolerance, max_iterations)
+
+
+def _descend(
+    training: DataFrame, features: Sequence[str], label: str, threshold: float, tolerance: float, max_iterations: int
+) -> HuberFit | None:
+    moments = total_moments(training, [*features, label])
     if moments is None:
         return None
 

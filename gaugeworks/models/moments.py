@@ -90,20 +90,24 @@ def group_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     """One row per group with ``row_count``, ``means`` and ``covariances``. The columns must be finite.
 
     Each line of the covariance matrix is aggregated as a group of its own. That keeps the number of aggregates
-    linear in the number of columns, and with it the aggregation inside generated code.
+    linear in the number of columns, and with it the aggregation inside generated code. The matrix is symmetric, so
+    a line covers only the half of the columns that follows its own, wrapping around.
     """
-    values = [f"double({quoted(name)})" for name in columns]
-    cells = ", ".join(f"{place}, {value}" for place, value in enumerate(values))
+    size = len(columns)
+    partners = [f"_value{step}" for step in range(size // 2 + 1)]
+    values = [f"double({quoted(name)})" for name in columns] * 2
+    cells = ", ".join(f"{place}, {', '.join(values[place : place + len(partners)])}" for place in range(size))
     # A constant column is recognised exactly, since merged floating-point sums leave it a trace of variance.
     line = f"""named_struct(
         'place', _place,
-        'is_constant', min(_value) = max(_value),
-        'mean', least(greatest(avg(_value), min(_value)), max(_value)),
-        'covariances', array({", ".join(f"covar_pop(_value, {value})" for value in values)}))"""
-    covariances = """transform(_lines, line ->
-        transform(line.covariances, (value, place) -> if(line.is_constant OR _lines[place].is_constant, 0D, value)))"""
+        'is_constant', min(_value0) = max(_value0),
+        'mean', least(greatest(avg(_value0), min(_value0)), max(_value0)),
+        'covariances', array({", ".join(f"covar_pop(_value0, {partner})" for partner in partners)}))"""
+    covariances = f"""transform(_lines, one -> transform(_lines, other -> if(one.is_constant OR other.is_constant, 0D,
+        coalesce(get(one.covariances, pmod(other.place - one.place, {size})),
+            get(other.covariances, pmod(one.place - other.place, {size}))))))"""
     return (
-        rows.selectExpr(*map(quoted, [*keys, *columns]), f"stack({len(columns)}, {cells}) AS (_place, _value)")
+        rows.selectExpr(*map(quoted, keys), f"stack({size}, {cells}) AS (_place, {', '.join(partners)})")
         .groupBy(*keys, "_place")
         .agg(*named(row_count="count(*)", _line=line))
         .groupBy(*keys, "row_count")
