@@ -39,9 +39,9 @@ def json_integer(value: str) -> str:
     return f"if({readable}, try_cast({value} AS bigint), NULL)"
 
 
-def quote_numbers(document: str) -> str:
-    """A valid JSON text with each number turned into the string that spells it."""
-    return f"""regexp_replace({document}, r'{_NEXT_NUMBER}', '$1"$2"')"""
+def quote_numbers(document: str, mark: str = "") -> str:
+    """A valid JSON text with each number turned into the string that spells it, after an alphanumeric ``mark``."""
+    return f"""regexp_replace({document}, r'{_NEXT_NUMBER}', '$1"{mark}$2"')"""
 
 
 def parse_number(text: str) -> str:

@@ -83,11 +83,13 @@ def append_pivoted_readings(readings: DataFrame, wide: Table, bucket_seconds: in
     return append_with_ids(wide, rows, ["source_timestamp", "application_uri"])
 
 
-def catalog_subscriptions(files: DataFrame, report_path: str) -> DataFrame:
+def catalog_subscriptions(files: DataFrame, report_path: str, empty_files: DataFrame | None = None) -> DataFrame:
     """List every configured node, and replace the report at ``report_path`` of the files that cannot be read.
 
     ``files`` holds ``file_path`` and ``file_text``, from a table or from ``read_documents`` on a folder.
+    Such a folder's ``empty_documents`` matter to the report alone.
     """
-    report = unreadable_files(files).drop("file_text")
+    examined = files if empty_files is None else files.unionByName(empty_files, allowMissingColumns=True)
+    report = unreadable_files(examined).drop("file_text")
     Table(files.sparkSession, report_path, report.schema).replace(report)
     return explode_subscriptions(files)

@@ -16,12 +16,10 @@ class Documents:
 
     Spark's parser stops after the first value and ignores whatever follows. Each text is therefore parsed as
     the first element of an array whose second is a mark that no sender can know. The mark is found in that place
-    only if the text is exactly one JSON value.
+    only if the text is exactly one JSON value. For repeated names, see ``session.accept_repeated_json_members``.
     """
 
     def __init__(self, rows: DataFrame, column: str):
-        # The last of a repeated member name counts. Spark offers this only as a session setting.
-        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         text = quoted(column)
         marked = f"""concat('[', {text}, ',{{"{_END_MARK}":{{}}}}]')"""
         self.rows = rows.select("*", *named(_parsed=f"try_parse_json({marked})"))
@@ -69,13 +67,22 @@ def explode_members(rows: DataFrame, column: str) -> DataFrame:
     elements = f"transform({documents.get('array<variant>')}, (element, place) -> struct(string(place), element))"
     members = f"coalesce({documents.get('map<string, variant>')}, map_from_entries({elements}))"
     children = "coalesce(map_values(try_cast(member AS map<string, variant>)), try_cast(member AS array<variant>))"
-    return documents.rows.selectExpr(*kept, f"explode({members}) AS (member_name, member)").select(
+    # A variant rounds numbers that are very long or have an exponent. Texts with such a number are parsed again with
+    # every number as a marked string, which is unquoted when a member is written back.
+    is_doubtful = f"{quoted(column)} RLIKE '[0-9][eE]|[0-9.]{{38}}' AND {documents.is_valid}"
+    spelled = f"if({is_doubtful}, try_parse_json({quote_numbers(quoted(column), _END_MARK)}), NULL)"
+    twin = """coalesce(
+        try_element_at(try_cast(_spelled AS map<string, variant>), member_name),
+        get(try_cast(_spelled AS array<variant>), try_cast(member_name AS int)))"""
+    as_written = f"""regexp_replace(to_json({twin}), '"{_END_MARK}([^"]*+)"', '$1')"""
+    opened = documents.rows.select("*", *named(_spelled=spelled))
+    return opened.selectExpr(*kept, "_spelled", f"explode({members}) AS (member_name, member)").select(
         *kept,
         "member_name",
         *named(
             member_type=json_type("member"),
             string_value=json_string("member"),
             child_count=f"array_size({children})",
-            member_json="to_json(member)",
+            member_json=f"coalesce({as_written}, to_json(member))",
         ),
     )

@@ -14,7 +14,7 @@ from gaugeworks.operators.readings import placed_readings, with_keys
 from gaugeworks.operators.subscriptions import subscribed_nodes
 from gaugeworks.plans.stored import job_path, stored_copy
 from gaugeworks.sources.dataset import read_table
-from gaugeworks.sources.files import read_documents
+from gaugeworks.sources.files import empty_documents, read_documents
 from gaugeworks.workspace import stage
 
 _NODE = ["device", "node"]
@@ -36,7 +36,8 @@ def subscription_catalog(
         files = read_documents(spark, folder).select("*", *named(gateway_id="bigint(NULL)"))
     else:
         files = read_table(spark, data_dir, "publisher_configs")
-    nodes = catalog_subscriptions(files, job_path(spark, job_dir, "unreadable_files"))
+    empty_files = empty_documents(spark, folder) if folder else None
+    nodes = catalog_subscriptions(files, job_path(spark, job_dir, "unreadable_files"), empty_files)
     place = "file_path", "endpoint_index", "node_index"
     return nodes.select(*place, *nodes.drop(*place).columns)
 

@@ -25,6 +25,9 @@ _DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BATCH_BYTES_SETTING = "spark.gaugeworks.stream.batchBytes"
+_DEFAULT_BATCH_BYTES = "64g"
+
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 _FEWEST_SLICES = 32
 _MOST_SLICES = 32_768
@@ -37,9 +40,24 @@ def build_session(name: str = "gaugeworks", settings: Mapping[str, str] | None =
     for key, value in _DEFAULT_SETTINGS.items():
         if key not in chosen:
             spark.conf.set(key, value)
+    accept_repeated_json_members(spark)
     return spark
 
 
+def accept_repeated_json_members(spark: SparkSession) -> None:
+    """Let the last of a repeated member name count, where Spark would refuse the whole JSON text.
+
+    Spark offers this only as a setting of the session, which must hold when a plan runs. ``build_session`` makes it,
+    and so does opening any of the library's sources. Call it yourself before parsing JSON from elsewhere.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def batch_options(spark: SparkSession, batch_bytes: int | None = None) -> dict[str, int]:
+    """The options that keep a file stream's batches, oldest files first, within a size, by default the session's."""
+    return {"maxBytesPerTrigger": batch_bytes or _bytes(spark.conf.get(BATCH_BYTES_SETTING, _DEFAULT_BATCH_BYTES))}
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for one block. A stream that starts inside it keeps them."""
@@ -58,12 +76,15 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be sent to every executor. Negative when broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(amount) * _BYTE_UNITS[unit]
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many equal shares a table is divided; a key that holds more than one share is split."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(max(2 * partitions, _FEWEST_SLICES), _MOST_SLICES)
+
+
+def _bytes(setting: str) -> int:
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * _BYTE_UNITS[unit]

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from gaugeworks import filesystem, schemas
 from gaugeworks.functions import literal, named
+from gaugeworks.session import accept_repeated_json_members, batch_options
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -18,17 +19,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     Ask for ``spread`` before work that is costly per row, such as parsing JSON. A table in so few pieces that many
     cores would idle is then dealt out to all of them; a large table is never shuffled for this.
     """
+    accept_repeated_json_members(spark)
     rows = spark.read.schema(schemas.DATASET[name]).parquet(f"{data_dir}/{name}.parquet")
     return _deal_out(rows) if spread and _leaves_cores_idle(rows) else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Like ``read_table``, as a stream that also picks up files added later."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, spread: bool = False, batch_bytes: int | None = None
+) -> DataFrame:
+    """Like ``read_table``, as a stream that also picks up files added later.
+
+    A backlog is worked off in order of arrival, in batches of whole files of up to ``batch_bytes`` together.
+    """
+    accept_repeated_json_members(spark)
     path = f"{data_dir}/{name}.parquet"
     if filesystem.is_file(spark, path):
         # A file stream watches a folder or a pattern; this pattern matches the one file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    rows = spark.readStream.schema(schemas.DATASET[name]).parquet(path)
+    rows = spark.readStream.schema(schemas.DATASET[name]).options(**batch_options(spark, batch_bytes)).parquet(path)
     return _deal_out(rows) if spread and _leaves_cores_idle(read_table(spark, data_dir, name)) else rows
 
 

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.functions import from_instant, literal, named
 from gaugeworks.functions.json_values import parse_time
+from gaugeworks.session import accept_repeated_json_members, batch_options
 from gaugeworks.sources.dataset import local_rows
 
+# A leading byte-order mark, as some editors write it, is no part of a file's text.
+_TEXT = r"regexp_replace(value, r'\A\x{FEFF}', '')"
+_LINES = rf"split(regexp_replace({_TEXT}, r'(?:\r\n|\r|\n)\z', ''), r'\r\n|\r|\n')"
+
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """One row per matching file below ``folder``, with its ``file_path`` and its whole ``file_text``."""
-    files = spark.read.text(str(folder), wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    # A leading byte-order mark, as some editors write it, is no part of the document.
-    text = r"regexp_replace(value, r'\A\x{FEFF}', '')"
-    texts = files.select(*named(file_path=_plain("_metadata.file_path"), file_text=text))
-    # Spark's scan passes over empty files, so its listing decides which files there are.
-    listed = local_rows(spark, ((uri,) for uri in files.inputFiles()), "uri string")
-    return listed.select(*named(file_path=_plain("uri"))).join(texts, "file_path", "left").fillna({"file_text": ""})
+    """One row per matching file below ``folder`` that is not empty, with its ``file_path`` and whole ``file_text``."""
+    accept_repeated_json_members(spark)
+    return _scan(spark, folder, pattern).select(*named(file_path=_plain("_metadata.file_path"), file_text=_TEXT))
+
+
+def empty_documents(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """The files that ``read_documents`` passes over, with the same columns. Only the folder's listing shows them."""
+    files = _scan(spark, folder, pattern)
+    listed = local_rows(spark, zip(files.inputFiles()), "uri string").select(*named(file_path=_plain("uri")))
+    filled = spark.read.load(str(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    empty = listed.join(filled.select(*named(file_path=_plain("_metadata.file_path"))), "file_path", "left_anti")
+    return empty.select("*", *named(file_text="''"))
 
 
 def stream_json_lines(
@@ -23,17 +32,30 @@ def stream_json_lines(
 ) -> DataFrame:
     """A folder that receives one payload per line, as the stream of messages that the live jobs take.
 
-    A message's number and arrival time are read at the JSON paths ``id_path`` and ``time_path``. Failing that, they
-    are a hash of the file's name and the line, and the file's modification time. The origin is the file.
+    A file's lines are numbered in order from a hash of its name, so equal lines stay separate messages. For that,
+    each file is read whole by one task. Files of any size can be split if their messages carry a number at the JSON
+    path ``id_path``; a line without one is then known by a hash of its text.
+
+    The arrival time is read at ``time_path`` or else is the file's modification time. The origin is the file.
     """
-    message_id, arrival = "xxhash64(_metadata.file_path, value)", from_instant("_metadata.file_modification_time")
+    accept_repeated_json_members(spark)
+    files = spark.readStream.options(**batch_options(spark)).text(str(folder), wholetext=not id_path)
+    files = files.select(
+        "value", *named(origin=_plain("_metadata.file_path"), written=from_instant("_metadata.file_modification_time"))
+    )
     if id_path:
-        message_id = f"coalesce(try_cast(get_json_object(value, {literal(id_path)}) AS bigint), {message_id})"
-    if time_path:
-        arrival = f"coalesce({parse_time(f'get_json_object(value, {literal(time_path)})')}, {arrival})"
-    envelope = named(message_id=message_id, enqueued_at=arrival, gateway_id=literal(gateway_id))
-    content = named(origin=_plain("_metadata.file_path"), payload="value")
-    return spark.readStream.text(str(folder)).select(*envelope, *content)
+        lines, own_id = files.withColumnRenamed("value", "payload"), f"get_json_object(payload, {literal(id_path)})"
+        message_id = f"coalesce(try_cast({own_id} AS bigint), xxhash64(origin, payload))"
+    else:
+        lines = files.selectExpr("origin", "written", f"posexplode_outer({_LINES}) AS (place, payload)")
+        message_id = "shiftrightunsigned(xxhash64(origin), 2) + place"
+    own_time = parse_time(f"get_json_object(payload, {literal(time_path)})") if time_path else "NULL"
+    envelope = named(message_id=message_id, enqueued_at=f"coalesce({own_time}, written)")
+    return lines.select(*envelope, *named(gateway_id=literal(gateway_id)), "origin", "payload")
+
+
+def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return spark.read.text(str(folder), wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
 def _plain(uri: str) -> str:

@@ -12,7 +12,7 @@ from gaugeworks.operators.records import SENSOR_FIELDS, TAG_FIELDS, explode_reco
 from gaugeworks.operators.subscriptions import explode_subscriptions, unreadable_files
 from gaugeworks.operators.validation import validate_tag_messages
 from gaugeworks.sources.dataset import local_rows
-from gaugeworks.sources.files import read_documents
+from gaugeworks.sources.files import empty_documents, read_documents
 from tests import brute_force
 from tests.compare import assert_same_rows, rows_of
 
@@ -100,6 +100,14 @@ def test_members_of_objects_and_arrays(spark):
     )
 
 
+def test_members_keep_numbers_that_no_double_can_hold(spark):
+    long = "1" + "23" * 21
+    payloads = ['{"a": 1e999, "b": {"c": [-1E-999]}, "d": "1e5"}', f"[{long}, 0.{long}]"]
+    members = explode_members(messages_of(spark, payloads), "payload").select("member_type", "member_json")
+    numbers = [("number", text) for text in ("1e999", long, f"0.{long}")]
+    assert_same_rows(members, [*numbers, ("object", '{"c":[-1E-999]}'), ("string", '"1e5"')])
+
+
 def test_record_members_open_one_level(spark):
     members = explode_record_members(messages_of(spark, ['[3, {"a": {"b": {"c": 1}}, "d": [{"e": 1}], "d": 1e3}]']))
     assert_same_rows(members, [(0, 1, "a", None, "object"), (0, 1, "a", "b", "object"), (0, 1, "d", None, "number")])
@@ -142,9 +150,10 @@ def subscription_folder(tmp_path):
 
 
 def test_folder_of_subscription_files(spark, subscription_folder):
-    files = read_documents(spark, subscription_folder).selectExpr(
-        "substring_index(file_path, '/', -1) AS name", "file_text"
-    )
+    files = read_documents(spark, subscription_folder)
+    assert "Join" not in files._jdf.queryExecution().executedPlan().toString()
+    files = files.union(empty_documents(spark, subscription_folder))
+    files = files.selectExpr("substring_index(file_path, '/', -1) AS name", "file_text")
     nodes = explode_subscriptions(files).select("name", "node_id", "interval_ms")
     assert_same_rows(nodes, [("nodes + copy.json", "n", 500), ("marked.json", None, None)])
     problems = [("empty.json", "empty"), ("cut.json", "invalid_json"), ("object.json", "not_an_array")]
