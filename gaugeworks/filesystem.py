@@ -1,7 +1,13 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
+_MOST_MOVERS = 32
+_FILES_PER_MOVER = 4
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path as that file system's object."""
@@ -39,20 +45,42 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file below a folder, by relative path. Hidden files and folders are passed over."""
+    files, location = locate(spark, folder)
+    sizes = {}
+    for entry in files.listStatus(location) if files.exists(location) else ():
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            sizes |= {f"{name}/{inner}": size for inner, size in data_files(spark, f"{folder}/{name}").items()}
+        else:
+            sizes[name] = entry.getLen()
+    return sizes
+
+
+def move_files(spark: SparkSession, source: str, target: str, names: Collection[str]) -> None:
+    """Move files to the same places below ``target``, many at once, since on an object store each move is a copy."""
+    files, origin = locate(spark, source)
+    _, destination = locate(spark, target)
+    for folder in {"", *(name.rpartition("/")[0] for name in names)}:
+        files.mkdirs(destination.suffix(f"/{folder}"))
+    with ThreadPoolExecutor(min(_MOST_MOVERS, len(names) // _FILES_PER_MOVER + 1)) as pool:
+        moves = [pool.submit(_move, files, origin, destination, name) for name in names]
+    for move in moves:
+        move.result()
+
+
 def publish(spark: SparkSession, source: str, target: str) -> None:
     """Move the data files below ``source`` to the same places below ``target``.
 
     Marker files stay behind. Spark names each written file uniquely, so nothing is overwritten, and calling
     this again after an interruption moves what is left.
     """
-    files, folder = locate(spark, source)
-    _, destination = locate(spark, target)
-    files.mkdirs(destination)
-    for entry in files.listStatus(folder):
-        name = entry.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if entry.isDirectory():
-            publish(spark, f"{source}/{name}", f"{target}/{name}")
-        elif not files.rename(entry.getPath(), destination.suffix(f"/{name}")):
-            raise OSError(f"could not move {source}/{name} to {target}")
+    move_files(spark, source, target, data_files(spark, source))
+
+
+def _move(files, origin, destination, name: str) -> None:
+    if not files.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+        raise OSError(f"could not move {name} from {origin} to {destination}")

@@ -11,7 +11,7 @@ from gaugeworks.models.onnx import graph_inputs
 from gaugeworks.operators.loading import append_with_ids
 from gaugeworks.operators.lookup import Lookup
 from gaugeworks.operators.readings import with_keys
-from gaugeworks.sources.tables import Table
+from gaugeworks.sources.database import AnyTable
 
 
 def linear_only(registry: DataFrame) -> DataFrame:
@@ -30,6 +30,11 @@ def current_models(registry: DataFrame) -> DataFrame:
     )
 
 
+def all_versions(registry: DataFrame) -> DataFrame:
+    """Like ``current_models``, with a row for every model that a device has ever had."""
+    return with_keys(registry.where("application_uri IS NOT NULL")).withColumnRenamed("id", "model_id")
+
+
 def model_of_device(registry: DataFrame, device: str) -> DataFrame:
     """The registry row of one device's current model, or no row."""
     return registry.where(has_name("application_uri", device)).orderBy(F.desc("id")).limit(1)
@@ -41,7 +46,7 @@ def distinct_devices(rows: DataFrame) -> DataFrame:
 
 
 def register_for_devices(
-    registry: Table, devices: DataFrame, model_data: bytes | None, model_format: str | None, description: str | None
+    registry: AnyTable, devices: DataFrame, model_data: bytes | None, model_format: str | None, description: str | None
 ) -> DataFrame:
     """Make one model the current one of all ``devices``, keeping older models. Return the new rows as stored."""
     copies = devices.select(

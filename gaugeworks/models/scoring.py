@@ -8,13 +8,12 @@ and Python runs only where an ONNX graph is involved.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from gaugeworks.concurrency import together
 from gaugeworks.functions import literal, named, quoted
 from gaugeworks.models.linear import LinearModel, prediction_from, with_parameters
 from gaugeworks.models.onnx import GRAPH_ID, Graphs, predict_with_graph
-from gaugeworks.models.registry import current_models, linear_only
+from gaugeworks.models.registry import all_versions, current_models, linear_only
 from gaugeworks.operators.features import require_numeric
 from gaugeworks.operators.lookup import Lookup
 from gaugeworks.operators.readings import with_keys
@@ -37,10 +36,13 @@ def score_with_model(rows: DataFrame, model: DataFrame, features: Sequence[str],
 
 
 class DeviceModels:
-    """The current model of every device in a registry, in either format, decoded once for any number of tables."""
+    """The current model of every device in a registry, in either format, decoded once for any number of tables.
 
-    def __init__(self, registry: DataFrame, features: Sequence[str] = TAG_FEATURES):
-        current = current_models(registry)
+    With ``every_version``, older models count too, and a row is scored once by each.
+    """
+
+    def __init__(self, registry: DataFrame, features: Sequence[str] = TAG_FEATURES, every_version: bool = False):
+        current = all_versions(registry) if every_version else current_models(registry)
         columns = "device", "model_id", "parameters", *named(graph_id=GRAPH_ID)
         self._features = features
         self._models, self._graphs = together(
@@ -88,11 +90,15 @@ def score_with_linear_models(rows: DataFrame, registry: DataFrame, features: Seq
 
 
 def score_with_each_graph(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Repeat each row for every ONNX model, with ``model_id`` and ``prediction``, in one scan of the rows."""
+    """Repeat each row for every ONNX model, with ``model_id`` and ``prediction``.
+
+    The list of models is measured first: it is sent to the rows if it is small, and met in a shuffle otherwise.
+    """
     require_numeric(rows, features)
     candidates = models.where("model_format = 'onnx'")
-    listed = candidates.agg(F.expr(f"collect_list(struct(id AS model_id, {GRAPH_ID} AS graph_id))")).scalar()
-    repeated = rows.withColumn("_models", listed).selectExpr(*map(quoted, rows.columns), "inline(_models)")
+    listed = Lookup(candidates.select(*named(_all="true", model_id="id", graph_id=GRAPH_ID)), ["_all"])
+    repeated = listed.join(rows.select("*", *named(_all="true")), "inner")
+    repeated = repeated.select(*map(quoted, rows.columns), "model_id", *named(graph_id="coalesce(graph_id, '')"))
     return Graphs(candidates, features).predict(repeated, "prediction").drop("graph_id")
 
 

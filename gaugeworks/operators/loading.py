@@ -1,14 +1,18 @@
 """Appending to a stored table: only the keys it lacks, or under new ids."""
 
 from collections.abc import Sequence
-from itertools import accumulate
+from heapq import nlargest
+from itertools import accumulate, batched, chain, pairwise
 
 from pyspark.sql import DataFrame
 
 from gaugeworks.functions import listed, literal, named, quoted
 from gaugeworks.operators.ordered import number_rows
-from gaugeworks.sources.tables import Table
-from gaugeworks.workspace import stage
+from gaugeworks.sources.database import AnyTable
+from gaugeworks.workspace import scratch_scope, stage
+
+_RANGE_CELLS = 4096
+_MOST_RANGES = 16
 
 
 def absent_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,21 +29,44 @@ def absent_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order:
     )
 
 
+def covering_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few ranges that hold every value of an integer column and leave out the widest gaps between them.
+
+    One stray old value therefore adds a narrow range, not everything since.
+    """
+    extremes = named(lowest=f"min({quoted(column)})", highest=f"max({quoted(column)})")
+    lowest, highest = rows.agg(*extremes).first()
+    if lowest is None:
+        return []
+    cell = named(cell=f"{quoted(column)} div {(highest - lowest) // _RANGE_CELLS + 1}")
+    cells = sorted(rows.groupBy(*cell).agg(*extremes).where("cell IS NOT NULL").collect())
+    gaps = ((before.highest, after.lowest) for before, after in pairwise(cells) if after.cell > before.cell + 1)
+    widest = sorted(nlargest(_MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([lowest, *chain.from_iterable(widest), highest], 2))
+
+
+def within_ranges(column: str, ranges: Sequence[tuple]) -> str:
+    """Whether a column lies in one of the ranges, in a form that lets a scan skip the other files."""
+    tests = (f"{quoted(column)} BETWEEN {literal(lowest)} AND {literal(highest)}" for lowest, highest in ranges)
+    return f"({' OR '.join(tests) or 'false'})"
+
+
 def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The stored rows between the least and greatest ``column`` of ``rows``, so that a join skips other files."""
     lowest, highest = rows.selectExpr(f"min({quoted(column)})", f"max({quoted(column)})").first()
-    return stored.where(f"{quoted(column)} BETWEEN {literal(lowest)} AND {literal(highest)}")
+    return stored.where(within_ranges(column, [(lowest, highest)]))
 
 
-def next_id(table: Table) -> int:
+def next_id(table: AnyTable) -> int:
     """One above the table's highest ``id``, or 1 if it is empty."""
-    return table.read().selectExpr("coalesce(max(id), 0) + 1").first()[0]
+    return table.highest("id") + 1
 
 
-def append_with_ids(table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def append_with_ids(table: AnyTable, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append rows under gapless ids that continue the table's, ascending in ``order``. Return them as stored."""
     first = next_id(table.ensure())
-    table.append(number_rows(stage(rows), order, "id", first))
+    with scratch_scope(rows.sparkSession):
+        table.append(number_rows(stage(rows), order, "id", first))
     return table.read().where(f"id >= {first}")
 
 

@@ -3,17 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions import named
+from gaugeworks.functions import literal, named, quoted
 from gaugeworks.operators.lookup import Lookup
 
+_INLINE_RULES = 32
+
 
 def route_messages(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per message and matching rule, with ``route_name`` and ``destination``; null for no match.
 
     An ``origin_pattern`` that ends in ``*`` matches every origin that starts with the text before the star.
-    Any other must equal the origin. Only distinct origins are matched, by an equality join on their
-    beginnings, so the cost per message does not grow with the number of rules.
+    Any other must equal the origin. A few rules are tested on each message as it passes, without a shuffle.
     """
+    few = rules.select("origin_pattern", "route_name", "destination").take(_INLINE_RULES + 1)
+    if len(few) > _INLINE_RULES:
+        return _route_by_join(messages, rules)
+    routes = ", ".join(
+        f"if({_matches(pattern)}, ({literal(name)}, {literal(target)}), NULL)" for pattern, name, target in few
+    )
+    routes = f"cast(array({routes}) AS array<struct<route_name: string, destination: string>>)"
+    return messages.selectExpr(*map(quoted, messages.columns), f"inline_outer(array_compact({routes}))")
+
+
+def _matches(pattern: str | None) -> str:
+    is_open = pattern and pattern.endswith("*")
+    return f"startswith(origin, {literal(pattern[:-1])})" if is_open else f"origin = {literal(pattern)}"
+
+
+def _route_by_join(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Match distinct origins by an equality join on their beginnings, at a cost that any number of rules leaves low."""
     is_open = "endswith(origin_pattern, '*')"
     stem = f"if({is_open}, left(origin_pattern, length(origin_pattern) - 1), origin_pattern)"
     stems = rules.select("route_name", "destination", *named(is_open=is_open, stem=stem))

@@ -1,16 +1,22 @@
 """Tables in a SQL database, written and read in parallel over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructType
 
 from gaugeworks.functions import finite_or_null, quoted
+from gaugeworks.sources.dataset import local_rows
+from gaugeworks.sources.tables import Load, Table, conform
+from gaugeworks.workspace import scratch_scope, stage
 
 URL_SETTING = "spark.gaugeworks.jdbc.url"
 
+_LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -35,8 +41,16 @@ class Database:
         return cls(url or "jdbc:derby:memory:gaugeworks;create=true")
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Drop and recreate the table with the rows' types, then load them."""
-        self._writer(rows).jdbc(self.url, table, "overwrite", dict(self.properties))
+        """Drop and recreate the table with the rows' types, then load them.
+
+        A task that is lost just after its commit loads its rows again. The count shows that, and the load starts over.
+        """
+        expected = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            self._writer(rows).jdbc(self.url, table, "overwrite", dict(self.properties))
+            if self.first(rows.sparkSession, f"SELECT COUNT(*) AS stored FROM {table}")[0] == expected:
+                return
+        raise RuntimeError(f"the table {table} does not hold the {expected} rows that were loaded")
 
     def append(self, rows: DataFrame, table: str, column_types: str | None = None) -> None:
         """Load rows into the table. If it is missing it is created, with ``column_types`` where those are given."""
@@ -50,16 +64,119 @@ class Database:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         if split_column is None:
             return spark.read.jdbc(self.url, table, properties=properties)
-        # The database finds the bounds itself. Spark would fetch the whole column over one connection for them.
-        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_column)
-        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) extremes"
-        bounds = [bound or 0 for bound in spark.read.jdbc(self.url, extremes, properties=properties).first()]
+        bounds = self.extremes(spark, table, split_column)
         return spark.read.jdbc(self.url, table, split_column, *bounds, self.connections, properties=properties)
 
+    def extremes(self, spark: SparkSession, table: str, column: str) -> list[int]:
+        """The least and greatest value of an integer column, or zeros. Spark would fetch the whole column for them."""
+        column = self.identifier(spark, column)
+        found = self.first(spark, f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}")
+        return [int(bound or 0) for bound in found]
+
+    def first(self, spark: SparkSession, query: str) -> Row:
+        """The first row of a query that the database runs itself."""
+        return spark.read.jdbc(self.url, f"({query}) answer", properties=dict(self.properties)).first()
+
+    def identifier(self, spark: SparkSession, name: str) -> str:
+        """A column name, quoted for this database."""
+        return self._dialect(spark).quoteIdentifier(name)
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self._connection(spark) as connection:
+            runner = connection.createStatement()
+            for statement in statements:
+                runner.executeUpdate(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator:
+        settings = spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "none", settings)
+        connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
+        connection.setAutoCommit(False)
+        try:
+            yield connection
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return storable(rows).write.options(numPartitions=self.connections, batchsize=10_000)
 
 
+class DatabaseTable:
+    """A table of a SQL database that jobs can use in place of a ``Table``. One job at a time may write to it.
+
+    Rows are loaded in parallel into ``<name>_incoming`` and enter the table in one transaction, which also notes the
+    load in ``<name>_loads``. A reader therefore sees all of a load or none of it.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database, name: str, schema: str | StructType):
+        self.spark = spark
+        self.database = database
+        self.name = name
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def ensure(self) -> "DatabaseTable":
+        """Create the table if it is missing. Existing rows stay."""
+        self.database.append(local_rows(self.spark, [], self.schema), self.name)
+        loads = local_rows(self.spark, [], "writer string, number bigint")
+        self.database.append(loads, f"{self.name}_loads", "writer VARCHAR(200)")
+        return self
+
+    def read(self) -> DataFrame:
+        """The rows stored now, read in ranges of the first integer column."""
+        split_column = next((column.name for column in self.schema if isinstance(column.dataType, IntegralType)), None)
+        return conform(self.database.read_table(self.spark, self.name, split_column), self.schema)
+
+    def highest(self, column: str) -> int:
+        """The greatest value of an integer column, or 0 without one."""
+        return self.database.extremes(self.spark, self.name, column)[1]
+
+    def version(self) -> object:
+        """A value that changes whenever rows are added or removed. The table must have an ``id``."""
+        return self.database.first(self.spark, f"SELECT COUNT(*) AS stored FROM {self.name}")[0], self.highest("id")
+
+    def append(self, rows: DataFrame) -> "DatabaseTable":
+        """Add all of the rows or, if that fails, none."""
+        return self._insert(rows)
+
+    def append_once(self, rows: DataFrame, load: str | Load) -> "DatabaseTable":
+        """Add rows as the load ``load``. Repeating a load, finished or interrupted, doubles nothing."""
+        writer, number = Load.of(load)
+        loads, writer = f"{self.name}_loads", "'" + writer.replace("'", "''") + "'"
+        writer_column, number_column = (self.database.identifier(self.spark, name) for name in ("writer", "number"))
+        own = f"FROM {loads} WHERE {writer_column} = {writer}"
+        if self.database.first(self.spark, f"SELECT COUNT(*) AS noted {own} AND {number_column} >= {number}")[0]:
+            return self
+        return self._insert(rows, f"DELETE {own}", f"INSERT INTO {loads} VALUES ({writer}, {number})")
+
+    def _insert(self, rows: DataFrame, *notes: str) -> "DatabaseTable":
+        incoming = f"{self.name}_incoming"
+        with scratch_scope(self.spark):
+            self.database.replace_table(stage(conform(rows, self.schema)), incoming)
+        columns = ", ".join(self.database.identifier(self.spark, name) for name in self.schema.names)
+        self.database.execute(self.spark, f"INSERT INTO {self.name} ({columns}) SELECT * FROM {incoming}", *notes)
+        self.database.execute(self.spark, f"DROP TABLE {incoming}")
+        return self
+
+
+# A table of either kind, and where a job keeps one: in a folder, or in a database under a name.
+AnyTable = Table | DatabaseTable
+Place = str | tuple[Database, str]
+
+
+def table_at(spark: SparkSession, place: Place, schema: str | StructType, partitioning: str | None = None) -> AnyTable:
+    """The table at a place. ``partitioning`` applies to a folder only."""
+    if isinstance(place, tuple):
+        return DatabaseTable(spark, *place, schema)
+    return Table(spark, place, schema, partitioning)
+
+
 def storable(rows: DataFrame) -> DataFrame:
     """The rows with NaN and infinity as null, since most databases hold neither."""
     floats = [column.name for column in rows.schema if isinstance(column.dataType, (DoubleType, FloatType))]

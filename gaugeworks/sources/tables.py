@@ -1,6 +1,8 @@
 """Typed tables stored as plain folders of Parquet or JSON-lines files, readable by any other tool."""
 
 from collections.abc import Collection
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,18 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*map(quoted, schema.names))
 
 
+class Load(NamedTuple):
+    """One of the appends that a writer, such as a stream, makes one after another. Only its latest can be repeated."""
+
+    writer: str
+    number: int = 0
+
+    @classmethod
+    def of(cls, load: "str | Load") -> "Load":
+        """A name alone stands for a writer's only load."""
+        return cls(load) if isinstance(load, str) else load
+
+
 class Table:
     """A folder of files with a declared schema. One job at a time may write to it.
 
@@ -92,14 +106,33 @@ class Table:
         folders = [self._folder(partition) for partition in partitions]
         return self._load([folder for folder in folders if filesystem.exists(self.spark, folder)])
 
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The rows of some files, given by their paths within the table."""
+        return self._load([f"{self.path}/{name}" for name in names])
+
     def read_stream(self, **options: str) -> DataFrame:
         """The rows stored now and those appended later. Options such as ``maxBytesPerTrigger`` size the batches."""
-        return self.spark.readStream.load(self.path, self.file_format, self.schema, **self.options, **options)
+        options = {"recursiveFileLookup": bool(self.partitioning), **self.options, **options}
+        return self.spark.readStream.load(self.path, self.file_format, self.schema, **options)
 
     def partitions(self) -> list[str]:
         """The partitions that are stored now."""
         names = filesystem.entry_names(self.spark, self.path)
-        return sorted(name.removeprefix("part=") for name in names if name.startswith("part="))
+        return sorted(unquote(name.removeprefix("part=")) for name in names if name.startswith("part="))
+
+    def file_sizes(self, partition: str) -> dict[str, int]:
+        """The bytes of each file of a partition, by its path within the table."""
+        folder = self._folder(partition)
+        files = filesystem.data_files(self.spark, folder)
+        return {f"{folder.rpartition('/')[2]}/{name}": size for name, size in files.items()}
+
+    def highest(self, column: str) -> int:
+        """The greatest value of an integer column, or 0 without one."""
+        return self.read().selectExpr(f"coalesce(max({quoted(column)}), 0)").first()[0]
+
+    def version(self) -> object:
+        """A value that changes whenever the stored rows do."""
+        return set(self.read().inputFiles())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
@@ -110,16 +143,17 @@ class Table:
         self._writer(rows).mode("append").save(self.path)
         return self
 
-    def append_once(self, rows: DataFrame, load: str) -> "Table":
-        """Add rows as the load named ``load``. Repeating a load, finished or interrupted, doubles nothing.
+    def append_once(self, rows: DataFrame, load: str | Load) -> "Table":
+        """Add rows as the load ``load``. Repeating a load, finished or interrupted, doubles nothing.
 
         The files are completed in a hidden subfolder and then moved into the table, so a reader never sees a
-        file that is later withdrawn.
+        file that is later withdrawn. All loads of a writer share that subfolder.
         """
-        pending = f"{self.path}/_loads/{load}"
-        if not filesystem.exists(self.spark, f"{pending}/_complete"):
+        writer, number = Load.of(load)
+        pending = f"{self.path}/_loads/{writer}"
+        if not filesystem.exists(self.spark, f"{pending}/_complete-{number}"):
             self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(pending)
-            filesystem.touch(self.spark, f"{pending}/_complete")
+            filesystem.touch(self.spark, f"{pending}/_complete-{number}")
         filesystem.publish(self.spark, pending, self.path)
         return self
 
@@ -150,7 +184,8 @@ class Table:
         return named(part=self._required_partitioning())
 
     def _folder(self, partition: str) -> str:
-        return f"{self.path}/part={partition}"
+        escaped = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName(partition)
+        return f"{self.path}/part={escaped}"
 
     def _empty(self) -> DataFrame:
         return local_rows(self.spark, [], self.schema)
@@ -158,8 +193,8 @@ class Table:
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self._empty()
-        rows = self.spark.read.load(folders, self.file_format, self.schema, **self.options)
-        return rows.drop("part") if self.partitioning else rows
+        nested = bool(self.partitioning)
+        return self.spark.read.load(folders, self.file_format, self.schema, recursiveFileLookup=nested, **self.options)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = conform(rows, self.schema)

@@ -1,30 +1,33 @@
 """Tables that a stream keeps current: pivots, sessions, windows and latest states.
 
-Where a watermark or the size of the fleet bounds an aggregate, Spark's stream state holds it. Where a reading
-counts however late it comes, the stored table is the state and each batch is merged into it.
+Each is a ``SummaryTable``, so a row counts however late it comes, and no watermark or stream state is involved.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager
+import math
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
-from gaugeworks.functions import from_instant, named, newest, quoted, seconds
+from gaugeworks.concurrency import together
+from gaugeworks.functions import floor_time, named, newest, quoted, seconds
 from gaugeworks.operators.activity import activity_spans, merge_spans
 from gaugeworks.operators.pivot import bucket_summaries
 from gaugeworks.operators.readings import placed_readings
-from gaugeworks.operators.records import SENSOR_FIELDS, explode_records
+from gaugeworks.operators.records import SENSOR_FIELDS, distinct_records, explode_records
 from gaugeworks.schemas import LOOKBACK_SECONDS, SENSOR_MEASURES, TRACKED_TAGS
-from gaugeworks.session import with_settings
+from gaugeworks.sources.dataset import combine_feeds
 from gaugeworks.sources.tables import Table, by_day, by_hash
-from gaugeworks.streaming.redeliveries import first_deliveries
-from gaugeworks.streaming.runner import MicroBatch, StreamJob, start_batches, start_file_sink
-from gaugeworks.streaming.upsert import replace_by, upsert
-from gaugeworks.workspace import stage_measured
+from gaugeworks.streaming.redeliveries import new_messages
+from gaugeworks.streaming.runner import MicroBatch, StreamJob, start_batches
+from gaugeworks.streaming.summaries import SummaryTable
+from gaugeworks.workspace import stage
 
-SESSIONS = "device string, session_start timestamp_ntz, session_end timestamp_ntz, reading_count bigint"
+# The measures that a sensor window averages, by the name of the mean.
+_WINDOW_MEANS = {
+    "mean_temperature": "machine_temperature",
+    "mean_pressure": "machine_pressure",
+    "mean_ambient": "ambient_temperature",
+}
 
 
 def start_live_pivot(
@@ -34,33 +37,26 @@ def start_live_pivot(
     every: str | None = None,
     bucket_seconds: int = 1,
     tags: Mapping[str, str] = TRACKED_TAGS,
-    period: Callable[[str], str] = by_day,
 ) -> StreamJob:
     """Keep one wide row per device and bucket current, however late a reading comes (output ``pivot``).
 
-    Beside each tag's value the table stores ``last_<column>``, the reading it came from, against which later
-    corrections are weighed. ``period`` sets how much of the table one late reading rewrites.
+    Each tag is stored with the reading that its value came from, against which later corrections are weighed.
     """
-    last = {column: quoted(f"last_{column}") for column in tags.values()}
-    values = {column: f"{reading}.tag_value" for column, reading in last.items()}
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        return bucket_summaries(rows, bucket_seconds, tags).withColumnsRenamed({c: f"last_{c}" for c in last})
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = {f"last_{column}": f"greatest(new.{reading}, old.{reading})" for column, reading in last.items()}
-        count = "coalesce(new.reading_count, 0) + coalesce(old.reading_count, 0)"
-        return (
-            changes.alias("new")
-            .join(stored.alias("old"), ["relative_timestamp", "device"], "full")
-            .select("relative_timestamp", "device", *named(reading_count=count, **latest))
-            .select("*", *named(**values))
-        )
+    keys = ["relative_timestamp", "device"]
+    last = named(**{column: f"max({quoted(column)})" for column in tags.values()})
+    values = named(**{column: f"{quoted(column)}.tag_value" for column in tags.values()})
+    pivot = SummaryTable(
+        bucket_summaries(readings, bucket_seconds, tags),
+        path,
+        by_day("relative_timestamp"),
+        lambda parts: parts.groupBy(*keys).agg(*named(reading_count="sum(reading_count)"), *last),
+        lambda merged: merged.select(*keys, "reading_count", *values),
+    ).ensure()
+
+    def process(batch: MicroBatch) -> None:
+        pivot.add(batch, bucket_summaries(batch.rows, bucket_seconds, tags))
 
-    schema = summarise(readings).select("*", *named(**values)).schema
-    pivot = Table(readings.sparkSession, path, schema, period("relative_timestamp")).ensure()
-    query = start_batches(readings, lambda batch: upsert(batch, pivot, summarise(batch.rows), merge), checkpoint, every)
-    return StreamJob([query], {"pivot": pivot})
+    return StreamJob([start_batches(readings, process, checkpoint, every)], {"pivot": pivot})
 
 
 def start_device_sessions(
@@ -70,43 +66,35 @@ def start_device_sessions(
 
     A silence of more than ``gap_seconds`` ends a session. A late reading counts and may join two sessions.
     """
-    sessions = Table(readings.sparkSession, path, SESSIONS, by_day("session_end")).ensure()
-    columns = sessions.schema.names
-
-    def changes_of(rows: DataFrame) -> DataFrame:
-        """The sessions that the rows create, with ``change`` 1, and those they supersede, with -1."""
-        spans = activity_spans(rows, ["device"], "source_timestamp", gap_seconds)
-        spans, reach = stage_measured(spans, first_day=by_day(f"min(session_start) - {seconds(gap_seconds)}"))
-        days = [day for day in sessions.partitions() if reach["first_day"] and day >= reach["first_day"]]
-        reachable = sessions.read_partitions(days).join(spans, "device", "left_semi")
-        merged = merge_spans(spans.unionByName(reachable), ["device"], gap_seconds)
-        both = merged.select("*", *named(change="1")).unionByName(reachable.select("*", *named(change="-1")))
-        return both.groupBy(*columns).agg(*named(change="sum(change)")).where("change != 0")
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.where("change > 0").drop("change").unionByName(stored.join(changes, columns, "left_anti"))
 
-    def process(batch: MicroBatch) -> None:
-        upsert(batch, sessions, batch.remember("changes", lambda: changes_of(batch.rows)), merge)
+    def spans_of(rows: DataFrame) -> DataFrame:
+        return activity_spans(rows, ["device"], "source_timestamp", gap_seconds)
+
+    def merge(spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, ["device"], gap_seconds)
 
     times = placed_readings(readings).select("device", "source_timestamp")
-    return StreamJob([start_batches(times, process, checkpoint, every)], {"sessions": sessions})
+    sessions = SummaryTable(spans_of(times), path, by_day("session_end"), merge).ensure()
+    query = start_batches(times, lambda batch: sessions.add(batch, merge(spans_of(batch.rows))), checkpoint, every)
+    return StreamJob([query], {"sessions": sessions})
 
 
 def start_gateway_state(
     messages: DataFrame, path: str, checkpoint: str, every: str | None = None, buckets: int = 4
 ) -> StreamJob:
     """Keep every gateway's newest sensor record current (output ``state``). An older record never overwrites it."""
+    latest = named(latest=newest(["time_created", "message_id", "record_index"], *SENSOR_MEASURES))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("gateway_id").agg(*latest).select("gateway_id", "latest.*")
+
+    def present(merged: DataFrame) -> DataFrame:
+        return merged.select("gateway_id", "message_id", "time_created", *SENSOR_MEASURES)
+
     records = explode_records(messages.select("message_id", "gateway_id", "payload"), SENSOR_FIELDS)
-    latest = (
-        records.where("time_created IS NOT NULL")
-        .groupBy("gateway_id")
-        .agg(*named(latest=newest(["time_created", "message_id", "record_index"], *SENSOR_MEASURES)))
-        .select("gateway_id", *(f"latest.{name}" for name in ("message_id", "time_created", *SENSOR_MEASURES)))
-    )
-    state = Table(messages.sparkSession, path, latest.schema, by_hash("gateway_id", buckets)).ensure()
-    with _lean_state(messages.sparkSession):
-        query = _start_updates(latest, state, ["gateway_id"], checkpoint, every)
+    records = records.where("time_created IS NOT NULL")
+    state = SummaryTable(merge(records), path, by_hash("gateway_id", buckets), merge, present).ensure()
+    query = start_batches(records, lambda batch: state.add(batch, merge(batch.rows)), checkpoint, every)
     return StreamJob([query], {"state": state})
 
 
@@ -118,46 +106,50 @@ def start_sensor_windows(
     window_seconds: int = 600,
     slide_seconds: int = 300,
     skew_seconds: int = 600,
-    disorder_seconds: int = 3600,
 ) -> StreamJob:
     """Keep sliding temperature and pressure statistics per gateway current (output ``windows``).
 
     A record whose time is unreadable, or more than ``skew_seconds`` from its arrival, goes to the output
-    ``set_aside`` instead. Redeliveries count once. Batches must follow arrival order within ``disorder_seconds``;
-    the watermark then trails every record that is kept, and only releases the state of finished windows.
+    ``set_aside`` instead. Redeliveries count once, and batches may come in any order.
     """
     spark = messages.sparkSession
-    records = explode_records(messages.drop("origin"), SENSOR_FIELDS)
     skew = seconds(skew_seconds)
     is_kept = f"coalesce(time_created BETWEEN enqueued_at - {skew} AND enqueued_at + {skew}, false)"
-    identity = ["message_id", "record_index"]
-
-    kept, others = {"sensor": records.where(is_kept)}, {"sensor": records.where(f"NOT {is_kept}")}
-    statistics = (
-        first_deliveries(kept, identity, "time_created", 2 * skew_seconds + disorder_seconds)
-        .groupBy(F.window("instant", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "gateway_id")
-        .agg(
-            *named(
-                window_start=from_instant("window.start"),
-                record_count="count(*)",
-                mean_temperature="avg(machine_temperature)",
-                max_temperature="max(machine_temperature)",
-                mean_pressure="avg(machine_pressure)",
-                mean_ambient="avg(ambient_temperature)",
-            )
+    sums = {"record_count": "1L"}
+    for mean, measure in _WINDOW_MEANS.items():
+        sums |= {f"{mean}_sum": measure, f"{mean}_count": f"bigint({measure} IS NOT NULL)"}
+
+    def merge(parts: DataFrame) -> DataFrame:
+        totals = named(**{name: f"sum({name})" for name in sums}, max_temperature="max(max_temperature)")
+        return parts.groupBy("gateway_id", "window_start").agg(*totals)
+
+    def summarise(records: DataFrame) -> DataFrame:
+        start = f"{floor_time('time_created', slide_seconds)} - slides * {seconds(slide_seconds)}"
+        return merge(
+            records.selectExpr("*", f"explode(sequence(0, {math.ceil(window_seconds / slide_seconds) - 1})) AS slides")
+            .select("*", *named(window_start=start, max_temperature="machine_temperature", **sums))
+            .where(f"time_created < window_start + {seconds(window_seconds)}")
         )
-        .drop("window")
-    )
-    not_kept = first_deliveries(others, identity, "enqueued_at", disorder_seconds).drop("feed", "instant")
 
-    windows = Table(spark, f"{output_dir}/windows", statistics.schema, by_day("window_start")).ensure()
-    set_aside = Table(spark, f"{output_dir}/set_aside", not_kept.schema)
-    with _lean_state(spark):
-        queries = [
-            _start_updates(statistics, windows, ["gateway_id", "window_start"], f"{checkpoint}/windows", every),
-            start_file_sink(not_kept, set_aside.path, "parquet", f"{checkpoint}/set_aside", every),
-        ]
-    return StreamJob(queries, {"windows": windows, "set_aside": set_aside})
+    def present(merged: DataFrame) -> DataFrame:
+        temperature, *others = named(**{mean: f"try_divide({mean}_sum, {mean}_count)" for mean in _WINDOW_MEANS})
+        return merged.select("gateway_id", "window_start", "record_count", temperature, "max_temperature", *others)
+
+    messages = messages.drop("origin")
+    layout = explode_records(messages, SENSOR_FIELDS)
+    windows = SummaryTable(summarise(layout), f"{output_dir}/windows", by_day("window_start"), merge, present).ensure()
+    set_aside = Table(spark, f"{output_dir}/set_aside", layout.schema).ensure()
+
+    def process(batch: MicroBatch) -> None:
+        records = stage(distinct_records(new_messages(batch, batch.rows), SENSOR_FIELDS))
+        together(
+            spark,
+            lambda: windows.add(batch, summarise(records.where(is_kept))),
+            lambda: set_aside.append_once(records.where(f"NOT {is_kept}"), batch.load),
+        )
+
+    query = start_batches(messages, process, checkpoint, every)
+    return StreamJob([query], {"windows": windows, "set_aside": set_aside})
 
 
 def start_feed_balance(
@@ -167,53 +159,29 @@ def start_feed_balance(
     checkpoint: str,
     every: str | None = None,
     window_seconds: int = LOOKBACK_SECONDS,
-    disorder_seconds: int = 3600,
 ) -> StreamJob:
     """Keep, per gateway and window, each feed's message count and which feeds delivered (output ``balance``).
 
-    Redeliveries count once. Each feed's batches must follow arrival order within ``disorder_seconds``. The
-    slower feed holds the watermark back, so the feeds' relative pace does not matter.
+    Redeliveries count once. Neither the order of batches nor the feeds' relative pace matters.
     """
-    feeds = {
-        feed: rows.select("message_id", "gateway_id", "enqueued_at")
-        for feed, rows in {"tag": tag_messages, "sensor": sensor_messages}.items()
-    }
+    feeds = {"tag": tag_messages, "sensor": sensor_messages}
     status = "CASE WHEN tag_count = 0 THEN 'sensor_only' WHEN sensor_count = 0 THEN 'tag_only' ELSE 'both' END"
-    counts = (
-        first_deliveries(feeds, ["message_id"], "enqueued_at", disorder_seconds)
-        .groupBy(F.window("instant", f"{window_seconds} seconds"), "gateway_id")
-        .agg(
-            *named(
-                window_start=from_instant("window.start"),
-                tag_count="count_if(feed = 'tag')",
-                sensor_count="count_if(feed = 'sensor')",
-            )
-        )
-        .select("gateway_id", "window_start", "tag_count", "sensor_count", *named(status=status))
-    )
-    balance = Table(tag_messages.sparkSession, path, counts.schema, by_day("window_start")).ensure()
-    with _lean_state(counts.sparkSession):
-        query = _start_updates(counts, balance, ["gateway_id", "window_start"], checkpoint, every)
-    return StreamJob([query], {"balance": balance})
 
+    def merge(parts: DataFrame) -> DataFrame:
+        totals = named(tag_count="sum(tag_count)", sensor_count="sum(sensor_count)")
+        return parts.groupBy("gateway_id", "window_start").agg(*totals)
 
-def _lean_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """The settings under which the queries with stream state start.
-
-    No output here waits for the watermark, so batches without rows are skipped. And every partition commits a state
-    store in every batch, so a single machine gets no more partitions than it has cores.
-    """
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if spark.sparkContext.master.startswith("local"):
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    return with_settings(spark, settings)
+    def count(messages: DataFrame) -> DataFrame:
+        ones = named(tag_count="bigint(feed = 'tag')", sensor_count="bigint(feed = 'sensor')")
+        return merge(messages.select("*", *named(window_start=floor_time("enqueued_at", window_seconds)), *ones))
 
+    both = combine_feeds({feed: rows.select("message_id", "gateway_id", "enqueued_at") for feed, rows in feeds.items()})
+    balance = SummaryTable(
+        count(both), path, by_day("window_start"), merge, lambda merged: merged.select("*", *named(status=status))
+    ).ensure()
 
-def _start_updates(
-    aggregate: DataFrame, table: Table, keys: Sequence[str], checkpoint: str, every: str | None
-) -> StreamingQuery:
     def process(batch: MicroBatch) -> None:
-        upsert(batch, table, batch.rows, replace_by(keys))
+        tags, sensors = (new_messages(batch, batch.rows.where(f"feed = '{feed}'"), feed) for feed in feeds)
+        balance.add(batch, count(tags.unionByName(sensors).distinct()))
 
-    return start_batches(aggregate, process, checkpoint, every, output_mode="update")
+    return StreamJob([start_batches(both, process, checkpoint, every)], {"balance": balance})

@@ -1,20 +1,21 @@
 """Pairing live rows with labels that arrive separately, earlier or later by any margin.
 
 A stream-stream join without a time limit would keep every row of both streams in executor state for ever. Here
-only the halves that find no partner in their own batch are appended to a table, which later batches probe
-within their range of ids. Ids are unique on each side, so a half is matched at most once.
+only the halves that still lack a partner wait, in a table partitioned by ranges of ids. A batch reads and rewrites
+just the ranges that its own lone halves fall into. Ids are unique on each side.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gaugeworks.functions import is_finite, named, quoted
 from gaugeworks.sources.dataset import combine_feeds
 from gaugeworks.sources.tables import Table
 from gaugeworks.streaming.runner import MicroBatch
-from gaugeworks.workspace import stage_measured
+from gaugeworks.workspace import stage, stage_measured
 
 _IS_PAIR = "(_row IS NOT NULL AND _label IS NOT NULL)"
+# Ranges of a million ids. They wrap around, so that even scattered ids fill a bounded number of folders.
+_ID_RANGE = "string(pmod(shiftright(id, 20), 1024))"
 
 
 def usable_labels(labels: DataFrame, label: str) -> DataFrame:
@@ -37,19 +38,20 @@ def separate(batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
 def pair_by_id(batch: MicroBatch, rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs that this batch completes, with the columns of both sides."""
     joined = _half(rows, "_row").join(_half(labels, "_label"), "id", "full")
-    lone_id = f"if({_IS_PAIR}, NULL, id)"
-    joined, reach = stage_measured(joined, lowest=f"min({lone_id})", highest=f"max({lone_id})")
-    lone = joined.where(f"NOT {_IS_PAIR}")
-
-    waiting = Table(batch.rows.sparkSession, f"{batch.checkpoint}/unpaired", joined.schema).ensure()
-    earlier = waiting.read().where(F.col("id").between(reach["lowest"], reach["highest"]))
-    waiting.append_once(lone, batch.load)
-    completed = lone.alias("new").join(earlier.alias("old"), "id").select(
-        "id", *named(_row="coalesce(new._row, old._row)", _label="coalesce(new._label, old._label)")
-    )
-    return joined.unionByName(completed).where(_IS_PAIR).select("id", "_row.*", "_label.*")
+    joined, figures = stage_measured(joined, ranges=f"collect_set(if({_IS_PAIR}, NULL, {_ID_RANGE}))")
+    pairs = joined.where(_IS_PAIR)
+    if figures["ranges"]:
+        waiting = Table(batch.rows.sparkSession, f"{batch.checkpoint}/unpaired", joined.schema, _ID_RANGE)
+        # A replay starts from this copy, whatever the interrupted attempt has done to the table.
+        earlier = batch.remember("unpaired", lambda: waiting.read_partitions(figures["ranges"]))
+        met = joined.where(f"NOT {_IS_PAIR}").alias("new").join(earlier.alias("old"), "id", "full")
+        halves = named(_row="coalesce(new._row, old._row)", _label="coalesce(new._label, old._label)")
+        met = stage(met.select("id", *halves))
+        waiting.replace_partitions(met.where(f"NOT {_IS_PAIR}"), figures["ranges"])
+        pairs = pairs.unionByName(met.where(_IS_PAIR))
+    return pairs.select("id", "_row.*", "_label.*")
 
 
 def _half(side: DataFrame, name: str) -> DataFrame:
     content = ", ".join(quoted(column) for column in side.columns if column != "id")
-    return side.select("id", *named(**{name: f"struct({content})"}))
+    return side.where("id IS NOT NULL").select("id", *named(**{name: f"struct({content})"}))

@@ -10,9 +10,10 @@ from gaugeworks.models.moments import MOMENTS, Moments, collect_moments
 from gaugeworks.models.regression import FEWEST_TRAINING_ROWS, fit_moments
 from gaugeworks.models.scoring import score_with_linear_models
 from gaugeworks.operators.features import finite_rows
-from gaugeworks.operators.loading import within_range_of
+from gaugeworks.operators.loading import covering_ranges, within_ranges
 from gaugeworks.operators.readings import with_keys
 from gaugeworks.schemas import LABEL, TAG_FEATURES
+from gaugeworks.sources.database import AnyTable
 from gaugeworks.sources.dataset import local_rows
 from gaugeworks.sources.tables import Table
 from gaugeworks.streaming.labels import interleave, pair_by_id, separate, usable_labels
@@ -25,7 +26,7 @@ DAILY_MODELS = "through_date date, training_rows bigint, intercept double, weigh
 def start_error_tracking(
     rows: DataFrame,
     labels: DataFrame,
-    registry: Table,
+    registry: AnyTable,
     path: str,
     checkpoint: str,
     every: str | None = None,
@@ -55,7 +56,7 @@ def start_error_tracking(
 
 def start_incremental_fit(
     rows: DataFrame,
-    labels: Table,
+    labels: AnyTable,
     path: str,
     checkpoint: str,
     every: str | None = None,
@@ -73,7 +74,7 @@ def start_incremental_fit(
     state_schema = f"day date, {MOMENTS}"
 
     def daily_moments(batch: MicroBatch) -> DataFrame:
-        nearby = within_range_of(usable_labels(labels.read(), label), batch.rows, "id")
+        nearby = usable_labels(labels.read(), label).where(within_ranges("id", covering_ranges(batch.rows, "id")))
         days = collect_moments(batch.rows.join(nearby, "id"), "date(source_timestamp)", columns)
         for row in batch.recall("daily_moments", state_schema).collect():
             earlier = Moments.from_row(row)

@@ -19,7 +19,7 @@ TAG_MESSAGE = (
 _UTC_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
 # Each destination has the subfolder ``to-<destination>``; messages without one go to ``unrouted``.
-_BY_DESTINATION = "coalesce(concat('to-', url_encode(destination)), 'unrouted')"
+_BY_DESTINATION = "coalesce(concat('to-', destination), 'unrouted')"
 
 
 def start_forwarding(feeds: Mapping[str, DataFrame], path: str, checkpoint: str, every: str | None = None) -> StreamJob:
@@ -34,7 +34,7 @@ def start_routing(
 ) -> StreamJob:
     """Deliver each message once per rule that matches its origin (output ``deliveries``).
 
-    Every destination can be read alone, as ``read_partitions(["to-archive"])`` or straight from its subfolder.
+    Every destination can be read alone, with ``read_destination`` or straight from its subfolder.
     """
     messages = combine_feeds(feeds)
     schema = messages.select("*", *named(route_name="string(NULL)", destination="string(NULL)")).schema
@@ -46,6 +46,11 @@ def start_routing(
     return StreamJob([start_batches(messages, process, checkpoint, every)], {"deliveries": deliveries})
 
 
+def read_destination(deliveries: Table, destination: str | None) -> DataFrame:
+    """The messages that routing delivered to one destination, named as in the rules, or with None to none."""
+    return deliveries.read_partitions(["unrouted" if destination is None else f"to-{destination}"])
+
+
 def start_deduplication(messages: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamJob:
     """Append each message of an at-least-once feed once, however late a copy comes (output ``messages``).
 

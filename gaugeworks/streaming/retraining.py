@@ -16,12 +16,16 @@ from gaugeworks.operators.lookup import Lookup
 from gaugeworks.operators.quantiles import QUARTILES, approximate_quantiles
 from gaugeworks.operators.readings import with_keys
 from gaugeworks.schemas import LABEL, TAG_FEATURES
+from gaugeworks.sources.database import AnyTable
 from gaugeworks.sources.tables import Table
 from gaugeworks.streaming.labels import interleave, pair_by_id, separate, usable_labels
 from gaugeworks.streaming.runner import MicroBatch, StreamJob, start_batches
 from gaugeworks.streaming.scoring import SCORES, FollowedRegistry
 
-DEVICE_ERRORS = "device string, model_id bigint, labelled_rows bigint, scored_rows bigint, squared_error double"
+DEVICE_ERRORS = (
+    "device string, model_id bigint, labelled_rows bigint, scored_rows bigint, squared_error double, "
+    "suspect_rows bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -31,7 +35,7 @@ class RetrainingPolicy:
     A model is judged once ``rows_per_coefficient`` labelled rows per coefficient of a fit have arrived under it. It
     is replaced if it scored none of them, or if its mean squared error is above ``error_ratio`` times the error
     expected of a refit. A label whose residual lies more than ``outlier_ranges`` interquartile ranges outside its
-    device's quartiles in a batch is taken to be wrong: it would hide a stale model and spoil a refit.
+    device's quartiles in a batch is reported as suspect, and counts like any other.
     """
 
     rows_per_coefficient: int = 20
@@ -42,7 +46,7 @@ class RetrainingPolicy:
 def start_retraining(
     rows: DataFrame,
     labels: DataFrame,
-    registry: Table,
+    registry: AnyTable,
     output_dir: str,
     checkpoint: str,
     every: str | None = None,
@@ -54,7 +58,7 @@ def start_retraining(
 
     A refit covers all of the device's labelled rows so far, which are kept as one summary per device. It is
     appended to ``registry`` and scores the following batches; earlier scores stand. The output ``errors`` holds
-    the totals of the models that were current in the last batch.
+    the totals, over every labelled row, of the models that were current in the last batch.
     """
     spark = rows.sparkSession
     scores = Table(spark, f"{output_dir}/scores", f"{SCORES}, batch_number bigint").ensure()
@@ -66,13 +70,13 @@ def start_retraining(
         return merge_group_moments(earlier, group_moments(pairs, ["device"], [*features, label]), ["device"])
 
     def watch(batch: MicroBatch, pairs: DataFrame) -> DataFrame:
-        return _current_errors(batch.recall("errors", DEVICE_ERRORS), pairs, registry.read(), label)
+        marked = _with_suspects(pairs, label, policy)
+        return _current_errors(batch.recall("errors", DEVICE_ERRORS), marked, registry.read(), label)
 
     def process(batch: MicroBatch) -> None:
         new_rows, new_labels = separate(batch)
         scored = batch.remember("scored", lambda: followed.current().score(new_rows))
         pairs = pair_by_id(batch, finite_rows(scored.where("device IS NOT NULL"), features), new_labels)
-        pairs = _plausible(pairs, label, policy)
         moments, watched, first_id, _ = together(
             spark,
             lambda: batch.remember("moments", lambda: summarise(batch, pairs)),
@@ -94,15 +98,16 @@ def start_retraining(
     return StreamJob([query], {"scores": scores, "errors": errors, "registry": registry}, followed.release)
 
 
-def _plausible(pairs: DataFrame, label: str, policy: RetrainingPolicy) -> DataFrame:
-    """The pairs whose residual is in line with the others that the same model gave on that device."""
+def _with_suspects(pairs: DataFrame, label: str, policy: RetrainingPolicy) -> DataFrame:
+    """Add ``is_suspect``: whether a residual is out of line with those of the same model on that device."""
     keys = ["device", "_model"]
     pairs = pairs.select(
         "*", *named(_model="coalesce(string(model_id), '')", _residual=f"{quoted(label)} - coalesce(score, 0)")
     )
     quartiles = approximate_quantiles(pairs, keys, "_residual", QUARTILES, rank_error=0.01)
     margin = f"{literal(float(policy.outlier_ranges))} * (q3 - q1)"
-    return Lookup(quartiles, keys).join(pairs).where(f"q1 = q3 OR _residual BETWEEN q1 - {margin} AND q3 + {margin}")
+    is_suspect = f"coalesce(_residual NOT BETWEEN q1 - {margin} AND q3 + {margin}, false)"
+    return Lookup(quartiles, keys).join(pairs).select("*", *named(is_suspect=is_suspect))
 
 
 def _current_errors(earlier: DataFrame, pairs: DataFrame, registry: DataFrame, label: str) -> DataFrame:
@@ -111,6 +116,7 @@ def _current_errors(earlier: DataFrame, pairs: DataFrame, registry: DataFrame, l
         "labelled_rows": "1L",
         "scored_rows": "bigint(score IS NOT NULL)",
         "squared_error": f"power({quoted(label)} - score, 2)",
+        "suspect_rows": "bigint(is_suspect)",
     }
     return (
         pairs.select("device", "model_id", *named(**counts))

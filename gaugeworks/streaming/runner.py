@@ -8,11 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from gaugeworks import filesystem
-from gaugeworks.functions import literal, named
-from gaugeworks.sources.database import Database, storable
+from gaugeworks.sources.database import AnyTable
 from gaugeworks.sources.dataset import local_rows
-from gaugeworks.sources.tables import FORMAT_OPTIONS, Table, conform
-from gaugeworks.workspace import scratch_scope, stage
+from gaugeworks.sources.tables import FORMAT_OPTIONS, Load
+from gaugeworks.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -20,7 +19,7 @@ class StreamJob:
     """The running queries of a job and the tables that they fill."""
 
     queries: Sequence[StreamingQuery]
-    outputs: Mapping[str, Table]
+    outputs: Mapping[str, AnyTable]
     on_stop: Callable[[], None] | None = None
 
     def wait(self) -> "StreamJob":
@@ -60,9 +59,9 @@ class MicroBatch:
     checkpoint: str
 
     @property
-    def load(self) -> str:
-        """The name under which this batch is appended to a table: the same in a replay, unique otherwise."""
-        return f"{self.stream_id}-{self.number}"
+    def load(self) -> Load:
+        """The load as which this batch is appended to a table: the same in a replay, unique otherwise."""
+        return Load(self.stream_id, self.number)
 
     def remember(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Keep rows with the checkpoint, for the next batch. A replay gets the kept rows and computes nothing."""
@@ -92,11 +91,7 @@ class MicroBatch:
 
 
 def start_batches(
-    stream: DataFrame,
-    process: Callable[[MicroBatch], object],
-    checkpoint: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, process: Callable[[MicroBatch], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Call ``process`` for each micro-batch, clearing away its intermediate tables afterwards."""
 
@@ -106,7 +101,7 @@ def start_batches(
         with scratch_scope(spark):
             process(MicroBatch(rows, number, stream_id, str(checkpoint)))
 
-    return _writer(stream, checkpoint, every).outputMode(output_mode).foreachBatch(run).start()
+    return _writer(stream, checkpoint, every).foreachBatch(run).start()
 
 
 def start_file_sink(
@@ -116,35 +111,13 @@ def start_file_sink(
     return _writer(stream, checkpoint, every).start(str(path), file_format, **FORMAT_OPTIONS.get(file_format, {}))
 
 
-def start_table_sink(stream: DataFrame, table: Table, checkpoint: str, every: str | None = None) -> StreamJob:
-    """Append a stream to a typed table that may hold other rows too. The output is called ``table``."""
+def start_table_sink(stream: DataFrame, table: AnyTable, checkpoint: str, every: str | None = None) -> StreamJob:
+    """Append a stream exactly once to a folder or database table that may hold other rows too (output ``table``)."""
     table.ensure()
     query = start_batches(stream, lambda batch: table.append_once(batch.rows, batch.load), checkpoint, every)
     return StreamJob([query], {"table": table})
 
 
-def start_database_sink(
-    stream: DataFrame, database: Database, table: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Append a stream to a table of a SQL database, with the name of each row's batch in ``load_name``.
-
-    Only the first batch after a start can be a replay. It leaves out the rows that the interrupted attempt stored.
-    """
-    may_be_replay = True
-
-    def process(batch: MicroBatch) -> None:
-        nonlocal may_be_replay
-        rows = storable(batch.rows).select("*", *named(load_name=literal(batch.load)))
-        if may_be_replay:
-            database.append(rows.limit(0), table, column_types="load_name VARCHAR(64)")
-            stored = database.read_table(rows.sparkSession, table).where(f"load_name = {literal(batch.load)}")
-            rows = rows.exceptAll(stage(conform(stored, rows.schema)))
-        database.append(rows, table)
-        may_be_replay = False
-
-    return start_batches(stream, process, checkpoint, every)
-
-
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

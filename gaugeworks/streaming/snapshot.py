@@ -9,9 +9,10 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeworks.concurrency import together
-from gaugeworks.functions import literal, named, seconds
+from gaugeworks.functions import is_present, literal, named, seconds
 from gaugeworks.operators.lookback import last_per_tag, recent_value, tag_entries
 from gaugeworks.operators.ordered import with_preceding
 from gaugeworks.operators.readings import READING_ORDER, with_keys
@@ -59,43 +60,67 @@ def start_bounded_snapshot(
 
     A reading more than ``lateness_seconds`` behind its device or behind the fleet's clock goes to the output
     ``too_late``, and every other to ``wide``. History that no such other reading could still use is forgotten, so
-    the wide rows are exactly those of the unbounded job. The fleet's clock is the highest median time of any
-    earlier batch, which a few clocks that run ahead cannot move.
+    the wide rows are exactly those of the unbounded job.
 
-    The one exception is a reading dated more than ``lead_seconds`` after 99% of every batch so far. It is forgotten
-    as well, since it would otherwise stay for ever and make every further reading of its device too late.
+    The fleet's clock is a time that more than half of the remembered devices, and at least two, had reached by the
+    previous batch. One device or one small batch therefore cannot move it. It goes back only if that majority turns
+    out to be more than ``lead_seconds`` behind it.
+
+    The one exception to exactness is a reading dated more than ``lead_seconds`` ahead of the majority. It is hidden
+    from the punctual readings of its device, which it would otherwise all make too late.
     """
     spark = readings.sparkSession
     wide = _wide_table(readings, f"{output_dir}/wide", tags)
     too_late = Table(spark, f"{output_dir}/too_late", f"{_READING}, tag string, tag_value double").ensure()
 
-    def carry_on(batch: MicroBatch, known: DataFrame, earlier: DataFrame) -> None:
-        times = batch.rows.agg(
-            *named(clock="percentile_approx(source_timestamp, 0.5)", front="percentile_approx(source_timestamp, 0.99)")
-        )
-        both = times.union(earlier)
-        advanced = batch.remember("fleet_clock", lambda: both.agg(*named(clock="max(clock)", front="max(front)")))
-        clock, front = map(_time, advanced.first())
-        is_idle = _is_behind(clock, lateness_seconds + horizon_seconds)
-        is_far_ahead = f"coalesce(source_timestamp > {front} + {seconds(lead_seconds)}, false)"
-        active = known.where(f"NOT {is_idle} AND NOT {is_far_ahead}")
-        batch.remember("tag_history", lambda: last_per_tag(active, READING_ORDER, tags))
-
-    def emit(batch: MicroBatch, known: DataFrame, earlier: DataFrame) -> None:
-        rows = stage(_widen(known, tags, horizon_seconds))
-        before = earlier.first()
-        is_too_late = _is_behind(f"greatest({_time(before and before.clock)}, device_clock)", lateness_seconds)
+    def history(known: DataFrame, clock: str, edge: str) -> DataFrame:
+        active = known.where(f"NOT {_is_behind(clock, lateness_seconds + horizon_seconds)}")
+        punctual = last_per_tag(active.where(f"NOT {_is_past(edge)}"), READING_ORDER, tags)
+        # Readings from the future never fall behind the clock. They go once everything that came before them has gone.
+        ahead = active.where(_is_past(edge)).where(F.col("seq") > punctual.selectExpr("min(seq)").scalar())
+        return punctual.union(last_per_tag(ahead, READING_ORDER, tags))
+
+    def emit(batch: MicroBatch, known: DataFrame, clock: str, edge: str, any_ahead: bool) -> None:
+        rows = _widen(known.where(f"NOT {_is_past(edge, lateness_seconds)}"), tags, horizon_seconds)
+        if any_ahead:
+            ahead = _widen(known.where(_is_past(edge, -horizon_seconds)), tags, horizon_seconds)
+            rows = rows.where(f"NOT {_is_past(edge)}").union(ahead.where(_is_past(edge)))
+        rows = stage(rows)
+        is_too_late = _is_behind(f"greatest({clock}, device_clock)", lateness_seconds)
         wide.append_once(rows.where(f"NOT {is_too_late}"), batch.load)
         too_late.append_once(rows.where(is_too_late), batch.load)
 
     def process(batch: MicroBatch) -> None:
-        known, earlier = _with_history(batch), batch.recall("fleet_clock", "clock timestamp_ntz, front timestamp_ntz")
-        together(spark, lambda: carry_on(batch, known, earlier), lambda: emit(batch, known, earlier))
+        known, earlier = _with_history(batch), batch.recall("fleet_clock", "clock timestamp_ntz").first()
+        clocks = batch.remember("fleet_clock", lambda: _fleet_clocks(known, earlier and earlier.clock, lead_seconds))
+        *times, any_ahead = clocks.select("clock_before", "clock", "edge", "any_ahead").first()
+        before, after, edge = map(_time, times)
+        together(
+            spark,
+            lambda: batch.remember("tag_history", lambda: history(known, after, edge)),
+            lambda: emit(batch, known, before, edge, any_ahead),
+        )
 
     query = start_batches(_keyed(readings), process, checkpoint, every)
     return StreamJob([query], {"wide": wide, "too_late": too_late})
 
 
+def _fleet_clocks(known: DataFrame, clock: datetime | None, lead_seconds: int) -> DataFrame:
+    """One row: the fleet's clock before and after a batch, and the ``edge`` past which readings are far ahead."""
+    # A device's own clock is the time of its latest arrival, unless that stands out from its other readings.
+    own_clock = "least(max_by(source_timestamp, struct(is_new, seq)), percentile_approx(source_timestamp, 0.99))"
+    return (
+        known.where(is_present("device", "source_timestamp"))
+        .groupBy("device")
+        .agg(*named(own_clock=own_clock))
+        .agg(*named(majority="percentile_approx(own_clock, 0.5)", devices="count(*)"))
+        .withColumn("newest", known.where("is_new").selectExpr("max(source_timestamp)").scalar())
+        .select("*", *named(edge=f"least(majority + {seconds(lead_seconds)}, {_time(datetime.max)})"))
+        .select("*", *named(clock_before=f"if({_time(clock)} > edge, NULL, {_time(clock)})", any_ahead="newest > edge"))
+        .select("*", *named(clock="greatest(clock_before, if(devices > 1, majority, NULL))"))
+    )
+
+
 def _wide_table(readings: DataFrame, path: str, tags: Mapping[str, str]) -> Table:
     return Table(readings.sparkSession, path, f"{_READING}, late boolean, {doubles(*tags.values())}").ensure()
 
@@ -128,5 +153,9 @@ def _is_behind(clock: str, allowed_seconds: int) -> str:
     return f"coalesce(source_timestamp < {clock} - {seconds(allowed_seconds)}, false)"
 
 
+def _is_past(edge: str, margin_seconds: int = 0) -> str:
+    return f"coalesce(source_timestamp > {edge} + {seconds(margin_seconds)}, false)"
+
+
 def _time(value: datetime | None) -> str:
     return f"cast({literal(value)} AS timestamp_ntz)"

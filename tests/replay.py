@@ -60,6 +60,12 @@ def in_parts(table: str, parts: int = 2, rows: Sequence[tuple] | None = None) ->
     return [{table: rows[start:end]} for start, end in zip([0, *cuts], [*cuts, len(rows)])]
 
 
+def in_uneven_parts(table: str, rows: Sequence[tuple] | None = None) -> list[dict[str, Sequence[tuple]]]:
+    """Like ``in_parts``, as four deliveries of very different sizes. The third is a single row."""
+    first, second = (part[table] for part in in_parts(table, 2, rows))
+    return [{table: part} for part in (first[: len(first) // 4], first[len(first) // 4 :], second[:1], second[1:])]
+
+
 def _crash_before_commit(start: Callable[[], StreamJob]) -> None:
     for_each_batch = DataStreamWriter.foreachBatch
 

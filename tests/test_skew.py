@@ -8,14 +8,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.loading import stage_with_ids
+from gaugeworks.operators.loading import covering_ranges, stage_with_ids
 from gaugeworks.operators.lookup import Lookup
 from gaugeworks.operators.ordered import number_rows, with_preceding
 from gaugeworks.operators.quantiles import QUARTILES, exact_quantiles
 from gaugeworks.session import with_settings
 from gaugeworks.sources.dataset import local_rows
 from gaugeworks.sources.tables import Table
-from gaugeworks.streaming.redeliveries import drop_nearby_copies
+from gaugeworks.streaming.redeliveries import new_messages
+from gaugeworks.streaming.runner import MicroBatch
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -94,10 +95,22 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided):
     assert largest_share(joined, "v") < 0.1
 
 
-def test_endless_redeliveries_are_thinned_before_the_shuffle(spark):
-    messages = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS message_id")
-    expected = [(0,)] * 4 + [(number,) for number in range(30_000) if number % 3]
-    assert_same_rows(drop_nearby_copies(messages, ["message_id"]), expected)
+@pytest.mark.usefixtures("many_partitions", "no_broadcast")
+def test_endless_redeliveries_do_not_meet_in_one_task(spark, tmp_path):
+    def unseen(number, ids):
+        messages = ids.selectExpr("*", "TIMESTAMP_NTZ'2024-03-05 00:00:00' AS enqueued_at")
+        return new_messages(MicroBatch(messages, number, "stream", str(tmp_path)), messages)
+
+    unseen(0, spark.range(1, 100).toDF("message_id"))
+    fresh = unseen(1, spark.range(0, 30_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS message_id"))
+    assert_same_rows(fresh.select("message_id"), [(0,)] * 10_000 + [(n,) for n in range(100, 30_000) if n % 3])
+    assert largest_share(fresh, "message_id") < 0.1
+
+
+def test_a_stray_old_id_adds_one_narrow_range(spark):
+    ids = spark.range(10**9, 10**9 + 5000).union(spark.range(7, 8))
+    assert covering_ranges(ids, "id") == [(7, 7), (10**9, 10**9 + 4999)]
+    assert covering_ranges(spark.range(0), "id") == []
 
 
 def test_a_lookup_is_measured_uncompressed(spark):

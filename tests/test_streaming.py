@@ -4,8 +4,10 @@ import json
 import os
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from gaugeworks import schemas
@@ -13,18 +15,16 @@ from gaugeworks.operators.records import TAG_FIELDS
 from gaugeworks.plans import live, live_sql
 from gaugeworks.plans.stored import stored_table
 from gaugeworks.schemas import TAG_FEATURES
-from gaugeworks.sources.database import Database
-from gaugeworks.sources.dataset import local_rows, read_table
+from gaugeworks.sources.dataset import local_rows, read_table, stream_table
 from gaugeworks.sources.files import stream_json_lines
 from gaugeworks.sources.tables import Table
-from gaugeworks.streaming import aggregates, ingest, learning, messaging, retraining, snapshot
-from gaugeworks.streaming.runner import StreamJob, start_database_sink
+from gaugeworks.streaming import aggregates, ingest, learning, messaging, retraining, snapshot, summaries
 from gaugeworks.streaming.scoring import start_scoring
 from gaugeworks.workspace import shared_folder
 from tests import brute_force as plain
 from tests import fleet
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.replay import Replay, in_parts
+from tests.replay import Replay, in_parts, in_uneven_parts
 from tests.stored_models import linear_bytes
 
 TABLES = fleet.awkward_tables()
@@ -35,8 +35,15 @@ def replay(spark, tmp_path):
     return Replay(spark, tmp_path)
 
 
-def shuffled(table, parts=2):
-    return in_parts(table, parts, random.Random(5).sample(TABLES[table], len(TABLES[table])))
+@pytest.fixture
+def eager_compaction(monkeypatch):
+    """Compact summary tables in every second batch, which includes the one that crashes."""
+    monkeypatch.setattr(summaries, "_COMPACT_EVERY_BATCHES", 2)
+    monkeypatch.setattr(summaries, "_SPARE_FILES", 1)
+
+
+def shuffled(table):
+    return in_uneven_parts(table, random.Random(5).sample(TABLES[table], len(TABLES[table])))
 
 
 def both_feeds(replay):
@@ -65,7 +72,7 @@ def test_tag_ingest_keeps_history_and_numbers_its_rows(replay):
     paths = f"{replay.output}/forwarded", f"{replay.output}/wide"
     job = replay.run(
         lambda: ingest.start_tag_ingest(replay.stream("tag_messages"), *paths, replay.checkpoint),
-        *in_parts("tag_messages", 4),
+        *in_uneven_parts("tag_messages"),
     )
     assert_same_rows(job.read("forwarded"), TABLES["tag_messages"])
     assert_matches_sql(job.read("wide").drop("id"), live_sql.TAG_INGEST_JOB, replay.data_dir)
@@ -86,18 +93,19 @@ def expected_record_scores(data_dir):
         yield *place, device, row["source_timestamp"], model and model["id"], plain.predict(model, row)
 
 
-def test_whole_live_chain(spark, replay, awkward_dir):
+def test_whole_live_chain_scores_even_a_very_late_copy_once(spark, replay, awkward_dir):
     registry = stored_table(spark, awkward_dir, "device_models")
     job = replay.run(
         lambda: ingest.start_ingest_and_score(
             replay.stream("tag_messages"), registry, replay.output, replay.checkpoint
         ),
-        *in_parts("tag_messages"),
+        *in_uneven_parts("tag_messages"),
+        {"tag_messages": TABLES["tag_messages"][:20]},
     )
     expected = list(expected_record_scores(awkward_dir))
     assert_same_rows(job.read("scores"), expected)
     assert_same_rows(job.read("wide").select("message_id", "record_index"), [row[:2] for row in expected])
-    assert_same_rows(job.read("forwarded"), TABLES["tag_messages"])
+    assert_same_rows(job.read("forwarded"), TABLES["tag_messages"] + TABLES["tag_messages"][:20])
 
 
 def test_whole_live_chain_on_sample_tables(spark, sample_dir):
@@ -155,6 +163,18 @@ def test_routing_writes_each_destination_on_its_own(spark, replay, awkward_dir):
         assert_same_rows(alone, [row for row in rows_of(delivered) if row[4] == destination])
 
 
+@pytest.mark.parametrize("unused_rules", [0, 40], ids=["few rules", "many rules"])
+def test_any_destination_can_be_read_back_by_its_name(spark, replay, unused_rules):
+    names = ["$upstream", "a/b", "50% *", "x=y%2F"]
+    rules = [(name, f"{name}*", name) for name in names] + [("unused", "other", "other")] * unused_rules
+    replay.deliver(tag_messages=[(i, datetime(2024, 3, 5), 1, name, "{}") for i, name in enumerate([*names, None])])
+    feeds, rules = {"tag": replay.stream("tag_messages")}, local_rows(spark, rules, schemas.DATASET["hub_routes"])
+    table = messaging.start_routing(feeds, rules, replay.output, replay.checkpoint).wait().outputs["deliveries"]
+    assert table.partitions() == table.partitions_of(table.read())
+    for number, name in enumerate([*names, None]):
+        assert rows_of(messaging.read_destination(table, name).select("message_id", "route_name")) == [(number, name)]
+
+
 def test_forwarding_resumes(replay):
     for delivery in uneven_feeds():
         replay.deliver(**delivery)
@@ -181,33 +201,66 @@ def test_the_live_job_reads_replayed_messages(spark, replay):
     assert_same_rows(wide.select("message_id", "dip_data"), [(0, None), (1, 0.0), (2, None), (3, None)])
 
 
-def test_database_sink_does_not_double_a_replayed_batch(spark, replay):
-    database = Database.of_session(spark)
-    replay.run(
-        lambda: StreamJob([start_database_sink(replay.stream("setup_runs"), database, "runs", replay.checkpoint)], {}),
-        *in_parts("setup_runs"),
-    )
-    assert_same_rows(database.read_table(spark, "runs").drop("load_name"), TABLES["setup_runs"])
+def test_lines_keep_their_order_and_equal_lines_stay_apart(spark, replay):
+    values = [*range(100), *[7] * 5]
+    records = ({"ApplicationUri": "a", "DisplayName": "DipData", "Value": {"Value": value}} for value in values)
+    replay.data_dir.mkdir()
+    (replay.data_dir / "lines.json").write_text("".join(json.dumps(record) + "\r\n" for record in records))
+    paths = f"{replay.output}/forwarded", f"{replay.output}/wide", replay.checkpoint
+    wide = ingest.start_tag_ingest(stream_json_lines(spark, replay.data_dir), *paths).wait().read("wide")
+    ids, previous = zip(*sorted(rows_of(wide.select("message_id", "dip_data"))))
+    assert len(set(ids)) == len(values) and previous == (None, *values[:-1])
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_in_order(spark, replay):
+    for delivery in in_uneven_parts("tag_readings"):
+        replay.deliver(**delivery)
+    readings = stream_table(spark, replay.data_dir, "tag_readings", batch_bytes=1)
+    job = snapshot.start_event_time_snapshot(readings, replay.output, replay.checkpoint).wait()
+    assert job.queries[0].lastProgress["batchId"] == 3 and len(os.listdir(f"{replay.output}/_loads")) == 1
+    assert_matches_sql(job.read("wide"), live_sql.STREAM_EVENT_TIME_SNAPSHOT, replay.data_dir)
 
 
 @pytest.mark.parametrize(
     ("start", "deliveries", "sql"),
     [
         (messaging.start_deduplication, shuffled("tag_messages"), live_sql.STREAM_DROP_REDELIVERIES),
-        (snapshot.start_event_time_snapshot, in_parts("tag_readings", 3), live_sql.STREAM_EVENT_TIME_SNAPSHOT),
+        (snapshot.start_event_time_snapshot, in_uneven_parts("tag_readings"), live_sql.STREAM_EVENT_TIME_SNAPSHOT),
         (aggregates.start_live_pivot, shuffled("tag_readings"), live_sql.STREAM_SECOND_PIVOT),
         (aggregates.start_device_sessions, shuffled("tag_readings"), live_sql.STREAM_DEVICE_SESSIONS),
-        (aggregates.start_gateway_state, in_parts("sensor_messages")[::-1], live_sql.STREAM_GATEWAY_STATE),
+        (aggregates.start_gateway_state, shuffled("sensor_messages"), live_sql.STREAM_GATEWAY_STATE),
     ],
     ids=["redeliveries", "event-time snapshot", "pivot", "sessions", "gateway state"],
 )
-def test_job_with_one_output(replay, start, deliveries, sql):
+def test_job_with_one_output(replay, start, deliveries, sql, eager_compaction):
     (table,) = deliveries[0]
     job = replay.run(lambda: start(replay.stream(table), replay.output, replay.checkpoint), *deliveries)
     (output,) = job.outputs
     assert_matches_sql(job.read(output).select(run_sql(sql, replay.data_dir).columns), sql, replay.data_dir)
 
 
+@pytest.mark.parametrize("start", [aggregates.start_live_pivot, aggregates.start_device_sessions])
+def test_a_small_batch_writes_little_however_large_the_stored_day(replay, start, tmp_path):
+    def run(numbers):
+        replay.deliver(tag_readings=[(n, datetime(2024, 3, 5), "n", f"device {n}", "DipData", 1) for n in numbers])
+        start(replay.stream("tag_readings"), replay.output, replay.checkpoint).wait()
+        return set(tmp_path.rglob("part-*.parquet"))
+
+    before = run(range(5000))
+    after = run(range(4998, 5001))
+    assert before < after and sum(pq.read_metadata(path).num_rows for path in after - before) == 3
+
+
+def test_compaction_leaves_one_stored_row_per_key(replay, eager_compaction):
+    delivery = {"tag_readings": [(1, datetime(2024, 3, 5), "n", "a", "DipData", 1)]}
+    job = replay.run(
+        lambda: aggregates.start_live_pivot(replay.stream("tag_readings"), replay.output, replay.checkpoint),
+        *[delivery] * 4,
+    )
+    assert [pq.read_metadata(path).num_rows for path in Path(replay.output).rglob("part-*.parquet")] == [1]
+    assert rows_of(job.read("pivot").select("reading_count", "dip_data")) == [(4, 1.0)]
+
+
 def test_a_late_reading_joins_two_sessions_across_midnight(replay):
     def readings(*minutes):
         return {"tag_readings": [(m, datetime(2024, 3, 5) + timedelta(minutes=m), "n", "a", "t", 0) for m in minutes]}
@@ -221,21 +274,29 @@ def test_a_late_reading_joins_two_sessions_across_midnight(replay):
     assert rows_of(job.read("sessions")) == [("a", datetime(2024, 3, 4, 23, 57), datetime(2024, 3, 5, 0, 3), 3)]
 
 
-def test_sensor_windows_account_for_every_record(replay):
+def hours_behind(message_id):
+    """A message with a punctual and an untimed record, from long before all others."""
+    return message_id, datetime(2024, 3, 1), 1, None, '[{"timeCreated": "2024-03-01T00:00:00Z"}, {}]'
+
+
+def test_sensor_windows_account_for_every_record_in_any_order(replay, eager_compaction):
     job = replay.run(
         lambda: aggregates.start_sensor_windows(replay.stream("sensor_messages"), replay.output, replay.checkpoint),
-        *in_parts("sensor_messages"),
+        *in_uneven_parts("sensor_messages")[::-1],
+        {"sensor_messages": [hours_behind(number) for number in (-1, -2, -1)]},
     )
     assert_matches_sql(job.read("windows"), live_sql.STREAM_SENSOR_WINDOWS, replay.data_dir)
-    records = sum(len(plain.records(row[-1], {})) for row in set(TABLES["sensor_messages"]))
+    records = sum(len(plain.records(row[-1], {})) for row in set(TABLES["sensor_messages"])) + 4
     in_windows = job.read("windows").selectExpr("sum(record_count) div 2").first()[0]
     assert job.read("set_aside").count() == records - in_windows > 0
 
 
-def test_feed_balance_waits_for_the_slower_feed(replay):
+def test_feed_balance_counts_a_slow_feed_and_a_file_far_behind(replay):
     job = replay.run(
         lambda: aggregates.start_feed_balance(*both_feeds(replay).values(), replay.output, replay.checkpoint),
         *uneven_feeds(),
+        {"sensor_messages": [hours_behind(-1)]},
+        {"tag_messages": [hours_behind(-1), *TABLES["tag_messages"][:9]], "sensor_messages": [hours_behind(-1)]},
     )
     assert_matches_sql(job.read("balance"), live_sql.STREAM_FEED_BALANCE, replay.data_dir)
 
@@ -267,6 +328,43 @@ def test_bounded_snapshot_recovers_from_a_clock_that_jumps_ahead(replay):
     assert_same_rows(afterwards, [(201, False, 199.0), (202, False, 201.0)])
 
 
+def test_a_lone_reading_from_the_future_cannot_move_the_fleet_clock(spark, replay):
+    def readings(hour, devices):
+        time = datetime(2024, 3, 5, hour)
+        return {"tag_readings": [(100 * hour + n, time, "n", f"d{n}", "DipData", hour) for n in devices]}
+
+    def stray(seq):
+        return {"tag_readings": [(seq, datetime(2099, 1, 1), "n", "stray", "DipData", 0)]}
+
+    job = replay.run(
+        lambda: snapshot.start_bounded_snapshot(replay.stream("tag_readings"), replay.output, replay.checkpoint),
+        stray(0), readings(1, range(20)), stray(150), readings(2, range(15)), readings(5, range(12)),
+    )
+    assert job.read("too_late").isEmpty() and job.read("wide").where("NOT late").count() == 49
+    remembered = spark.read.parquet(f"{replay.checkpoint}/carried/tag_history/even")
+    assert_same_rows(remembered.select("device"), [(f"d{n}",) for n in range(12)])
+
+
+def test_only_halves_without_a_partner_wait(spark, replay):
+    registry = Table(spark, f"{replay.output}/registry", schemas.DEVICE_MODELS)
+    registry.append(local_rows(spark, [(1, linear_bytes({}), None, "a", "linear")], schemas.DEVICE_MODELS))
+
+    def delivery(row_ids, label_ids):
+        rows = [(number, datetime(2024, 3, 5), None, "a", 0, 0, 0) for number in row_ids]
+        return {"tag_features": rows, "tag_labels": [(number, 1.0) for number in label_ids]}
+
+    def start():
+        streams = replay.stream("tag_features"), replay.stream("tag_labels")
+        return learning.start_error_tracking(*streams, registry, f"{replay.output}/errors", replay.checkpoint)
+
+    far = 10**9
+    job = replay.run(
+        start, delivery([1, 2, 3], []), delivery([far], [2]), delivery([], [far]), delivery([far + 1], [1, far + 2])
+    )
+    assert rows_of(job.read("errors").select("scored_rows")) == [(3,)]
+    assert_same_rows(spark.read.parquet(f"{replay.checkpoint}/unpaired").select("id"), [(3,), (far + 1,), (far + 2,)])
+
+
 def test_error_tracking_pairs_rows_and_labels_in_any_order(spark, replay, awkward_dir):
     registry = stored_table(spark, awkward_dir, "device_models")
 
@@ -274,7 +372,7 @@ def test_error_tracking_pairs_rows_and_labels_in_any_order(spark, replay, awkwar
         streams = replay.stream("tag_features"), replay.stream("tag_labels")
         return learning.start_error_tracking(*streams, registry, replay.output, replay.checkpoint)
 
-    deliveries = [rows | labels for rows, labels in zip(shuffled("tag_features", 3), in_parts("tag_labels", 3))]
+    deliveries = [rows | labels for rows, labels in zip(shuffled("tag_features"), in_parts("tag_labels", 4))]
     assert_matches_sql(replay.run(start, *deliveries).read("errors"), live_sql.STREAM_MODEL_ERROR, awkward_dir)
 
 
@@ -331,3 +429,16 @@ def test_retraining_replaces_only_the_models_that_fall_behind(spark, replay):
     assert [row[0] for row in scores] == list(range(900))
     assert {row[1:3] for row in scores[:600]} == {("good", 1), ("stale", 2), ("new", None)}
     assert np.mean([(row[3] - label) ** 2 for row, (_, label) in zip(scores[600:], labels[600:])]) < 1.4
+
+
+def test_a_model_that_is_wrong_on_a_fifth_of_its_rows_shows_it_and_is_replaced(spark, replay):
+    registry = Table(spark, f"{replay.output}/registry", schemas.DEVICE_MODELS)
+    registry.append(local_rows(spark, [(1, linear_bytes({}, intercept=0), None, "a", "linear")], schemas.DEVICE_MODELS))
+    spikes = 200.0 * (np.arange(1000) % 5 == 0)
+    labels = spikes + np.random.default_rng(6).normal(size=1000)
+    rows = [(number, None, None, "a", 0, spike, 0) for number, spike in enumerate(spikes)]
+    replay.deliver(tag_features=rows, tag_labels=list(enumerate(labels)))
+    streams = replay.stream("tag_features"), replay.stream("tag_labels")
+    job = retraining.start_retraining(*streams, registry, replay.output, replay.checkpoint).wait()
+    (errors,) = job.read("errors").collect()
+    assert errors[2:] == pytest.approx((1000, 1000, labels @ labels, 200)) and registry.read().count() == 2
