@@ -18,7 +18,7 @@ class Field(NamedTuple):
     """Where in a record a value lies, as dotted member names, and how it is read."""
 
     path: str
-    kind: Literal["text", "number", "time"]
+    kind: Literal["text", "number", "time", "boolean"]
 
     def inside(self, record: str) -> str:
         """The field's member of a struct, or its members of an array of structs."""
@@ -68,6 +68,8 @@ class Records:
         text = field.inside(record)
         if field.kind == "text":
             return f"if(_respelled IS NULL, {text}, {json_word(field.inside(f'get(_respelled, {index})'))})"
+        if field.kind == "boolean":
+            return f"if({text} IN ('true', 'false') AND {self.is_boolean(name, index)}, {text} = 'true', NULL)"
         return parse_number(text) if field.kind == "number" else parse_time(text)
 
     def is_boolean(self, name: str, index: str) -> str:

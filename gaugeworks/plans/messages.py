@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeworks.functions import name_key, named, seconds_between
+from gaugeworks.functions import is_present, name_key, named, newest, seconds_between
 from gaugeworks.jobs.loading import load_tag_messages, quarantine_messages
 from gaugeworks.operators.documents import explode_members, with_path_values
 from gaugeworks.operators.lookback import asof_join
 from gaugeworks.operators.quantiles import exact_quantiles
+from gaugeworks.operators.readings import with_keys
 from gaugeworks.operators.records import (
     SENSOR_FIELDS,
     TAG_FIELDS,
@@ -17,6 +18,7 @@ from gaugeworks.operators.records import (
     explode_records,
 )
 from gaugeworks.operators.routing import route_messages
+from gaugeworks.operators.states import state_periods
 from gaugeworks.operators.validation import with_record_flag
 from gaugeworks.plans.stored import job_path
 from gaugeworks.schemas import LOOKBACK_SECONDS, SENSOR_MEASURES
@@ -146,6 +148,21 @@ def messages_by_schema_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def boolean_state_periods(spark: SparkSession, data_dir: str, gap_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """The on/off signals in the tag messages as periods of constant state per device and node."""
+    fields = {name: TAG_FIELDS[name] for name in ("application_uri", "node_id", "source_timestamp")}
+    fields["state"] = TAG_FIELDS["tag_value"]._replace(kind="boolean")
+    messages = read_table(spark, data_dir, "tag_messages", spread=True).select("message_id", "payload")
+    # Only a payload that spells a boolean needs to be parsed.
+    records = explode_records(messages.where("contains(payload, 'true') OR contains(payload, 'false')"), fields)
+    signals = (
+        with_keys(records.where(is_present("state", "source_timestamp", "application_uri", "node_id")))
+        .groupBy("source_timestamp", "device", "node")
+        .agg(*named(state=f"{newest(['message_id', 'record_index'], 'state')}.state"))
+    )
+    return state_periods(signals, ["device", "node"], "source_timestamp", "state", gap_seconds)
+
+
 def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many deliveries each routing rule matches, with 0 for a dead rule and one row for those that none matches."""
     origins = (

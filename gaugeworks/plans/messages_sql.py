@@ -116,3 +116,24 @@ ROUTE_TRAFFIC = f"""
     SELECT route_name, destination, count(message_id) AS delivery_count, count(DISTINCT origin) AS origin_count,
         max(enqueued_at) AS last_seen
     FROM {ROUTED_DELIVERIES} FULL JOIN hub_routes USING (route_name, destination) GROUP BY ALL"""
+
+BOOLEAN_STATE_PERIODS = f"""
+    WITH signals AS (
+        SELECT lower(rtrim(application_uri, ' ')) AS device, lower(rtrim(node_id, ' ')) AS node, source_timestamp AS t,
+            last((record ->> '$.Value.Value') = 'true' ORDER BY message_id, record_index) AS state
+        FROM {tag_records(DISTINCT_TAG_MESSAGES)}
+        WHERE json_type(record, '$.Value.Value') = 'BOOLEAN' AND application_uri || node_id || t IS NOT NULL
+        GROUP BY ALL
+    ), marked AS (
+        SELECT *, coalesce(state != lag(state) OVER w OR t > lag(t) OVER w + INTERVAL 180 SECOND, true) AS starts
+        FROM signals WINDOW w AS (PARTITION BY device, node ORDER BY t)
+    ), periods AS (
+        SELECT device, node, period, state, min(t) AS period_start, max(t) AS last_time, count(*) AS reading_count
+        FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY device, node ORDER BY t) AS period FROM marked)
+        GROUP BY ALL
+    )
+    SELECT device, node, period_start,
+        if(next_start <= last_time + INTERVAL 180 SECOND, next_start, last_time) AS period_end, state, reading_count,
+        (epoch_us(period_end) - epoch_us(period_start)) / 1e6 AS duration_seconds
+    FROM (
+        SELECT *, lead(period_start) OVER (PARTITION BY device, node ORDER BY period) AS next_start FROM periods)"""

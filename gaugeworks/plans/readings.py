@@ -29,6 +29,7 @@ from gaugeworks.operators.lookup import Lookup
 from gaugeworks.operators.ordered import with_preceding
 from gaugeworks.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
 from gaugeworks.operators.readings import READING_ORDER, is_tag, placed_readings, with_keys
+from gaugeworks.operators.resampling import resample_tags
 from gaugeworks.plans.stored import job_path, stored_copy
 from gaugeworks.schemas import LOOKBACK_SECONDS, TRACKED_TAGS
 from gaugeworks.sources.dataset import read_table
@@ -232,3 +233,10 @@ def approx_active_devices(spark: SparkSession, data_dir: str, job_dir: str | Non
         .where("reading_count > 0")
         .select(*named(grain=grain, period_start="coalesce(hour_start, day_start)"), "reading_count", "device_estimate")
     )
+
+
+def tag_grid_resample(
+    spark: SparkSession, data_dir: str, step_seconds: int = 5, horizon_seconds: int = LOOKBACK_SECONDS
+) -> DataFrame:
+    """The tracked tags on one regular grid per device, each value held for at most the horizon."""
+    return resample_tags(read_table(spark, data_dir, "tag_readings"), TRACKED_TAGS, step_seconds, horizon_seconds)

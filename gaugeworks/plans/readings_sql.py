@@ -101,3 +101,13 @@ LOOKBACK_HORIZON_SWEEP = f"""
         WINDOW earlier AS (
             PARTITION BY device ORDER BY source_timestamp, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
     GROUP BY ALL"""
+
+TAG_GRID_RESAMPLE = f"""
+    SELECT device, grid_time,
+        {per_tag("last(tag_value ORDER BY source_timestamp, seq) FILTER (tag = '{tag}') AS {column}")}
+    FROM (
+        SELECT *, unnest(generate_series(
+            time_bucket(INTERVAL 5 SECOND, source_timestamp), source_timestamp + INTERVAL 180 SECOND, INTERVAL 5 SECOND
+        )) AS grid_time
+        FROM {PLACED_READINGS} WHERE {_IS_TRACKED})
+    WHERE grid_time >= source_timestamp GROUP BY ALL"""
