@@ -1,5 +1,6 @@
 """Stored tables, and the batch jobs' promises about reruns and interruptions."""
 
+from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from gaugeworks import filesystem, schemas
 from gaugeworks.concurrency import together
 from gaugeworks.jobs.loading import append_pivoted_readings, load_new_readings, load_tag_messages, quarantine_messages
 from gaugeworks.jobs.maintenance import SNAPSHOTS, backfill_day, rebuild_hourly_rollup
+from gaugeworks.jobs.retention import apply_retention
 from gaugeworks.jobs.setup import TABLES, run_setup
 from gaugeworks.session import broadcast_limit, build_session
 from gaugeworks.sources.database import Database
@@ -43,15 +45,15 @@ def test_replace_refuses_a_folder_that_is_no_table(spark, tmp_path):
 
 def test_a_load_interrupted_while_publishing_is_finished_not_repeated(spark, tmp_path, monkeypatch):
     table = Table(spark, tmp_path / "t", "id bigint", "string(id % 3)").ensure()
-    publish = filesystem.publish
+    move = filesystem._move
 
-    def fail_after_one_partition(session, source, target):
-        if "part=" in source and any(Path(table.path).glob("part=*")):
+    def fail_after_one_partition(*places):
+        if not places[-1].startswith("part=0"):
             raise OSError("lost the connection")
-        publish(session, source, target)
+        move(*places)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(filesystem, "publish", fail_after_one_partition)
+        patch.setattr(filesystem, "_move", fail_after_one_partition)
         table.append_once(spark.range(9), "first")
     assert table.read().count() == 3
     table.append_once(spark.range(9), "first").append_once(spark.range(99), "first")
@@ -172,3 +174,51 @@ def test_rollup_rerun_replaces_the_table(spark, tmp_path):
             local_rows(spark, [(1, time, "n", "a", "t", 2.0)], schemas.READINGS), tmp_path / "t"
         )
     assert rows_of(table.read()) == [("a", "t", NOON, 1, 1, 2.0, 2.0, 2.0, 2.0)]
+
+
+@pytest.fixture
+def tiers(spark, tmp_path):
+    """A live table of three days and some rows without a time, stored in three appends, and an empty archive."""
+    live, archive = (Table(spark, tmp_path / name, "seq long, t timestamp_ntz", by_day("t")) for name in "ab")
+    times = datetime(2000, 1, 1), datetime(2024, 3, 4, 23, 59, 59), datetime(2024, 3, 5), None
+    for part in range(3):
+        live.append(local_rows(spark, [(10 * n + part, time) for n, time in enumerate(times)], live.schema))
+    return live, archive
+
+
+def stored_numbers(*tables) -> list[list[int]]:
+    return [sorted(row.seq for row in table.read().collect()) for table in tables]
+
+
+def test_retention_archives_compacts_and_then_leaves_things_alone(spark, tiers, tmp_path):
+    live, archive = tiers
+    assert rows_of(apply_retention(*tiers, date(2024, 3, 5))) == [
+        ("archive", "2000-01-01", 0, 0, 3, 1), ("archive", "2024-03-04", 0, 0, 3, 1),
+        ("live", "2000-01-01", 3, 3, 0, 0), ("live", "2024-03-04", 3, 3, 0, 0),
+        ("live", "2024-03-05", 3, 3, 3, 1), ("live", "none", 3, 3, 3, 1),
+    ]
+    files = data_files(tmp_path)
+    apply_retention(*tiers, date(2024, 3, 5))
+    assert data_files(tmp_path) == files
+    live.append(local_rows(spark, [(13, datetime(2024, 3, 4))], live.schema))
+    assert ("archive", "2024-03-04", 3, 1, 4, 1) in rows_of(apply_retention(*tiers, date(2024, 3, 5)))
+    assert stored_numbers(*tiers) == [[20, 21, 22, 30, 31, 32], [0, 1, 2, 10, 11, 12, 13]]
+
+
+def test_retention_survives_a_stop_after_each_step(tiers, monkeypatch):
+    def stop_after(step):
+        def stopping(spark, path, *arguments):
+            step(spark, path, *arguments)
+            if (path, *arguments[:1]) not in stops:
+                stops.add((path, *arguments[:1]))
+                raise OSError("stopped")
+
+        return stopping
+
+    stops, report = set(), None
+    for name in ("touch", "move_files"):
+        monkeypatch.setattr(filesystem, name, stop_after(getattr(filesystem, name)))
+    while report is None:
+        with suppress(OSError):
+            report = apply_retention(*tiers, date(2024, 3, 5))
+    assert len(stops) >= 7 and stored_numbers(*tiers) == [[20, 21, 22, 30, 31, 32], [0, 1, 2, 10, 11, 12]]
