@@ -7,10 +7,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from gaugeworks.plans import configuration, features, live, messages, monitoring, readings, scoring, training
-from gaugeworks.session import build_session
+from gaugeworks.plans import configuration, databases, features, live, messages, monitoring, readings, scoring, training
+from gaugeworks.session import BATCH_BYTES_SETTING, build_session
 
-_TOPICS = (messages, configuration, readings, features, training, scoring, monitoring, live)
+_TOPICS = (messages, configuration, readings, features, training, scoring, monitoring, live, databases)
 
 # How an option's text becomes a value, by the annotation of the query's parameter.
 _PARSERS = {
@@ -43,6 +43,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder that holds the tables as <name>.parquet")
         command.add_argument("--output", help="a new folder for the result as Parquet; by default its top is shown")
+        if query.__module__ in (live.__name__, databases.__name__):
+            command.add_argument("--batch-bytes", help="the most input that a stream takes at once, such as 512m")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
             option = f"--{parameter.name.replace('_', '-')}"
             if parameter.annotation is bool:
@@ -57,7 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the query that the command line names."""
     options = vars(build_parser().parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
-    result = query(build_session(f"gaugeworks {query.__name__}"), **options)
+    settings = {BATCH_BYTES_SETTING: size} if (size := options.pop("batch_bytes", None)) else {}
+    result = query(build_session(f"gaugeworks {query.__name__}", settings), **options)
     if output:
         result.write.parquet(output)
     else:

@@ -66,14 +66,14 @@ def _field(value: object, path: str, kind: str) -> object:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
-def widen(readings: Sequence[dict], clock: str) -> list[dict]:
+def widen(readings: Sequence[dict], clock: str, tags: Mapping = TRACKED_TAGS, horizon: int = 180) -> list[dict]:
     """Readings, given in order, with each tracked tag's previous value on their device."""
     seen, wide = {}, []
     for reading in readings:
         device, values = key(reading["application_uri"]), {}
-        for tag, column in TRACKED_TAGS.items():
+        for tag, column in tags.items():
             earlier = seen.get((device, key(tag)))
-            is_recent = earlier and device is not None and (reading[clock] - earlier[clock]).total_seconds() <= 180
+            is_recent = earlier and device is not None and (reading[clock] - earlier[clock]).total_seconds() <= horizon
             values[column] = earlier["tag_value"] if is_recent else None
         seen[device, key(reading["display_name"])] = reading
         wide.append(reading | values)

@@ -27,6 +27,6 @@ def test_batch_query_on_awkward_rows(spark, awkward_dir, query, sql):
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
-@pytest.mark.parametrize(("query", "sql"), stated_in_sql("live"))
+@pytest.mark.parametrize(("query", "sql"), stated_in_sql("live", "databases"))
 def test_streaming_query_on_sample_tables(spark, sample_dir, query, sql):
     assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
