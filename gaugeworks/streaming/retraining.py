@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from gaugeworks.concurrency import together
 from gaugeworks.functions import literal, named, quoted
+from gaugeworks.models.linear import prediction_from, with_parameters
 from gaugeworks.models.moments import MOMENTS, group_moments, merge_group_moments
 from gaugeworks.models.registry import current_models
 from gaugeworks.models.regression import fit_groups
@@ -21,6 +22,7 @@ from gaugeworks.sources.tables import Table
 from gaugeworks.streaming.labels import interleave, pair_by_id, separate, usable_labels
 from gaugeworks.streaming.runner import MicroBatch, StreamJob, start_batches
 from gaugeworks.streaming.scoring import SCORES, FollowedRegistry
+from gaugeworks.workspace import stage_measured
 
 DEVICE_ERRORS = (
     "device string, model_id bigint, labelled_rows bigint, scored_rows bigint, squared_error double, "
@@ -33,14 +35,19 @@ class RetrainingPolicy:
     """When a device's model is replaced.
 
     A model is judged once ``rows_per_coefficient`` labelled rows per coefficient of a fit have arrived under it. It
-    is replaced if it scored none of them, or if its mean squared error is above ``error_ratio`` times the error
-    expected of a refit. A label whose residual lies more than ``outlier_ranges`` interquartile ranges outside its
-    device's quartiles in a batch is reported as suspect, and counts like any other.
+    is replaced by a least-squares refit if it scored none of them, or if its mean squared error is above
+    ``error_ratio`` times the error expected of that refit. Every labelled row counts in full in both.
+
+    A label whose residual lies more than ``outlier_ranges`` interquartile ranges outside its device's quartiles in a
+    batch is reported as suspect. A few such labels can inflate both errors and so hide a stale model. A model that
+    passes is therefore still replaced if the refit is closer on clearly more of a batch's rows, by ``lead_deviations``
+    standard deviations of chance. In that case the refit first takes one Huber step, which limits their pull.
     """
 
     rows_per_coefficient: int = 20
     error_ratio: float = 1.5
     outlier_ranges: float = 3.0
+    lead_deviations: float = 4.0
 
 
 def start_retraining(
@@ -70,8 +77,8 @@ def start_retraining(
         return merge_group_moments(earlier, group_moments(pairs, ["device"], [*features, label]), ["device"])
 
     def watch(batch: MicroBatch, pairs: DataFrame) -> DataFrame:
-        marked = _with_suspects(pairs, label, policy)
-        return _current_errors(batch.recall("errors", DEVICE_ERRORS), marked, registry.read(), label)
+        fenced = _with_fences(pairs, label, policy)
+        return _current_errors(batch.recall("errors", DEVICE_ERRORS), fenced, registry.read(), label)
 
     def process(batch: MicroBatch) -> None:
         new_rows, new_labels = separate(batch)
@@ -84,10 +91,13 @@ def start_retraining(
             lambda: next_id(registry),
             lambda: scores.append_once(scored.select("*", *named(batch_number=literal(batch.number))), batch.load),
         )
-        replacements = _replacements(watched, moments, features, policy)
+
+        def replacements() -> DataFrame:
+            return stage_with_ids(_replacements(watched, moments, pairs, features, label, policy), first_id)[0]
+
         numbered, _ = together(
             spark,
-            lambda: batch.remember("replacements", lambda: stage_with_ids(replacements, first_id)[0]),
+            lambda: batch.remember("replacements", replacements),
             lambda: errors.replace(watched),
         )
         # The registry changes last, so a replay finds each step before it remembered or the registry unchanged.
@@ -98,16 +108,16 @@ def start_retraining(
     return StreamJob([query], {"scores": scores, "errors": errors, "registry": registry}, followed.release)
 
 
-def _with_suspects(pairs: DataFrame, label: str, policy: RetrainingPolicy) -> DataFrame:
-    """Add ``is_suspect``: whether a residual is out of line with those of the same model on that device."""
+def _with_fences(pairs: DataFrame, label: str, policy: RetrainingPolicy) -> DataFrame:
+    """Add ``_residual``, and as ``_fenced`` the same held within the usual range of that model on that device."""
     keys = ["device", "_model"]
     pairs = pairs.select(
         "*", *named(_model="coalesce(string(model_id), '')", _residual=f"{quoted(label)} - coalesce(score, 0)")
     )
     quartiles = approximate_quantiles(pairs, keys, "_residual", QUARTILES, rank_error=0.01)
     margin = f"{literal(float(policy.outlier_ranges))} * (q3 - q1)"
-    is_suspect = f"coalesce(_residual NOT BETWEEN q1 - {margin} AND q3 + {margin}, false)"
-    return Lookup(quartiles, keys).join(pairs).select("*", *named(is_suspect=is_suspect))
+    fenced = f"least(greatest(_residual, q1 - {margin}), q3 + {margin})"
+    return Lookup(quartiles, keys).join(pairs).select("*", *named(_fenced=fenced))
 
 
 def _current_errors(earlier: DataFrame, pairs: DataFrame, registry: DataFrame, label: str) -> DataFrame:
@@ -116,7 +126,7 @@ def _current_errors(earlier: DataFrame, pairs: DataFrame, registry: DataFrame, l
         "labelled_rows": "1L",
         "scored_rows": "bigint(score IS NOT NULL)",
         "squared_error": f"power({quoted(label)} - score, 2)",
-        "suspect_rows": "bigint(is_suspect)",
+        "suspect_rows": "bigint(_fenced != _residual)",
     }
     return (
         pairs.select("device", "model_id", *named(**counts))
@@ -130,17 +140,40 @@ def _current_errors(earlier: DataFrame, pairs: DataFrame, registry: DataFrame, l
 
 
 def _replacements(
-    errors: DataFrame, moments: DataFrame, features: Sequence[str], policy: RetrainingPolicy
+    errors: DataFrame,
+    moments: DataFrame,
+    pairs: DataFrame,
+    features: Sequence[str],
+    label: str,
+    policy: RetrainingPolicy,
 ) -> DataFrame:
     """Registry rows, without ids, for the devices whose refit promises clearly less error than their model."""
     coefficients = len(features) + 1
     judged = errors.where(f"labelled_rows >= {max(policy.rows_per_coefficient, 2) * coefficients}")
-    refits = fit_groups(moments.join(judged, "device", "left_semi"), ["device"], features)
+    refits = fit_groups(moments.join(judged, "device", "left_semi"), ["device"], features).join(judged, "device")
     # Akaike's final prediction error: the training error, corrected for the number of fitted coefficients.
     expected = f"mse * (training_rows + {coefficients}) / (training_rows - {coefficients})"
+    fails = f"scored_rows = 0 OR squared_error > scored_rows * {literal(float(policy.error_ratio))} * {expected}"
+    verdicts = named(fails=fails, in_doubt=f"NOT ({fails}) AND suspect_rows > 0", model_format="'linear'")
+    refits, figures = stage_measured(refits.select("*", *verdicts), in_doubt="count_if(in_doubt)")
+    chosen = refits.where("fails")
+    if figures["in_doubt"]:
+        tempered = _tempered_refits(refits.where("in_doubt"), pairs, features, label, policy)
+        chosen = chosen.unionByName(refits.drop("model_data").join(tempered, "device"))
     description = "concat('Retrained on ', training_rows, ' live rows')"
-    return (
-        refits.join(judged, "device")
-        .where(f"scored_rows = 0 OR squared_error > scored_rows * {literal(float(policy.error_ratio))} * {expected}")
-        .select("model_data", *named(application_uri="device", model_format="'linear'", description=description))
-    )
+    return chosen.select("model_data", "model_format", *named(application_uri="device", description=description))
+
+
+def _tempered_refits(
+    refits: DataFrame, pairs: DataFrame, features: Sequence[str], label: str, policy: RetrainingPolicy
+) -> DataFrame:
+    """``model_data`` after one Huber step, for each ``device`` whose refit is clearly closer on a batch's pairs."""
+    keys, target = ["device", "model_id"], quoted(label)
+    rivals = Lookup(with_parameters(refits, features).select(*keys, "parameters"), keys)
+    scores = named(_current="score", score=prediction_from("parameters", features))
+    compared = rivals.join(pairs, "inner").select("id", *keys, *map(quoted, features), target, *scores)
+    lead = f"sum(sign(abs({target} - _current) - abs({target} - score))) / sqrt(count(*))"
+    leaders = compared.groupBy("device").agg(*named(lead=lead)).where(f"lead > {literal(policy.lead_deviations)}")
+    tempered = _with_fences(compared, label, policy).select("*", *named(_tempered="score + _fenced"))
+    moments = group_moments(tempered, ["device"], [*features, "_tempered"]).join(leaders, "device", "left_semi")
+    return fit_groups(moments, ["device"], features).select("device", "model_data")
