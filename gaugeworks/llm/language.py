@@ -17,16 +17,13 @@ from gaugeworks.functions import quoted
 from gaugeworks.llm.arrays import log_sum_exp
 from gaugeworks.llm.columns import fields_from, text_of, with_fields
 from gaugeworks.llm.ngrams import ALPHABET_SIZE, HELD_OUT, CharacterModels, collect_models, count_ngrams, kneser_ney
-from gaugeworks.llm.words import WordSplitter
+from gaugeworks.llm.words import fold
 
 UNDETERMINED = "und"
 
 _SHARPNESS_CHOICES = tuple(2.0**power for power in range(-5, 2))
 _STEPS_PER_BIT = 50
 
-# Letters, and the marks that many scripts write vowels with.
-_words = WordSplitter("LM")
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -38,7 +35,7 @@ class LanguageModel:
 
     def identify(self, texts: Sequence[str]) -> dict[str, Sequence]:
         """The columns that ``identify_language`` adds."""
-        texts = list(map(_letters, texts))
+        texts = _letters(texts)
         known = np.array([bool(text and self.models.labels) for text in texts])
         names = np.full(len(texts), UNDETERMINED, object)
         scores, lowest, rejected = np.zeros(len(texts)), np.zeros(len(texts)), ~known
@@ -98,10 +95,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return with_fields(docs, fields_from(model.identify, schema, text_of(text_col)))
 
 
-def _letters(text: str) -> str:
-    """The text's words, joined by single spaces; empty if it has no letter."""
-    words = " ".join(_words(text))
-    return words if any(map(str.isalpha, words)) else ""
+def _letters(texts: Sequence[str]) -> list[str]:
+    """Each text's words, joined by single spaces; empty if it has no letter. Many scripts write vowels as marks."""
+    return [" ".join(text.split()) if any(map(str.isalpha, text)) else "" for text in fold(texts, "LM")]
 
 
 def _log_shares(entropies: np.ndarray, texts: Sequence[str], sharpness: float) -> np.ndarray:
@@ -115,7 +111,7 @@ def _summarise(held_out: DataFrame, models: CharacterModels) -> list:
     columns = {label: column for column, label in enumerate(models.labels)}
 
     def assess(texts: list[str], labels: list[str]) -> dict[str, Sequence]:
-        texts = list(map(_letters, texts))
+        texts = _letters(texts)
         entropies = models.cross_entropies(texts)
         own = np.arange(len(texts)), [columns[label] for label in labels]
         shares = np.column_stack([_log_shares(entropies, texts, choice)[own] for choice in _SHARPNESS_CHOICES])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import named
 from gaugeworks.llm.columns import chunks
+from gaugeworks.llm.words import code_points
 from gaugeworks.sources.dataset import local_rows
 from gaugeworks.workspace import stage
 
@@ -76,7 +77,7 @@ class CharacterModels:
             yield result
 
 
-def count_ngrams(examples: DataFrame, order: int, prepare: Callable[[str], str] = str) -> DataFrame:
+def count_ngrams(examples: DataFrame, order: int, prepare: Callable[[list[str]], list[str]] = list) -> DataFrame:
     """From ``label`` and ``text``: the ``count`` of each ``gram`` of ``order`` characters per label and model.
 
     Every whole text is counted, after ``prepare``; one that comes out empty is passed over. Tasks add up their own
@@ -87,9 +88,9 @@ def count_ngrams(examples: DataFrame, order: int, prepare: Callable[[str], str]
         for batch in batches:
             parts = []
             for chunk in chunks(batch["text"]):
-                groups = defaultdict(list)
-                for label, held_out, text in zip(*batch[chunk].to_pydict().values()):
-                    if text := prepare(text):
+                groups, rows = defaultdict(list), batch[chunk].to_pydict()
+                for label, held_out, text in zip(rows["label"], rows["held_out"], prepare(rows["text"])):
+                    if text:
                         groups[label, held_out].append(text)
                 for (label, held_out), texts in groups.items():
                     for windows in _windows(texts, order):
@@ -165,7 +166,7 @@ def _models(table: pa.Table, order: int) -> CharacterModels:
     for label in models.labels:
         rows = table.filter(pc.equal(table["label"], label))
         # Leading zeros do not change a hash, so n-grams of all lengths fit one matrix.
-        grams = _code_points("".join(gram.rjust(order, "\0") for gram in rows["gram"].to_pylist())).reshape(-1, order)
+        grams = code_points("".join(gram.rjust(order, "\0") for gram in rows["gram"].to_pylist())).reshape(-1, order)
         keys, weights = _hashes(grams), rows["weight"].to_numpy()
         ranking = np.argsort(keys)
         contexts, places = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
@@ -174,10 +175,6 @@ def _models(table: pa.Table, order: int) -> CharacterModels:
     return models
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4")
-
-
 def _hashes(grams: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(grams), np.uint64)
     for points in grams.T:
@@ -192,7 +189,7 @@ class _Windows:
     def __init__(self, owners: list[int], pieces: list[str], order: int):
         lengths = np.array([len(piece) - order + 1 for piece in pieces])
         self.owners, self.starts = owners, np.cumsum(lengths) - lengths
-        everywhere = sliding_window_view(_code_points("".join(pieces)), order)
+        everywhere = sliding_window_view(code_points("".join(pieces)), order)
         within_pieces = np.arange(lengths.sum()) + np.repeat(np.arange(len(pieces)) * (order - 1), lengths)
         encoded = pa.array(_hashes(everywhere)[within_pieces]).dictionary_encode()
         self.codes = encoded.indices.to_numpy()

@@ -7,12 +7,9 @@ Features are damped counts of words and word beginnings. Their weights are never
 cancel abusive ones. Only a text's length counts in its favour, since long texts hold more chance matches.
 """
 
-import math
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, partial, reduce
-from itertools import chain
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +21,12 @@ from gaugeworks.functions import literal, named, quoted
 from gaugeworks.llm.arrays import sigmoid
 from gaugeworks.llm.columns import chunks, fields_from, text_of, with_fields
 from gaugeworks.llm.fitting import SparseRows, bounded_sample, minimise
-from gaugeworks.llm.words import WordSplitter
+from gaugeworks.llm.words import fold
 from gaugeworks.workspace import stage_measured
 
 _STEM_LENGTHS = (3, 4, 5, 6)
 _RIDGE = 0.02
 
-_words = WordSplitter("LMN")
-
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -45,10 +40,9 @@ class SeverityModel:
     def assess(self, texts: Sequence[str]) -> dict[str, Sequence]:
         """The columns that ``score_toxicity`` adds, apart from the verdict."""
         features = _features(texts, list(self.weights))
-        weights = np.array([*self.weights.values(), self.length_weight])
-        scores = np.array([weights[columns] @ values for columns, values in zip(*features.values())])
+        scores = features.times(np.array([*self.weights.values(), self.length_weight]))
         # The length is always a feature. With nothing else there is no sign of toxicity.
-        scores[[len(columns) == 1 for columns in features["columns"]]] = -np.inf
+        scores[np.bincount(features.rows) == 1] = -np.inf
         above = sigmoid(scores[:, None] - self.thresholds)
         return {
             "severity": self.grades[0] + above @ np.diff(self.grades),
@@ -89,13 +83,8 @@ def fit_severity(
     terms = _telling_terms(examples, figures["size"], figures["share"], max_terms) if figures["size"] else []
     if not terms:
         return SeverityModel(np.zeros(1, np.int32), np.zeros(0), {}, 0.0)
-    fields = fields_from(partial(_features, terms=terms), "columns array<int>, values array<float>", F.col("text"))
-    table = with_fields(examples, fields).selectExpr("xxhash64(text) AS draw", "grade", "columns", "values").toArrow()
-    table = table.sort_by("draw").combine_chunks()
-    entries = pc.list_parent_indices(table["columns"]), *map(pc.list_flatten, (table["columns"], table["values"]))
-    features = SparseRows(*(part.to_numpy() for part in entries), (len(table), len(terms) + 1))
-
-    grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
+    features, given = _collect_features(examples, terms)
+    grades, ranks = np.unique(given, return_inverse=True)
     stands_for = np.array([max(totals[grade] / quota, 1) for grade in grades.tolist()])[ranks]
     weights, _ = _fit_cumulative_link(features, ranks, stands_for / stands_for.min(), sparsity)
     features = _chosen_features(features, weights[:-1] > 0)
@@ -126,21 +115,56 @@ def _assessment(model: SeverityModel, text_col: str) -> Column:
     return fields_from(model.assess, "severity double, grade int, toxic_probability double", text_of(text_col))
 
 
-def _terms(word: str) -> list[str]:
-    """A word and its beginnings, which stand for its inflections and compounds."""
-    return [word, *(word[:length] + "*" for length in _STEM_LENGTHS if length <= len(word))]
+class _Words:
+    """The words of some texts: ``codes`` numbers them among the distinct ones, and ``owners`` names their texts."""
+
+    def __init__(self, texts: Sequence[str]):
+        split = pc.ascii_split_whitespace(pa.array([text.strip() for text in fold(texts, "LMN")], pa.string()))
+        encoded = split.flatten().dictionary_encode()
+        self.owners, self.codes = pc.list_parent_indices(split).to_numpy(), encoded.indices.to_numpy()
+        self._distinct = encoded.dictionary
+
+    def terms(self) -> list[pa.Array]:
+        """The distinct words, then their beginnings, which stand for inflections and compounds; null if too short."""
+        words, lengths = self._distinct, pc.utf8_length(self._distinct)
+        stems = (pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "") for n in _STEM_LENGTHS)
+        forms = zip((1, *_STEM_LENGTHS), (words, *stems))
+        return [pc.if_else(pc.greater_equal(lengths, shortest), form, None) for shortest, form in forms]
+
 
+def _count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of small numbers, in order, and how often each occurs."""
+    pairs, counts = np.unique(left.astype(np.int64) << 32 | right, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
-def _features(texts: Sequence[str], terms: Sequence[str]) -> dict[str, list]:
-    """Each text's non-zero features as ``columns`` and ``values``. The column after the terms is for the length."""
-    places = {term: place for place, term in enumerate(terms)}
-    places_of = cache(lambda word: [places[term] for term in _terms(word) if term in places])
-    columns, values = [], []
-    for words in map(_words, texts):
-        counts = Counter(chain.from_iterable(map(places_of, words)))
-        columns.append([*counts, len(terms)])
-        values.append([*map(math.log1p, counts.values()), -math.log1p(len(words) / 1000)])
-    return {"columns": columns, "values": values}
+
+def _features(texts: Sequence[str], terms: Sequence[str]) -> SparseRows:
+    """A row per text, with a column per term and a last one for the length."""
+    words, known = _Words(texts), pa.array(terms, pa.string())
+    rows, columns = [np.arange(len(texts))], [np.full(len(texts), len(terms))]
+    for form in words.terms():
+        places = pc.index_in(form, known).fill_null(-1).to_numpy()[words.codes]
+        rows.append(words.owners[places >= 0])
+        columns.append(places[places >= 0])
+    rows, columns, counts = _count_pairs(np.concatenate(rows), np.concatenate(columns))
+    lengths = np.bincount(words.owners, minlength=len(texts))
+    values = np.where(columns < len(terms), np.log1p(counts), -np.log1p(lengths[rows] / 1000))
+    return SparseRows(rows, columns, values, (len(texts), len(terms) + 1))
+
+
+def _collect_features(examples: DataFrame, terms: Sequence[str]) -> tuple[SparseRows, np.ndarray]:
+    """The features and grades of the examples, in an order that depends on their texts alone."""
+
+    def by_text(texts: list[str]) -> dict[str, list]:
+        features = _features(texts, terms)
+        ends = np.cumsum(np.bincount(features.rows))[:-1]
+        columns, values = features.columns.astype(np.int32), features.values.astype(np.float32)
+        return {"columns": np.split(columns, ends), "values": np.split(values, ends)}
+
+    described = with_fields(examples, fields_from(by_text, "columns array<int>, values array<float>", F.col("text")))
+    table = described.selectExpr("xxhash64(text) AS draw", "grade", "columns", "values").toArrow().sort_by("draw")
+    entries = pc.list_parent_indices(table["columns"]), *map(pc.list_flatten, (table["columns"], table["values"]))
+    return SparseRows(*(part.to_numpy() for part in entries), (len(table), len(terms) + 1)), table["grade"].to_numpy()
 
 
 def _telling_terms(examples: DataFrame, size: int, toxic_share: float, max_terms: int) -> list[str]:
@@ -149,17 +173,17 @@ def _telling_terms(examples: DataFrame, size: int, toxic_share: float, max_terms
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                holders, grade_sums, terms_of = Counter(), Counter(), cache(_terms)
-                for text, grade in zip(*batch[chunk].to_pydict().values()):
-                    present = set(chain.from_iterable(map(terms_of, set(_words(text)))))
-                    holders.update(present)
-                    grade_sums.update(dict.fromkeys(present if grade else (), grade))
-                columns = [list(holders), list(holders.values()), [grade_sums.get(term, 0) for term in holders]]
-                yield pa.record_batch(columns, pa.schema({"term": pa.string(), "n": pa.int64(), "total": pa.int64()}))
-
-    counts = examples.select("text", "toxic").mapInArrow(count, "term string, n long, total long")
-    trend = f"(total - n * {literal(toxic_share)}) / sqrt(n * ({size} + 1 - n))"
-    ranked = counts.groupBy("term").agg(*named(n="sum(n)", total="sum(total)")).where(f"n > 1 AND {trend} > 1e-9")
+                words, toxic = _Words(batch["text"][chunk].to_pylist()), batch["toxic"][chunk].to_numpy()
+                owners, codes, _ = _count_pairs(words.owners, words.codes)
+                terms = pa.concat_arrays(words.terms()).dictionary_encode()
+                held = terms.indices.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)[:, codes]
+                owners, held, _ = _count_pairs(np.broadcast_to(owners, held.shape)[held >= 0], held[held >= 0])
+                holders = np.bincount(held), np.bincount(held[toxic[owners] > 0], minlength=len(terms.dictionary))
+                yield pa.record_batch([terms.dictionary, *holders], ["term", "n", "toxic"])
+
+    counts = examples.select("text", "toxic").mapInArrow(count, "term string, n long, toxic long")
+    trend = f"(toxic - n * {literal(toxic_share)}) / sqrt(n * ({size} + 1 - n))"
+    ranked = counts.groupBy("term").agg(*named(n="sum(n)", toxic="sum(toxic)")).where(f"n > 1 AND {trend} > 1e-9")
     return [row.term for row in ranked.orderBy(F.expr(trend).desc(), "term").limit(max_terms).collect()]
 
 

@@ -1,22 +1,34 @@
-"""Splitting text into lower-case words of any script."""
+"""Reducing text of any script to lower-case words."""
 
 import unicodedata
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
+import numpy as np
 
-class WordSplitter(dict):
-    """Finds the runs of characters whose Unicode category starts with one of ``categories``, such as L for letters.
+_CHARACTERS_AT_ONCE = 1 << 18
+
+
+def code_points(text: str) -> np.ndarray:
+    """A text as an array of its code points."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
-    It is its own translation table, which it fills as characters turn up.
-    """
 
-    def __init__(self, categories: str):
-        super().__init__()
-        self._categories = categories
+def fold(texts: Sequence[str], categories: str) -> list[str]:
+    """The texts in lower case, with a space for each character outside some Unicode categories, such as L for letters.
+
+    Only the distinct characters are looked up; the texts themselves go through a table.
+    """
 
-    def __missing__(self, point: int) -> int:
-        character = chr(point)
-        self[point] = ord(character.lower()[0] if unicodedata.category(character)[0] in self._categories else " ")
-        return self[point]
+    def folded(character: str) -> int:
+        return ord(character.lower()[0] if unicodedata.category(character)[0] in categories else " ")
 
-    def __call__(self, text: str) -> list[str]:
-        return text.translate(self).split()
+    joined, pieces = "".join(texts), []
+    for start in range(0, len(joined), _CHARACTERS_AT_ONCE):
+        points = code_points(joined[start : start + _CHARACTERS_AT_ONCE]).astype(np.intp)
+        table = np.bincount(points).astype("<u4")
+        present = np.flatnonzero(table)
+        table[present] = [folded(chr(point)) for point in present.tolist()]
+        pieces.append(table[points].tobytes().decode("utf-32-le"))
+    joined = "".join(pieces)
+    return [joined[start:end] for start, end in pairwise(accumulate(map(len, texts), initial=0))]
