@@ -74,7 +74,9 @@ def drop_near_duplicates(
     once. All texts without words form one group.
     """
     key, doc_id = unused_name(docs, "_row"), quoted(id_col)
-    keyed = docs.withColumn(key, F.expr(f"struct({doc_id} IS NULL AS late, {doc_id} AS id, {row_hash(docs)} AS tie)"))
+    identity = F.expr(f"struct({doc_id} IS NULL AS late, {doc_id} AS id, {row_hash(docs)} AS tie)")
+    # With the nullable fields of a stored struct, the join needs no cast, and its shuffle also serves the last step.
+    keyed = docs.withColumn(key, identity.cast(docs.select(identity).dtypes[0][1]))
     groups = near_duplicate_groups(keyed, key, text_col, shingle_words, max_distance)
     keepers = stage(groups.where(F.col(key) == F.col("component_id")).select(key).distinct())
     return keyed.join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -12,7 +12,7 @@ from gaugeworks.llm.components import EDGES, connected_components
 from gaugeworks.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from gaugeworks.sources.dataset import local_rows
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import documents, load, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents, load, odd_rows, plan_of, prose, with_clashing_columns
 
 
 def plain_fingerprint(text):
@@ -85,12 +85,12 @@ def test_components_of_a_long_chain_and_a_large_star(spark, no_broadcast):
     assert_same_rows(roots, [(node, root) for node, root in expected.items() if node != root])
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, no_broadcast):
     near_copies = [(20, prose(20, 900)), (21, prose(20, 900).upper() + " more"), (None, prose(20, 900))]
     shared_id = [(30, prose(30, 50)), (30, prose(31, 50)), (None, prose(6, 60), "fr")]
     docs = with_clashing_columns(documents(spark, odd_rows() + near_copies + shared_id))
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("Exchange") == 2
     kept = rows_of(kept)
     assert Counter(row[0] for row in kept) == Counter([1, 4, 5, None, -7, 8, 9, 20, 30, 30])
     assert set(kept) <= set(rows_of(docs))
