@@ -26,6 +26,7 @@ from gaugeworks.workspace import stage_measured
 
 _STEM_LENGTHS = (3, 4, 5, 6)
 _RIDGE = 0.02
+_MIXERS = np.random.default_rng(0).integers(1 << 62, size=4) | 1
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ def fit_severity(
     shares. Spark picks the ``max_terms`` terms most typical of the toxic grades; only their counts are collected.
     ``sparsity`` is the penalty that then sets most of their weights to zero.
 
-    Null ids, and null or negative grades, are ignored. Copies of a text count once, with their highest grade.
-    Without examples of two grades the model finds nothing toxic.
+    Null ids, and null or negative grades, are ignored. Copies of a text count once per grade, and so do most near
+    copies. Without examples of two grades the model finds nothing toxic.
     """
     graded = labels.select(*named(id=quoted(id_col), grade=f"int({quoted(grade_col)})"))
     graded = graded.where("id IS NOT NULL AND grade >= 0")
@@ -76,9 +77,14 @@ def fit_severity(
     quota = max(max_examples // len(totals), 1)
     drawn = (bounded_sample(graded.where(F.col("grade") == grade), quota, total) for grade, total in totals.items())
     texts = docs.select(F.col(quoted(id_col)).alias("id"), text_of(text_col).alias("text"))
-    examples = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "id").groupBy("text")
-    examples = examples.agg(*named(grade="max(grade)", toxic=f"int(max(grade) > {min(totals)})"))
-    examples, figures = stage_measured(examples, size="count(*)", share="avg(toxic)")
+    examples = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "id")
+    examples = with_fields(examples, fields_from(_signatures, "signature long", F.col("text")))
+    examples = examples.groupBy("signature", "grade").agg(*named(text="min(text)", toxic=f"int(grade > {min(totals)})"))
+    measures = {"size": "count(*)", "share": "avg(toxic)"}
+    examples, figures = stage_measured(examples, **measures)
+    if figures["size"] > max_examples:
+        # Only an id that many different texts share leads here.
+        examples, figures = stage_measured(bounded_sample(examples, max_examples, figures["size"]), **measures)
 
     terms = _telling_terms(examples, figures["size"], figures["share"], max_terms) if figures["size"] else []
     if not terms:
@@ -115,6 +121,16 @@ def _assessment(model: SeverityModel, text_col: str) -> Column:
     return fields_from(model.assess, "severity double, grade int, toxic_probability double", text_of(text_col))
 
 
+def _signatures(texts: Sequence[str]) -> dict[str, list[int]]:
+    """Each text's smallest hash of 32 consecutive bytes. Near copies mostly share it, and other texts seldom do.
+
+    Counted one by one, the near copies of one toxic text would pass all of its words off as abuse.
+    """
+    padded = (text.encode().ljust(32) for text in texts)
+    windows = (np.ndarray((len(data) - 31, 4), "<i8", data, strides=(1, 8)) for data in padded)
+    return {"signature": [(each @ _MIXERS).min() for each in windows]}
+
+
 class _Words:
     """The words of some texts: ``codes`` numbers them among the distinct ones, and ``owners`` names their texts."""
 

@@ -40,6 +40,14 @@ def test_four_grades_on_unseen_documents(spark, model):
     assert all(row.toxic == (row.grade > 0) for row in scored)
 
 
+def test_near_copies_of_one_toxic_text_do_not_crowd_out_the_other_insults(spark):
+    rows = [(number, graded_text(number), number % 4 // 3) for number in range(800) if number % 4 in (0, 3)]
+    rows += [(number, f"{prose(-1, 300)} wrux {number}", 1) for number in range(1000, 1600)]
+    labels = local_rows(spark, [(number, grade) for number, _, grade in rows], LABELS)
+    model = fit_severity(documents(spark, [row[:2] for row in rows]), labels, max_terms=100)
+    assert model.assess([graded_text(2000), graded_text(2003)])["grade"].tolist() == [0, 1]
+
+
 def test_known_weights_and_thresholds_are_recovered():
     rng = np.random.default_rng(0)
     x, weights, thresholds = rng.integers(0, 2, (20_000, 3)), [2.0, 0.0, 1.0], [0.5, 1.5, 3.0]
