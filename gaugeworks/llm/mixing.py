@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions import literal, named, quoted
-from gaugeworks.llm.columns import unused_name
 from gaugeworks.operators.lookup import Lookup
 from gaugeworks.workspace import stage, stage_measured
 
@@ -24,6 +23,7 @@ MAX_EPOCHS = 2
 _WORD = r"[^\x20\x09-\x0D]+"
 _HASH_BITS = 60
 _BUCKET_BITS = 10
+_COPIES = "epochs + int(draw < threshold)"
 
 
 class Mixture:
@@ -68,19 +68,16 @@ class Mixture:
     def report(self, budget: float | None = None) -> DataFrame:
         """Per input row: its id, ``size``, ``source_size``, ``target``, ``taken`` words, ``copies`` and ``source``."""
         planned = Lookup(self._plan_for(budget), ["source"]).join(self._sized)
-        copies = "epochs + int(draw < threshold)"
         return planned.select(
             F.col("id").alias(self._id_col), "size", "source_size", "target",
-            *named(taken=f"size * ({copies})", copies=copies, source="source.name"),
+            *named(taken=f"size * ({_COPIES})", copies=_COPIES, source="source.name"),
         )
 
     def rows(self, budget: float | None = None) -> DataFrame:
         """The mix itself: every document, with its columns unchanged, as often as it is taken."""
-        source, share, copy = (unused_name(self._docs, name) for name in ("_source", "_share", "_copy"))
-        shares = self._plan_for(budget).select(*named(**{source: "source", share: "struct(epochs, threshold)"}))
-        planned = Lookup(shares, [source]).join(self._docs.withColumn(source, F.expr(self._source)))
-        copies = f"{share}.epochs + int({self._draw} < {share}.threshold)"
-        return planned.withColumn(copy, F.expr(f"explode(array_repeat(0, {copies}))")).drop(source, share, copy)
+        packed = self._docs.select(*named(row="struct(*)", source=self._source, draw=self._draw))
+        planned = Lookup(self._plan_for(budget), ["source"]).join(packed)
+        return planned.selectExpr("row", f"explode(array_repeat(0, {_COPIES}))").select("row.*")
 
     def _plan_for(self, budget: float | None) -> DataFrame:
         """The plan of one of the budgets, by default the first."""

@@ -14,7 +14,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own results and working columns.
 CLASHING = (
     "id", "node", "row", "size", "shard", "spans", "toxic", "score", "grade", "label", "n_hit", "threshold", "found",
-    "_row", "_fields", "_slot", "_owner", "_source", "_share", "_digest", "odd.name",
+    "_row", "_fields", "_slot", "_owner", "_salt", "_key_hash", "_digest", "draw", "odd.name",
 )
 
 
