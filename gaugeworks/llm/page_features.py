@@ -22,6 +22,8 @@ _CLUTTER_NAMES = frozenset(
     sponsored subscribe toolbar topbar topnav widget""".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
+# Words that turn a name such as "has-sidebar" or "category-social" into a remark about the element.
+_REMARK_NAMES = frozenset("category has layout no tag with without".split())
 _STRUCTURAL_TAGS = _CLUTTER_TAGS | {"article", "main", "section"}
 _CONTAINERS = _STRUCTURAL_TAGS - WIDGETS | {"body", "center", "div", "td"}
 
@@ -95,8 +97,8 @@ class Outline:
             signs = names & _CLUTTER_NAMES | ({tag} if tag in _CLUTTER_TAGS else set())
             if in_article[place] or names & _ARTICLE_NAMES - {"main"} or in_main[place] and titled[place]:
                 signs -= {"header"}
-            most = 2 * prose[place] > prose[0]
-            wraps = declared[place] or most and titled[place] and tag not in _CLUTTER_TAGS - {"form"}
+            most = 2 * prose[place] > prose[0] and tag not in _CLUTTER_TAGS - {"form"}
+            wraps = declared[place] or most and (titled[place] or names & _REMARK_NAMES)
             # An article within an article is how the standard marks up a reader's comment.
             is_reply = tag == "article" and in_article[parent] and prose[place] < prose[parent]
             cues.append(self.nodes[place].hidden or bool(signs or is_reply) and not wraps)

@@ -42,6 +42,10 @@ LAYOUTS = {
         <div>Short.</div><div>{B}</div></div><div class="sidebar"><p>{C}</p></div></div><div id="footer">Bye</div>""",
         ["Title", A, "Short.", B],
     ),
+    "remarks in names": (
+        f'<div class="no-sidebar"><nav>{MENU}</nav><article class="tag-social"><h2>Title</h2>{A}</article></div>',
+        ["Title", A],
+    ),
     "nameless divisions": (
         f"<div>{MENU}</div><div><h1>Title</h1><p>{A}</p><p>Ok.</p><p>{B}</p></div><div>&copy; 2024 Site</div>",
         ["Title", A, "Ok.", B],
