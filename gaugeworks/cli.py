@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,21 +24,21 @@ _PARSERS = {
 }
 
 
-def available_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The ready-made queries by name."""
+def available_queries(topics: Sequence[ModuleType] = _TOPICS) -> dict[str, Callable[..., DataFrame]]:
+    """The ready-made queries of some modules, by name."""
     return {
         name: query
-        for topic in _TOPICS
+        for topic in topics
         for name, query in inspect.getmembers(topic, inspect.isfunction)
         if query.__module__ == topic.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Sequence[ModuleType] = _TOPICS) -> argparse.ArgumentParser:
     """A command per query, with the query's own parameters as options."""
-    parser = argparse.ArgumentParser(prog="gaugeworks", description="Run a telemetry query over a data folder.")
+    parser = argparse.ArgumentParser(prog="gaugeworks", description="Run a ready-made query over a data folder.")
     commands = parser.add_subparsers(metavar="QUERY", required=True)
-    for name, query in available_queries().items():
+    for name, query in available_queries(topics).items():
         summary = inspect.getdoc(query).splitlines()[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(query=query)
@@ -55,9 +56,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, topics: Sequence[ModuleType] = _TOPICS) -> None:
     """Run the query that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(topics).parse_args(arguments))
     query, output = options.pop("query"), options.pop("output")
     settings = {BATCH_BYTES_SETTING: size} if (size := options.pop("batch_bytes", None)) else {}
     result = query(build_session(f"gaugeworks {query.__name__}", settings), **options)
