@@ -51,8 +51,9 @@ def find_contamination(
     - ``contaminated``: whether a word is hit, and at least one in ``words_per_hit``.
 
     Each of ``item_text_cols``, such as a question and its answer, has windows of its own, and a text shorter than a
-    window is one window. Null texts have no words. Repeated documents are judged alike, repeated items count once,
-    and an item with a null id is searched for but not listed.
+    window is one window. Null and empty texts have no words, and long ones are scanned whole. Repeated documents are
+    judged alike, repeated items count once, and an item with a null id is searched for but not listed. An empty
+    benchmark hits nothing, and an empty table gives an empty result.
 
     The benchmark is measured before it is sent to the executors. Up to ``automaton_words`` words, the documents are
     read once and not shuffled. A larger one is searched in parts of about that size, with the same result.

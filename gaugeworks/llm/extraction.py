@@ -135,7 +135,8 @@ def extract_main_text(pages: DataFrame, model: ExtractionModel, html_col: str =
       references decoded and single spaces;
     - ``confidence``: the probability of the least certain of these decisions.
 
-    Markup may be broken in any way. A null or empty page gives an empty text, and repeated rows the same one.
+    Markup may be of any length and broken in any way. A null or empty page gives an empty text, repeated rows the
+    same one, and an empty table an empty result.
     """
     return with_fields(pages, fields_from(model.extract, "text string, confidence double", text_of(html_col)))
 

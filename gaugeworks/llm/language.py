@@ -89,7 +89,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     - ``rejected``: whether the text fits even that language too badly to be written in it.
 
     A text that is null or has no letter is ``und`` with score 0, no cross-entropy, and rejected. So is every text
-    if no language was learned.
+    if no language was learned. Repeated rows are judged alike, and an empty table gives an empty result.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
     return with_fields(docs, fields_from(model.identify, schema, text_of(text_col)))

@@ -35,8 +35,9 @@ class Mixture:
     taken whole, so a source misses its target by at most half a document. ``size_col`` may name token counts to use
     instead of counting words.
 
-    A null source is a source of its own. A null text has size 0, and a source without words gives nothing. Rows equal
-    in id and text, null ids included, count each time and are taken or left together. Other columns play no part.
+    A null source is a source of its own. A null or empty text has size 0, a long one is never cut, and a source
+    without words gives nothing. Rows equal in id and text, null ids included, tie: they count each time and are taken
+    or left together. Other columns play no part, and an empty table gives an empty mix.
     """
 
     def __init__(

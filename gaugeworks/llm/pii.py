@@ -156,7 +156,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and the classifier's ``probability``.
     ``base`` marks the e-mail addresses, IP addresses, cards and phone numbers that pass the strict patterns; they
-    stay whatever the classifier thinks. Null and empty texts have no spans, and repeated rows the same ones.
+    stay whatever the classifier thinks. Spans that start together are listed in the order of ``KINDS``. Null and
+    empty texts have no spans, repeated rows have the same ones, and an empty table gives an empty result.
     """
 
     def find(texts: list[str]) -> dict[str, list]:

@@ -1,8 +1,4 @@
-"""Ready-made queries of ``(spark, data_dir)``: each operator with its usual settings over a whole corpus folder.
-
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
-"""
+"""Ready-made queries of ``(spark, data_dir)``: each operator with its usual settings over a whole corpus folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeworks.functions import named
 from gaugeworks.llm.decontamination import find_contamination
 from gaugeworks.llm.extraction import extract_main_text, fit_extractor, label_by_markup
+from gaugeworks.llm.folder import read_corpus, severity_model
 from gaugeworks.llm.language import fit_languages, identify_language
 from gaugeworks.llm.mixing import Mixture
 from gaugeworks.llm.pii import find_personal_data, fit_span_model
@@ -17,7 +14,7 @@ from gaugeworks.llm.pii_candidates import BASE_KINDS
 from gaugeworks.llm.search import top_inner_products
 from gaugeworks.llm.sharding import assign_shards
 from gaugeworks.llm.simhash import near_duplicate_groups
-from gaugeworks.llm.toxicity import SeverityModel, fit_severity, score_toxicity
+from gaugeworks.llm.toxicity import score_toxicity
 from gaugeworks.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
 URL_RULES = (
@@ -29,17 +26,6 @@ URL_RULES = (
 )
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder, with whatever columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """The toxicity model of the folder's labelled documents. ``toxic`` is the grade, with as many levels as it has."""
-    docs, labels = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels")
-    return fit_severity(docs, labels, grade_col="toxic")
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, in hexadecimal, and its group of near duplicates."""
     groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))

@@ -51,8 +51,8 @@ def top_inner_products(
 
     Rows take no part if the id or the vector is null, or if a component is null or not finite. Shorter vectors are
     padded with zeros, and numbers beyond 64 bits saturate. A repeated query is answered once, while a repeated
-    candidate takes a rank each time. Other columns are ignored. Both tables may be of any size: a task holds about
-    ``block_rows`` vectors of each.
+    candidate takes a rank each time. Other columns are ignored. If either table is empty, so is the result. Both
+    may be of any size: a task holds about ``block_rows`` vectors of each.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -56,7 +56,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard`` to every row, replacing any column of that name. All other columns pass through.
 
-    The shard depends on the key alone, so repeated rows share one, and so do all rows with a null key.
+    The shard depends on the key alone, never on a text, so repeated rows share one, and so do all rows with a null
+    key. An empty table gives an empty result.
     """
     owners = fill_table(shards, slots)
     slot, owner = unused_name(rows, "_slot"), unused_name(rows, "_owner")

@@ -45,7 +45,8 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer. ``component_id`` is the smallest id reachable over
     links, the row's own included; null ids are passed over. Null and empty texts have fingerprint 0 and link like
-    any other. A repeated row counts each time. Other columns are ignored. The texts are read once, never shuffled.
+    any other. A repeated row counts each time, other columns are ignored, and an empty table gives an empty result.
+    Texts of any length are read whole, once, and never shuffled.
     """
     prints = stage(docs.select(F.col(quoted(id_col)).alias("id"), fingerprint(text_col, shingle_words).alias("node")))
     distinct = stage(prints.groupBy("node").agg(*named(first_id="min(id)", copies="count(*)")))

@@ -107,7 +107,8 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, text_col: str = "text"
     - ``toxic_probability``: that of any grade above the lowest;
     - ``toxic``: whether this exceeds ``threshold``.
 
-    A text without any of the model's terms, such as a null or empty one, has the lowest grade for certain.
+    A text without any of the model's terms, such as a null or empty one, has the lowest grade for certain. A tie
+    with the threshold is not toxic. Repeated rows are graded alike, and an empty table gives an empty result.
     """
     return with_fields(docs, _assessment(model, text_col)).withColumn("toxic", F.col("toxic_probability") > threshold)
 

@@ -98,7 +98,8 @@ def judge_urls(
 
     A URL without a rule is blocked if its probability exceeds ``threshold``. By default the model is learned from the
     pages that the rules decide. There is no probability, and the URL is allowed, if it has neither host nor path or
-    if the model has not seen both verdicts. Repeated rows are judged alike, and no page is shuffled.
+    if the model has not seen both verdicts. A tie with the threshold is allowed too. Long URLs are judged whole and
+    repeated rows alike, an empty table gives an empty result, and no page is shuffled.
     """
     ruled = apply_rules(pages, rules, url_col)
     assessed = with_fields(ruled, _assessment(model or fit_url_model(ruled), F.concat("host", "path")))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gaugeworks.llm import queries
+from gaugeworks.llm import folder, queries
 from gaugeworks.llm.extraction import FRAME, Forest, extract_main_text, fit_extractor, label_by_markup
 from gaugeworks.sources.dataset import local_rows
 from tests.compare import assert_same_rows
@@ -68,7 +68,7 @@ LAYOUTS = {
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
-    return fit_extractor(label_by_markup(queries.read_corpus(spark, sample_dir, "pages").where("page_id % 2 = 0")))
+    return fit_extractor(label_by_markup(folder.read_corpus(spark, sample_dir, "pages").where("page_id % 2 = 0")))
 
 
 def article_of(markup):

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from gaugeworks.llm import queries
+from gaugeworks.llm import folder, queries
 from gaugeworks.workspace import shared_folder, stage
 from tests.compare import rows_of
 from tests.llm.corpus import documents, load, odd_rows, prose, with_clashing_columns
@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, load, odd_rows, prose, with_clashing_col
 
 @pytest.fixture(scope="module")
 def severity_model(spark, sample_dir):
-    return queries.severity_model(spark, sample_dir)
+    return folder.severity_model(spark, sample_dir)
 
 
 def test_planted_and_odd_rows(spark, sample_dir, severity_model, monkeypatch):

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from gaugeworks.llm import queries, toxicity
+from gaugeworks.llm import folder, queries, toxicity
 from gaugeworks.llm.fitting import SparseRows
 from gaugeworks.llm.toxicity import drop_toxic, fit_severity, score_toxicity
 from gaugeworks.sources.dataset import local_rows
@@ -58,7 +58,7 @@ def test_known_weights_and_thresholds_are_recovered():
 
 
 def test_held_out_sample_labels(spark, sample_dir):
-    docs, labels = (queries.read_corpus(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs, labels = (folder.read_corpus(spark, sample_dir, name) for name in ("documents", "labels"))
     model = fit_severity(docs, labels.where("doc_id % 3 != 0"), grade_col="toxic")
     flagged = dict(rows_of(score_toxicity(docs, model).select("doc_id", "toxic")))
     held_out = [(label, flagged[i]) for i, label in load(sample_dir, "labels", "doc_id", "toxic") if i % 3 == 0]
