@@ -2,14 +2,14 @@
 
 A stage takes ``(spark, docs, sf_dir)``: the documents that the previous stage kept, and the corpus folder with the
 labels and the benchmark. All stages but the last return exactly the columns that they were given, whatever those are
-called, and every stage turns an empty table into an empty one.
+called. Every stage judges whole texts, however long, accepts nulls in any column, and passes an empty table on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.llm.decontamination import drop_contaminated
+from gaugeworks.llm.folder import read_corpus, severity_model
 from gaugeworks.llm.mixing import Mixture
-from gaugeworks.llm.queries import read_corpus, severity_model
 from gaugeworks.llm.sharding import assign_shards, gather_shards
 from gaugeworks.llm.simhash import drop_near_duplicates
 from gaugeworks.llm.toxicity import drop_toxic
@@ -17,7 +17,7 @@ from gaugeworks.workspace import Scratch, scratch_scope, stage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the model of the folder's labelled documents finds toxic. Null and empty texts stay."""
+    """Drop what the model of the folder's labelled documents finds toxic, repeats alike. Null and empty texts stay."""
     return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
@@ -27,7 +27,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    """Drop documents of which a twentieth or more is benchmark text, repeats alike. Null and empty texts stay."""
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
