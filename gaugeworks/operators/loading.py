@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gaugeworks.functions import listed, literal, named, quoted
 from gaugeworks.operators.ordered import number_rows
 from gaugeworks.sources.database import AnyTable
-from gaugeworks.workspace import scratch_scope, stage
+from gaugeworks.workspace import scratch_scope, stage, stage_measured
 
 _RANGE_CELLS = 4096
 _MOST_RANGES = 16
@@ -66,7 +66,8 @@ def append_with_ids(table: AnyTable, rows: DataFrame, order: Sequence[str]) -> D
     """Append rows under gapless ids that continue the table's, ascending in ``order``. Return them as stored."""
     first = next_id(table.ensure())
     with scratch_scope(rows.sparkSession):
-        table.append(number_rows(stage(rows), order, "id", first))
+        staged, figures = stage_measured(rows, size="count(*)")
+        table.append(number_rows(staged, order, "id", first, figures["size"]))
     return table.read().where(f"id >= {first}")
 
 

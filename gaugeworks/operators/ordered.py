@@ -18,6 +18,8 @@ from gaugeworks.functions import listed, literal, named, quoted
 from gaugeworks.session import slice_count
 
 _SAMPLES_PER_SLICE = 24
+# So few rows are numbered sooner in one task than they are sampled and counted by slice.
+_ROWS_OF_ONE_SLICE = 10_000
 
 
 def with_preceding(
@@ -26,16 +28,18 @@ def with_preceding(
     order: Sequence[str],
     greatest: Mapping[str, str] | None = None,
     total: Mapping[str, str] | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the same key that come strictly earlier in ``order``.
 
     ``greatest`` maps new columns to expressions whose maximum is wanted (null without an earlier value), and
     ``total`` to expressions whose sum is wanted (0 without one). ``order`` should tell a key's rows apart.
-    ``rows`` is scanned several times and shuffled once, so stage it first if it is costly to compute.
+    ``rows`` is scanned several times and shuffled once, so stage it first if it is costly to compute. A
+    ``row_count`` that is known, even roughly, saves one scan.
     """
     wanted = {name: ("max", value) for name, value in (greatest or {}).items()}
     wanted |= {name: ("sum", value) for name, value in (total or {}).items()}
-    sliced, cut_count = _slice(rows, f"xxhash64({listed(keys)})", order)
+    sliced, cut_count = _slice(rows, f"xxhash64({listed(keys)})", order, row_count or rows.count())
     if cut_count:
         sliced = _with_carried(sliced, keys, wanted)
 
@@ -52,9 +56,15 @@ def with_preceding(
     return sliced.select(*map(quoted, rows.columns), *named(**results))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Add gapless row numbers from ``first`` on, ascending in ``order``, as the leading column ``name``."""
-    sliced, cut_count = _slice(rows, "0L", order)
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, first: int = 1, row_count: int | None = None
+) -> DataFrame:
+    """Add gapless row numbers from ``first`` on, ascending in ``order``, as the leading column ``name``.
+
+    A known ``row_count`` saves a scan.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    sliced, cut_count = _slice(rows, "0L", order, row_count if row_count > _ROWS_OF_ONE_SLICE else 0)
     sizes = dict(sliced.groupBy("_slice").count().collect()) if cut_count else {}
     offsets = accumulate((sizes.get(index, 0) for index in range(cut_count)), initial=first - 1)
     place = f"row_number() OVER (PARTITION BY _slice ORDER BY {listed(order)})"
@@ -62,15 +72,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
     return sliced.select(*named(**{name: number}), *map(quoted, rows.columns))
 
 
-def _slice(rows: DataFrame, key_hash: str, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Add ``_key_hash``, ``_is_cut`` and ``_slice``, and count the cut points.
+def _slice(rows: DataFrame, key_hash: str, order: Sequence[str], row_count: int) -> tuple[DataFrame, int]:
+    """Add ``_key_hash``, ``_is_cut`` and ``_slice``, and count the cut points. A ``row_count`` of 0 gives none.
 
     In a key that is cut, a row's slice is the number of cut points at or before it. In any other it is 0.
     """
     place = ["_key_hash", *order]
     hashed = rows.select("*", *named(_key_hash=key_hash))
     places = hashed.selectExpr(*map(quoted, place))
-    cuts = _cut_points(places)
+    cuts = _cut_points(places, row_count) if row_count else []
 
     cut_keys = ", ".join(map(literal, sorted({cut["_key_hash"] for cut in cuts})))
     is_cut = f"_key_hash IN ({cut_keys})" if cuts else "false"
@@ -84,13 +94,13 @@ def _slice(rows: DataFrame, key_hash: str, order: Sequence[str]) -> tuple[DataFr
     return sliced, len(cuts)
 
 
-def _cut_points(places: DataFrame) -> list[dict]:
+def _cut_points(places: DataFrame, row_count: int) -> list[dict]:
     """Evenly spaced places inside the keys that fill a slice or more.
 
     The sample's size follows from the number of slices, not from the number of rows.
     """
     step = _SAMPLES_PER_SLICE
-    fraction = min(1.0, step * slice_count(places.sparkSession) / max(places.count(), 1))
+    fraction = min(1.0, step * slice_count(places.sparkSession) / row_count)
     sample = places.sample(fraction, seed=0).toArrow()
     ranked = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
     marks = [ranked.slice(index, 1).to_pylist()[0] for index in range(0, len(ranked), step)]

@@ -66,23 +66,16 @@ def pivot_by_node(
     """
     is_placed = is_present("device", "relative_timestamp")
     counted = {column: f"{is_tag(tag)} AND {is_placed}" for tag, column in tags.items()}
-    per_node = (
+    last = {column: f"{newest(READING_ORDER, 'tag_value', where=test)}.tag_value" for column, test in counted.items()}
+    repeats = (f"if(count_if({counted[column]}) > 1, {literal(tag)}, NULL)" for tag, column in tags.items())
+    wide = (
         with_keys(readings)
         .select("*", *named(relative_timestamp=floor_time("source_timestamp", bucket_seconds)))
-        .groupBy("relative_timestamp", "device", "node")
-        .agg(
-            *named(**{column: newest(READING_ORDER, "tag_value", where=test) for column, test in counted.items()}),
-            *named(**{f"_count_{column}": f"count_if({test})" for column, test in counted.items()}),
-        )
-    )
-    # Rows without device or time share no values, so they need not meet in one task.
-    bucket = f"OVER (PARTITION BY relative_timestamp, device, if({is_placed}, NULL, node))"
-    columns = {column: f"(max({quoted(column)}) {bucket}).tag_value" for column in counted}
-    repeats = (
-        f"if(sum({quoted(f'_count_{column}')}) {bucket} > 1, {literal(tag)}, NULL)" for tag, column in tags.items()
-    )
-    wide = per_node.select(
-        "relative_timestamp", "device", "node", *named(**columns, _repeated=f"coalesce({', '.join(repeats)})")
+        # Rows without device or time share no values, so they need not meet in one group.
+        .groupBy("relative_timestamp", "device", *named(_apart=f"if({is_placed}, NULL, node)"))
+        # The set holds one device's nodes at most. In a struct, a null node is kept too.
+        .agg(*named(**last, _nodes="collect_set(struct(node))", _repeated=f"coalesce({', '.join(repeats)})"))
+        .selectExpr("relative_timestamp", "device", "inline_outer(_nodes)", *map(quoted, last), "_repeated")
     )
     if strict:
         complaint = "concat('tag ', _repeated, ' occurs more than once on ', device, ' at ', relative_timestamp)"

@@ -1,8 +1,14 @@
 """Properties of the physical plans that decide how the queries scale."""
 
+import os
 import re
 
-from gaugeworks.plans import messages, monitoring, readings, scoring
+from gaugeworks.jobs.training import replace_training_tables
+from gaugeworks.operators.ordered import number_rows, with_preceding
+from gaugeworks.operators.routing import route_messages
+from gaugeworks.plans import messages, monitoring, readings, scoring, training
+from gaugeworks.sources.dataset import read_table
+from gaugeworks.workspace import shared_folder
 
 
 def plan_of(frame, capsys) -> str:
@@ -45,3 +51,44 @@ def test_linear_scoring_needs_neither_python_nor_a_second_shuffle(spark, sample_
 
 def test_largest_errors_are_limited_before_the_shuffle(spark, sample_dir, capsys):
     assert operators(plan_of(monitoring.largest_errors(spark, sample_dir), capsys)).count("WindowGroupLimit") == 2
+
+
+def test_the_pivot_shuffles_once_and_sorts_nothing_itself(spark, sample_dir, capsys):
+    names = operators(plan_of(readings.tag_pivot_job(spark, sample_dir), capsys))
+    assert names.count("Exchange") == 1 and not {"Sort", "Window"} & set(names)
+
+
+def test_a_few_rules_route_in_one_pass(spark, sample_dir, capsys):
+    routed = route_messages(*(read_table(spark, sample_dir, name) for name in ("tag_messages", "hub_routes")))
+    names = operators(plan_of(routed, capsys))
+    assert names.count("Scan") == 1 and not any("Exchange" in name for name in names)
+
+
+def test_only_rows_with_a_graph_reach_python(spark, sample_dir, capsys):
+    plan = plan_of(scoring.score_by_device(spark, sample_dir), capsys)
+    assert operators(plan).count("ArrowEvalPython") == 1 and "isnotnull(graph_id" in plan and "Union" in plan
+
+
+def test_how_often_ordered_operators_scan_their_input(spark, tmp_path):
+    def scans_by(use) -> int:
+        scans = spark.sparkContext.accumulator(0)
+
+        def count_scan(batches):
+            scans.add(1)
+            return batches
+
+        rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "id % 2 AS x", "id AS y")
+        use(rows.mapInArrow(count_scan, rows.schema))
+        return scans.value
+
+    # A sample, the slices' sizes or summaries, and the rows themselves, however many tables are written from them.
+    assert scans_by(lambda rows: replace_training_tables(rows, str(tmp_path), "id", ["x"], "y", 20_000)) == 3
+    assert scans_by(lambda rows: with_preceding(rows, ["x"], ["id"], {"top": "y"}, row_count=20_000).toArrow()) == 3
+    assert scans_by(lambda rows: number_rows(rows.where("id < 50"), ["id"], "n", row_count=50).toArrow()) == 1
+
+
+def test_training_leaves_no_intermediate_table_behind(spark, awkward_dir, tmp_path):
+    os.makedirs(shared_folder(spark), exist_ok=True)
+    before = set(os.listdir(shared_folder(spark)))
+    training.tag_training_job(spark, awkward_dir, str(tmp_path))
+    assert set(os.listdir(shared_folder(spark))) == before
