@@ -25,6 +25,8 @@ from gaugeworks.llm.words import fold
 from gaugeworks.workspace import stage_measured
 
 _STEM_LENGTHS = (3, 4, 5, 6)
+# Among this many distinct words of a text, one is taken to match any given term by chance.
+_WORDS_PER_CHANCE_MATCH = 2000
 _RIDGE = 0.02
 _MIXERS = np.random.default_rng(0).integers(1 << 62, size=4) | 1
 
@@ -165,6 +167,10 @@ def _features(texts: Sequence[str], terms: Sequence[str]) -> SparseRows:
         columns.append(places[places >= 0])
     rows, columns, counts = _count_pairs(np.concatenate(rows), np.concatenate(columns))
     lengths = np.bincount(words.owners, minlength=len(texts))
+    in_long_text = lengths[words.owners] >= _WORDS_PER_CHANCE_MATCH
+    distinct = np.bincount(_count_pairs(words.owners[in_long_text], words.codes[in_long_text])[0], minlength=len(texts))
+    counts -= (columns < len(terms)) * (distinct[rows] // _WORDS_PER_CHANCE_MATCH)
+    rows, columns, counts = (part[counts > 0] for part in (rows, columns, counts))
     values = np.where(columns < len(terms), np.log1p(counts), -np.log1p(lengths[rows] / 1000))
     return SparseRows(rows, columns, values, (len(texts), len(terms) + 1))
 
