@@ -25,7 +25,9 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of a few megabytes each, so that working memory does not follow the batch size."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _CHUNK_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    # Idle Python workers stay alive, and Arrow would keep in each what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def fields_from(compute: Callable[..., Mapping[str, Sequence]], schema: str, *inputs: Column) -> Column:
