@@ -8,7 +8,7 @@ them into columns.
 from gaugeworks.functions.aggregates import mean_squared_error, newest, r_squared
 from gaugeworks.functions.names import has_name, name_key
 from gaugeworks.functions.numbers import finite_or_null, is_finite, is_present, random_integer
-from gaugeworks.functions.text import listed, literal, named, quoted
+from gaugeworks.functions.text import listed, literal, named, quoted, unused_name
 from gaugeworks.functions.times import (
     add_milliseconds,
     floor_time,
@@ -40,4 +40,5 @@ __all__ = [
     "seconds",
     "seconds_between",
     "to_instant",
+    "unused_name",
 ]

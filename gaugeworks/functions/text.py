@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,14 @@ def listed(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def unused_name(rows: DataFrame, wanted: str, *others: DataFrame) -> str:
+    """A name for a working column that no column of ``rows``, or of the ``others``, has."""
+    taken = {name.lower() for table in (rows, *others) for name in table.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def literal(value: str | bool | int | float | date | datetime | None) -> str:
     """A Python value as a typed literal. Floats keep every bit and times carry no zone."""
     match value:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gaugeworks.functions import listed, named, quoted
+from gaugeworks.functions import listed, named, quoted, unused_name
 from gaugeworks.session import broadcast_limit, slice_count
 from gaugeworks.workspace import stage_measured
 
@@ -32,30 +32,30 @@ class Lookup:
         """Join the table onto ``facts``. Keep an id column in ``facts``, so that equal rows can be spread too."""
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        salted_facts, copies = self.salt(facts)
-        return salted_facts.join(copies.hint("merge"), [SALT, *self.keys], how).drop(SALT)
+        salt_col = unused_name(facts, SALT, self.rows)
+        salted_facts, copies = self.salt(facts, salt_col)
+        return salted_facts.join(copies.hint("merge"), [salt_col, *self.keys], how).drop(salt_col)
 
-    def salt(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def salt(self, facts: DataFrame, salt_col: str = SALT) -> tuple[DataFrame, DataFrame]:
         """``facts`` and the table, each with a salt column to be used as a further key.
 
         A key gets as many salts as it holds shares of the facts. Its facts take one salt each, and its rows
         of this table are copied for all of them.
         """
-        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
+        hashed, salts = (unused_name(facts, name, self.rows) for name in ("_key_hash", "_salts"))
+        key_hash = F.xxhash64(*self.keys).alias(hashed)
         sizes, figures = stage_measured(facts.groupBy(key_hash).count(), total="coalesce(sum(count), 0)")
         share = figures["total"] // slice_count(facts.sparkSession) + 1
         # Fewer keys than there are slices can hold more than one share.
-        busy = F.broadcast(
-            sizes.where(f"count > {share}").select("_key_hash", *named(_salts=f"ceil(count / {share})"))
-        )
+        busy = sizes.where(f"count > {share}").select(hashed, *named(**{salts: f"ceil(count / {share})"}))
 
         def salted(rows: DataFrame, salt: str) -> DataFrame:
-            marked = rows.select("*", key_hash).join(busy, "_key_hash", "left")
-            return marked.select(*map(quoted, rows.columns), *named(**{SALT: salt}))
+            marked = rows.select("*", key_hash).join(F.broadcast(busy), hashed, "left")
+            return marked.select(*map(quoted, rows.columns), *named(**{salt_col: salt}))
 
         return (
-            salted(facts, f"pmod({row_hash(facts)}, coalesce(_salts, 1))"),
-            salted(self.rows, "explode(sequence(0L, coalesce(_salts, 1) - 1))"),
+            salted(facts, f"pmod({row_hash(facts)}, coalesce({salts}, 1))"),
+            salted(self.rows, f"explode(sequence(0L, coalesce({salts}, 1) - 1))"),
         )
 
 

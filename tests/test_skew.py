@@ -107,6 +107,13 @@ def test_endless_redeliveries_do_not_meet_in_one_task(spark, tmp_path):
     assert largest_share(fresh, "message_id") < 0.1
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_salted_join_keeps_columns_named_like_its_own(spark):
+    facts = spark.range(100).selectExpr("id % 2 AS k", "id AS _salt", "'a' AS _key_hash", "'b' AS _SALTS")
+    table = spark.range(2).selectExpr("id AS k", "'c' AS _salt_")
+    assert_same_rows(Lookup(table, ["k"]).join(facts), [(n % 2, n, "a", "b", "c") for n in range(100)])
+
+
 def test_a_stray_old_id_adds_one_narrow_range(spark):
     ids = spark.range(10**9, 10**9 + 5000).union(spark.range(7, 8))
     assert covering_ranges(ids, "id") == [(7, 7), (10**9, 10**9 + 4999)]
