@@ -5,6 +5,7 @@ only counted: a histogram shows which cells hold the wanted ranks, crowded cells
 values of the few remaining cells are then ranked one by one.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -81,6 +82,40 @@ def approximate_quantiles(
     )
 
 
+def pooled_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probabilities: Mapping[str, float],
+    rank_error: float,
+    pools: int = 256,
+) -> DataFrame:
+    """Like ``approximate_quantiles``, for a few groups so large that one task could not merge all their sketches.
+
+    The scan keeps all its tasks. Their sketches are merged in ``pools`` tasks per group, each of which is then
+    represented by evenly spaced quantiles, weighted by its size. That adds at most half of ``rank_error``.
+    """
+    points = math.ceil(1 / rank_error)
+    spaced = ", ".join(f"{(point + 0.5) / points}D" for point in range(points))
+    estimates = f"percentile_approx(double({quoted(value)}), array({spaced}), {int(4 / rank_error)})"
+    wanted = ", ".join(literal(float(p)) for p in probabilities.values())
+    # Interpolating between equal points may round to just beyond them.
+    quantiles = {name: f"least(greatest(_estimates[{i}], _low), _high)" for i, name in enumerate(probabilities)}
+    return (
+        rows.where(is_finite(quoted(value)))
+        .select("*", *named(_pool=f"spark_partition_id() % {pools}"))
+        .groupBy(*keys, "_pool")
+        .agg(*named(_count="count(*)", _points=estimates))
+        .select(*keys, "_count", *named(_point="explode(_points)"))
+        .groupBy(*keys)
+        .agg(
+            *named(value_count=f"sum(_count) div {points}", _low="min(_point)", _high="max(_point)"),
+            *named(_estimates=f"percentile(_point, array({wanted}), _count)"),
+        )
+        .select(*keys, "value_count", *named(**quantiles))
+    )
+
+
 def _interpolated(place: str) -> str:
     """The aggregate over single-valued cells that gives the value at a fractional sorted place."""
     below = f"max(if(_before <= floor({place}), _low, NULL))"
