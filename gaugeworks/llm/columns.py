@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from gaugeworks.functions import quoted
+from gaugeworks.functions import quoted, unused_name
 
 _CHUNK_BYTES = 2 << 20
 
@@ -53,11 +53,3 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     name = unused_name(rows, "_fields")
     packed = rows.withColumn(name, fields)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
-
-
-def unused_name(rows: DataFrame, wanted: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted in taken:
-        wanted += "_"
-    return wanted

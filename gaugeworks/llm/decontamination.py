@@ -16,8 +16,8 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions import literal, named, quoted
-from gaugeworks.llm.columns import fields_from, text_of, unused_name, with_fields
+from gaugeworks.functions import literal, named, quoted, unused_name
+from gaugeworks.llm.columns import fields_from, text_of, with_fields
 from gaugeworks.operators.lookup import Lookup
 from gaugeworks.workspace import stage
 

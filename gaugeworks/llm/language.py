@@ -8,16 +8,19 @@ the other languages is worth.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions import quoted
+from gaugeworks.functions import named, quoted
 from gaugeworks.llm.arrays import log_sum_exp
-from gaugeworks.llm.columns import fields_from, text_of, with_fields
+from gaugeworks.llm.columns import text_of
+from gaugeworks.llm.ngram_scoring import with_scores
 from gaugeworks.llm.ngrams import ALPHABET_SIZE, HELD_OUT, CharacterModels, collect_models, count_ngrams, kneser_ney
 from gaugeworks.llm.words import fold
+from gaugeworks.operators.lookup import row_hash
 
 UNDETERMINED = "und"
 
@@ -33,25 +36,6 @@ class LanguageModel:
     limits: np.ndarray
     sharpness: float
 
-    def identify(self, texts: Sequence[str]) -> dict[str, Sequence]:
-        """The columns that ``identify_language`` adds."""
-        texts = _letters(texts)
-        known = np.array([bool(text and self.models.labels) for text in texts])
-        names = np.full(len(texts), UNDETERMINED, object)
-        scores, lowest, rejected = np.zeros(len(texts)), np.zeros(len(texts)), ~known
-        if known.any():
-            texts = list(filter(None, texts))
-            entropies = self.models.cross_entropies(texts)
-            best = entropies.argmin(axis=1)
-            # "None of these" competes as one more language, whose cross-entropy is the limit.
-            shares = _log_shares(np.column_stack([entropies, self.limits[best]]), texts, self.sharpness)
-            names[known] = np.array(self.models.labels, object)[best]
-            scores[known] = np.exp(shares[np.arange(len(texts)), best])
-            lowest[known] = entropies.min(axis=1)
-            rejected[known] = lowest[known] > self.limits[best]
-        lowest = np.ma.array(lowest, mask=~known)
-        return {"lang_pred": names, "score": scores, "cross_entropy": lowest, "rejected": rejected}
-
 
 def fit_languages(
     docs: DataFrame,
@@ -64,9 +48,11 @@ def fit_languages(
     """Learn every language from all rows that have one and whose text has a letter. Repeated rows count each time.
 
     About ``false_rejections`` of a language's own texts will be rejected, fewer if it has few examples.
-    ``max_ngrams`` bounds the size of the result, which is sent to every executor.
+    At most ``max_ngrams`` n-grams are sent to every executor. Any others are looked up by a join, with equal results.
     """
-    examples = docs.select(F.col(quoted(lang_col)).cast("string").alias("label"), text_of(text_col).alias("text"))
+    # The origin tells the copies of a text apart, so that a join can spread them.
+    marks = named(label=f"string({quoted(lang_col)})", origin=row_hash(docs))
+    examples = docs.select(*marks, text_of(text_col).alias("text"))
     examples = examples.where("label IS NOT NULL")
     trial, final = collect_models(kneser_ney(count_ngrams(examples, order, _letters)), order, max_ngrams)
 
@@ -81,7 +67,7 @@ def fit_languages(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add to every row, from its whole text alone and without a shuffle, replacing columns of the same names:
+    """Add to every row, from its whole text alone, replacing columns of the same names:
 
     - ``lang_pred``: the learned language with the lowest cross-entropy, the first by name in a tie;
     - ``score``: the probability that this is right;
@@ -90,9 +76,31 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     A text that is null or has no letter is ``und`` with score 0, no cross-entropy, and rejected. So is every text
     if no language was learned. Repeated rows are judged alike, and an empty table gives an empty result.
+    Nothing is shuffled if the whole model was sent to the executors.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_fields(docs, fields_from(model.identify, schema, text_of(text_col)))
+    choose = partial(_choose, model.models.labels, model.limits, model.sharpness)
+    return with_scores(docs, model.models, choose, schema, text_of(text_col), prepare=_letters)
+
+
+def _choose(
+    languages: list[str], limits: np.ndarray, sharpness: float, lengths: np.ndarray, entropies: np.ndarray
+) -> dict[str, Sequence]:
+    """The columns that ``identify_language`` adds."""
+    known = (lengths > 0) & bool(languages)
+    names = np.full(len(lengths), UNDETERMINED, object)
+    scores, lowest, rejected = np.zeros(len(lengths)), np.zeros(len(lengths)), ~known
+    if known.any():
+        entropies = entropies[known]
+        best = entropies.argmin(axis=1)
+        # "None of these" competes as one more language, whose cross-entropy is the limit.
+        shares = _log_shares(np.column_stack([entropies, limits[best]]), lengths[known], sharpness)
+        names[known] = np.array(languages, object)[best]
+        scores[known] = np.exp(shares[np.arange(len(best)), best])
+        lowest[known] = entropies.min(axis=1)
+        rejected[known] = lowest[known] > limits[best]
+    lowest = np.ma.array(lowest, mask=~known)
+    return {"lang_pred": names, "score": scores, "cross_entropy": lowest, "rejected": rejected}
 
 
 def _letters(texts: Sequence[str]) -> list[str]:
@@ -100,9 +108,9 @@ def _letters(texts: Sequence[str]) -> list[str]:
     return [" ".join(text.split()) if any(map(str.isalpha, text)) else "" for text in fold(texts, "LM")]
 
 
-def _log_shares(entropies: np.ndarray, texts: Sequence[str], sharpness: float) -> np.ndarray:
+def _log_shares(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:
     """Log-probabilities of the columns. Characters are far from independent, so evidence grows as a square root."""
-    evidence = -sharpness * np.sqrt([len(text) + 1 for text in texts])[:, None] * entropies
+    evidence = -sharpness * np.sqrt(lengths + 1)[:, None] * entropies
     return evidence - log_sum_exp(evidence)[:, None]
 
 
@@ -110,13 +118,11 @@ def _summarise(held_out: DataFrame, models: CharacterModels) -> list:
     """A histogram of the held-out examples' cross-entropies, with their log loss under each choice of sharpness."""
     columns = {label: column for column, label in enumerate(models.labels)}
 
-    def assess(texts: list[str], labels: list[str]) -> dict[str, Sequence]:
-        texts = _letters(texts)
-        entropies = models.cross_entropies(texts)
-        own = np.arange(len(texts)), [columns[label] for label in labels]
-        shares = np.column_stack([_log_shares(entropies, texts, choice)[own] for choice in _SHARPNESS_CHOICES])
+    def assess(lengths: np.ndarray, entropies: np.ndarray, labels: list[str]) -> dict[str, Sequence]:
+        own = np.arange(len(labels)), [columns[label] for label in labels]
+        shares = np.column_stack([_log_shares(entropies, lengths, choice)[own] for choice in _SHARPNESS_CHOICES])
         return {
-            "usable": list(map(bool, texts)),
+            "usable": lengths > 0,
             "right": entropies[own] == entropies.min(axis=1),
             "step": np.ceil(entropies[own] * _STEPS_PER_BIT).astype(np.int32),
             # The cap keeps wrongly labelled examples from flattening every score.
@@ -124,10 +130,11 @@ def _summarise(held_out: DataFrame, models: CharacterModels) -> list:
         }
 
     schema = "usable boolean, right boolean, step int, losses array<double>"
-    fields = fields_from(assess, schema, F.col("text"), F.col("label"))
-    assessed = with_fields(held_out.where(F.col("label").isin(models.labels)), fields).where("usable")
+    learned = held_out.where(F.col("label").isin(models.labels))
+    assessed = with_scores(learned, models, assess, schema, F.col("text"), F.col("label"), prepare=_letters)
     losses = F.array(*(F.sum(F.col("losses")[choice]) for choice in range(len(_SHARPNESS_CHOICES))))
-    return assessed.groupBy("label", "right", "step").agg(F.count("*").alias("size"), losses.alias("losses")).collect()
+    steps = assessed.where("usable").groupBy("label", "right", "step")
+    return steps.agg(F.count("*").alias("size"), losses.alias("losses")).collect()
 
 
 def _limit(histogram: list[tuple[int, int]], false_rejections: float) -> float:

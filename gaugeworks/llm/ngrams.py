@@ -6,7 +6,8 @@ one has not seen those that are held out, so their scores under it can calibrate
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from gaugeworks.functions import named
 from gaugeworks.llm.columns import chunks
 from gaugeworks.llm.words import code_points
-from gaugeworks.sources.dataset import local_rows
 from gaugeworks.workspace import stage
 
 # One example in eight is held out. Going by the text keeps copies on the same side.
@@ -27,8 +27,10 @@ HELD_OUT = "pmod(xxhash64(text), 8) = 0"
 # Below the shortest n-grams, every model spreads its remaining probability over this many characters.
 ALPHABET_SIZE = 1 << 16
 
+CONTEXT = "left(gram, length(gram) - 1)"
+
 _CHARACTERS_AT_ONCE = 1 << 20
-_CONTEXT = "(PARTITION BY label, final, left(gram, length(gram) - 1))"
+_SAME_CONTEXT = f"(PARTITION BY label, final, {CONTEXT})"
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,8 @@ class SortedTable:
     values: np.ndarray
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), float(default))
         places = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
         return np.where(self.keys[places] == keys, self.values[places], default)
 
@@ -48,20 +52,23 @@ class CharacterModels:
     """An interpolated model per label.
 
     P(character | context) = weight(context + character) + backoff(context) * P(character | shorter context)
+
+    Models too large for a task come with their whole ``table``, and the arrays hold only the most frequent contexts.
+    ``ngram_scoring.with_scores`` combines the two; the methods here know the arrays alone.
     """
 
     order: int
     labels: list[str]
     weights: list[SortedTable]
     backoffs: list[SortedTable]
+    table: DataFrame | None = None
 
     def cross_entropies(self, texts: Sequence[str]) -> np.ndarray:
         """Bits per character, with a row per text and a column per label. A text's end counts as a character."""
         bits = np.zeros((len(texts), len(self.labels)))
-        for windows in _windows(texts, self.order):
+        for windows in windows_of(texts, self.order):
             for column, probabilities in enumerate(self.probabilities(windows.grams)):
-                sums = np.add.reduceat(np.log2(probabilities)[windows.codes], windows.starts)
-                np.subtract.at(bits[:, column], windows.owners, sums)
+                np.subtract.at(bits[:, column], windows.owners, windows.sums(np.log2(probabilities)))
         return bits / np.array([len(text) + 1 for text in texts])[:, None]
 
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -76,6 +83,11 @@ class CharacterModels:
                 result = weights.get(keys, 0)[places] + backoffs.get(contexts, 1)[context_places] * result
             yield result
 
+    def has_contexts(self, grams: np.ndarray) -> np.ndarray:
+        """Whether the arrays hold each row's context. If so, they hold it and all shorter ones for every label."""
+        contexts = _hashes(grams[:, :-1])
+        return np.any([backoffs.get(contexts, 0) > 0 for backoffs in self.backoffs], axis=0)
+
 
 def count_ngrams(examples: DataFrame, order: int, prepare: Callable[[list[str]], list[str]] = list) -> DataFrame:
     """From ``label`` and ``text``: the ``count`` of each ``gram`` of ``order`` characters per label and model.
@@ -93,8 +105,8 @@ def count_ngrams(examples: DataFrame, order: int, prepare: Callable[[list[str]],
                     if text:
                         groups[label, held_out].append(text)
                 for (label, held_out), texts in groups.items():
-                    for windows in _windows(texts, order):
-                        grams = pa.array(windows.grams.view(f"U{order}").ravel())
+                    for windows in windows_of(texts, order):
+                        grams = windows.spelled()
                         keys = [pa.repeat(label, len(grams)), pa.repeat(held_out, len(grams)), grams]
                         parts.append(pa.table([*keys, np.bincount(windows.codes)], ["label", "held_out", "gram", "n"]))
             if parts:
@@ -109,7 +121,7 @@ def count_ngrams(examples: DataFrame, order: int, prepare: Callable[[list[str]],
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
-    """The interpolated Kneser-Ney ``weight`` of the counted n-grams and of all their suffixes.
+    """The interpolated Kneser-Ney ``weight`` of the counted n-grams and their suffixes, and each context's ``backoff``.
 
     A suffix counts once for each distinct character that precedes it. Each length has its own discount, estimated
     from the numbers of n-grams that were seen once and twice.
@@ -121,39 +133,56 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     discounts = grams.groupBy("label", "final", "size").agg(*named(discount=f"{once} / ({once} + 2 * {twice})"))
     # There is one discount per model and length.
     discounted = grams.join(F.broadcast(discounts), ["label", "final", "size"])
-    return discounted.select(*counts.columns, *named(weight=f"(count - discount) / sum(count) OVER {_CONTEXT}"))
+    shares = named(weight="(count - discount) / seen", backoff="discount * kinds / seen")
+    return _with_context_totals(discounted).select(*counts.columns, *shares)
 
 
 def witten_bell(counts: DataFrame, min_context: int) -> DataFrame:
-    """The Witten-Bell ``weight`` of n-grams of every length whose context was seen at least ``min_context`` times.
+    """The Witten-Bell ``weight`` and ``backoff`` of all n-grams whose context was seen at least ``min_context`` times.
 
     The order varies as a result: each character is predicted from the longest context that has enough support.
     """
     grams = _suffixes(counts).groupBy("label", "final", "gram").agg(*named(count="sum(count)"))
     return (
-        grams.select("*", *named(seen=f"sum(count) OVER {_CONTEXT}", kinds=f"count(*) OVER {_CONTEXT}"))
+        _with_context_totals(grams)
         .where(f"seen >= {min_context} OR length(gram) = 1")
-        .select(*counts.columns, *named(weight="count / (seen + kinds)"))
+        .select(*counts.columns, *named(weight="count / (seen + kinds)", backoff="kinds / (seen + kinds)"))
     )
 
 
 def collect_models(weights: DataFrame, order: int, max_ngrams: int) -> tuple[CharacterModels, CharacterModels]:
-    """The trial and the final models, each set with at most ``max_ngrams`` n-grams, shared equally by the labels.
+    """The trial and the final models. At most ``max_ngrams`` n-grams of each set are collected, and none is lost.
 
-    A model that would be larger leaves out its rarest n-grams. Their probability goes to the shorter context.
+    A larger set stays a table in the shared folder, and only its most frequent contexts are collected.
     """
-    weights = stage(weights.select("*", *named(level="int(8 * log2(count))")))
-    histogram = weights.groupBy("label", "final", "level").count().collect()
-    room = max_ngrams // max(len({row.label for row in histogram}), 1)
-    used, kept = defaultdict(int), []
-    for label, final, level, size in sorted(histogram, key=lambda row: -row.level):
-        used[label, final] += size
-        if used[label, final] <= room:
-            kept.append((label, final, level))
-    kept = local_rows(weights.sparkSession, kept, "label string, final boolean, level int")
-    table = weights.join(F.broadcast(kept), kept.columns).select("label", "final", "gram", "weight").toArrow()
-    table = table.sort_by("gram")
-    return _models(table.filter(pc.invert(table["final"])), order), _models(table.filter(table["final"]), order)
+    weights = stage(weights)
+    sizes = weights.groupBy("label", "final").agg(*named(size="count(*)")).collect()
+
+    def collected(final: bool) -> CharacterModels:
+        table, own = weights.where(F.col("final") == final), [row for row in sizes if row.final == final]
+        labels = sorted(row.label for row in own)
+        if sum(row.size for row in own) <= max_ngrams:
+            return _models(table, labels, order)
+        return replace(_models(_frequent_contexts(table, order, max_ngrams), labels, order), table=table)
+
+    return collected(False), collected(True)
+
+
+def _frequent_contexts(table: DataFrame, order: int, max_ngrams: int) -> DataFrame:
+    """All rows of the contexts that occur most often, over all labels. A context never outranks its own suffixes."""
+    endings = f"explode(transform(sequence(0, {order - 1}), size -> right({CONTEXT}, size)))"
+    contexts = table.where(f"length(gram) = {order}").select("count", *named(context=endings))
+    levels = contexts.groupBy("context").agg(*named(level="int(8 * log2(sum(count)))"))
+    ranked = stage(table.select("*", *named(context=CONTEXT)).join(levels, "context"))
+    histogram = sorted(ranked.groupBy("level").count().collect(), reverse=True)
+    running = accumulate(size for _, size in histogram)
+    fitting = [level for (level, _), total in zip(histogram, running) if total <= max_ngrams]
+    return ranked.where(F.col("level").isin(fitting))
+
+
+def _with_context_totals(grams: DataFrame) -> DataFrame:
+    """Add how often each n-gram's context was ``seen``, and how many ``kinds`` of character followed it."""
+    return grams.select("*", *named(seen=f"sum(count) OVER {_SAME_CONTEXT}", kinds=f"count(*) OVER {_SAME_CONTEXT}"))
 
 
 def _suffixes(counts: DataFrame) -> DataFrame:
@@ -161,17 +190,16 @@ def _suffixes(counts: DataFrame) -> DataFrame:
     return starts.selectExpr("label", "final", "substring(gram, start) AS gram", "count")
 
 
-def _models(table: pa.Table, order: int) -> CharacterModels:
-    models = CharacterModels(order, sorted(table["label"].unique().to_pylist()), [], [])
-    for label in models.labels:
+def _models(ngrams: DataFrame, labels: list[str], order: int) -> CharacterModels:
+    table = ngrams.select("label", "gram", "weight", "backoff").toArrow()
+    models = CharacterModels(order, labels, [], [])
+    for label in labels:
         rows = table.filter(pc.equal(table["label"], label))
         # Leading zeros do not change a hash, so n-grams of all lengths fit one matrix.
         grams = code_points("".join(gram.rjust(order, "\0") for gram in rows["gram"].to_pylist())).reshape(-1, order)
-        keys, weights = _hashes(grams), rows["weight"].to_numpy()
-        ranking = np.argsort(keys)
-        contexts, places = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
-        models.weights.append(SortedTable(keys[ranking], weights[ranking]))
-        models.backoffs.append(SortedTable(contexts, np.maximum(1 - np.bincount(places, weights), 1e-15)))
+        for tables, points, column in ((models.weights, grams, "weight"), (models.backoffs, grams[:, :-1], "backoff")):
+            keys, places = np.unique(_hashes(points), return_index=True)
+            tables.append(SortedTable(keys, rows[column].to_numpy()[places]))
     return models
 
 
@@ -183,7 +211,7 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
-class _Windows:
+class Windows:
     """The n-grams of some pieces of text. ``codes`` lists them in order, as rows of the distinct ``grams``."""
 
     def __init__(self, owners: list[int], pieces: list[str], order: int):
@@ -197,8 +225,16 @@ class _Windows:
         examples[self.codes] = within_pieces
         self.grams = np.ascontiguousarray(everywhere[examples])
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each piece's total of a value that is given per distinct n-gram."""
+        return np.add.reduceat(values[self.codes], self.starts)
+
+    def spelled(self) -> pa.Array:
+        """The distinct n-grams as strings."""
+        return pa.array(self.grams.view(f"U{self.grams.shape[1]}").ravel().tolist(), pa.string())
+
 
-def _windows(texts: Sequence[str], order: int) -> Iterator[_Windows]:
+def windows_of(texts: Sequence[str], order: int) -> Iterator[Windows]:
     """All n-grams of texts that are framed by spaces. A long text is cut into overlapping pieces to bound memory."""
     owners, pieces, size = [], [], 0
     for owner, text in enumerate(texts):
@@ -208,7 +244,7 @@ def _windows(texts: Sequence[str], order: int) -> Iterator[_Windows]:
             pieces.append(framed[start : start + _CHARACTERS_AT_ONCE + order - 1])
             size += len(pieces[-1])
             if size >= _CHARACTERS_AT_ONCE:
-                yield _Windows(owners, pieces, order)
+                yield Windows(owners, pieces, order)
                 owners, pieces, size = [], [], 0
     if pieces:
-        yield _Windows(owners, pieces, order)
+        yield Windows(owners, pieces, order)

@@ -13,8 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions import named, quoted
-from gaugeworks.llm.columns import unused_name
+from gaugeworks.functions import named, quoted, unused_name
 
 SHARDS = 64
 

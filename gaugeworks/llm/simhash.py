@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gaugeworks.functions import named, quoted
+from gaugeworks.functions import named, quoted, unused_name
 from gaugeworks.llm.arrays import expand_ranges
-from gaugeworks.llm.columns import fields_from, text_of, unused_name
+from gaugeworks.llm.columns import fields_from, text_of
 from gaugeworks.llm.components import EDGES, DisjointSets, connected_components
 from gaugeworks.operators.lookup import Lookup, row_hash
 from gaugeworks.workspace import stage

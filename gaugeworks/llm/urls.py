@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions import literal, named
 from gaugeworks.llm.arrays import sigmoid
-from gaugeworks.llm.columns import fields_from, text_of, with_fields
+from gaugeworks.llm.columns import text_of
 from gaugeworks.llm.fitting import minimise
+from gaugeworks.llm.ngram_scoring import with_scores
 from gaugeworks.llm.ngrams import HELD_OUT, CharacterModels, collect_models, count_ngrams, witten_bell
+from gaugeworks.operators.lookup import row_hash
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -45,18 +47,6 @@ class UrlModel:
     slope: float = 1.0
     intercept: float = 0.0
 
-    def assess(self, addresses: Sequence[str]) -> dict[str, np.ndarray]:
-        """``log_ratio``, in bits per character in favour of blocking, and the calibrated ``block_probability``."""
-        ratios, judged = np.zeros(len(addresses)), np.zeros(len(addresses), bool)
-        if self.models.labels == [ALLOW, BLOCK]:
-            allowed, blocked = self.models.cross_entropies(addresses).T
-            ratios, judged = allowed - blocked, np.array(list(map(bool, addresses)))
-        probabilities = sigmoid(self.slope * ratios + self.intercept)
-        return {
-            "log_ratio": np.ma.array(ratios, mask=~judged),
-            "block_probability": np.ma.array(probabilities, mask=~judged),
-        }
-
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url") -> DataFrame:
     """Add ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``, replacing columns of those names.
@@ -79,13 +69,14 @@ def fit_url_model(judged: DataFrame, order: int = 6, min_context: int = 5, max_n
     """Learn from the ``host``, ``path`` and ``verdict`` of all rows that have a verdict; repeats count each time.
 
     A character is predicted from up to ``order`` - 1 earlier ones, as far as they were seen ``min_context`` times.
-    ``max_ngrams`` bounds the size of the result, which is sent to every executor.
+    At most ``max_ngrams`` n-grams are sent to every executor. Any others are looked up by a join, with equal results.
     """
     examples = judged.where(F.col("verdict").isin(ALLOW, BLOCK))
-    examples = examples.select(*named(label="verdict", text="concat_ws('', host, path)"))
+    # The origin tells the copies of an address apart, so that a join can spread them.
+    examples = examples.select(*named(label="verdict", text="concat_ws('', host, path)", origin=row_hash(judged)))
     trial, final = collect_models(witten_bell(count_ngrams(examples, order), min_context), order, max_ngrams)
 
-    assessed = with_fields(examples.where(HELD_OUT), _assessment(UrlModel(trial), F.col("text")))
+    assessed = _assessed(examples.where(HELD_OUT), UrlModel(trial), F.col("text"))
     steps = assessed.where("log_ratio IS NOT NULL").groupBy(*named(step=f"round(log_ratio * {_STEPS_PER_BIT})"))
     histogram = steps.agg(*named(size="count(*)", blocked=f"count_if(label = '{BLOCK}')")).collect()
     return UrlModel(final, *_calibrate(*np.array(sorted(histogram), float).reshape(-1, 3).T))
@@ -99,16 +90,28 @@ def judge_urls(
     A URL without a rule is blocked if its probability exceeds ``threshold``. By default the model is learned from the
     pages that the rules decide. There is no probability, and the URL is allowed, if it has neither host nor path or
     if the model has not seen both verdicts. A tie with the threshold is allowed too. Long URLs are judged whole and
-    repeated rows alike, an empty table gives an empty result, and no page is shuffled.
+    repeated rows alike, and an empty table gives an empty result. No page is shuffled if the whole model was sent to
+    the executors.
     """
     ruled = apply_rules(pages, rules, url_col)
-    assessed = with_fields(ruled, _assessment(model or fit_url_model(ruled), F.concat("host", "path")))
+    assessed = _assessed(ruled, model or fit_url_model(ruled), F.concat("host", "path"))
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return assessed.withColumn("verdict", F.coalesce("verdict", by_model))
 
 
-def _assessment(model: UrlModel, address: Column) -> Column:
-    return fields_from(model.assess, "log_ratio double, block_probability double", address)
+def _assessed(rows: DataFrame, model: UrlModel, address: Column) -> DataFrame:
+    """Add ``log_ratio``, in bits per character in favour of blocking, and the calibrated ``block_probability``."""
+    has_both, slope, intercept = model.models.labels == [ALLOW, BLOCK], model.slope, model.intercept
+
+    def assess(lengths: np.ndarray, entropies: np.ndarray) -> dict[str, np.ndarray]:
+        ratios = entropies[:, 0] - entropies[:, 1] if has_both else np.zeros(len(lengths))
+        judged = (lengths > 0) & has_both
+        return {
+            "log_ratio": np.ma.array(ratios, mask=~judged),
+            "block_probability": np.ma.array(sigmoid(slope * ratios + intercept), mask=~judged),
+        }
+
+    return with_scores(rows, model.models, assess, "log_ratio double, block_probability double", address)
 
 
 def _calibrate(steps: np.ndarray, sizes: np.ndarray, blocked: np.ndarray) -> tuple[float, float]:

@@ -6,7 +6,7 @@ import numpy as np
 
 from gaugeworks.llm import queries
 from gaugeworks.llm.queries import URL_RULES
-from gaugeworks.llm.urls import ALLOW, BLOCK, Rule, apply_rules, judge_urls
+from gaugeworks.llm.urls import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
 from gaugeworks.sources.dataset import local_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import load, plan_of, prose, with_clashing_columns
@@ -62,6 +62,17 @@ def test_urls_without_a_rule_are_judged_by_their_likeness(spark):
     assert np.mean([(row.block_probability - unruled[row.url]) ** 2 for row in rows]) < 0.03
 
 
+def test_a_model_that_stays_a_table_gives_the_same_verdicts(spark):
+    def judged(max_ngrams):
+        model = fit_url_model(apply_rules(table, rules), max_ngrams=max_ngrams)
+        return rows_of(judge_urls(table, rules, model))
+
+    rules, endings = [Rule(BLOCK, "biz"), Rule(ALLOW, "edu")], ("biz", "edu", "org")
+    urls = [f"http://{prose(seed, 1)}.{endings[seed % 3]}/{prose(seed, 2, 'abcé😀')}" for seed in range(300)]
+    table = pages(spark, [None, "", urls[2], *urls])
+    assert_same_rows(judged(0), judged(1_000_000), tolerance=1e-8)
+
+
 def test_nothing_more_is_blocked_without_examples_of_both_verdicts(spark):
     table = pages(spark, ["http://a.net/es/", "http://a.net/de/"])
     assert_same_rows(judge_urls(table, URL_RULES).select("rule", "verdict"), [("net/es/", BLOCK), (None, ALLOW)])
