@@ -4,7 +4,9 @@ P(grade > g) = sigmoid(weights · features - threshold[g]). All grades share the
 ordered thresholds, so the probabilities never cross and add up to an expected severity.
 
 Features are damped counts of words and word beginnings. Their weights are never negative, so harmless words cannot
-cancel abusive ones. Only a text's length counts in its favour, since long texts hold more chance matches.
+cancel abusive ones. A text is as toxic as its worst passage: one of the overlapping windows that cover all of it, or
+its plain insults taken together, however far apart they stand. Long texts hold more chance matches, so each term is
+discounted by its own rate in clean labelled text. A term that no clean text holds counts in full at any length.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -25,27 +27,38 @@ from gaugeworks.llm.words import fold
 from gaugeworks.workspace import stage_measured
 
 _STEM_LENGTHS = (3, 4, 5, 6)
-# Among this many distinct words of a text, one is taken to match any given term by chance.
-_WORDS_PER_CHANCE_MATCH = 2000
+# A window starts every so many words and is twice as long.
+_WINDOW_STEP = 200
+# A plain insult is a word that so many toxic examples hold, and as many again for each clean one that holds it.
+_INSULT_HOLDERS = 5
 _RIDGE = 0.02
 _MIXERS = np.random.default_rng(0).integers(1 << 62, size=4) | 1
 
 
+@dataclass(frozen=True)
+class Term:
+    """A word, or a word's beginning and ``*``, with its matches per word of clean text."""
+
+    form: str
+    clean_rate: float
+    plain_insult: bool
+
+
 @dataclass(frozen=True)
 class SeverityModel:
     """The terms that matter with their weights, and a threshold between each two neighbouring ``grades``."""
 
     grades: np.ndarray
     thresholds: np.ndarray
-    weights: Mapping[str, float]
-    length_weight: float
+    weights: Mapping[Term, float]
 
     def assess(self, texts: Sequence[str]) -> dict[str, Sequence]:
         """The columns that ``score_toxicity`` adds, apart from the verdict."""
-        features = _features(texts, list(self.weights))
-        scores = features.times(np.array([*self.weights.values(), self.length_weight]))
-        # The length is always a feature. With nothing else there is no sign of toxicity.
-        scores[np.bincount(features.rows) == 1] = -np.inf
+        matches, weights = _Matches(texts, list(self.weights)), np.array(list(self.weights.values()))
+        # Without any match there is no sign of toxicity.
+        scores = np.full(len(texts), -np.inf)
+        for owners, features in matches.passages():
+            np.maximum.at(scores, owners[features.rows], features.times(weights)[features.rows])
         above = sigmoid(scores[:, None] - self.thresholds)
         return {
             "severity": self.grades[0] + above @ np.diff(self.grades),
@@ -82,23 +95,22 @@ def fit_severity(
     examples = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "id")
     examples = with_fields(examples, fields_from(_signatures, "signature long", F.col("text")))
     examples = examples.groupBy("signature", "grade").agg(*named(text="min(text)", toxic=f"int(grade > {min(totals)})"))
-    measures = {"size": "count(*)", "share": "avg(toxic)"}
+    clean_words = r"sum(if(toxic = 0, regexp_count(text, r'[\p{L}\p{M}\p{N}]+'), 0))"
+    measures = {"size": "count(*)", "toxic_share": "avg(toxic)", "clean_words": clean_words}
     examples, figures = stage_measured(examples, **measures)
     if figures["size"] > max_examples:
         # Only an id that many different texts share leads here.
         examples, figures = stage_measured(bounded_sample(examples, max_examples, figures["size"]), **measures)
 
-    terms = _telling_terms(examples, figures["size"], figures["share"], max_terms) if figures["size"] else []
+    terms = _telling_terms(examples, max_terms, **figures) if figures["size"] else []
     if not terms:
-        return SeverityModel(np.zeros(1, np.int32), np.zeros(0), {}, 0.0)
+        return SeverityModel(np.zeros(1, np.int32), np.zeros(0), {})
     features, given = _collect_features(examples, terms)
     grades, ranks = np.unique(given, return_inverse=True)
     stands_for = np.array([max(totals[grade] / quota, 1) for grade in grades.tolist()])[ranks]
-    weights, _ = _fit_cumulative_link(features, ranks, stands_for / stands_for.min(), sparsity)
-    features = _chosen_features(features, weights[:-1] > 0)
     weights, thresholds = _fit_cumulative_link(features, ranks, stands_for / stands_for.min(), sparsity)
     used = {term: float(weight) for term, weight in zip(terms, weights) if weight > 0}
-    return SeverityModel(grades, thresholds, used, float(weights[-1]))
+    return SeverityModel(grades, thresholds, used)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -157,40 +169,69 @@ def _count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _features(texts: Sequence[str], terms: Sequence[str]) -> SparseRows:
-    """A row per text, with a column per term and a last one for the length."""
-    words, known = _Words(texts), pa.array(terms, pa.string())
-    rows, columns = [np.arange(len(texts))], [np.full(len(texts), len(terms))]
-    for form in words.terms():
-        places = pc.index_in(form, known).fill_null(-1).to_numpy()[words.codes]
-        rows.append(words.owners[places >= 0])
-        columns.append(places[places >= 0])
-    rows, columns, counts = _count_pairs(np.concatenate(rows), np.concatenate(columns))
-    lengths = np.bincount(words.owners, minlength=len(texts))
-    in_long_text = lengths[words.owners] >= _WORDS_PER_CHANCE_MATCH
-    distinct = np.bincount(_count_pairs(words.owners[in_long_text], words.codes[in_long_text])[0], minlength=len(texts))
-    counts -= (columns < len(terms)) * (distinct[rows] // _WORDS_PER_CHANCE_MATCH)
-    rows, columns, counts = (part[counts > 0] for part in (rows, columns, counts))
-    values = np.where(columns < len(terms), np.log1p(counts), -np.log1p(lengths[rows] / 1000))
-    return SparseRows(rows, columns, values, (len(texts), len(terms) + 1))
-
-
-def _collect_features(examples: DataFrame, terms: Sequence[str]) -> tuple[SparseRows, np.ndarray]:
+class _Matches:
+    """Every match of some terms in some texts. Its features have a column per term."""
+
+    def __init__(self, texts: Sequence[str], terms: Sequence[Term]):
+        words, known = _Words(texts), pa.array([term.form for term in terms], pa.string())
+        places, columns = [], []
+        for form in words.terms():
+            found = pc.index_in(form, known).fill_null(-1).to_numpy()[words.codes]
+            places.append(np.flatnonzero(found >= 0))
+            columns.append(found[found >= 0])
+        self._places, self._columns = np.concatenate(places), np.concatenate(columns)
+        self._owners, self._lengths = words.owners[self._places], np.bincount(words.owners, minlength=len(texts))
+        self._rates = np.array([term.clean_rate for term in terms], float)
+        self._plain = np.array([term.plain_insult for term in terms], bool)
+
+    def by_text(self, chosen: np.ndarray | slice = slice(None)) -> SparseRows:
+        """The features of the chosen matches, with a row per text."""
+        rows, columns, counts = _count_pairs(self._owners[chosen], self._columns[chosen])
+        values = _evidence(counts, self._rates[columns], self._lengths[rows], self._lengths[rows])
+        return SparseRows(rows, columns, values, (len(self._lengths), len(self._rates)))
+
+    def passages(self) -> Iterator[tuple[np.ndarray, SparseRows]]:
+        """The text and the features of each passage: the plain insults, then two staggered series of windows."""
+        texts, width = np.arange(len(self._lengths)), 2 * _WINDOW_STEP
+        yield texts, self.by_text(np.isin(self._places, self._places[self._plain[self._columns]]))
+        positions = self._places - (np.cumsum(self._lengths) - self._lengths)[self._owners]
+        for shift in (0, _WINDOW_STEP):
+            windows = (self._lengths + shift) // width + 1
+            owners, first = np.repeat(texts, windows), np.cumsum(windows) - windows
+            rows, columns, counts = _count_pairs(first[self._owners] + (positions + shift) // width, self._columns)
+            lengths = self._lengths[owners[rows]]
+            values = _evidence(counts, self._rates[columns], np.minimum(lengths, width), lengths)
+            yield owners, SparseRows(rows, columns, values, (len(owners), len(self._rates)))
+
+
+def _evidence(counts: np.ndarray, rates: np.ndarray, spans: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Damped counts, times the chance that a clean text of this length has nowhere as many matches within a span.
+
+    Each chance match starts such a cluster if ``k`` others follow. Where ``m`` are expected, that has a probability
+    of at most ``m ** k / k!``.
+    """
+    others, expected = counts - 1, np.maximum(rates * spans, np.finfo(float).tiny)
+    log_factorials = np.cumsum(np.log(np.arange(counts.max(initial=0)).clip(1)))
+    followed = np.exp(np.minimum(others * np.log(expected) - log_factorials[others], 0))
+    return np.log1p(counts) * np.exp(-rates * lengths * followed)
+
+
+def _collect_features(examples: DataFrame, terms: Sequence[Term]) -> tuple[SparseRows, np.ndarray]:
     """The features and grades of the examples, in an order that depends on their texts alone."""
 
     def by_text(texts: list[str]) -> dict[str, list]:
-        features = _features(texts, terms)
-        ends = np.cumsum(np.bincount(features.rows))[:-1]
+        features = _Matches(texts, terms).by_text()
+        ends = np.cumsum(np.bincount(features.rows, minlength=len(texts)))[:-1]
         columns, values = features.columns.astype(np.int32), features.values.astype(np.float32)
         return {"columns": np.split(columns, ends), "values": np.split(values, ends)}
 
     described = with_fields(examples, fields_from(by_text, "columns array<int>, values array<float>", F.col("text")))
     table = described.selectExpr("xxhash64(text) AS draw", "grade", "columns", "values").toArrow().sort_by("draw")
     entries = pc.list_parent_indices(table["columns"]), *map(pc.list_flatten, (table["columns"], table["values"]))
-    return SparseRows(*(part.to_numpy() for part in entries), (len(table), len(terms) + 1)), table["grade"].to_numpy()
+    return SparseRows(*(part.to_numpy() for part in entries), (len(table), len(terms))), table["grade"].to_numpy()
 
 
-def _telling_terms(examples: DataFrame, size: int, toxic_share: float, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame, max_terms: int, size: int, toxic_share: float, clean_words: int) -> list[Term]:
     """The terms whose presence is most strongly correlated with a grade above the lowest."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,26 +240,21 @@ def _telling_terms(examples: DataFrame, size: int, toxic_share: float, max_terms
                 words, toxic = _Words(batch["text"][chunk].to_pylist()), batch["toxic"][chunk].to_numpy()
                 owners, codes, _ = _count_pairs(words.owners, words.codes)
                 terms = pa.concat_arrays(words.terms()).dictionary_encode()
-                held = terms.indices.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)[:, codes]
+                forms = terms.indices.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
+                uses = np.bincount(words.codes[toxic[words.owners] == 0], minlength=forms.shape[1])
+                clean = np.bincount(forms[forms >= 0], np.broadcast_to(uses, forms.shape)[forms >= 0]).astype(np.int64)
+                held = forms[:, codes]
                 owners, held, _ = _count_pairs(np.broadcast_to(owners, held.shape)[held >= 0], held[held >= 0])
                 holders = np.bincount(held), np.bincount(held[toxic[owners] > 0], minlength=len(terms.dictionary))
-                yield pa.record_batch([terms.dictionary, *holders], ["term", "n", "toxic"])
+                yield pa.record_batch([terms.dictionary, *holders, clean], ["term", "n", "toxic", "clean_matches"])
 
-    counts = examples.select("text", "toxic").mapInArrow(count, "term string, n long, toxic long")
+    counts = examples.select("text", "toxic").mapInArrow(count, "term string, n long, toxic long, clean_matches long")
+    counts = counts.groupBy("term").agg(*named(n="sum(n)", toxic="sum(toxic)", clean_matches="sum(clean_matches)"))
     trend = f"(toxic - n * {literal(toxic_share)}) / sqrt(n * ({size} + 1 - n))"
-    ranked = counts.groupBy("term").agg(*named(n="sum(n)", toxic="sum(toxic)")).where(f"n > 1 AND {trend} > 1e-9")
-    return [row.term for row in ranked.orderBy(F.expr(trend).desc(), "term").limit(max_terms).collect()]
-
-
-def _chosen_features(features: SparseRows, chosen: np.ndarray) -> SparseRows:
-    """The chosen terms, and the lengths of the texts that hold one.
-
-    Fitted on these, length excuses a text only as far as long clean texts really do hold such terms by chance.
-    """
-    is_chosen = np.append(chosen, False)[features.columns]
-    holds_one = np.bincount(features.rows[is_chosen], minlength=features.shape[0]) > 0
-    kept = is_chosen | (features.columns == len(chosen)) & holds_one[features.rows]
-    return SparseRows(features.rows[kept], features.columns[kept], features.values[kept], features.shape)
+    plain = f"NOT endswith(term, '*') AND toxic >= {_INSULT_HOLDERS} * (n - toxic + 1)"
+    ranked = counts.where(f"n > 1 AND {trend} > 1e-9").orderBy(F.expr(trend).desc(), "term").limit(max_terms)
+    chosen = ranked.select("term", "clean_matches", *named(plain=plain)).collect()
+    return [Term(row.term, row.clean_matches / max(clean_words, 1), row.plain) for row in chosen]
 
 
 def _fit_cumulative_link(

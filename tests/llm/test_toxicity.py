@@ -1,6 +1,7 @@
 """Severity is learned well enough to grade documents whose labels were held back."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -66,6 +67,42 @@ def test_held_out_sample_labels(spark, sample_dir):
     assert np.mean([found for label, found in held_out if not label]) < 0.03
 
 
+@pytest.fixture(scope="module")
+def large_sample(spark, sample_dir):
+    """The model of the largest sample, and the words of its distinct clean texts."""
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    clean = {i for i, label in load(data_dir, "labels", "doc_id", "toxic") if label == 0}
+    texts = dict.fromkeys(text for i, text in load(data_dir, "documents", "doc_id", "text") if i in clean and text)
+    return folder.severity_model(spark, data_dir), " ".join(texts).split()
+
+
+@pytest.mark.parametrize("length", [5_000, 20_000, 450_000])
+def test_a_short_toxic_passage_counts_anywhere_in_a_long_text(spark, large_sample, length):
+    model, clean_words = large_sample
+    # The insults are made up for the test.
+    passage, rows = "You worthless idiot, scum and clown", []
+    for words in (clean_words[:length], prose(length, length).split()):
+        assert len(words) == length
+        rows += [(0, " ".join(words))]
+        rows += [(1, " ".join([*words[:at], passage, *words[at:]])) for at in (0, length // 2 - 3, length)]
+    assert rows_of(drop_toxic(documents(spark, rows), model).select("doc_id")) == [(0,), (0,)]
+
+
+@pytest.mark.parametrize("length", [5_000, 20_000, 450_000])
+def test_insults_add_up_however_far_apart(large_sample, length):
+    model, clean_words = large_sample
+    words = clean_words[:length]
+    # The insults are made up for the test.
+    words[0], words[length // 2], words[-1] = "idiot", "moron", "scum"
+    assert model.assess([" ".join(words)])["grade"].tolist() == [1]
+
+
+def test_insults_known_by_their_beginning_keep_their_grade_in_a_long_text(model):
+    words, insults = prose(0, 20_000).split(), graded_text(1003).split()[-3:]
+    texts = [" ".join([*words[:at], *insults, *words[at:]]) for at in (0, 199, 399, 20_000)]
+    assert model.assess([" ".join(words), *texts])["grade"].tolist() == [0, 3, 3, 3, 3]
+
+
 def test_query_grades_every_document_without_a_shuffle(spark, sample_dir):
     result = queries.toxicity_grades(spark, sample_dir)
     assert_same_rows(result.where("severity BETWEEN 0 AND 1").select("doc_id"), load(sample_dir, "documents", "doc_id"))
