@@ -60,7 +60,7 @@ class Panel:
 
     def examine(self, text: str) -> Iterator[tuple[Span, tuple[int, ...], list[str]]]:
         """Each candidate span of a text, with the votes on it and its features."""
-        for span in base_spans(text) + proposed_spans(text, self.gazetteer.given_names):
+        for span in base_spans(text) + proposed_spans(text, self.gazetteer.given_names, self.gazetteer.surnames):
             found = Candidate.of(span, text)
             votes = tuple(int(labeler(found)) for labeler in self.labelers.values())
             cast = [_vote_feature(name, vote) for name, vote in zip(self.labelers, votes) if vote]

@@ -3,6 +3,7 @@
 import re
 import string
 from collections.abc import Collection, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 # The kinds that a strict pattern settles, in the order in which they are listed at one position.
@@ -25,6 +26,8 @@ _SIGN = re.compile(r"[0-9:=\[(]")
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
 _NAME_RUN = re.compile(rf"{_CAPITALISED}(?:(?:\.(?:(?<=Mr\.|Ms\.|Dr\.)|(?<=Mrs\.)|(?<=Prof\.)))?[ -]{_CAPITALISED})++")
 _NAME_WORD = re.compile(rf"{_CAPITALISED}(?:-{_CAPITALISED})*+")
+# Words that stand between names, and that a headline capitalises too.
+_BETWEEN_NAMES = HONORIFICS | frozenset("and avec et for from mit of oder or und versus with".split())
 # After a bare colon, prose is more likely than a value unless a digit follows.
 _ASSIGNED = r"""["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{0,64}\d))"""
 _PROPOSALS = [
@@ -64,9 +67,9 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
-def proposed_spans(text: str, given_names: Collection[str]) -> list[Span]:
+def proposed_spans(text: str, given_names: Collection[str], surnames: Collection[str] = ()) -> list[Span]:
     """Loose matches of the judged kinds. They may overlap each other and the base spans."""
-    spans = list(_names(text, given_names))
+    spans = list(_names(text, given_names, surnames))
     for line in _lines_with_signs(text):
         spans += (Span(kind, *found.span(1)) for kind, pattern in _PROPOSALS for found in pattern.finditer(text, *line))
     return list(dict.fromkeys(spans))
@@ -102,18 +105,43 @@ def _emails(text: str) -> Iterator[Span]:
             yield Span("email", start, domain.end())
 
 
-def _names(text: str, given_names: Collection[str]) -> Iterator[Span]:
-    """Up to three capitalised words, from after an honorific or from a given name if the run of such words has one."""
+def _names(text: str, given_names: Collection[str], surnames: Collection[str]) -> Iterator[Span]:
+    """Every run of capitalised words, divided into possible names. Only honorifics and linking words are left out.
+
+    The parts never overlap, so accepting one cannot push out the beginning or the end of another.
+    """
     for run in _NAME_RUN.finditer(text):
-        words = list(_NAME_WORD.finditer(text, *run.span()))
-        lowered = [word[0].lower() for word in words]
-        starts = (
-            place + (word in HONORIFICS)
-            for place, word in enumerate(lowered[:-1])
-            if word in given_names or word in HONORIFICS and lowered[place + 1] not in HONORIFICS
-        )
-        first = next(starts, 0)
-        yield Span("name", words[first].start(), words[first : first + 3][-1].end())
+        titled = False
+        for between, group in groupby(_NAME_WORD.finditer(text, *run.span()), _stands_between_names):
+            words = list(group)
+            lowered = [word[0].lower() for word in words]
+            if not between:
+                for first, last in _divide_names(lowered, titled, given_names, surnames):
+                    yield Span("name", words[first].start(), words[last].end())
+            titled = lowered[-1] in HONORIFICS
+
+
+def _stands_between_names(word: re.Match) -> bool:
+    """At the end of its run, a word like Herr is a surname."""
+    return word[0].lower() in _BETWEEN_NAMES and word.end() < word.endpos
+
+
+def _divide_names(
+    words: list[str], titled: bool, given_names: Collection[str], surnames: Collection[str]
+) -> Iterator[tuple[int, int]]:
+    """The first and last word of each part: any given names, two words that need be in no list, and any surnames.
+
+    A further given name starts the next part, unless it is the last word and so may be the surname of a begun name.
+    """
+    first, others, begun = 0, 0, titled
+    for place, word in enumerate(words):
+        given = word in given_names
+        closes_name = given and begun and place == len(words) - 1
+        if not closes_name and (others > 0 if given else others >= 2 and word not in surnames):
+            yield first, place - 1
+            first, others, begun = place, 0, False
+        others, begun = others + (not given), begun or given
+    yield first, len(words) - 1
 
 
 def _lines_with_signs(text: str) -> Iterator[tuple[int, int]]:

@@ -93,6 +93,20 @@ def test_personal_data_is_redacted_and_look_alikes_stay(spark, model):
     assert_same_rows(redact(docs, fit_span_model(docs.limit(0))).select("lang", "text"), expected.items())
 
 
+def test_every_name_in_a_run_of_capitalised_words_is_redacted_whole(spark, model):
+    expected = {
+        "Juan Carlos García López": "[NAME]",
+        "José Luis Miguel Okonkwo García López Pérez": "[NAME]",
+        "Interview With Mary Smith And John Brown": "Interview With [NAME] And [NAME]",
+        "Ask Dr. Okonkwo And Prof. Dr. Xavier Thomas": "Ask Dr. [NAME] And Prof. Dr. [NAME]",
+        "Mary Smith Okonkwo Visits Central Park With Anna Herr": "[NAME] Visits Central Park With [NAME]",
+        "Mary Smith John Brown " * 50: "[NAME] " * 100,
+    }
+    docs = documents(spark, [(1, text, text) for text in expected])
+    for fitted in (model, fit_span_model(docs)):
+        assert_same_rows(redact(docs, fitted).select("lang", "text"), expected.items())
+
+
 def test_another_labeler_takes_part(spark):
     docs = documents(spark, [(1, "badge 58213377"), (2, "about 58213377")])
     model = fit_span_model(docs, more_labelers={"context: badge": lambda found: "badge" in found.before})
