@@ -1,6 +1,11 @@
 """Folders of raw JSON: whole-file documents, and messages that come one per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeworks.functions import from_instant, literal, named
 from gaugeworks.functions.json_values import parse_time
@@ -9,7 +14,6 @@ from gaugeworks.sources.dataset import local_rows
 
 # A leading byte-order mark, as some editors write it, is no part of a file's text.
 _TEXT = r"regexp_replace(value, r'\A\x{FEFF}', '')"
-_LINES = rf"split(regexp_replace({_TEXT}, r'(?:\r\n|\r|\n)\z', ''), r'\r\n|\r|\n')"
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
@@ -32,28 +36,52 @@ def stream_json_lines(
 ) -> DataFrame:
     """A folder that receives one payload per line, as the stream of messages that the live jobs take.
 
-    A file's lines are numbered in order from a hash of its name, so equal lines stay separate messages. For that,
-    each file is read whole by one task. Files of any size can be split if their messages carry a number at the JSON
-    path ``id_path``; a line without one is then known by a hash of its text.
+    Files are read line by line, and large ones by several tasks. A file's lines get rising numbers from a hash of its
+    name, so equal lines stay separate messages. The numbers jump where Spark splits the file, which follows
+    ``spark.sql.files.*`` and, unless ``minPartitionNum`` is set there, the number of cores. Messages may instead carry
+    their own number at the JSON path ``id_path``; a line without one is then known by a hash of its text.
 
     The arrival time is read at ``time_path`` or else is the file's modification time. The origin is the file.
     """
     accept_repeated_json_members(spark)
-    files = spark.readStream.options(**batch_options(spark)).text(str(folder), wholetext=not id_path)
-    files = files.select(
-        "value", *named(origin=_plain("_metadata.file_path"), written=from_instant("_metadata.file_modification_time"))
+    lines = spark.readStream.options(**batch_options(spark)).text(str(folder))
+    lines = lines.select(
+        *named(payload="value", origin=_plain("_metadata.file_path"), split_start="_metadata.file_block_start"),
+        *named(written=from_instant("_metadata.file_modification_time")),
     )
     if id_path:
-        lines, own_id = files.withColumnRenamed("value", "payload"), f"get_json_object(payload, {literal(id_path)})"
+        own_id = f"get_json_object(payload, {literal(id_path)})"
         message_id = f"coalesce(try_cast({own_id} AS bigint), xxhash64(origin, payload))"
     else:
-        lines = files.selectExpr("origin", "written", f"posexplode_outer({_LINES}) AS (place, payload)")
+        lines = lines.withColumn("place", _place_in_file(F.xxhash64("origin"), F.col("split_start")))
         message_id = "shiftrightunsigned(xxhash64(origin), 2) + place"
     own_time = parse_time(f"get_json_object(payload, {literal(time_path)})") if time_path else "NULL"
     envelope = named(message_id=message_id, enqueued_at=f"coalesce({own_time}, written)")
     return lines.select(*envelope, *named(gateway_id=literal(gateway_id)), "origin", "payload")
 
 
+def _place_in_file(file: Column, split_start: Column) -> Column:
+    """A number that rises with each line of a file: its split's first byte plus its position within the split.
+
+    A task reads each split in order. A line takes a byte at least, and those of a later split begin after its first
+    byte, so the numbers of two splits never meet.
+    """
+
+    @F.arrow_udf("long")
+    def count_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        following = {}
+        for files, starts in batches:
+            places = []
+            for (name, start), lines in groupby(zip(files.to_numpy().tolist(), starts.to_numpy().tolist())):
+                first = following.get((name, start), start + (start > 0))
+                following[name, start] = first + len(list(lines))
+                places += range(first, following[name, start])
+            yield pa.array(places, pa.int64())
+
+    # The mark stops the optimizer from filtering lines before they are counted.
+    return count_lines.asNondeterministic()(file, split_start)
+
+
 def _scan(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.text(str(folder), wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
 

@@ -15,10 +15,12 @@ from gaugeworks.operators.records import TAG_FIELDS
 from gaugeworks.plans import live, live_sql
 from gaugeworks.plans.stored import stored_table
 from gaugeworks.schemas import TAG_FEATURES
+from gaugeworks.session import with_settings
 from gaugeworks.sources.dataset import local_rows, read_table, stream_table
 from gaugeworks.sources.files import stream_json_lines
 from gaugeworks.sources.tables import Table
 from gaugeworks.streaming import aggregates, ingest, learning, messaging, retraining, snapshot, summaries
+from gaugeworks.streaming.runner import start_file_sink
 from gaugeworks.streaming.scoring import start_scoring
 from gaugeworks.workspace import shared_folder
 from tests import brute_force as plain
@@ -212,6 +214,23 @@ def test_lines_keep_their_order_and_equal_lines_stay_apart(spark, replay):
     assert len(set(ids)) == len(values) and previous == (None, *values[:-1])
 
 
+def test_lines_of_one_file_are_read_by_several_tasks_and_keep_their_order(spark, replay):
+    payloads = [*[""] * 600, *(json.dumps({"é": value // 3}, ensure_ascii=False) for value in range(300))]
+    endings = ["\n"] * 600 + ["\r\n", "\n", "\r"] * 99 + ["\n", "\n", ""]
+    replay.data_dir.mkdir()
+    (replay.data_dir / "large.json").write_bytes("".join(map(str.__add__, payloads, endings)).encode())
+    (replay.data_dir / "small.json").write_bytes("1\n2\n".encode("utf-8-sig"))
+    messages = stream_json_lines(spark, replay.data_dir).selectExpr("*", "spark_partition_id() AS task")
+    settings = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with with_settings(spark, settings):
+        start_file_sink(messages, replay.output, "parquet", replay.checkpoint).awaitTermination()
+    rows = spark.read.parquet(str(replay.output)).orderBy("message_id").collect()
+    large, small = ([row for row in rows if row.origin.endswith(name)] for name in ("large.json", "small.json"))
+    assert [row.payload for row in large] == payloads and [row.payload for row in small] == ["1", "2"]
+    assert len({row.message_id for row in rows}) == len(rows)
+    assert len({row.task for row in large}) > 1
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches_in_order(spark, replay):
     for delivery in in_uneven_parts("tag_readings"):
         replay.deliver(**delivery)
