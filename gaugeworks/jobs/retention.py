@@ -6,20 +6,27 @@ interrupted. Nothing is deleted: withdrawn files are kept in the table's hidden
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeworks import filesystem
 from gaugeworks.functions import literal, named
 from gaugeworks.operators.lookup import row_hash
+from gaugeworks.session import with_settings
 from gaugeworks.sources.dataset import local_rows
 from gaugeworks.sources.tables import Table
 
 TARGET_BYTES = 128 << 20
 REPORT = "tier string, day string, rows_before bigint, files_before bigint, rows_after bigint, files_after bigint"
 
+# Spark sorts a task's rows by folder before it writes them, which takes about ten times their stored size in memory.
+# A task that opens fewer files than this writes its rows as they arrive.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def apply_retention(live: Table, archive: Table, cutoff: date, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Move the days before ``cutoff`` from the live table to the archive, then compact both. Return a report per day.
@@ -64,19 +71,25 @@ def _rewrite(source: Table, target: Table, days: Collection[str], target_bytes:
         return
     names = [name for sizes in files.values() for name in sizes]
     wanted = {day: math.ceil(sum(sizes.values()) / target_bytes) for day, sizes in files.items()}
-    per_day = f"map({', '.join(f'{literal(day)}, {count}' for day, count in wanted.items())})[{source.partitioning}]"
-    rows = source.read_files(names)
-    rows = rows.select("*", *named(_day=source.partitioning, _file=f"pmod({row_hash(rows)}, {per_day})"))
+    rows = _one_task_per_file(source.read_files(names), source.partitioning, wanted)
 
     journal, pending = _folders(source, target)
     prepared = Table(spark, pending, target.schema, target.partitioning, target.file_format)
-    # With spare partitions, two files of one day seldom meet in one task.
-    prepared.replace(rows.repartition(4 * sum(wanted.values()), "_day", "_file"))
+    with with_settings(spark, _UNSORTED_WRITE):
+        prepared.replace(rows)
     local_rows(spark, zip(names), "name string").coalesce(1).write.parquet(journal, mode="overwrite")
     filesystem.touch(spark, f"{journal}/_ready")
     _finish_rewrite(source, target)
 
 
+def _one_task_per_file(rows: DataFrame, partitioning: str, wanted: Mapping[str, int]) -> DataFrame:
+    """Give each day as many tasks of its own as it is to have files, and scatter its rows over them."""
+    firsts = accumulate(wanted.values(), initial=0)
+    ranges = (f"{literal(day)}, array({first}, {count})" for (day, count), first in zip(wanted.items(), firsts))
+    own = f"map({', '.join(ranges)})[{partitioning}]"
+    return rows.repartitionById(sum(wanted.values()), F.expr(f"int({own}[0] + pmod({row_hash(rows)}, {own}[1]))"))
+
+
 def _finish_rewrite(source: Table, target: Table) -> None:
     spark, (journal, pending) = source.spark, _folders(source, target)
     if filesystem.exists(spark, f"{journal}/_ready") and not filesystem.exists(spark, f"{journal}/_done"):

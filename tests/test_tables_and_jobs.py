@@ -1,5 +1,9 @@
 """Stored tables, and the batch jobs' promises about reruns and interruptions."""
 
+import json
+import math
+import subprocess
+import sys
 from contextlib import suppress
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -222,3 +226,37 @@ def test_retention_survives_a_stop_after_each_step(tiers, monkeypatch):
         with suppress(OSError):
             report = apply_retention(*tiers, date(2024, 3, 5))
     assert len(stops) >= 7 and stored_numbers(*tiers) == [[20, 21, 22, 30, 31, 32], [0, 1, 2, 10, 11, 12]]
+
+
+def test_retention_divides_large_days_into_even_files(spark, tmp_path):
+    live, archive = (Table(spark, tmp_path / name, "seq long, t timestamp_ntz", by_day("t")) for name in "ab")
+    time = "make_timestamp_ntz(2024, 3, if(id % 3 = 0, 4, 5), 0, 0, 0) AS t"
+    live.append(spark.range(0, 60_000, 1, 64).selectExpr("id AS seq", time))
+    sizes = {day: sum(live.file_sizes(day).values()) for day in live.partitions()}
+    target_bytes, settings = sizes["2024-03-05"] // 20, spark.conf.getAll
+    apply_retention(live, archive, date(2024, 3, 5), target_bytes)
+    for table, day in ((archive, "2024-03-04"), (live, "2024-03-05")):
+        counts = [count for _, count in table.read().groupBy("_metadata.file_path").count().collect()]
+        assert len(counts) == math.ceil(sizes[day] / target_bytes) and max(counts) < 1.25 * min(counts)
+    assert stored_numbers(live, archive) == [[n for n in range(60_000) if n % 3], list(range(0, 60_000, 3))]
+    assert spark.conf.getAll == settings
+
+
+def test_retention_writes_a_file_without_holding_its_rows(tmp_path):
+    """The memory of tasks is in the event log, which only a new session can be told to keep."""
+    script = """import sys
+from datetime import date
+from gaugeworks.jobs.retention import apply_retention
+from gaugeworks.session import build_session
+from gaugeworks.sources.tables import Table, by_day
+log = {"enabled": "true", "dir": sys.argv[1], "compress": "false", "rolling.enabled": "false"}
+spark = build_session(settings={"spark.master": "local[2]"} | {f"spark.eventLog.{key}": log[key] for key in log})
+live, archive = (Table(spark, f"{sys.argv[1]}/{name}", "id long, t timestamp_ntz", by_day("t")) for name in "ab")
+live.append(spark.range(200_000).selectExpr("id", "TIMESTAMP_NTZ'2024-03-04' AS t"))
+apply_retention(live, archive, date(2024, 3, 5))
+spark.stop()"""
+    subprocess.run([sys.executable, "-c", script, tmp_path], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    events = map(json.loads, next(tmp_path.glob("local-*")).read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+    (writer,) = (task for task in tasks if task["Output Metrics"]["Records Written"] == 200_000)
+    assert writer["Peak Execution Memory"] < writer["Output Metrics"]["Bytes Written"]
