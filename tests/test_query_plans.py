@@ -3,12 +3,17 @@
 import os
 import re
 
+import pytest
+
 from gaugeworks.jobs.training import replace_training_tables
+from gaugeworks.models.scoring import DeviceModels
 from gaugeworks.operators.ordered import number_rows, with_preceding
+from gaugeworks.operators.readings import with_keys
 from gaugeworks.operators.routing import route_messages
 from gaugeworks.plans import messages, monitoring, readings, scoring, training
 from gaugeworks.sources.dataset import read_table
 from gaugeworks.workspace import shared_folder
+from tests.compare import assert_same_rows, rows_of
 
 
 def plan_of(frame, capsys) -> str:
@@ -87,6 +92,27 @@ def test_how_often_ordered_operators_scan_their_input(spark, tmp_path):
     assert scans_by(lambda rows: number_rows(rows.where("id < 50"), ["id"], "n", row_count=50).toArrow()) == 1
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_rows_with_and_without_a_graph_share_one_scan(spark, awkward_dir):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    stored = with_keys(read_table(spark, awkward_dir, "tag_features"))
+    rows, size = stored.mapInArrow(count_rows, stored.schema), stored.count()
+    models = DeviceModels(read_table(spark, awkward_dir, "device_models"))
+
+    # One scan finds the busy devices, unless their traffic is known, and one feeds the join.
+    scores = rows_of(models.score(rows))
+    assert scanned.value == 2 * size
+    scanned.value = 0
+    assert_same_rows(models.score(rows, stored.groupBy("device").count().toDF("device", "row_count")), scores)
+    assert scanned.value == size
+
+
 def test_training_leaves_no_intermediate_table_behind(spark, awkward_dir, tmp_path):
     os.makedirs(shared_folder(spark), exist_ok=True)
     before = set(os.listdir(shared_folder(spark)))

@@ -95,6 +95,14 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, lopsided):
     assert largest_share(joined, "v") < 0.1
 
 
+@pytest.mark.usefixtures("many_partitions", "no_broadcast")
+def test_known_counts_spread_hot_and_null_keys(spark, lopsided):
+    table = local_rows(spark, [("hot", 1), ("1", 2), (None, 3)], "k string, v int")
+    joined = Lookup(table, ["k"]).join(lopsided, counts=lopsided.groupBy("k").count().toDF("k", "row_count"))
+    assert_same_rows(joined, rows_of(lopsided.join(table, "k", "left")))
+    assert largest_share(joined, "v") < 0.1
+
+
 @pytest.mark.usefixtures("many_partitions", "no_broadcast")
 def test_endless_redeliveries_do_not_meet_in_one_task(spark, tmp_path):
     def unseen(number, ids):

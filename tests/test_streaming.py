@@ -27,7 +27,7 @@ from tests import brute_force as plain
 from tests import fleet
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.replay import Replay, in_parts, in_uneven_parts
-from tests.stored_models import linear_bytes
+from tests.stored_models import FLOAT64, linear_bytes, sum_graph
 
 TABLES = fleet.awkward_tables()
 
@@ -114,6 +114,32 @@ def test_whole_live_chain_on_sample_tables(spark, sample_dir):
     assert_same_rows(live.ingest_to_score_job(spark, sample_dir), expected_record_scores(sample_dir), tolerance=1e-6)
 
 
+def dip_message(message_id, enqueued_at, device, value):
+    record = {"ApplicationUri": device, "DisplayName": "DipData", "Value": {"Value": value}}
+    return message_id, enqueued_at, 1, "hub", json.dumps(record)
+
+
+@pytest.mark.parametrize("threshold", ["64m", "-1"], ids=["models broadcast", "rows shuffled"])
+def test_whole_live_chain_tells_no_device_from_an_empty_name(spark, replay, threshold):
+    graph = sum_graph({"dip_data": FLOAT64}, batched=True)
+    models = [(1, graph, None, "", "onnx"), (2, linear_bytes({}), None, "a", "linear")]
+    models += [(3, linear_bytes({}), None, None, "linear"), (4, None, None, "b", "onnx")]
+    registry = Table(spark, f"{replay.output}/registry", schemas.DEVICE_MODELS)
+    registry.append(local_rows(spark, models, schemas.DEVICE_MODELS))
+    time, devices = datetime(2024, 3, 5), ["", None, " ", None, "A", "b", "b", "c"]
+    messages = [dip_message(number, time, device, 5) for number, device in enumerate(devices)]
+    replay.deliver(tag_messages=messages * 2)
+    replay.deliver(tag_messages=[messages[0], (8, time, 1, "hub", None)])
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        stream = replay.stream("tag_messages")
+        job = ingest.start_ingest_and_score(stream, registry, replay.output, replay.checkpoint).wait()
+
+    scores = [(0, "", 1, None), (1, None, None, None), (2, "", 1, 5.0), (3, None, None, None), (4, "a", 2, 10.0)]
+    scores += [(5, "b", 4, None), (6, "b", 4, None), (7, "c", None, None)]
+    assert_same_rows(job.read("scores").select("message_id", "device", "model_id", "score"), scores)
+    assert_same_rows(job.read("model_problems"), [(0, "b", 4, "unusable", 2), (0, "c", None, "missing", 1)])
+
+
 def expected_scores(data_dir):
     models = plain.current_models(data_dir)
     for row in plain.load(data_dir, "tag_features"):
