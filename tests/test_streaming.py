@@ -5,12 +5,14 @@ import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from gaugeworks import schemas
+from gaugeworks.operators.lookback import last_per_tag
 from gaugeworks.operators.records import TAG_FIELDS
 from gaugeworks.plans import live, live_sql
 from gaugeworks.plans.stored import stored_table
@@ -140,6 +142,26 @@ def test_whole_live_chain_tells_no_device_from_an_empty_name(spark, replay, thre
     assert_same_rows(job.read("model_problems"), [(0, "b", 4, "unusable", 2), (0, "c", None, "missing", 1)])
 
 
+def test_tag_history_skips_old_records_at_the_scan_but_keeps_the_whole_horizon(replay, capsys):
+    def explained(recent, *arguments):
+        recent.explain("formatted")
+        return last_per_tag(recent, *arguments)
+
+    edge = datetime(2024, 3, 10, 1, 58, 0, 500_000)
+    newest, too_old = edge + timedelta(seconds=180), edge - timedelta(microseconds=1)
+    first = [(too_old, "old"), (edge, "edge"), (None, "timeless"), (newest, None)]
+    replay.deliver(tag_messages=[dip_message(number, *sent, 7) for number, sent in enumerate(first)] * 2)
+    replay.deliver(tag_messages=[(4, newest, 1, "hub", None)])
+    replay.deliver(tag_messages=[dip_message(5 + number, newest, sent[1], 8) for number, sent in enumerate(first)])
+    paths = f"{replay.output}/forwarded", f"{replay.output}/wide", replay.checkpoint
+    with patch.object(ingest, "last_per_tag", explained):
+        wide = ingest.start_tag_ingest(replay.stream("tag_messages"), *paths).wait().read("wide")
+
+    previous = wide.where("message_id > 4").select("message_id", "dip_data")
+    assert_same_rows(previous, [(5, None), (6, 7.0), (7, None), (8, None)])
+    assert capsys.readouterr().out.count("GreaterThanOrEqual(_second,") == 3
+
+
 def expected_scores(data_dir):
     models = plain.current_models(data_dir)
     for row in plain.load(data_dir, "tag_features"):
