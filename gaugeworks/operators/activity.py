tag_outages: shuffle less when counting readings inside gaps

Symptom: Shuffle rose from 2.2 to 40.6 MB for ten times the readings.
Evidence: Once the gap ends outgrow a broadcast, every reading is shuffled to them (18.1 MB); each gap end then made up to two count rows, and each gap carried its length through two more shuffles.
Fix: Send less through those shuffles: one count per half-open stretch, the reading's time ahead of its repeating columns so that they compress, and the gap length added last.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 334 -> 268 s, shuffle 0.42 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 271 -> 269 MB; at 6 GB of input CPU 987 -> 739 s, shuffle 2.50 -> 2.30 GB, spill 0.64 -> 0.79 GB, read 2.70 -> 2.68 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 1059 -> 958 MB; with hot keys, at 1 GB of input CPU 288 -> 282 s, shuffle 0.43 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 269 MB.

@@ -58,19 +58,22 @@ def count_inside_gaps(
     one block of time that no gap end separates are counted as one before the shuffle.
     """
     clock = quoted(time)
-    # At one instant a gap's end sorts first, then the rows, then a gap's start, and then the rows just after it.
-    ends = stage(gaps).selectExpr(*keys, "struct(*) AS _gap", "stack(2, gap_start, 1, gap_end, -1) AS (_time, _side)")
+    # A gap's inside begins one microsecond after its start, so both ends ask for the rows strictly before a time.
+    sides = "stack(2, gap_start + INTERVAL '0.000001' SECOND, 1, gap_end, -1) AS (_time, _side)"
+    ends = stage(gaps).selectExpr(*keys, "struct(*) AS _gap", sides)
     blocks = ends.groupBy(*keys, *named(_block=floor_time("_time", block_seconds)))
     marks = blocks.agg(*named(_marks="collect_set(_time)"))
     last_mark = f"coalesce(array_max(filter(_marks, mark -> mark <= {clock})), _block)"
+    # With the time in front, all that repeats from row to row lies together, and a shuffle compresses it better.
+    others = (quoted(column) for column in rows.drop(time).columns)
     counts = (
         Lookup(marks, [*keys, "_block"])
-        .join(rows.select("*", *named(_block=floor_time(clock, block_seconds))))
-        .select(*keys, time, *named(_time=last_mark))
-        .groupBy(*keys, "_time", *named(_side=f"if({clock} = _time, 0, 2)"))
+        .join(rows.select(clock, *named(_block=floor_time(clock, block_seconds)), *others))
+        .select(*keys, *named(_time=last_mark))
+        .groupBy("_time", *keys)
         .agg(*named(_rows="count(*)"))
     )
-    running_count = f"coalesce(sum(_rows) OVER (PARTITION BY {listed(keys)} ORDER BY _time, _side), 0)"
+    running_count = f"coalesce(sum(_rows) OVER (PARTITION BY {listed(keys)} ORDER BY _time, _side NULLS LAST), 0)"
     return (
         counts.unionByName(ends, allowMissingColumns=True)
         .select("_gap", "_side", *named(_before=running_count))

@@ -188,9 +188,10 @@ def tag_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of a tracked tag that outlast the lookback, and how many readings the device sent meanwhile."""
     readings = placed_readings(read_table(spark, data_dir, "tag_readings"))
     gaps = silences(readings.where(is_tag(TRACKED_TAGS)), ["device", "tag"], "source_timestamp", LOOKBACK_SECONDS)
-    gaps = gaps.select("*", *named(gap_seconds=f"double({seconds_between('gap_start', 'gap_end')})"))
     times = readings.select("seq", "device", "source_timestamp")
-    return count_inside_gaps(gaps, times, ["device"], "source_timestamp", "other_readings")
+    counted = count_inside_gaps(gaps, times, ["device"], "source_timestamp", "other_readings")
+    length = named(gap_seconds=f"double({seconds_between('gap_start', 'gap_end')})")
+    return counted.select(*gaps.columns, *length, "other_readings")
 
 
 def robust_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:

@@ -63,6 +63,12 @@ def test_the_pivot_shuffles_once_and_sorts_nothing_itself(spark, sample_dir, cap
     assert names.count("Exchange") == 1 and not {"Sort", "Window"} & set(names)
 
 
+def test_outages_shuffle_one_count_per_stretch_and_no_gap_length(spark, awkward_dir, capsys):
+    plan = plan_of(readings.tag_outages(spark, awkward_dir), capsys)
+    assert re.search(r"hashpartitioning\(_time#\d+, device#\d+, \d+\)", plan)
+    assert not re.search(r"ReadSchema: .*gap_seconds", plan)
+
+
 def test_a_few_rules_route_in_one_pass(spark, sample_dir, capsys):
     routed = route_messages(*(read_table(spark, sample_dir, name) for name in ("tag_messages", "hub_routes")))
     names = operators(plan_of(routed, capsys))

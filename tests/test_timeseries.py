@@ -1,6 +1,7 @@
 """Lookback, pivot, as-of join and sessions on hand-made rows."""
 
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
@@ -11,6 +12,7 @@ from gaugeworks import schemas
 from gaugeworks.operators.activity import activity_spans, count_inside_gaps, merge_spans, silences
 from gaugeworks.operators.lookback import asof_join, with_previous_tags
 from gaugeworks.operators.pivot import pivot_by_node
+from gaugeworks.session import with_settings
 from gaugeworks.sources.dataset import local_rows
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -116,3 +118,17 @@ def test_a_gap_of_exactly_the_limit_is_no_silence(spark):
     others = local_rows(spark, [("a", at(200)), ("a", at(200)), ("b", at(200))], rows.schema).union(rows)
     gaps = count_inside_gaps(silences(rows, ["k"], "t", 180), others, ["k"], "t", "inside")
     assert_same_rows(gaps, [("a", at(180), at(360.000001), 2)])
+
+
+@pytest.mark.parametrize("threshold", ["64m", "-1"], ids=["gap ends broadcast", "rows shuffled"])
+def test_counts_inside_gaps_are_exact_at_their_ends_and_at_block_edges(spark, threshold):
+    # Blocks begin at 60 and 960.
+    times = [at(second) for second in (0, 0.000001, 59.999999, 60, 60.000001, 500, 959.999999, 960, 5000)]
+    rows = [(key, time) for key in ("a", "a", "", None) for time in (*times, None)]
+    gaps = [(key, *ends) for key in ("a", "", "silent") for ends in combinations(times, 2)]
+    expected = [(k, start, end, sum(start < t < end for key, t in rows if key == k and t)) for k, start, end in gaps]
+    rows = local_rows(spark, rows, "k string, t timestamp_ntz")
+    gaps = local_rows(spark, gaps, "k string, gap_start timestamp_ntz, gap_end timestamp_ntz")
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same_rows(count_inside_gaps(gaps, rows, ["k"], "t", "inside"), expected)
+        assert_same_rows(count_inside_gaps(gaps.limit(0), rows, ["k"], "t", "inside"), [])
