tag_outages: find each reading's time block without calendar arithmetic

Symptom: Once the gap ends outgrow a broadcast, the readings are scanned three times, and those scans take about half of the CPU.
Evidence: Each scan floored all 2,226,400 times by subtracting and adding an interval, which Spark does through calendar objects; the query took 13.9 CPU s.
Fix: floor_time can take the same buckets from Spark's tumbling window where rows without a time do not count, and the two gap operators ask for that.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 334 -> 268 s, shuffle 0.42 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 271 -> 269 MB; at 6 GB of input CPU 987 -> 739 s, shuffle 2.50 -> 2.30 GB, spill 0.64 -> 0.79 GB, read 2.70 -> 2.68 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 1059 -> 958 MB; with hot keys, at 1 GB of input CPU 288 -> 282 s, shuffle 0.43 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 269 MB.

@@ -8,6 +8,7 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Distances from this midnight are never negative, so cutting off a remainder always floors.
 _FIRST_MIDNIGHT = "TIMESTAMP_NTZ'0000-01-01 00:00:00'"
+_FIRST_MIDNIGHT_EPOCH_SECONDS = -719_528 * 86_400
 
 
 def seconds(amount: int) -> str:
@@ -15,8 +16,15 @@ def seconds(amount: int) -> str:
     return f"INTERVAL '{amount:d}' SECOND"
 
 
-def floor_time(time: str, width_seconds: int = 1) -> str:
-    """The start of the bucket that holds ``time``. Widths that divide a day start at midnight."""
+def floor_time(time: str, width_seconds: int = 1, drop_nulls: bool = False) -> str:
+    """The start of the bucket that holds ``time``. Widths that divide a day start at midnight.
+
+    With ``drop_nulls`` the same buckets come from Spark's tumbling window, which costs far less per row. It removes
+    the rows without a time, and a ``select`` can hold only one such window.
+    """
+    if drop_nulls:
+        width, offset = f"'{width_seconds:d} seconds'", _FIRST_MIDNIGHT_EPOCH_SECONDS % width_seconds
+        return f"window({time}, {width}, {width}, '{offset} seconds').start"
     elapsed = f"bigint({time} - {_FIRST_MIDNIGHT}) div {width_seconds:d} * {width_seconds:d}"
     return f"({_FIRST_MIDNIGHT} + cast({elapsed} AS INTERVAL SECOND))"
 

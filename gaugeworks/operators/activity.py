@@ -14,11 +14,16 @@ from gaugeworks.operators.lookup import Lookup
 from gaugeworks.workspace import stage
 
 
-def activity_spans(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
-    """Short stretches of activity per key: ``session_start``, ``session_end`` and ``reading_count``."""
+def activity_spans(
+    rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, drop_nulls: bool = False
+) -> DataFrame:
+    """Short stretches of activity per key: ``session_start``, ``session_end`` and ``reading_count``.
+
+    A key's rows without a time form one span without ends. ``drop_nulls`` leaves them out, which is cheaper.
+    """
     clock = quoted(time)
     return (
-        rows.groupBy(*keys, *named(_block=floor_time(clock, gap_seconds)))
+        rows.groupBy(*keys, *named(_block=floor_time(clock, gap_seconds, drop_nulls)))
         .agg(*named(session_start=f"min({clock})", session_end=f"max({clock})", reading_count="count(*)"))
         .drop("_block")
     )
@@ -43,7 +48,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> Data
 def silences(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
     """``gap_start`` and ``gap_end`` for every two consecutive times of a key more than ``gap_seconds`` apart."""
     return (
-        _with_previous_end(activity_spans(rows, keys, time, gap_seconds), keys)
+        _with_previous_end(activity_spans(rows, keys, time, gap_seconds, drop_nulls=True), keys)
         .where(f"session_start - _previous_end > {seconds(gap_seconds)}")
         .select(*keys, *named(gap_start="_previous_end", gap_end="session_start"))
     )
@@ -68,7 +73,7 @@ def count_inside_gaps(
     others = (quoted(column) for column in rows.drop(time).columns)
     counts = (
         Lookup(marks, [*keys, "_block"])
-        .join(rows.select(clock, *named(_block=floor_time(clock, block_seconds)), *others))
+        .join(rows.select(clock, *named(_block=floor_time(clock, block_seconds, drop_nulls=True)), *others))
         .select(*keys, *named(_time=last_mark))
         .groupBy("_time", *keys)
         .agg(*named(_rows="count(*)"))

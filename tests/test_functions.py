@@ -50,6 +50,14 @@ def test_time_functions_ignore_the_session_zone(spark, time):
     assert evaluate(spark, *expected) == list(expected.values())
 
 
+@pytest.mark.parametrize("width", [1, 7, 900, 604_800])
+def test_dropping_null_times_moves_no_bucket(spark, width):
+    times = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 29, 59, 999_999), datetime(1969, 12, 31, 23, 59, 1)]
+    rows = local_rows(spark, zip([*times, datetime(1, 2, 1, 0, 0, 0, 1), datetime.max, None]), "t timestamp_ntz")
+    expected = rows_of(rows.where("t IS NOT NULL").selectExpr("t", fn.floor_time("t", width)))
+    assert rows_of(rows.selectExpr("t", fn.floor_time("t", width, drop_nulls=True))) == expected
+
+
 def test_finite_excludes_null_nan_and_infinity(spark):
     values = ["1.5D", "double(NULL)", "double('nan')", "double('-inf')", "-9223372036854775808L"]
     assert evaluate(spark, *map(fn.is_finite, values)) == [True, False, False, False, True]

@@ -7,6 +7,7 @@ import pytest
 
 from gaugeworks.jobs.training import replace_training_tables
 from gaugeworks.models.scoring import DeviceModels
+from gaugeworks.operators.activity import silences
 from gaugeworks.operators.ordered import number_rows, with_preceding
 from gaugeworks.operators.readings import with_keys
 from gaugeworks.operators.routing import route_messages
@@ -69,6 +70,12 @@ def test_outages_shuffle_one_count_per_stretch_and_no_gap_length(spark, awkward_
     assert not re.search(r"ReadSchema: .*gap_seconds", plan)
 
 
+def test_outages_put_readings_into_blocks_without_calendar_arithmetic(spark, awkward_dir, capsys):
+    gaps = silences(read_table(spark, awkward_dir, "tag_readings"), ["node_id"], "source_timestamp", 180)
+    for frame in (gaps, readings.tag_outages(spark, awkward_dir)):
+        assert not re.search(r"source_timestamp#\d+ - ", plan_of(frame, capsys))
+
+
 def test_a_few_rules_route_in_one_pass(spark, sample_dir, capsys):
     routed = route_messages(*(read_table(spark, sample_dir, name) for name in ("tag_messages", "hub_routes")))
     names = operators(plan_of(routed, capsys))
