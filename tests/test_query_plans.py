@@ -3,8 +3,6 @@
 import os
 import re
 
-import pytest
-
 from gaugeworks.jobs.training import replace_training_tables
 from gaugeworks.models.scoring import DeviceModels
 from gaugeworks.operators.activity import silences
@@ -12,9 +10,13 @@ from gaugeworks.operators.ordered import number_rows, with_preceding
 from gaugeworks.operators.readings import with_keys
 from gaugeworks.operators.routing import route_messages
 from gaugeworks.plans import messages, monitoring, readings, scoring, training
-from gaugeworks.sources.dataset import read_table
+from gaugeworks.schemas import DEVICE_MODELS
+from gaugeworks.session import with_settings
+from gaugeworks.sources.dataset import local_rows, read_table
 from gaugeworks.workspace import shared_folder
+from tests import fleet
 from tests.compare import assert_same_rows, rows_of
+from tests.stored_models import FLOAT64, linear_bytes, sum_graph
 
 
 def plan_of(frame, capsys) -> str:
@@ -105,7 +107,6 @@ def test_how_often_ordered_operators_scan_their_input(spark, tmp_path):
     assert scans_by(lambda rows: number_rows(rows.where("id < 50"), ["id"], "n", row_count=50).toArrow()) == 1
 
 
-@pytest.mark.usefixtures("no_broadcast")
 def test_rows_with_and_without_a_graph_share_one_scan(spark, awkward_dir):
     scanned = spark.sparkContext.accumulator(0)
 
@@ -116,7 +117,11 @@ def test_rows_with_and_without_a_graph_share_one_scan(spark, awkward_dir):
 
     stored = with_keys(read_table(spark, awkward_dir, "tag_features"))
     rows, size = stored.mapInArrow(count_rows, stored.schema), stored.count()
-    models = DeviceModels(read_table(spark, awkward_dir, "device_models"))
+    registry = [(0, sum_graph({"dip_data": FLOAT64}, batched=True), None, fleet.MAIN, "onnx")]
+    registry += [(number, linear_bytes({}), None, f"device-{number}", "linear") for number in range(1, 200)]
+    # The one graph fits a broadcast, but the models do not.
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        models = DeviceModels(local_rows(spark, registry, DEVICE_MODELS))
 
     # One scan finds the busy devices, unless their traffic is known, and one feeds the join.
     scores = rows_of(models.score(rows))
